@@ -1,0 +1,53 @@
+"""Small file operations on whichever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        if not self.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in everything below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear complete or not at all. An existing file is never replaced."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new random name, which is removed again when the application ends."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder

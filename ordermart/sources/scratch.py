@@ -1,0 +1,45 @@
+"""Working storage in the shared folder named by `spark.checkpoint.dir`, which outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermart.sources.files import Files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The configured shared folder. Only a single-machine session may fall back to a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as this application."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).create_temporary_folder(parent, "ordermart")
+
+
+def materialize(rows: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to a work folder and read them back, in `session` if one is given.
+
+    This cuts the lineage as a checkpoint does, and later steps also get column pruning and true sizes.
+    """
+    folder = f"{work_folder(rows.sparkSession)}/rows"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of `rows` while keeping its partitions and their order, which a table wouldn't."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
