@@ -1,0 +1,56 @@
+"""The values behind failed model rules, for whoever has to repair them."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermart.operators.checks import check_accepted_values, check_relationship, check_unique
+from ordermart.operators.frames import union_all
+from ordermart.quality.rules import AcceptedValues, References, Rule, Unique
+
+# Keys that the source doesn't enforce, because they only arise by cleaning, concatenating or joining.
+DERIVED_KEYS = (
+    Unique("stg_order_reviews", "order_review_key"),
+    Unique("stg_product_category_translation", "product_category_name"),
+    Unique("dim_products", "product_id"),
+    Unique("fct_order_items", "order_item_key"),
+)
+
+
+def _labelled(found: DataFrame, rule: Rule, value: str, count: str) -> DataFrame:
+    return found.select(
+        F.lit(rule.model).alias("model"),
+        F.lit(rule.column).alias("column_name"),
+        F.col(rule.column).cast("string").alias(value),
+        count,
+    )
+
+
+def list_repeated_keys(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """The keys that break the `Unique` rules among `rules`, and how often each occurs."""
+    return union_all(
+        _labelled(check_unique(models[rule.model], rule.column), rule, "key_value", "occurrences")
+        for rule in rules
+        if isinstance(rule, Unique)
+    )
+
+
+def list_unaccepted_values(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """The values that break the `AcceptedValues` rules among `rules`, and how many rows hold each."""
+    return union_all(
+        _labelled(check_accepted_values(models[rule.model], rule.column, rule.values), rule, "bad_value", "row_count")
+        for rule in rules
+        if isinstance(rule, AcceptedValues)
+    )
+
+
+def list_missing_ids(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """The ids that break the `References` rules among `rules`, and how many rows hold each."""
+    return union_all(
+        _labelled(
+            check_relationship(models[rule.model], rule.column, models[rule.parent]), rule, "missing_id", "row_count"
+        )
+        for rule in rules
+        if isinstance(rule, References)
+    )
