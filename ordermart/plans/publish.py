@@ -13,6 +13,7 @@ from ordermart.models.warehouse import MARTS, Warehouse
 from ordermart.plans.audit import Audit, audit_models
 from ordermart.plans.build import write_marts
 from ordermart.quality.catalogue import ALL_RULES
+from ordermart.quality.quarantine import Quarantine
 from ordermart.quality.rules import Rule
 from ordermart.sources.logs import stream_both_logs
 from ordermart.sources.store import TableStore
@@ -25,7 +26,7 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Destination:
-    """The three stores of a warehouse under one folder. Each call opens one at its latest commit."""
+    """The stores of a warehouse under one folder. Each call opens one at its latest commit."""
 
     spark: SparkSession
     root: str
@@ -34,6 +35,10 @@ class Destination:
         """The replicated source tables."""
         return TableStore(self.spark, f"{self.root}/raw")
 
+    def quarantine(self) -> Quarantine:
+        """The source rows, divided into those that pass every check and those that don't."""
+        return Quarantine(self.spark, f"{self.root}/quarantine")
+
     def candidate(self) -> TableStore:
         """The marts of the latest build, tested or not, and the test reports of all builds."""
         return TableStore(self.spark, f"{self.root}/candidate")

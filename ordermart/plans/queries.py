@@ -12,7 +12,6 @@ from ordermart.plans.build import BuildStopped, finished_marts, run_status, writ
 from ordermart.plans.incremental import CUSTOMER_SUMMARY, ORDER_FACT, IncrementalMart
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
 from ordermart.quality.catalogue import MART_RULES
-from ordermart.quality.quarantine import Quarantine
 from ordermart.quality.rules import run_checks
 from ordermart.sources.exports import Exports, adopt_exports
 from ordermart.sources.logs import stream_both_logs
@@ -50,7 +49,7 @@ def publish_checked_marts(spark: SparkSession, data_dir: str, output: str | None
     and mart, the result has the rows that were built and those that a reader finds afterwards.
     """
     destination, exports = _destination(spark, output), Exports(spark, data_dir)
-    quarantine = Quarantine(spark, f"{destination.root}/quarantine")
+    quarantine = destination.quarantine()
     quarantine.sort(exports)
     results = []
     for attempt, raw in enumerate((quarantine.kept, exports), start=1):

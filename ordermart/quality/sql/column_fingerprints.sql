@@ -11,7 +11,7 @@ WITH all_rows (table_name, cells) AS (
 ),
 all_values AS (SELECT table_name, unnest(map_entries(cells::MAP(TEXT, TEXT)), recursive := true) FROM all_rows)
 SELECT table_name, key AS column_name, count() AS row_count, count() - count(value) AS null_count,
-       count(DISTINCT value) AS distinct_count,
+       count(DISTINCT IF(data_type = 'DOUBLE' AND value = '-0.0', '0.0', value)) AS distinct_count,
        sum(ifnull(length(value), 0)) FILTER (data_type = 'VARCHAR')::BIGINT AS total_characters
 FROM all_values JOIN (SELECT table_name, column_name AS key, data_type FROM duckdb_columns()) USING (table_name, key)
 GROUP BY ALL
