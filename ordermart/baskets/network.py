@@ -9,6 +9,9 @@ from ordermart.operators.frames import lookup
 from ordermart.operators.graph import connected_components
 from ordermart.sources.scratch import materialize
 
+# Steps in one plan share their shuffles of the basket members; a longer plan is slow to optimize.
+STEPS_PER_PLAN = 4
+
 
 def product_groups(items: DataFrame) -> DataFrame:
     """Group products that are linked, directly or through others, by sharing at least two orders."""
@@ -31,13 +34,24 @@ def product_groups(items: DataFrame) -> DataFrame:
     )
 
 
-def _pass_on(scores: DataFrame, shared: DataFrame, base: float, damping: float) -> DataFrame:
-    """One PageRank step. Products pay into their baskets and draw out what the other members paid."""
-    payments = scores.select("product_id", (F.col("score") / F.col("weight")).alias("paid"))
-    pots = shared.join(payments, "product_id").groupBy("order_id").agg(F.sum("paid").alias("pot"))
-    drawn = lookup(shared, pots, "order_id", "inner").groupBy("product_id").agg(F.sum("pot").alias("drawn"))
-    received = F.expr("drawn - baskets * score / weight")
-    return scores.join(drawn, "product_id").withColumn("score", base + damping * received).drop("drawn")
+def _flows(shared: DataFrame, products: DataFrame) -> DataFrame:
+    """How scores move: a product `pays` a share of its score into each of its pots and `draws` each out whole.
+
+    Every basket is a pot. Since a product mustn't receive what it paid itself, it also has a pot of its
+    own, which it draws negatively once for each basket.
+    """
+    linked = products.where("weight > 0").selectExpr("product_id", "baskets", "1 / weight AS pays")
+    baskets = shared.join(linked, "product_id").selectExpr(
+        "product_id", "order_id AS pot", "FALSE AS is_own", "pays", "1L AS draws"
+    )
+    return baskets.union(linked.selectExpr("product_id", "product_id", "TRUE", "pays", "-baskets"))
+
+
+def _pass_on(scores: DataFrame, flows: DataFrame, base: float, damping: float) -> DataFrame:
+    pot = ["pot", "is_own"]
+    pots = lookup(flows, scores, "product_id", "inner").groupBy(pot).agg(F.expr("sum(score * pays) AS content"))
+    received = F.expr("sum(content * draws)")
+    return lookup(flows, pots, pot, "inner").groupBy("product_id").agg((base + damping * received).alias("score"))
 
 
 def product_rank(items: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
@@ -54,15 +68,17 @@ def product_rank(items: DataFrame, damping: float = 0.85, steps: int = 10) -> Da
         )
     )
     count, unlinked = products.agg(F.count("*"), F.expr("count_if(weight = 0)")).first()
-    even_share = 1 / max(count, 1)
-    base = even_share
-    scores = products.where("weight > 0").withColumn("score", F.lit(base))
-    for _ in range(steps):
+    flows = materialize(_flows(shared, products))
+    base = even_share = 1 / max(count, 1)
+    scores = products.select("product_id", F.lit(base).alias("score"))
+    for step in range(1, steps + 1):
         base = (1 - damping + damping * unlinked * base) * even_share
-        scores = materialize(_pass_on(scores, shared, base, damping))
-    return (
-        products.select("product_id")
-        .join(neighbour_counts(members), "product_id", "left")
-        .join(scores, "product_id", "left")
-        .select("product_id", or_zero("neighbour_count").alias("neighbour_count"), F.coalesce("score", F.lit(base)).alias("score"))
+        scores = _pass_on(scores, flows, base, damping)
+        if step % STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
+    ranked = products.join(neighbour_counts(members), "product_id", "left").join(scores, "product_id", "left")
+    return ranked.select(
+        "product_id",
+        or_zero("neighbour_count").alias("neighbour_count"),
+        F.coalesce("score", F.lit(base)).alias("score"),
     )

@@ -3,11 +3,10 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ordermart.ingest.constraints import check_record_constraints
-from ordermart.operators.frames import count_rows, literal_rows, union_all
+from ordermart.operators.frames import add_up, count_rows, labels, literal_rows
 from ordermart.operators.ordered import add_identity
 from ordermart.session import concurrently
 from ordermart.sources.csv_files import read_records
@@ -43,16 +42,12 @@ class Delivery:
 
     def summary(self) -> DataFrame:
         """For each source table, its records and how many of them are unreadable or break a constraint."""
-        counts = self._records.groupBy("table_name").agg(
-            F.count("*").alias("record_count"), F.count("reason").alias("unreadable_count")
+        records = self._records.selectExpr(
+            "table_name", "1 AS record_count", "int(reason IS NOT NULL) AS unreadable_count"
         )
-        violating = (
-            self.faults.where("violation IS NOT NULL")
-            .groupBy("table_name")
-            .agg(F.count_distinct(*POSITION).alias("violating_count"))
-        )
-        tables = literal_rows(counts.sparkSession, [(name,) for name in SOURCES], "table_name string")
-        return tables.join(counts, "table_name", "left").join(violating, "table_name", "left").fillna(0)
+        violating = self.faults.where("violation IS NOT NULL").select("table_name", *POSITION).distinct()
+        tables = labels(records.sparkSession, SOURCES, "table_name")
+        return add_up([tables, records, violating.selectExpr("table_name", "1 AS violating_count")], "table_name")
 
     def table(self, name: str) -> DataFrame:
         """A table's readable records as typed rows, numbered in file order if it has no key of its own."""
@@ -78,12 +73,18 @@ def load_deliveries(folders: Mapping[int, str], store: TableStore) -> DataFrame:
 
     Next to its `summary`, a row tells whether the load was accepted and the `rows_after` it in the store.
     """
-    deliveries = concurrently(store.spark, lambda number: Delivery(store.spark, folders[number]), sorted(folders))
-    reports = [literal_rows(store.spark, [], REPORT_COLUMNS)]
-    for number, delivery in deliveries.items():
-        accepted = full_refresh(delivery, store)
-        nothing = store.spark.range(0)
-        stored = count_rows({name: store.get(name, nothing) for name in SOURCES}, "table_name", "rows_after")
-        verdict = {"load_number": F.lit(number), "load_accepted": F.lit(accepted)}
-        reports.append(delivery.summary().join(stored, "table_name").withColumns(verdict))
-    return union_all(reports)
+
+    def check(number: int) -> tuple[Delivery, list[Row]]:
+        delivery = Delivery(store.spark, folders[number])
+        return delivery, delivery.summary().collect()
+
+    def stored_rows() -> dict[str, int]:
+        return dict(count_rows(store, "table_name", "row_count").collect()) if store.tables else {}
+
+    # Deliveries are checked side by side; only making them current has to happen in order.
+    report, rows_after = [], stored_rows()
+    for number, (delivery, summary) in concurrently(store.spark, check, sorted(folders)).items():
+        if accepted := full_refresh(delivery, store):
+            rows_after = stored_rows()
+        report += [(number, *table, accepted, rows_after.get(table.table_name, 0)) for table in summary]
+    return literal_rows(store.spark, report, REPORT_COLUMNS)

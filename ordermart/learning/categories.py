@@ -5,18 +5,24 @@ cross-fitted: products are hashed into folds, and each fold is judged by a model
 those models come from a single aggregation, and a missing measure simply doesn't vote.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.models.intermediate import CATEGORY
 from ordermart.models.marts import PRODUCT_MEASURES
-from ordermart.sources.scratch import materialize
 
 FOLDS = 10
 
+# A model chooses among this many of the commonest categories, which bounds its size at about 250 KB.
+MAX_CLASSES = 2_000
+
 # The weight, in products, with which a category's means lean on those of all products.
 PRIOR_PRODUCTS = 0.25
 
+MOMENTS = {"count": "count({0})", "sum": "coalesce(sum({0}), 0)", "squares": "coalesce(sum({0} * {0}), 0)"}
+
 
 def _examples(products: DataFrame, folds: int) -> DataFrame:
     # The logarithm of a zero or negative measure is null, which treats it as not recorded.
@@ -28,58 +34,50 @@ def _examples(products: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _parameters(measure: str) -> list[Column]:
-    """A category's mean of one measure, and the variance around the means of all categories."""
-    count, first, second = (F.col(f"{moment}_{measure}") for moment in ("count", "sum", "squares"))
-    fold = Window.partitionBy("fold")
-    overall = F.sum(first).over(fold) / F.greatest(F.sum(count).over(fold), F.lit(1))
-    scatter = F.sum(second - first * first / F.greatest(count, F.lit(1))).over(fold)
-    return [
-        ((first + PRIOR_PRODUCTS * overall) / (count + PRIOR_PRODUCTS)).alias(f"mean_{measure}"),
-        ((scatter + 1) / (F.sum(count).over(fold) + 1)).alias(f"variance_{measure}"),
-    ]
-
-
-def _fold_models(examples: DataFrame, folds: int) -> DataFrame:
-    """One row per fold, with the `classes` learned from all other folds: one entry per category."""
-    moments = {"products": "count(*)"}
-    for measure in PRODUCT_MEASURES:
-        moments[f"count_{measure}"] = f"count({measure})"
-        moments[f"sum_{measure}"] = f"coalesce(sum({measure}), 0)"
-        moments[f"squares_{measure}"] = f"coalesce(sum({measure} * {measure}), 0)"
-    classes = (
+def _training_moments(examples: DataFrame, folds: int) -> DataFrame:
+    """For each fold and category, the `products` and the `MOMENTS` of each measure in all other folds."""
+    sums = {f"{kind}_{measure}": sql.format(measure) for kind, sql in MOMENTS.items() for measure in PRODUCT_MEASURES}
+    sums["products"] = "count(*)"
+    commonest_first = Window.partitionBy("fold").orderBy(F.desc("products"), "known_category")
+    return (
         examples.where("known_category IS NOT NULL")
         .groupBy("known_category", "fold")
-        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in moments.items()])
+        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in sums.items()])
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
         .groupBy("known_category", "fold")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in moments])
-        .select(
-            "fold",
-            "known_category",
-            F.ln("products").alias("log_prior"),
-            *[parameter for measure in PRODUCT_MEASURES for parameter in _parameters(measure)],
-        )
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in sums])
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= MAX_CLASSES)
     )
-    return classes.groupBy("fold").agg(F.sort_array(F.collect_list(F.struct(classes.columns[1:]))).alias("classes"))
+
+
+def _linear_model(classes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, log priors and weights. With shared variances, a score is linear in the measures and their presence."""
+    count, total, squares = (classes[[f"{kind}_{name}" for name in PRODUCT_MEASURES]].to_numpy() for kind in MOMENTS)
+    overall = total.sum(axis=0) / np.maximum(count.sum(axis=0), 1)
+    mean = (total + PRIOR_PRODUCTS * overall) / (count + PRIOR_PRODUCTS)
+    variance = ((squares - total**2 / np.maximum(count, 1)).sum(axis=0) + 1) / (count.sum(axis=0) + 1)
+    weights = np.hstack([mean / variance, -(mean**2) / (2 * variance)]).T
+    return classes.known_category.to_numpy(), np.log(classes.products.to_numpy()), weights
 
 
 def suggest_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
     """For each staged product, the most likely known category and that category's probability."""
     examples = _examples(products, folds)
-    misfit = " + ".join(
-        f"coalesce(pow({measure} - c.mean_{measure}, 2) / (2 * c.variance_{measure}), 0)" for measure in PRODUCT_MEASURES
-    )
-    fits = f"transform(classes, c -> struct(c.log_prior - ({misfit}) AS score, c.known_category AS category))"
-    return (
-        # Stored, the models have a known size, by which Spark decides to broadcast them.
-        examples.join(materialize(_fold_models(examples, folds)), "fold", "left")
-        .withColumn("fits", F.expr(fits))
-        .withColumn("best", F.array_max("fits"))
-        .selectExpr(
-            "product_id",
-            "known_category",
-            "best.category AS suggested_category",
-            "1 / aggregate(fits, 0D, (odds, fit) -> odds + exp(fit.score - best.score)) AS confidence",
-        )
-    )
+    moments = _training_moments(examples, folds).toArrow().to_pandas().sort_values("rank")
+    models = {fold: _linear_model(classes) for fold, classes in moments.groupby("fold")}
+
+    @F.pandas_udf("suggested_category string, confidence double")
+    def suggest(batch: pd.DataFrame) -> pd.DataFrame:
+        measures = batch.drop(columns="fold").to_numpy(dtype=float)
+        features = np.hstack([np.nan_to_num(measures), ~np.isnan(measures)])
+        category, confidence = np.full(len(batch), None), np.full(len(batch), np.nan)
+        for fold, (names, log_priors, weights) in models.items():
+            in_fold = batch.fold.to_numpy() == fold
+            scores = features[in_fold] @ weights + log_priors
+            category[in_fold] = names[scores.argmax(axis=1)]
+            confidence[in_fold] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pd.DataFrame({"suggested_category": category, "confidence": confidence})
+
+    suggested = examples.withColumn("suggestion", suggest(F.struct("fold", *PRODUCT_MEASURES)))
+    return suggested.select("product_id", "known_category", "suggestion.*")

@@ -1,72 +1,81 @@
-"""Find the recurring themes of low-scoring comments, and the categories that they concern."""
+"""Find the recurring themes of low-scoring comments, and the categories that they concern.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+Complaint words are those that unhappy customers use clearly more than others, which takes the place of
+a list of stop words. A theme is a cluster of comments that use similar complaint words.
+"""
+
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import ratio
+from ordermart.learning.clustering import repeatable_kmeans
 from ordermart.models.intermediate import CATEGORY
-from ordermart.operators.frames import literal_rows
-from ordermart.sources.scratch import checkpoint, materialize
+from ordermart.sources.scratch import materialize
 
-VOCABULARY_SIZE = 10_000
-COMMENTS_PER_PARTITION = 5_000
-WORDS_PER_TOPIC = 8
+VOCABULARY_SIZE = 2_000
+WORDS_PER_TOPIC = 6
 
-# A complaint word is at least this much more common in low-scoring comments than in the others.
+# A complaint word is this many times as common in low-scoring comments, and this many standard errors more.
 MIN_OVERUSE = 2
-
-RESULT_COLUMNS = (
-    f"topic int, top_words array<string>, {CATEGORY} string, review_count bigint, topic_share double, lift double"
-)
+MIN_Z_SCORE = 2
 
 
 def complaint_vocabulary(comments: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The commonest words that unhappy customers overuse. The contrast stands in for a list of stop words."""
+    """The `size` commonest complaint words of `commented_reviews`."""
     uses = [F.count_if("actual_negative").alias("unhappy"), F.expr("count_if(NOT actual_negative) AS content")]
-    unhappy, content = comments.agg(*uses).first()
+    unhappy, content = (max(count, 1) for count in comments.agg(*uses).first())
     counts = comments.select(F.explode("words").alias("word"), "actual_negative").groupBy("word").agg(*uses)
-    is_overused = F.col("unhappy") / max(unhappy, 1) >= MIN_OVERUSE * F.col("content") / max(content, 1)
-    telling = counts.where(is_overused & (F.col("unhappy") > 1))
+    in_unhappy, in_content = F.col("unhappy") / unhappy, F.col("content") / content
+    standard_error = F.sqrt(in_unhappy / unhappy + in_content / content)
+    telling = counts.where(
+        (in_unhappy >= MIN_OVERUSE * in_content) & (in_unhappy - in_content > MIN_Z_SCORE * standard_error)
+    )
     return [row.word for row in telling.orderBy(F.desc("unhappy"), "word").take(size)]
 
 
-def _by_category(assigned: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Complaints per topic and category. One about an order of several categories counts for each."""
-    complaints = assigned.groupBy("order_id", "topic").count()
-    categories = items.join(products, "product_id").select("order_id", CATEGORY).distinct()
-    counts = complaints.join(categories, "order_id", "left").groupBy("topic", CATEGORY).agg(F.sum("count").alias("review_count"))
+def assign_topics(comments: DataFrame, topics: int) -> DataFrame:
+    """The `order_id`, `topic` and `top_words` of each low-scoring comment. Topic 0 has no complaint word."""
+    complaints = comments.where("actual_negative")
+    no_topic = ["order_id", "0 AS topic", "CAST(array() AS array<string>) AS top_words"]
+    vocabulary = complaint_vocabulary(comments)
+    if not vocabulary:
+        return complaints.selectExpr(*no_topic)
+    complaints = complaints.withColumn("words", F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
+    worded = complaints.where("size(words) > 0")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
 
-    def all_of(*columns: str):
-        return F.sum("review_count").over(Window.partitionBy(*columns))
+    def vectorize(rows: DataFrame) -> DataFrame:
+        return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
 
-    share = ratio(F.col("review_count"), all_of(CATEGORY))
-    return counts.withColumns({"topic_share": share, "lift": share / ratio(all_of("topic"), all_of())})
+    model = repeatable_kmeans(worded.select("words"), worded.count(), vectorize, topics)
+    descriptions = [
+        F.lit([vocabulary[index] for index in (-centre).argsort(kind="stable")[:WORDS_PER_TOPIC] if centre[index] > 0])
+        for centre in model.clusterCenters()
+    ]
+    cluster = F.col("prediction")
+    assigned = model.transform(vectorize(worded)).select(
+        "order_id", (cluster + 1).alias("topic"), F.array(*descriptions)[cluster].alias("top_words")
+    )
+    return assigned.unionByName(complaints.where("size(words) = 0").selectExpr(*no_topic))
 
 
 def complaint_topics(comments: DataFrame, items: DataFrame, products: DataFrame, topics: int = 8) -> DataFrame:
-    """One row for each topic and category, from latent Dirichlet allocation on `commented_reviews`.
+    """One row for each topic and category that has complaints.
 
-    `review_count` complaints have that main topic, which is `topic_share` of the category's complaints
-    and `lift` times the topic's share overall. Comments without any complaint word are topic 0.
+    Their `review_count` is `topic_share` of the category's complaints, and `lift` times the topic's share
+    overall. A complaint about an order of several categories counts for each.
     """
-    comments = materialize(comments)
-    vocabulary = complaint_vocabulary(comments)
-    if not vocabulary:
-        return literal_rows(comments.sparkSession, [], RESULT_COLUMNS)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    complaints = comments.where("actual_negative")
-    layout = complaints.repartition(1 + complaints.count() // COMMENTS_PER_PARTITION, "review_row_id")
-    documents = checkpoint(vectorizer.transform(layout.sortWithinPartitions("review_row_id")).select("order_id", "features"))
-    model = LDA(
-        k=topics, seed=1, maxIter=20, subsamplingRate=1.0, learningOffset=1.0,
-        docConcentration=[0.1], topicConcentration=0.1, optimizeDocConcentration=False,
-    ).fit(documents)
-    described = sorted(model.describeTopics(WORDS_PER_TOPIC).collect())
-    top_words = F.array(F.array().cast("array<string>"), *[F.lit([vocabulary[i] for i in row.termIndices]) for row in described])
-    mixture = model.transform(documents).select("order_id", vector_to_array(F.col("topicDistribution")).alias("shares"))
-    assigned = mixture.selectExpr("order_id", "IF(array_max(shares) > 0, int(array_position(shares, array_max(shares))), 0) AS topic")
-    result = _by_category(assigned, items, products)
-    return result.select("topic", top_words[F.col("topic")].alias("top_words"), *result.columns[1:])
+    complaints = assign_topics(materialize(comments), topics).groupBy("order_id", "topic", "top_words").count()
+    categories = items.join(products, "product_id").select("order_id", CATEGORY).distinct()
+    counts = (
+        complaints.join(categories, "order_id", "left")
+        .groupBy("topic", "top_words", CATEGORY)
+        .agg(F.sum("count").alias("review_count"))
+    )
+
+    def all_of(*columns: str) -> Column:
+        return F.sum("review_count").over(Window.partitionBy(*columns))
+
+    share = ratio(F.col("review_count"), all_of(CATEGORY))
+    return counts.withColumns({"topic_share": share, "lift": share / ratio(all_of("topic"), all_of())})

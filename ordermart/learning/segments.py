@@ -1,18 +1,12 @@
 """Customer segments learned from recency, frequency and revenue instead of fixed bands."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import concurrently
-from ordermart.sources.scratch import checkpoint
+from ordermart.learning.clustering import repeatable_kmeans
 
-MEASURES = ("recency_days", "frequency", "monetary")
-PEOPLE_PER_PARTITION = 50_000
-SEEDS = (1, 2, 3)
+MEASURES = ("monetary", "frequency", "recency_days")
 
 
 def cluster_customers(people: DataFrame, segments: int = 5) -> DataFrame:
@@ -21,24 +15,19 @@ def cluster_customers(people: DataFrame, segments: int = 5) -> DataFrame:
     Segments are numbered from 0 by rising revenue, and the same people always give the same segments.
     """
     logs = [F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) for measure in MEASURES]
-    count, means, spreads = people.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    scales = [F.round(statistic(value), 9) for value in logs for statistic in (F.avg, F.stddev_pop)]
+    count, *figures = people.agg(F.count("*"), *scales).first()
     if count == 0:
         return people.withColumn("segment", F.lit(0))
-    # Rounding hides the last digits, which depend on the order in which tasks finish.
-    scales = [(round(mean, 9), round(spread, 9)) for mean, spread in zip(means, spreads)]
-    point = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, scales)]
-    located = people.withColumn("point", F.array(*point))
-    features = array_to_vector(F.col("point"))
-
-    # The seeding samples rows by position, so equal points are merged and laid out in a fixed way.
-    distinct = located.groupBy("point").agg(F.count("*").alias("people"))
-    layout = distinct.repartition(math.ceil(count / PEOPLE_PER_PARTITION), "point").sortWithinPartitions("point")
-    points = checkpoint(layout.withColumn("features", features))
-    fits = concurrently(
-        people.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.005, weightCol="people").fit(points), SEEDS
-    )
-    model = min(fits.values(), key=lambda fitted: round(fitted.summary.trainingCost / count, 6))
-    centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
+    point = [
+        (value - mean) / spread if spread else F.lit(0.0)
+        for value, mean, spread in zip(logs, figures[::2], figures[1::2])
+    ]
+
+    def vectorize(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("features", array_to_vector(F.array(*point)))
+
+    model = repeatable_kmeans(people.select(*MEASURES), count, vectorize, segments)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = model.transform(located.withColumn("features", features))
-    return assigned.select(*people.columns, numbers[F.col("prediction")].alias("segment"))
+    return model.transform(vectorize(people)).select(*people.columns, numbers[F.col("prediction")].alias("segment"))

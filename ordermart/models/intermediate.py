@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, total
 from ordermart.functions.orders import ORDER_TIMES, PURCHASED, delay_days, delivery_days, is_late
+from ordermart.functions.text import cleaned
 from ordermart.operators.checks import check_unique
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
 UNKNOWN_CATEGORY = "unknown"
 
+# Up to this many ambiguously translated categories are collected and written into the plan.
+MAX_INLINED_CATEGORIES = 200
+
 ENRICHED_ITEM_COLUMNS = (
     "order_item_key", "order_id", "order_item_id",
     "customer_id", "customer_unique_id", "customer_city", "customer_state",
@@ -40,15 +44,26 @@ def with_item_value(items: DataFrame) -> DataFrame:
     return items.withColumn("total_item_value", F.col("price") + F.col("freight_value"))
 
 
-def items_per_translation(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
-    """The rows of `int_order_items_enriched`, for models that need none of its descriptive columns.
+def repeated_products(products: DataFrame, translations: DataFrame) -> DataFrame:
+    """The products that `int_products_enriched` repeats, with their number of `copies`. Inputs may be raw.
 
-    Only ambiguously translated products change the number of rows, so only they are joined. A healthy
-    catalogue has none.
+    The translations are looked at right away. A healthy catalogue repeats nothing, and when Spark knows
+    that while planning, it drops every join with this result together with the shuffles for it.
     """
-    ambiguous = translations.join(check_unique(translations, CATEGORY), CATEGORY, "left_semi")
-    repeated = products.join(ambiguous, CATEGORY).select("product_id")
-    return with_item_value(items.join(repeated, "product_id", "left"))
+    ambiguous = check_unique(translations.select(cleaned(CATEGORY).alias("name")), "name")
+    listed = ambiguous.take(MAX_INLINED_CATEGORIES + 1)
+    if len(listed) > MAX_INLINED_CATEGORIES:
+        matched = products.join(ambiguous, cleaned(CATEGORY) == F.col("name"))
+        return matched.selectExpr("product_id", "int(occurrences) AS copies")
+    copies = F.coalesce(*[F.when(cleaned(CATEGORY) == name, count) for name, count in listed], F.lit(1))
+    return products.select("product_id", copies.alias("copies")).where("copies > 1")
+
+
+def items_per_translation(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+    """The rows of `int_order_items_enriched`, for models that need none of its descriptive columns."""
+    counted = items.join(repeated_products(products, translations), "product_id", "left")
+    repeated = counted.withColumn("copies", F.expr("explode(array_repeat(0, coalesce(copies, 1)))"))
+    return with_item_value(repeated.drop("copies"))
 
 
 def int_order_items_enriched(

@@ -1,5 +1,6 @@
 """Which model reads what, and a lookup that gives any of them by name."""
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -76,6 +77,12 @@ VIEWS = tuple(name for name in MODELS if name not in MARTS)
 REPORTING_MARTS = tuple(name for name in MARTS if name.startswith("mart_"))
 STAR_SCHEMA = tuple(name for name in MARTS if name not in REPORTING_MARTS)
 
+_WRITTEN_AS = {
+    "int_products_enriched": "dim_products",
+    "int_order_items_enriched": "fct_order_items",
+    "int_orders_enriched": "fct_orders",
+}
+
 # The amount whose sum lets two builds of a mart be compared at a glance.
 CONTROL_COLUMNS = {
     "fct_orders": "total_payment_value",
@@ -140,13 +147,23 @@ class Warehouse(Mapping[str, DataFrame]):
             orders = intermediate.with_reviews(orders, self["int_order_reviews_aggregated"])
         return orders
 
+    def order_items(self, *, order: bool = False) -> DataFrame:
+        """The rows of the item fact with only their own columns, or with those of their order as well."""
+        items = intermediate.items_per_translation(*[self[name] for name in ("stg_order_items", *_TRANSLATED_PRODUCTS)])
+        return items.join(self["stg_orders"], "order_id", "left") if order else items
+
     def category_performance(self) -> DataFrame:
         """The category mart straight from staging, without the customers that only the item fact needs."""
-        items = intermediate.items_per_translation(
-            self["stg_order_items"], self["stg_products"], self["stg_product_category_translation"]
-        )
-        sold = items.join(self["stg_orders"], "order_id")
-        return marts.mart_product_category_performance(sold, self["int_products_enriched"])
+        return marts.mart_product_category_performance(self.order_items(order=True), self["int_products_enriched"])
+
+    def as_built(self) -> "Warehouse":
+        """Right after a full build: the same models, with each enriched view read from the mart written from it.
+
+        Testing and counting those views then needs none of their joins again. Their rows are all there,
+        but not the `DESCRIPTIONS` that the facts leave out.
+        """
+        written = {view: self.stored[mart] for view, mart in _WRITTEN_AS.items()}
+        return Warehouse(self.raw, ChainMap(written, self._views, self.stored))
 
 
 def register_views(models: Mapping[str, DataFrame], names: Iterable[str] = VIEWS) -> None:

@@ -62,11 +62,8 @@ def replacement_changes(affected: DataFrame, rows: DataFrame, keys: Sequence[str
     )
 
 
-def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of either snapshot, with the new values and an `operation`.
-
-    It is 'insert', 'delete', 'update', or null for a row that stayed the same. Null equals null.
-    """
+def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns `old` into `new`: each differing key, its `operation` and its new values. Null equals null."""
     others = [column for column in new.columns if column not in keys]
     before = old.select(*keys, F.struct(*others).alias("before"))
     after = new.select(*keys, F.struct(*others).alias("after"))
@@ -75,9 +72,5 @@ def compare_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
         .when(F.col("after").isNull(), "delete")
         .when(F.col("before") != F.col("after"), "update")
     )
-    return before.join(after, list(keys), "full").select(*keys, operation.alias("operation"), "after.*")
-
-
-def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes that turn `old` into `new`."""
-    return compare_snapshots(old, new, keys).where(F.col("operation").isNotNull())
+    compared = before.join(after, list(keys), "full").select(*keys, operation.alias("operation"), "after.*")
+    return compared.where("operation IS NOT NULL")

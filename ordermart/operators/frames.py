@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.functions.money import or_zero, total_or_zero
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of configuration or job results as a DataFrame that needs no Python worker to scan."""
@@ -16,22 +18,37 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name. Halving keeps the analysis of long unions cheap."""
+    """Stack DataFrames by column name, with nulls where one lacks a column. Halving keeps analysis cheap."""
     frames = list(frames)
     if not frames:
         raise ValueError("nothing to stack")
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2
-    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
+
+
+def add_up(parts: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """Sum counts and amounts per key, over DataFrames that each bring some of the columns. Nothing is 0."""
+    stacked = union_all(parts)
+    sums = [
+        (total_or_zero(name) if kind.startswith("decimal") else or_zero(F.sum(name))).alias(name)
+        for name, kind in stacked.dtypes
+        if name not in keys
+    ]
+    return stacked.groupBy(*keys).agg(*sums)
+
+
+def labels(spark: SparkSession, names: Iterable[str], column: str) -> DataFrame:
+    """One row per name, so that a report built with `add_up` also lists those that have nothing to count."""
+    return literal_rows(spark, [(name,) for name in names], f"{column} string")
 
 
 def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One `(label, count)` row per DataFrame, empty ones included, in a single aggregation."""
     spark = next(iter(frames.values())).sparkSession
-    zeros = literal_rows(spark, [(name, 0) for name in frames], f"{label} string, {count} int")
-    ones = [rows.select(F.lit(name).alias(label), F.lit(1).alias(count)) for name, rows in frames.items()]
-    return union_all([zeros, *ones]).groupBy(label).agg(F.sum(count).alias(count))
+    ones = [rows.selectExpr(f"'{name}' AS {label}", f"1 AS {count}") for name, rows in frames.items()]
+    return add_up([labels(spark, frames, label), *ones], label)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:

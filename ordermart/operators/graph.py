@@ -1,16 +1,24 @@
-"""Connected components by repeated contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomized contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.frames import lookup
 from ordermart.sources.scratch import materialize
 
+# Looking this far lets a star or a dense cluster collapse in one contraction.
+HOPS = 4
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a seeded random order."""
-    first = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("leader"))
+    """For each node, the one within `HOPS` edges of it that comes first in a seeded random order."""
+    ends = edges.selectExpr("inline(array(struct(a AS node, b AS near), struct(b AS node, a AS near)))")
+    neighbours = ends.selectExpr("node", "explode(array(node, near)) AS near")
+    first = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+    leaders = neighbours.toDF("node", "leader").groupBy("node").agg(first)
+    for _ in range(HOPS - 1):
+        leaders = lookup(neighbours, leaders.toDF("near", "leader"), "near", "inner").groupBy("node").agg(first)
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -24,10 +32,10 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the two-column, undirected `edges` with a `component` label, which is one of its nodes.
+    """Each `node` of the stored, two-column, undirected `edges` with a `component`, which is one of its nodes.
 
-    Every step merges each node into its leader, which removes a constant share of the nodes on average.
-    The number of steps is therefore logarithmic, even for a graph that is one long chain.
+    Every step merges the nodes that have the same leader, which removes most of them on average. The
+    number of steps is therefore logarithmic, even for a graph that is one long chain.
     """
     edges = edges.toDF("a", "b")
     steps = [materialize(_leaders(edges, seed=0))]

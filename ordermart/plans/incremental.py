@@ -1,145 +1,127 @@
-"""Bring stored marts up to date after a sync by recomputing only what its changes reach."""
+"""Bring stored marts up to date after a sync by recomputing only what its changes reach.
 
-from collections.abc import Callable, Sequence
+The order fact follows the raw tables, and the customer summary follows the order fact.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermart.models import marts
+from ordermart.models.intermediate import repeated_products
+from ordermart.models.marts import mart_customer_summary
 from ordermart.models.warehouse import Warehouse
-from ordermart.operators.changes import replacement_changes, with_keys
-from ordermart.operators.checks import check_unique
-from ordermart.operators.frames import lookup, union_all
-from ordermart.sources.schemas import ORDERS, SOURCES
-from ordermart.sources.scratch import materialize
+from ordermart.operators.changes import DELETED, replacement_changes
+from ordermart.operators.keys import KeySet
+from ordermart.sources.intervals import Interval
+from ordermart.sources.schemas import SOURCES
 from ordermart.sources.store import TableStore
 
-PERSON = "customer_unique_id"
-SUMMARY_INPUTS = ("shop_orders", "customers", "order_payments", "order_reviews")
-FACT_INPUTS = (*SUMMARY_INPUTS, "order_items", "products", "product_category_translation")
-
+Tables = Mapping[str, DataFrame]
 
-def _only(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, listed.select(key), key, "left_semi")
-
-
-@dataclass(frozen=True)
-class Interval:
-    """Two versions of the raw tables, and what the merges between them may have changed."""
-
-    before: TableStore
-    after: TableStore
-
-    def only_merges(self, tables: Sequence[str]) -> bool:
-        """False if one of the tables was reloaded, in which case any row may differ."""
-        return all(self.before.tables[name].origin == self.after.tables[name].origin for name in tables)
-
-    def changed_keys(self, name: str) -> DataFrame:
-        table = self.after.tables[name]
-        batches = table.batches[len(self.before.tables[name].batches) :]
-        return table.read_batches(self.after.spark, batches).select(*SOURCES[name].primary_key)
-
-    def changed_rows(self, name: str) -> list[DataFrame]:
-        """The rows behind a single-column table's changed keys, as they were and as they are."""
-        keys = self.changed_keys(name)
-        return [_only(raw[name], keys, *keys.columns) for raw in (self.before, self.after)]
-
-    def orders_with_new_details(self) -> list[DataFrame]:
-        """Orders whose own row, customer record, payments or reviews changed. A moved review affects two."""
-        return [
-            self.changed_keys("shop_orders"),
-            _only(self.after["shop_orders"], self.changed_keys("customers"), "customer_id"),
-            self.changed_keys("order_payments"),
-            *self.changed_rows("order_reviews"),
-        ]
-
-    def orders_with_new_items(self) -> list[DataFrame]:
-        """Orders whose items changed, or now count another number of times for their product's translations."""
-        translations = self.after["product_category_translation"]
-        was, now = (
-            check_unique(
-                Warehouse({"products": rows, "product_category_translation": translations})["int_products_enriched"],
-                "product_id",
-            )
-            for rows in self.changed_rows("products")
-        )
-        recounted = was.union(now).groupBy("product_id", "occurrences").count().where("count = 1")
-        return [self.changed_keys("order_items"), _only(self.after["order_items"], recounted, "product_id")]
-
-
-def _order_ids(parts: list[DataFrame]) -> DataFrame:
-    return materialize(union_all(part.select("order_id") for part in parts).distinct())
-
-
-def _models_of(orders: DataFrame, raw: TableStore, tables: Sequence[str]) -> Warehouse:
-    """The models over just these raw orders, their customers and their children."""
-    narrowed = {name: raw[name] for name in tables if name != ORDERS.name}
-    narrowed["customers"] = _only(narrowed["customers"], orders.select("customer_id").distinct(), "customer_id")
-    children = {name: _only(rows, orders, "order_id") for name, rows in narrowed.items() if "order_id" in rows.columns}
-    return Warehouse({**narrowed, **children, ORDERS.name: orders})
-
-
-def _summary(models: Warehouse) -> DataFrame:
-    return marts.mart_customer_summary(models.orders(customer=True, payments=True, reviews=True))
-
-
-def _affected_orders(interval: Interval) -> tuple[DataFrame, DataFrame]:
-    order_ids = _order_ids(interval.orders_with_new_details() + interval.orders_with_new_items())
-    return order_ids, _only(interval.after["shop_orders"], order_ids, "order_id")
-
-
-def _affected_people(interval: Interval) -> tuple[DataFrame, DataFrame]:
-    """Whoever had or now has a changed order, and all their orders: dates and means can't be patched."""
-    order_ids = _order_ids(interval.orders_with_new_details())
-    owners = [
-        _only(raw["shop_orders"], order_ids, "order_id").join(raw["customers"], "customer_id", "left").select(PERSON)
-        for raw in (interval.before, interval.after)
-    ]
-    people = materialize(union_all(owners).distinct())
-    owned = interval.after["shop_orders"].join(interval.after["customers"], "customer_id", "left")
-    return people, with_keys(owned, people, [PERSON]).select(*ORDERS.columns)
+PERSON = "customer_unique_id"
+ORDER_INPUTS = ("shop_orders", "customers", "order_payments", "order_reviews")
+FACT_INPUTS = (*ORDER_INPUTS, "order_items", "products", "product_category_translation")
 
 
 @dataclass(frozen=True)
-class IncrementalMart:
-    """A mart with one row per `key`.
+class IncrementalTable:
+    """A table that `build` computes from the `inputs` of another store, or of its own.
 
-    `affected` gives the keys that an interval reaches and the raw orders that their rows are built from.
+    Given an interval, `narrow` finds the keys whose rows may have changed, and cuts the inputs down to
+    what those rows are built from.
     """
 
     name: str
-    key: str
     inputs: tuple[str, ...]
-    build: Callable[[Warehouse], DataFrame]
-    affected: Callable[[Interval], tuple[DataFrame, DataFrame]]
+    build: Callable[[Tables], DataFrame]
+    narrow: Callable[[Interval], tuple[KeySet, Tables]]
 
-    def update(self, raw: TableStore, store: TableStore) -> DataFrame:
-        """Make the stored mart equal to a full build from `raw`, and return it.
+    def update(self, source: TableStore, store: TableStore) -> DataFrame:
+        """Make the table in `store` equal to a full build from `source`, and return it.
 
-        The store remembers which raw version the mart reflects. It is built in full the first time,
-        and after it or one of its inputs was replaced as a whole.
+        The store remembers which version of the source the table reflects. It is built in full the first
+        time, and after it or one of its inputs was replaced as a whole.
         """
-        interval = self._since_last_update(raw, store)
+        version, interval = source.version, self._since_last_update(source, store)
         if interval is None:
-            table = store.stage(self.name, self.build(Warehouse(raw)))
-        elif interval.before.version == raw.version:
+            table = store.stage(self.name, self.build(source))
+        elif interval.is_unchanged(self.inputs):
             return store[self.name]
         else:
-            keys, orders = self.affected(interval)
-            rows = self.build(_models_of(materialize(orders), raw, self.inputs))
-            table = store.stage_merge(self.name, replacement_changes(keys, rows, [self.key], raw.version), [self.key])
-        basis = {"raw": raw.root, "version": raw.version, "origin": list(table.origin)}
-        store.commit({self.name: table}, {f"basis:{self.name}": basis})
+            affected, inputs = self.narrow(interval)
+            key = affected.keys.columns
+            changes = replacement_changes(affected.keys, self.build(inputs), key, sequence=version)
+            table = store.stage_merge(self.name, changes, key)
+        basis = {"source": source.root, "inputs": list(self.inputs), "origin": list(table.origin)}
+        store.commit({self.name: table}, {f"basis:{self.name}": basis, f"source_version:{self.name}": version})
         return store[self.name]
 
-    def _since_last_update(self, raw: TableStore, store: TableStore) -> Interval | None:
-        basis = store.notes.get(f"basis:{self.name}")
-        if not basis or basis["raw"] != raw.root or basis["version"] > raw.version:
+    def _since_last_update(self, source: TableStore, store: TableStore) -> Interval | None:
+        if self.name not in store:
+            return None
+        basis = {"source": source.root, "inputs": list(self.inputs), "origin": list(store.tables[self.name].origin)}
+        if store.notes.get(f"basis:{self.name}") != basis:
             return None
-        interval = Interval(TableStore(raw.spark, raw.root, basis["version"]), raw)
-        is_same_mart = tuple(basis["origin"]) == store.tables[self.name].origin
-        return interval if is_same_mart and interval.only_merges(self.inputs) else None
+        interval = Interval(source.at(store.notes[f"source_version:{self.name}"]), source)
+        return interval if interval.has_only_merges(self.inputs) else None
+
+
+def _orders_with_new_details(raw: Interval) -> list[DataFrame]:
+    """Orders whose own row, customer record, payments or reviews changed. A moved review affects two."""
+    return [
+        *[raw.changes(name) for name in ("shop_orders", "order_payments", "order_reviews")],
+        raw.earlier_rows("order_reviews", "review_row_id"),
+        raw.before.read("shop_orders", raw.changed_keys("customers", "customer_id")),
+    ]
 
 
-ORDER_FACT = IncrementalMart("fct_orders", "order_id", FACT_INPUTS, lambda models: models["fct_orders"], _affected_orders)
-CUSTOMER_SUMMARY = IncrementalMart("mart_customer_summary", PERSON, SUMMARY_INPUTS, _summary, _affected_people)
+def _orders_with_new_items(raw: Interval) -> list[DataFrame]:
+    """Orders whose items changed, or whose products now match another number of translations."""
+    changed = raw.changed_keys("products", "product_id")
+    was, now = (
+        repeated_products(tables.read("products", changed), tables["product_category_translation"])
+        for tables in (raw.before, raw.after)
+    )
+    recounted = was.union(now).groupBy("product_id", "copies").count().where("count = 1")
+    return [raw.changes("order_items"), raw.before.read("order_items", KeySet.of([recounted], "product_id"))]
+
+
+def _only_orders(raw: TableStore, tables: Sequence[str], orders: list[DataFrame]) -> tuple[KeySet, Tables]:
+    """The raw tables cut down to these orders, their children and their customers."""
+    order_ids = KeySet.of([part.where("order_id IS NOT NULL") for part in orders], "order_id")
+    narrowed = {name: raw.read(name, order_ids if "order_id" in SOURCES[name].columns else None) for name in tables}
+    narrowed["customers"] = raw.read("customers", KeySet.of([narrowed["shop_orders"]], "customer_id"))
+    return order_ids, narrowed
+
+
+ORDER_FACT = IncrementalTable(
+    "fct_orders",
+    FACT_INPUTS,
+    build=lambda raw: Warehouse(raw)["fct_orders"],
+    narrow=lambda raw: _only_orders(
+        raw.after, FACT_INPUTS, _orders_with_new_details(raw) + _orders_with_new_items(raw)
+    ),
+)
+
+# The order fact without its item totals, for keeping up the customer summary alone.
+CUSTOMER_ORDERS = IncrementalTable(
+    "customer_orders",
+    ORDER_INPUTS,
+    build=lambda raw: Warehouse(raw).orders(customer=True, payments=True, reviews=True),
+    narrow=lambda raw: _only_orders(raw.after, ORDER_INPUTS, _orders_with_new_details(raw)),
+)
+
+
+def customer_summary(fact: IncrementalTable = ORDER_FACT) -> IncrementalTable:
+    """The customer summary, following the store that holds `fact`."""
+
+    def narrow(marts: Interval) -> tuple[KeySet, Tables]:
+        # Dates and means can't be patched, so whoever had or has a changed order is recomputed in full.
+        owners = [marts.earlier_rows(fact.name, "order_id"), marts.changes(fact.name).where(f"NOT {DELETED}")]
+        people = KeySet.of(owners, PERSON)
+        return people, {fact.name: marts.after.read(fact.name, people)}
+
+    return IncrementalTable(
+        "mart_customer_summary", (fact.name,), lambda marts: mart_customer_summary(marts[fact.name]), narrow
+    )

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.warehouse import MARTS, Warehouse
-from ordermart.plans.audit import Audit, audit_models
+from ordermart.plans.audit import Audit, audit_build
 from ordermart.plans.build import write_marts
 from ordermart.quality.catalogue import ALL_RULES
 from ordermart.quality.quarantine import Quarantine
@@ -86,7 +86,7 @@ def publish_checked(
     """
     run_id, candidate = run_id or uuid.uuid4().hex, destination.candidate()
     models = retry.run("build", lambda: write_marts(raw, candidate, run_id=run_id))
-    audit = retry.run("test", lambda: audit_models(models, candidate, rules, run_id))
+    audit = retry.run("test", lambda: audit_build(models, candidate, rules, run_id))
     if audit.passed:
         tested = {mart: candidate.tables[mart] for mart in MARTS}
         retry.run("publish", lambda: destination.published().commit(tested, {"run_id": run_id}))

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from ordermart.models.warehouse import MARTS, STAR_SCHEMA, measure_marts, measure_models, register_views
 from ordermart.operators.frames import count_rows, union_all
-from ordermart.plans.audit import audit_models
+from ordermart.plans.audit import audit_build
 from ordermart.plans.build import BuildStopped, finished_marts, run_status, write_marts
-from ordermart.plans.incremental import CUSTOMER_SUMMARY, ORDER_FACT, IncrementalMart
+from ordermart.plans.incremental import CUSTOMER_ORDERS, ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
 from ordermart.quality.catalogue import MART_RULES
 from ordermart.quality.rules import run_checks
 from ordermart.sources.exports import Exports, adopt_exports
 from ordermart.sources.logs import stream_both_logs
 from ordermart.sources.scratch import work_folder
-from ordermart.sources.store import TableStore
 from ordermart.streaming.sync import sync_incremental
 
 
@@ -28,7 +27,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store the eight marts, register the 15 views, and measure all 23 models."""
     models = write_marts(Exports(spark, data_dir), _destination(spark, output).candidate())
     register_views(models)
-    return measure_models(models)
+    return measure_models(models.as_built())
 
 
 def audit_mart_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,7 +38,7 @@ def audit_mart_models(spark: SparkSession, data_dir: str, output: str | None = N
 def audit_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and test everything, and tell which models passed, failed or are blocked by a failure upstream."""
     store = _destination(spark, output).candidate()
-    return audit_models(write_marts(Exports(spark, data_dir), store), store).model_status()
+    return audit_build(write_marts(Exports(spark, data_dir), store), store).model_status()
 
 
 def publish_checked_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,7 +75,7 @@ def sync_build_publish(spark: SparkSession, data_dir: str, output: str | None =
     destination = _destination(spark, output)
     adopt_exports(destination.raw(), data_dir)
     outcome = sync_and_publish(data_dir, destination)
-    measured = measure_models(outcome.models).join(outcome.audit.per_model(), "model")
+    measured = measure_models(outcome.models.as_built()).join(outcome.audit.per_model(), "model")
     published = F.lit(outcome.audit.passed).alias("published")
     return measured.select("model", "row_count", "control_total", "failed_rule_count", published)
 
@@ -95,19 +94,24 @@ def resume_stopped_build(
     return attempts.join(measure_marts(resumed), "mart")
 
 
-def _sync_and_update(spark: SparkSession, data_dir: str, output: str | None, mart: IncrementalMart) -> DataFrame:
-    destination = _destination(spark, output)
-    raw, store = adopt_exports(destination.raw(), data_dir, mart.inputs), destination.candidate()
-    mart.update(raw, store)
-    sync_incremental(stream_both_logs(spark, data_dir), raw)
-    return mart.update(raw, store)
-
-
 def incremental_order_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the order fact, sync, and recompute only the orders that the changes touch."""
-    return _sync_and_update(spark, data_dir, output, ORDER_FACT)
+    destination = _destination(spark, output)
+    raw, marts = adopt_exports(destination.raw(), data_dir, ORDER_FACT.inputs), destination.candidate()
+    ORDER_FACT.update(raw, marts)
+    sync_incremental(stream_both_logs(spark, data_dir), raw)
+    return ORDER_FACT.update(raw, marts)
 
 
 def incremental_customer_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the customer summary, sync, and recompute only the people whom the changes affect."""
-    return _sync_and_update(spark, data_dir, output, CUSTOMER_SUMMARY)
+    destination = _destination(spark, output)
+    raw, marts = adopt_exports(destination.raw(), data_dir, CUSTOMER_ORDERS.inputs), destination.candidate()
+
+    def update() -> DataFrame:
+        CUSTOMER_ORDERS.update(raw, marts)
+        return customer_summary(CUSTOMER_ORDERS).update(marts, marts)
+
+    update()
+    sync_incremental(stream_both_logs(spark, data_dir), raw)
+    return update()

@@ -109,3 +109,11 @@ MART_RULES = (
 )
 
 ALL_RULES = (*STAGING_RULES, *INTERMEDIATE_RULES, *MART_RULES)
+
+# The keys that the source can't enforce, because they only arise by cleaning, concatenating or joining.
+DERIVED_KEY_RULES = (
+    Unique("stg_order_reviews", "order_review_key"),
+    Unique("stg_product_category_translation", "product_category_name"),
+    Unique("dim_products", "product_id"),
+    Unique("fct_order_items", "order_item_key"),
+)

@@ -1,13 +1,15 @@
 """The quality checks as queries over a folder of exports."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.warehouse import Warehouse
-from ordermart.quality import findings, reconciliation, source_checks
-from ordermart.quality.catalogue import INTERMEDIATE_RULES, MART_RULES, STAGING_RULES
+from ordermart.quality import reconciliation, source_checks
+from ordermart.quality.catalogue import DERIVED_KEY_RULES, INTERMEDIATE_RULES, MART_RULES, STAGING_RULES
 from ordermart.quality.profile import profile_columns
 from ordermart.quality.quarantine import Quarantine
-from ordermart.quality.rules import run_checks
+from ordermart.quality.rules import AcceptedValues, References, failing_values, run_checks
 from ordermart.sources.exports import Exports
 from ordermart.sources.scratch import work_folder
 from ordermart.sources.store import TableStore
@@ -35,17 +37,25 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that repeat once the source is cleaned and joined."""
-    return findings.list_repeated_keys(Warehouse.from_exports(spark, data_dir), findings.DERIVED_KEYS)
+    models = Warehouse.from_exports(spark, data_dir)
+    repeated = failing_values(ChainMap({"fct_order_items": models.order_items()}, models), DERIVED_KEY_RULES)
+    return repeated.selectExpr("model", "column_name", "value AS key_value", "row_count AS occurrences")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unknown order statuses and review scores, with their row counts."""
-    return findings.list_unaccepted_values(Warehouse.from_exports(spark, data_dir), STAGING_RULES)
+    rules = [rule for rule in STAGING_RULES if isinstance(rule, AcceptedValues)]
+    unknown = failing_values(Warehouse.from_exports(spark, data_dir), rules)
+    return unknown.selectExpr("model", "column_name", "value AS bad_value", "row_count")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that the facts use but the rest of the star schema lacks."""
-    return findings.list_missing_ids(Warehouse.from_exports(spark, data_dir), MART_RULES)
+    models = Warehouse.from_exports(spark, data_dir)
+    # Only the facts' ids matter here, so their measures and people aren't joined.
+    facts = {"fct_orders": models["stg_orders"], "fct_order_items": models.order_items(order=True)}
+    missing = failing_values(ChainMap(facts, models), [rule for rule in MART_RULES if isinstance(rule, References)])
+    return missing.selectExpr("model", "column_name", "value AS missing_id", "row_count")
 
 
 def audit_staging_models(spark: SparkSession, data_dir: str) -> DataFrame:

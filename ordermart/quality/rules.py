@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import sql_literal
@@ -107,7 +107,8 @@ class NoRows(Rule):
         return [Mark(self.find, "TRUE")]
 
 
-def _marked_values(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def _failures_per_value(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """The `marks` and `failures` of each `value` that breaks a rule, by the rule's `number`."""
     by_source = defaultdict(list)
     for number, rule in enumerate(rules):
         for mark in rule.marks():
@@ -117,23 +118,32 @@ def _marked_values(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
         (source(models) if callable(source) else models[source]).selectExpr(f"inline(array({', '.join(marks)}))")
         for source, marks in by_source.items()
     )
-    return marked.where("number IS NOT NULL")
+    counted = (
+        marked.where("number IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(F.expr("count_if(NOT is_parent) AS marks"), F.expr("bool_or(is_parent) AS has_parent"))
+    )
+    by_formula = defaultdict(list)
+    for number, rule in enumerate(rules):
+        by_formula[rule.failures].append(str(number))
+    cases = " ".join(f"WHEN number IN ({', '.join(group)}) THEN {formula}" for formula, group in by_formula.items())
+    return counted.withColumn("failures", F.expr(f"CASE {cases} END")).where("failures > 0")
+
+
+def _catalogue(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    rows = [(number, rule.model, rule.column, rule.name) for number, rule in enumerate(rules)]
+    return literal_rows(spark, rows, "number int, model string, column_name string, rule string")
 
 
 def run_checks(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One `(model, column_name, rule, failures)` row for each rule, passing ones included."""
-    per_value = _marked_values(models, rules).groupBy("number", "value").agg(
-        F.expr("count_if(NOT is_parent) AS marks"), F.expr("bool_or(is_parent) AS has_parent")
-    )
-    numbers = defaultdict(list)
-    for number, rule in enumerate(rules):
-        numbers[rule.failures].append(str(number))
-    cases = " ".join(f"WHEN number IN ({', '.join(group)}) THEN {formula}" for formula, group in numbers.items())
-    failures = per_value.groupBy("number").agg(F.expr(f"sum(CASE {cases} END) AS failures"))
-    catalogue = literal_rows(
-        failures.sparkSession,
-        [(number, rule.model, rule.column, rule.name) for number, rule in enumerate(rules)],
-        "number int, model string, column_name string, rule string",
-    )
-    report = catalogue.join(failures, "number", "left")
+    failures = _failures_per_value(models, rules).groupBy("number").agg(F.sum("failures").alias("failures"))
+    report = _catalogue(failures.sparkSession, rules).join(failures, "number", "left")
     return report.selectExpr("model", "column_name", "rule", "coalesce(failures, 0) AS failures")
+
+
+def failing_values(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """What to repair: each `value` that breaks a rule, as text, with the `row_count` that holds it."""
+    values = _failures_per_value(models, rules)
+    labelled = values.join(_catalogue(values.sparkSession, rules), "number")
+    return labelled.selectExpr("model", "column_name", "rule", "value", "marks AS row_count")

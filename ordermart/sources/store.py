@@ -15,8 +15,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.changes import DELETED, SEQUENCE, apply_changes
+from ordermart.operators.changes import DELETED, SEQUENCE, latest_per_key, without_keys
 from ordermart.operators.frames import literal_rows
+from ordermart.operators.keys import KeySet
 from ordermart.session import concurrently
 from ordermart.sources.files import Files
 from ordermart.sources.schemas import ddl
@@ -29,11 +30,12 @@ REWRITE_BATCHES = 32
 
 @dataclass(frozen=True)
 class ChangeBatch:
-    """The changes that one merge wrote, and the range of their ids."""
+    """The changes that one merge wrote, one per key, and the range of their ids."""
 
     folder: str
     lowest_id: int
     highest_id: int
+    rows: int
     size: int
 
 
@@ -66,15 +68,23 @@ class StoredTable:
         """The same files seen with only some of their columns."""
         return replace(self, schema=ddl(columns))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = _read_folders(spark, self.schema, self.folders)
+    def read(self, spark: SparkSession, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or `only` those with certain values, which are picked out before any other work."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return only.restrict(rows) if only else rows
+
+        written = wanted(_read_folders(spark, self.schema, self.folders))
         if not self.pending:
-            return rows
+            return written
         # A pending change may have come late. It has to compete with every newer one, deletes included,
         # even if those are in `folders` already.
         oldest = min(batch.lowest_id for batch in self.pending)
-        rivals = self.read_batches(spark, [batch for batch in self.batches if batch.highest_id >= oldest])
-        return apply_changes(rows, rivals.where(F.col(SEQUENCE) >= oldest), self.keys)
+        rivals = [batch for batch in self.batches if batch.highest_id >= oldest]
+        changes = self.read_batches(spark, rivals).where(f"{SEQUENCE} >= {oldest}")
+        winners = latest_per_key(changes, self.keys) if len(rivals) > 1 else changes
+        upserts = wanted(winners.where(f"NOT {DELETED}").drop(SEQUENCE, DELETED))
+        return without_keys(written, changes, self.keys).unionByName(upserts)
 
     def read_batches(self, spark: SparkSession, batches: Sequence[ChangeBatch]) -> DataFrame:
         schema = f"{self.schema}, {SEQUENCE} bigint, {DELETED} boolean"
@@ -111,8 +121,15 @@ class TableStore(Mapping[str, DataFrame]):
         """The store at `root`; without one, an empty store that lasts as long as this application."""
         return cls(spark, root or work_folder(spark))
 
+    def at(self, version: int) -> "TableStore":
+        """This store as it was at `version`."""
+        return TableStore(self.spark, self.root, version)
+
+    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
+        return self.tables[name].read(self.spark, only)
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name].read(self.spark)
+        return self.read(name)
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -173,11 +190,11 @@ class TableStore(Mapping[str, DataFrame]):
         `rewrite` asks for it. The cost of frequent merges thus follows the changes, not the table.
         """
         table = self.tables.get(name) or StoredTable(_schema_of(changes.drop(SEQUENCE, DELETED)))
-        folder = self._write(name, changes)
+        folder = self._write(name, latest_per_key(changes, keys))
         ids = _read_folders(self.spark, f"{SEQUENCE} bigint", [folder])
-        lowest, highest = ids.agg(F.min(SEQUENCE), F.max(SEQUENCE)).first()
-        if lowest is not None:
-            batches = (*table.batches, ChangeBatch(folder, lowest, highest, self._files.size(folder)))
+        lowest, highest, rows = ids.agg(F.min(SEQUENCE), F.max(SEQUENCE), F.count("*")).first()
+        if rows:
+            batches = (*table.batches, ChangeBatch(folder, lowest, highest, rows, self._files.size(folder)))
             table = replace(table, keys=tuple(keys), batches=batches, merged_onto=table.origin)
         return self._rewritten(name, table) if rewrite or self._worth_rewriting(table) else table
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import total
 from ordermart.operators.changes import DELETED, SEQUENCE
+from ordermart.operators.keys import KeySet
 from ordermart.operators.ordered import Nearest, Total, scan, slice_in_order
 from ordermart.sources.schemas import TIME
 from ordermart.sources.store import TableStore
@@ -90,7 +91,7 @@ def track_payment_matches(logs: DataFrame, store: TableStore, window: timedelta
 
     def stage_batch(batch: DataFrame, batch_id: int):
         known = store.stage_append(INSERTS, batch)
-        touched = known.read(store.spark).join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        touched = known.read(store.spark, KeySet.of([batch], "order_id"))
         changes = match_payments(touched, window).withColumns(
             {SEQUENCE: F.lit(batch_id).cast("bigint"), DELETED: F.lit(False)}
         )

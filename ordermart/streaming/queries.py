@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.ingest.replication import count_differences
 from ordermart.sources.exports import adopt_exports, read_source
+from ordermart.sources.intervals import Interval
 from ordermart.sources.logs import REPLICATED_TABLES, stream_both_logs, stream_log
 from ordermart.sources.store import TableStore
 from ordermart.streaming.payments import track_payment_matches
@@ -18,9 +19,9 @@ from ordermart.streaming.validation import FLAGS, validate_items
 def sync_source_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the unseen changes to the raw tables, and count the rows that this inserted, deleted and updated."""
     raw = adopt_exports(TableStore.open(spark, output), data_dir, REPLICATED_TABLES)
-    before = TableStore(spark, raw.root, raw.version)
+    before = raw.at(raw.version)
     sync_incremental(stream_both_logs(spark, data_dir), raw)
-    return count_differences(before, raw, REPLICATED_TABLES)
+    return count_differences(Interval(before, raw), REPLICATED_TABLES)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

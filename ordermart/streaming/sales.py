@@ -10,28 +10,23 @@ from ordermart.ingest.replication import stage_log
 from ordermart.models.marts import mart_daily_sales
 from ordermart.models.staging import stg_products
 from ordermart.models.warehouse import Warehouse
-from ordermart.operators.frames import union_all
+from ordermart.operators.frames import add_up
+from ordermart.operators.keys import KeySet
 from ordermart.sources.logs import changes_of
-from ordermart.sources.store import TableStore
+from ordermart.sources.store import StoredTable, TableStore
 from ordermart.streaming.runner import run_available
 
 DAILY_SALES = "daily_sales"
 DAILY_INPUTS = ("shop_orders", "order_payments")
-DAILY_KEY = {"order_purchase_date": "date"}
-DAILY_MEASURES = {"order_count": "bigint", "total_revenue": TOTAL_TYPE, "late_delivery_count": "bigint"}
+DAILY_MEASURES = ("order_count", "total_revenue", "late_delivery_count")
 
 CATEGORY_SALES = "category_sales"
 CATEGORY_KEY = {"sales_date": "date", "product_category_name": "string"}
 CATEGORY_MEASURES = {"item_count": "bigint", "total_price": TOTAL_TYPE, "total_freight": TOTAL_TYPE}
 
 
-def _add_up(parts: list[DataFrame], keys: list[str], measures: Mapping[str, str]) -> DataFrame:
-    sums = [F.expr(f"CAST(coalesce(sum({name}), 0) AS {kind}) AS {name}") for name, kind in measures.items()]
-    return union_all(part.select(*keys, *measures) for part in parts).groupBy(keys).agg(*sums)
-
-
 def _daily_sales(raw: Mapping[str, DataFrame]) -> DataFrame:
-    return mart_daily_sales(Warehouse(raw).orders(payments=True), only=list(DAILY_MEASURES))
+    return mart_daily_sales(Warehouse(raw).orders(payments=True), only=DAILY_MEASURES)
 
 
 def track_daily_sales(logs: DataFrame, store: TableStore) -> DataFrame:
@@ -45,14 +40,13 @@ def track_daily_sales(logs: DataFrame, store: TableStore) -> DataFrame:
 
     def stage_batch(batch: DataFrame, _: int):
         staged = stage_log(store, batch, DAILY_INPUTS)
-        touched = union_all(changes_of(batch, table).select("order_id") for table in DAILY_INPUTS).distinct()
+        touched = KeySet.of([changes_of(batch, table) for table in DAILY_INPUTS], "order_id")
 
-        def contribution(tables: Mapping[str, DataFrame]) -> DataFrame:
-            return _daily_sales({name: tables[name].join(touched, "order_id", "left_semi") for name in DAILY_INPUTS})
+        def contribution(tables: Mapping[str, StoredTable]) -> DataFrame:
+            return _daily_sales({name: tables[name].read(store.spark, touched) for name in DAILY_INPUTS})
 
-        taken_back = contribution(store).withColumns({name: -F.col(name) for name in DAILY_MEASURES})
-        added = contribution({name: table.read(store.spark) for name, table in staged.items()})
-        days = _add_up([store[DAILY_SALES], taken_back, added], list(DAILY_KEY), DAILY_MEASURES)
+        taken_back = contribution(store.tables).withColumns({name: -F.col(name) for name in DAILY_MEASURES})
+        days = add_up([store[DAILY_SALES], taken_back, contribution(staged)], "order_purchase_date")
         return {**staged, DAILY_SALES: store.stage(DAILY_SALES, days.where("order_count > 0"))}
 
     relevant = logs.where(F.col("table_name").isin(*DAILY_INPUTS))
@@ -78,9 +72,9 @@ def track_category_sales(detail_log: DataFrame, products: DataFrame, store: Tabl
     )
 
     def stage_batch(items: DataFrame, _: int):
-        per_product = _add_up([items], ["sales_date", "product_id"], CATEGORY_MEASURES)
+        per_product = add_up([items.drop("change_id")], "sales_date", "product_id")
         sold = per_product.join(stg_products(products), "product_id", "left")
-        totals = _add_up([store[CATEGORY_SALES], sold], list(CATEGORY_KEY), CATEGORY_MEASURES)
+        totals = add_up([store[CATEGORY_SALES], sold.select(*CATEGORY_KEY, *CATEGORY_MEASURES)], *CATEGORY_KEY)
         return {CATEGORY_SALES: store.stage(CATEGORY_SALES, totals)}
 
     run_available(new_items, store, CATEGORY_SALES, stage_batch)

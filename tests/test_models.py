@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermart.definitions import definition
+from ordermart.models import intermediate
 from ordermart.models.warehouse import MARTS, MODELS, VIEWS, Warehouse, upstream_of
 from ordermart.plans.build import write_marts
 from ordermart.reports import catalog, customers, sales
@@ -109,10 +110,16 @@ def test_shortcuts_keep_their_lineage():
     assert upstream_of("dim_sellers") == {"stg_sellers"}
 
 
-def test_order_fact_reads_neither_sellers_nor_comments(spark, tidy_dir, capsys):
+def test_order_fact_of_a_healthy_catalogue_reads_no_products_sellers_or_comments(spark, tidy_dir, capsys):
     Warehouse.from_exports(spark, tidy_dir)["fct_orders"].explain("formatted")
     plan = capsys.readouterr().out
-    assert "sellers.parquet" not in plan and "review_comment_message" not in plan
+    assert not any(unneeded in plan for unneeded in ("products.parquet", "sellers.parquet", "review_comment_message"))
+
+
+def test_items_repeat_also_when_ambiguous_categories_are_too_many_to_inline(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(intermediate, "MAX_INLINED_CATEGORIES", 1)
+    totals = Warehouse.from_exports(spark, messy_dir)["int_order_items_aggregated"]
+    assert_equals_sql(totals.toArrow(), definition("int_order_items_aggregated"), messy_dir)
 
 
 def test_extra_source_columns_are_ignored_and_missing_ones_fail(spark, tmp_path):

@@ -7,8 +7,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators import keys
 from ordermart.operators.changes import apply_changes, diff_snapshots
-from ordermart.operators.checks import Bounds, check_relationship, check_unique, orphan_rows, out_of_range_rows
+from ordermart.operators.checks import (
+    Bounds,
+    check_accepted_values,
+    check_relationship,
+    check_unique,
+    orphan_rows,
+    out_of_range_rows,
+)
 from ordermart.operators.frames import literal_rows, lookup
 from ordermart.operators.graph import connected_components
 from ordermart.operators.ordered import SLICE, Nearest, Total, add_identity, exact_median, scan, slice_in_order
@@ -81,6 +89,15 @@ def test_lookup_lets_spark_split_a_hot_key_even_after_grouping(spark):
     assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("filter_words", [1, 20, 1_000], ids=["too many keys", "crowded filter", "roomy filter"])
+def test_a_key_set_picks_exactly_its_rows(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(keys, "FILTER_FROM_KEYS", 0)
+    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", filter_words)
+    rows = spark.range(3_000).selectExpr("id", "nullif(string(id div 2), '0') AS name", "id % 2 AS part")
+    wanted = keys.KeySet.of([rows.where("id % 7 = 0"), rows.where("id = 14")], "name", "part")
+    assert_same_rows(wanted.restrict(rows), rows.where("id % 7 = 0"))
+
+
 def test_applying_a_diff_gives_the_new_snapshot(spark):
     schema = "id int, text string"
     old = literal_rows(spark, [(1, None), (2, None), (3, "gone"), (4, "a")], schema)
@@ -97,14 +114,15 @@ def test_a_null_key_is_an_orphan_but_passes_the_other_checks(spark):
     assert_same_rows(orphan_rows(child, parent, "id"), [(2,), (2,), (None,), (None,)])
     assert_same_rows(check_relationship(child, "id", parent), [(2, 2)])
     assert_same_rows(check_unique(child, "id"), [(2, 2)])
+    assert_same_rows(check_accepted_values(child, "id", [1]), [(2, 2)])
     assert_same_rows(out_of_range_rows(child, {"id": Bounds(low=2)}), [(1,)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = [(node, node + 1) for node in range(40)]
+    chain = [(node, node + 1) for node in range(300, 500)]
     star = [(100, node) for node in range(101, 130)]
-    edges = literal_rows(spark, [*chain, *star, (200, 201), (201, 200), (300, 300)], "source int, target int")
+    edges = literal_rows(spark, [*chain, *star, (200, 201), (201, 200), (7, 7)], "source int, target int")
     members = defaultdict(set)
     for node, component in rows_of(connected_components(edges)):
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(range(41)), set(range(100, 130)), {200, 201}, {300}]
+    assert sorted(members.values(), key=min) == [{7}, set(range(100, 130)), {200, 201}, set(range(300, 501))]

@@ -10,9 +10,8 @@ from ordermart.definitions import definition
 from ordermart.ingest.replication import stage_log
 from ordermart.models.warehouse import MARTS, REPORTING_MARTS, STAR_SCHEMA
 from ordermart.plans.build import run_status, write_marts
-from ordermart.plans.incremental import CUSTOMER_SUMMARY, ORDER_FACT
+from ordermart.plans.incremental import ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, Retry, sync_and_publish
-from ordermart.session import concurrently
 from ordermart.sources.exports import Exports, adopt_exports, read_source
 from ordermart.sources.store import TableStore
 from tests.comparison import assert_equals_sql, assert_same_rows
@@ -110,11 +109,12 @@ def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(s
     raw, store = adopt_exports(TableStore.open(spark, None), data_dir), TableStore.open(spark, None)
 
     def update():
-        concurrently(spark, lambda mart: mart.update(raw, store), [ORDER_FACT, CUSTOMER_SUMMARY])
+        ORDER_FACT.update(raw, store)
+        return customer_summary().update(store, store)
 
     def recomputed(mart):
-        table = store.tables[mart.name]
-        return table.read_batches(spark, table.batches).select(mart.key)
+        table = store.tables[mart]
+        return table.read_batches(spark, table.batches).select(*table.keys)
 
     update()
     moved_review = change(1, "update", "order_reviews", row("order_reviews", 4, "r3", "o3", 2))
@@ -124,8 +124,8 @@ def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(s
     log = read_source(spark, data_dir, "detail_changes")
     raw.commit(stage_log(raw, log, ["order_reviews", "customers", "products"]))
     update()
-    assert_same_rows(recomputed(ORDER_FACT), [("o3",), ("o4",)])
-    assert_same_rows(recomputed(CUSTOMER_SUMMARY), [("u2",), ("u3",)])
+    assert_same_rows(recomputed("fct_orders"), [("o3",), ("o4",)])
+    assert_same_rows(recomputed("mart_customer_summary"), [("u2",), ("u3",)])
     assert_equals_sql(store["fct_orders"].toArrow(), definition("synced_order_fact"), data_dir)
     assert_equals_sql(store["mart_customer_summary"].toArrow(), definition("synced_customer_summary"), data_dir)
 
@@ -133,4 +133,4 @@ def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(s
     update()
     assert store.version == version
     raw.write("shop_orders", raw["shop_orders"].where("order_id = 'o1'"))
-    assert_same_rows(CUSTOMER_SUMMARY.update(raw, store).select("customer_unique_id", "lifetime_revenue"), [("u1", 275)])
+    assert_same_rows(update().select("customer_unique_id", "lifetime_revenue"), [("u1", 275)])

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from ordermart.definitions import definition
 from ordermart.ingest.replication import count_differences
-from ordermart.sources.exports import Exports, adopt_exports
+from ordermart.sources.exports import adopt_exports
+from ordermart.sources.intervals import Interval
 from ordermart.sources.logs import REPLICATED_TABLES, stream_both_logs
 from ordermart.sources.store import TableStore
 from ordermart.streaming import queries
@@ -20,7 +21,7 @@ from tests.shops import deliver_changes, read_shop, write_exports
 def _sync_since_start(spark, data_dir, output):
     raw = adopt_exports(TableStore(spark, output), data_dir)
     sync_incremental(stream_both_logs(spark, data_dir), raw)
-    return count_differences(Exports(spark, data_dir), raw, REPLICATED_TABLES)
+    return count_differences(Interval(raw.at(1), raw), REPLICATED_TABLES)
 
 
 JOBS = {
