@@ -81,10 +81,21 @@ def bought_together(items: DataFrame) -> DataFrame:
     return repeated_pairs(members).withColumn("lift", ratio(F.col("pair_orders") * baskets, expected))
 
 
-def _other_products(members: DataFrame, condition: Column) -> DataFrame:
+def _neighbours_one_by_one(members: DataFrame, condition: Column) -> DataFrame:
+    """For each product, how many different `others` it meets in a basket under `condition`."""
     pairs = _in_same_basket(members, members, F.expr("a.product_id < b.product_id") & condition)
-    ends = pairs.selectExpr("a.product_id AS a", "b.product_id AS b").distinct()
-    return ends.selectExpr("explode(array(a, b)) AS product_id").groupBy("product_id").agg(F.count("*").alias("others"))
+    links = pairs.selectExpr("a.product_id AS a", "b.product_id AS b").distinct()
+    ends = links.selectExpr("explode(array(a, b)) AS product_id")
+    return ends.groupBy("product_id").agg(F.count("*").alias("others"))
+
+
+def _neighbours_by_class(bulk_members: DataFrame, products: DataFrame) -> DataFrame:
+    """For each class of products with equal `bits`, how many neighbours one of them has `in_bulk` baskets."""
+    sizes = products.groupBy("bits").agg(F.count("*").alias("products"))
+    classes = bulk_members.select("order_id", "basket_size", "bit", "bits").distinct().join(sizes, "bits")
+    # Two classes that meet in several bulk baskets are counted in the first of them only.
+    meetings = _in_same_basket(classes, classes, F.expr("(a.bits & b.bits & (a.bit - 1)) = 0"))
+    return meetings.groupBy(F.expr("a.bits AS bits")).agg((F.sum("b.products") - 1).alias("in_bulk"))
 
 
 def neighbour_counts(members: DataFrame, bulk_size: int = BULK_BASKET_SIZE) -> DataFrame:
@@ -97,21 +108,13 @@ def neighbour_counts(members: DataFrame, bulk_size: int = BULK_BASKET_SIZE) -> D
     large = shared.where(F.col("basket_size") > bulk_size).select("order_id", "basket_size").distinct()
     bulk = [row.order_id for row in large.orderBy(F.desc("basket_size"), "order_id").take(BULK_BASKET_BITS)]
     if not bulk:
-        return _other_products(shared, F.lit(True)).withColumnRenamed("others", "neighbour_count")
+        return _neighbours_one_by_one(shared, F.lit(True)).withColumnRenamed("others", "neighbour_count")
 
-    position = F.array_position(F.lit(bulk), F.col("order_id")).cast("int")
-    flagged = shared.withColumn("position", position).withColumn("bit", F.expr("IF(position = 0, 0, shiftleft(1L, position - 1))"))
+    positioned = shared.withColumn("position", F.array_position(F.lit(bulk), F.col("order_id")))
+    flagged = positioned.withColumn("bit", F.expr("IF(position = 0, 0, shiftleft(1L, int(position) - 1))"))
     products = materialize(flagged.groupBy("product_id").agg(F.bit_or("bit").alias("bits")))
-    classes = products.where("bits != 0").groupBy("bits").agg(F.count("*").alias("products"))
-    in_bulk = flagged.join(products, "product_id")
-    class_members = in_bulk.where("bit != 0").select("order_id", "basket_size", "bit", "bits").distinct().join(classes, "bits")
-    # Two classes that meet in several bulk baskets are counted in the first of them only.
-    first_meeting = F.expr("(a.bits & b.bits & (a.bit - 1)) = 0")
-    reach = (
-        _in_same_basket(class_members, class_members, first_meeting)
-        .groupBy(F.expr("a.bits AS bits"))
-        .agg((F.sum("b.products") - 1).alias("in_bulk"))
-    )
-    others = _other_products(in_bulk.where("bit = 0"), F.expr("(a.bits & b.bits) = 0"))
-    counts = lookup(products, reach, "bits").join(others, "product_id", "left")
+    flagged = flagged.join(products, "product_id")
+    in_bulk = _neighbours_by_class(flagged.where("bit != 0"), products)
+    others = _neighbours_one_by_one(flagged.where("bit = 0"), F.expr("(a.bits & b.bits) = 0"))
+    counts = lookup(products, in_bulk, "bits").join(others, "product_id", "left")
     return counts.select("product_id", (or_zero("in_bulk") + or_zero("others")).alias("neighbour_count"))

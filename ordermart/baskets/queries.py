@@ -15,7 +15,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of categories that are often bought in one order."""
     models = Warehouse.from_exports(spark, data_dir)
-    return itemsets.frequent_category_sets(models["stg_order_items"], models["stg_products"])
+    return itemsets.frequent_category_sets(*models.pick("stg_order_items", "stg_products"))
 
 
 def copurchase_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:

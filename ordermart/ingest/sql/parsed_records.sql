@@ -18,9 +18,9 @@ WITH layouts (table_name, kinds, names) AS (VALUES
     ('product_category_translation', 'ss', [])
 ),
 cut AS (
-    -- Split at the quotes, every other piece lies outside them, and only its commas end a field.
+    -- Split at the quotes, every other part lies outside them, and only its commas end a field.
     SELECT *,
-           [IF(i % 2 = 1, replace(piece, ',', chr(31)), piece) FOR piece, i IN string_split(record_text, '"')] AS marked,
+           [IF(i % 2 = 1, replace(part, ',', chr(31)), part) FOR part, i IN string_split(record_text, '"')] AS marked,
            [CASE WHEN raw LIKE '"%"' THEN replace(raw[2:-2], '""', '"') ELSE nullif(raw, '') END
             FOR raw IN string_split(array_to_string(marked, '"'), chr(31))] AS fields
     FROM csv_records JOIN layouts USING (table_name)

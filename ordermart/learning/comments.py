@@ -38,7 +38,8 @@ def train_comment_model(comments: DataFrame, cutoff: date) -> PipelineModel:
         CountVectorizer(inputCol="terms", outputCol="features"),
         NaiveBayes(weightCol="weight"),
     ]
-    return fit(stages, comments.where(F.col("created_on") < cutoff).selectExpr("words", "double(actual_negative) AS label"))
+    examples = comments.where(F.col("created_on") < cutoff).selectExpr("words", "double(actual_negative) AS label")
+    return fit(stages, examples)
 
 
 def score_comments(model: PipelineModel, comments: DataFrame) -> DataFrame:

@@ -42,9 +42,8 @@ def forecast_demand(weekly: DataFrame, start: date, weeks: int = 8) -> DataFrame
 
     recent_units = F.sum(F.col("units") * F.pow(2, F.col("week") / SHARE_HALF_LIFE_WEEKS))
     market = history.groupBy("week").agg(F.sum("units").alias("units"))
-    level, slope, recent_total = market.agg(
-        F.coalesce(F.regr_intercept("units", "week"), F.avg("units")), or_zero(F.regr_slope("units", "week")), recent_units
-    ).first()
+    trend = F.coalesce(F.regr_intercept("units", "week"), F.avg("units")), or_zero(F.regr_slope("units", "week"))
+    level, slope, recent_total = market.agg(*trend, recent_units).first()
     shares = history.groupBy(CATEGORY).agg(ratio(recent_units, F.lit(recent_total)).alias("share"))
     forecast = F.col("share") * (F.lit(level) + F.lit(slope) * F.col("week"))
     return _every_week(shares, weekly, 0, weeks - 1).select(

@@ -35,7 +35,8 @@ def _ranked_shelves(history: DataFrame) -> DataFrame:
     products = _on_both_shelves(history.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")))
     order = ["fewer_buyers", "product_id"]
     sliced = slice_in_order(products.withColumn("fewer_buyers", -F.col("buyers")), ["shelf"], order)
-    return scan(sliced, ["shelf"], order, {"rank": Total(F.lit(1)), "shelf_buyers": Total(F.col("buyers"), running=False)})
+    totals = {"rank": Total(F.lit(1)), "shelf_buyers": Total(F.col("buyers"), running=False)}
+    return scan(sliced, ["shelf"], order, totals)
 
 
 def _ranks_to_try(history: DataFrame, offers: int) -> DataFrame:
@@ -63,4 +64,5 @@ def recommend(history: DataFrame, offers: int = 10, loyalty: float = 0.5) -> Dat
         .join(history, [PERSON, "product_id"], "left_anti")
     )
     position = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("score"), "product_id"))
-    return candidates.select(PERSON, position.alias("position"), "product_id", "score").where(F.col("position") <= offers)
+    ranked = candidates.select(PERSON, position.alias("position"), "product_id", "score")
+    return ranked.where(F.col("position") <= offers)

@@ -70,7 +70,7 @@ def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_FORECAST_START) -> DataFrame:
     """Each category's forecast and actual units in the eight weeks from the cutoff on."""
     models = Warehouse.from_exports(spark, data_dir)
-    weekly = demand.weekly_units(models["stg_order_items"], models["stg_orders"], models["stg_products"], cutoff)
+    weekly = demand.weekly_units(*models.pick("stg_order_items", "stg_orders", "stg_products"), cutoff)
     return demand.forecast_demand(weekly, cutoff)
 
 
@@ -94,11 +94,11 @@ def delivery_hub_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to eight hub locations near where orders go."""
     models = Warehouse.from_exports(spark, data_dir)
     coordinates = area_coordinates(models["stg_geolocation"])
-    return hubs.place_hubs(hubs.demand_points(models["stg_orders"], models["stg_customers"], coordinates))
+    return hubs.place_hubs(hubs.demand_points(*models.pick("stg_orders", "stg_customers"), coordinates))
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of low-scoring comments, and how strongly each concerns each category."""
     models = Warehouse.from_exports(spark, data_dir)
     commented = comments.commented_reviews(models.raw["order_reviews"])
-    return complaints.complaint_topics(commented, models["stg_order_items"], models["stg_products"])
+    return complaints.complaint_topics(commented, *models.pick("stg_order_items", "stg_products"))

@@ -8,7 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import literal_rows
 from ordermart.sources.store import TableStore
 
 PRIOR_WEIGHT = 0.01
@@ -21,8 +20,10 @@ def fit(stages: Sequence, examples: DataFrame) -> PipelineModel:
     or knows only one outcome then still gives a usable model.
     """
     labelled = examples.where("label IS NOT NULL").withColumn("weight", F.lit(1.0))
-    prior = literal_rows(examples.sparkSession, [(0.0, PRIOR_WEIGHT), (1.0, PRIOR_WEIGHT)], "label double, weight double")
-    return Pipeline(stages=list(stages)).fit(labelled.unionByName(prior.coalesce(1), allowMissingColumns=True))
+    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"), F.lit(PRIOR_WEIGHT).alias("weight")
+    )
+    return Pipeline(stages=list(stages)).fit(labelled.unionByName(prior, allowMissingColumns=True))
 
 
 def positive_probability() -> Column:

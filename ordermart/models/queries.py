@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models import marts
 from ordermart.models.warehouse import Warehouse, register_views
+from ordermart.sources.exports import Exports
 from ordermart.sources.store import TableStore
 
 ORDERS_BY_PLACE_AND_STATUS = """
@@ -144,5 +145,5 @@ def mart_product_category_performance(spark: SparkSession, data_dir: str, output
 
 def query_model_views(spark: SparkSession, data_dir: str, sql: str = ORDERS_BY_PLACE_AND_STATUS) -> DataFrame:
     """Answer SQL over the unstored staging and intermediate models; by default, orders per place and status."""
-    register_views(Warehouse.from_exports(spark, data_dir))
+    register_views(Warehouse(Exports(spark, data_dir).open()))
     return spark.sql(sql)

@@ -129,27 +129,47 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def build(self, name: str) -> DataFrame:
         """The model computed from its inputs, even if an earlier result is stored."""
+        self.open_sources([name])
         model = MODELS[name]
         return model.build(*[self[source] if source in MODELS else self.raw[source] for source in model.inputs])
 
+    def open_sources(self, names: Iterable[str]) -> None:
+        """Open all exports that these models are computed from at once, rather than as each is reached."""
+        if isinstance(self.raw, Exports):
+            self.raw.open({table for name in names for table in self._sources_of(name)})
+
+    def _sources_of(self, name: str) -> Iterator[str]:
+        for source in MODELS[name].inputs:
+            if source not in MODELS:
+                yield source
+            elif source not in self.stored:
+                yield from self._sources_of(source)
+
+    def pick(self, *names: str) -> list[DataFrame]:
+        """Several models at once."""
+        self.open_sources(names)
+        return [self[name] for name in names]
+
     def orders(
         self, *, customer: bool = False, items: bool = False, payments: bool = False, reviews: bool = False
     ) -> DataFrame:
         """`int_orders_enriched` with only the parts asked for, so that other tables aren't read at all."""
+        parts = [
+            (customer, "stg_customers", intermediate.with_customer),
+            (items, "int_order_items_aggregated", intermediate.with_totals),
+            (payments, "int_order_payments_aggregated", intermediate.with_totals),
+            (reviews, "int_order_reviews_aggregated", intermediate.with_reviews),
+        ]
+        joins = {model: join for wanted, model, join in parts if wanted}
+        self.open_sources(["stg_orders", *joins])
         orders = intermediate.with_delivery(self["stg_orders"])
-        if customer:
-            orders = intermediate.with_customer(orders, self["stg_customers"])
-        if items:
-            orders = intermediate.with_totals(orders, self["int_order_items_aggregated"])
-        if payments:
-            orders = intermediate.with_totals(orders, self["int_order_payments_aggregated"])
-        if reviews:
-            orders = intermediate.with_reviews(orders, self["int_order_reviews_aggregated"])
+        for model, join in joins.items():
+            orders = join(orders, self[model])
         return orders
 
     def order_items(self, *, order: bool = False) -> DataFrame:
         """The rows of the item fact with only their own columns, or with those of their order as well."""
-        items = intermediate.items_per_translation(*[self[name] for name in ("stg_order_items", *_TRANSLATED_PRODUCTS)])
+        items = intermediate.items_per_translation(*self.pick("stg_order_items", *_TRANSLATED_PRODUCTS))
         return items.join(self["stg_orders"], "order_id", "left") if order else items
 
     def category_performance(self) -> DataFrame:

@@ -75,5 +75,5 @@ def rebuild_selected(raw: Mapping[str, DataFrame], store: TableStore, selection:
 def rebuild_report(store: TableStore, audit: Audit) -> DataFrame:
     """Every stored mart after `rebuild_selected`: whether it was rebuilt, its size and, if so, its failed rules."""
     tested = audit.per_model().withColumnRenamed("model", "mart")
-    marts = measure_marts(store).join(tested, "mart", "left")
-    return marts.selectExpr("mart", "rule_count IS NOT NULL AS rebuilt", "row_count", "control_total", "failed_rule_count")
+    marts = measure_marts(store).join(tested, "mart", "left").withColumn("rebuilt", F.col("rule_count").isNotNull())
+    return marts.select("mart", "rebuilt", "row_count", "control_total", "failed_rule_count")

@@ -69,6 +69,7 @@ def write_marts(
         log.info("run %s, attempt %d: finished %s", run_id, attempt, mart)
 
     if left:
+        models.open_sources(left)
         store.commit({}, status("pending", *left))
     for layer in (STAR_SCHEMA, REPORTING_MARTS):
         concurrently(store.spark, build, [mart for mart in layer if mart in left])

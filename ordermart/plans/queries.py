@@ -25,7 +25,7 @@ def _destination(spark: SparkSession, output: str | None) -> Destination:
 
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the eight marts, register the 15 views, and measure all 23 models."""
-    models = write_marts(Exports(spark, data_dir), _destination(spark, output).candidate())
+    models = write_marts(Exports(spark, data_dir).open(), _destination(spark, output).candidate())
     register_views(models)
     return measure_models(models.as_built())
 

@@ -17,12 +17,12 @@ from ordermart.sources.store import TableStore
 
 def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the source rows that fail each of the nine reference and range checks."""
-    return source_checks.validate_source(Exports(spark, data_dir))
+    return source_checks.validate_source(Exports(spark, data_dir).open(source_checks.LINKED_TABLES))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source rows whose customer, order, product or seller is missing."""
-    return source_checks.list_orphans(Exports(spark, data_dir))
+    return source_checks.list_orphans(Exports(spark, data_dir).open(source_checks.LINKED_TABLES))
 
 
 def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source rows that lack a value which staging requires."""
-    return source_checks.list_missing_values(Exports(spark, data_dir))
+    return source_checks.list_missing_values(Exports(spark, data_dir).open(source_checks.NEEDED_COLUMNS))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_staging_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures of each rule on the staging layer."""
-    return run_checks(Warehouse.from_exports(spark, data_dir), STAGING_RULES)
+    return run_checks(Warehouse(Exports(spark, data_dir).open()), STAGING_RULES)
 
 
 def audit_intermediate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +90,4 @@ def quarantine_source_rows(spark: SparkSession, data_dir: str, output: str | Non
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls and untidy text, and estimate distinct values, in every source column."""
-    return profile_columns(Exports(spark, data_dir))
+    return profile_columns(Exports(spark, data_dir).open())

@@ -31,6 +31,7 @@ REFERENCE_CHECKS = {
     "payments_without_order": Reference("order_payments", "order_id", "shop_orders"),
     "reviews_without_order": Reference("order_reviews", "order_id", "shop_orders"),
 }
+LINKED_TABLES = {table for child, _, parent in REFERENCE_CHECKS.values() for table in (child, parent)}
 
 NOT_NEGATIVE = Bounds(low=0)
 

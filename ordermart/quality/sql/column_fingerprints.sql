@@ -10,8 +10,10 @@ WITH all_rows (table_name, cells) AS (
     UNION ALL SELECT 'product_category_translation', to_json(t) FROM product_category_translation t
 ),
 all_values AS (SELECT table_name, unnest(map_entries(cells::MAP(TEXT, TEXT)), recursive := true) FROM all_rows)
-SELECT table_name, key AS column_name, count() AS row_count, count() - count(value) AS null_count,
+SELECT c.table_name, column_name, count(key) AS row_count, count(key) - count(value) AS null_count,
        count(DISTINCT IF(data_type = 'DOUBLE' AND value = '-0.0', '0.0', value)) AS distinct_count,
        sum(ifnull(length(value), 0)) FILTER (data_type = 'VARCHAR')::BIGINT AS total_characters
-FROM all_values JOIN (SELECT table_name, column_name AS key, data_type FROM duckdb_columns()) USING (table_name, key)
+FROM duckdb_columns() c LEFT JOIN all_values v ON v.table_name = c.table_name AND key = column_name
+WHERE NOT internal AND c.table_name IN ('customers', 'geolocation', 'products', 'sellers', 'shop_orders',
+    'order_items', 'order_payments', 'order_reviews', 'product_category_translation')
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """How categories, products and sellers compare."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, ratio, total_or_zero
@@ -16,7 +16,7 @@ def category_comparison(categories: DataFrame, top: int | None = None) -> DataFr
     The mart has at most two rows more than the translation table, so it is ranked in one window.
     """
 
-    def rank_by(measure: str):
+    def rank_by(measure: str) -> Column:
         return F.row_number().over(Window.orderBy(F.desc_nulls_last(measure), F.asc_nulls_last(ENGLISH_CATEGORY)))
 
     revenue = F.col("total_product_revenue")
@@ -37,13 +37,12 @@ def category_comparison(categories: DataFrame, top: int | None = None) -> DataFr
 
 def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, per_category: int = 10) -> DataFrame:
     """The products with the highest delivered revenue in each category, and their share of all of it."""
-    sold = (
+    sold = materialize(
         items.join(orders.where(is_delivered()), "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count("*").alias("item_count"), total_or_zero("price").alias("product_revenue"))
         .join(products.select("product_id", CATEGORY), "product_id")
     )
-    sold = materialize(sold)
     # Because the rank is filtered at once, each task sends on only its own best products of a category.
     by_revenue = Window.partitionBy(CATEGORY).orderBy(F.desc("product_revenue"), "product_id")
     best = sold.withColumn("revenue_rank", F.row_number().over(by_revenue)).where(F.col("revenue_rank") <= per_category)
@@ -76,7 +75,7 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame)
         [("seller_id", "order_id"), ("seller_id", "product_id")], "seller_id", "order_id", "product_id"
     ).agg(*[figure.alias(name) for name, figure in item_figures.items()])
 
-    def of_orders(column: str):
+    def of_orders(column: str) -> Column:
         return F.when(F.col("order_id").isNotNull(), F.col(column))
 
     scores = parts.groupBy("seller_id").agg(
@@ -88,5 +87,6 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame)
         F.count_if(of_orders("is_late")).alias("late_order_count"),
         F.avg(of_orders("score")).alias("average_review_score"),
     )
-    counts = [or_zero(name).alias(name) for name in scores.columns if name not in ("seller_id", "average_review_score")]
-    return sellers.join(scores, "seller_id", "left").select("seller_id", "seller_state", *counts, "average_review_score")
+    counts = [name for name in scores.columns if name not in ("seller_id", "average_review_score")]
+    scorecards = sellers.select("seller_id", "seller_state").join(scores, "seller_id", "left")
+    return scorecards.withColumns({name: or_zero(name) for name in counts})

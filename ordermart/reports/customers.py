@@ -98,8 +98,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
     # Everybody is active in their first month, so that is the cohort's largest count.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    retention = ratio(F.col("active_customers"), size).alias("retention")
-    return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers", retention, "revenue")
+    sized = cohorts.withColumns({"cohort_size": size, "retention": ratio(F.col("active_customers"), size)})
+    return sized.select("cohort_month", "months_since", "cohort_size", "active_customers", "retention", "revenue")
 
 
 def rfm_measures(orders: DataFrame) -> DataFrame:
@@ -108,7 +108,11 @@ def rfm_measures(orders: DataFrame) -> DataFrame:
         _people(orders)
         .where(is_delivered() & F.col(DATE).isNotNull())
         .groupBy(PERSON)
-        .agg(F.max(DATE).alias("latest"), F.count("*").alias("frequency"), total("total_payment_value").alias("monetary"))
+        .agg(
+            F.max(DATE).alias("latest"),
+            F.count("*").alias("frequency"),
+            total("total_payment_value").alias("monetary"),
+        )
     )
     (newest,) = people.agg(F.max(F.unix_date("latest"))).first()
     recency = (F.lit(newest).cast("int") - F.unix_date("latest")).alias("recency_days")

@@ -42,7 +42,8 @@ def customer_reach(daily: DataFrame, grains: tuple[str, ...] = ("day", "week", "
 def delivery_percentiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the seconds from purchase to delivery, for each customer state."""
     arrived = orders.where(is_delivered()).dropna(subset=[PURCHASED, DELIVERED])
-    quantiles = F.percentile_approx(seconds_between(PURCHASED, DELIVERED), [p / 100 for p in percents], QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx(seconds_between(PURCHASED, DELIVERED), shares, QUANTILE_ACCURACY)
     return arrived.groupBy("customer_state").agg(
         F.count("*").alias("order_count"),
         *[quantiles[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)],

@@ -1,6 +1,6 @@
 """One location for each postal area, so that joining on the area never multiplies rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import cleaned, state_code
@@ -32,7 +32,7 @@ def area_names(geolocation: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
 
-    def winner(kind: str):
+    def winner(kind: str) -> Column:
         is_candidate = (F.col("kind") == kind) & F.col("name").isNotNull()
         return F.min(F.when(is_candidate, F.struct(-F.col("votes"), "name")))["name"].alias(kind)
 

@@ -42,13 +42,13 @@ def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest delivered revenue in each category."""
     models = Warehouse.from_exports(spark, data_dir)
-    return catalog.top_products(models["stg_order_items"], models["stg_orders"], models["stg_products"])
+    return catalog.top_products(*models.pick("stg_order_items", "stg_orders", "stg_products"))
 
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's volume, revenue, punctuality and review score."""
     models = Warehouse.from_exports(spark, data_dir)
-    return catalog.seller_performance(models["stg_sellers"], models["stg_order_items"], models.orders(reviews=True))
+    return catalog.seller_performance(*models.pick("stg_sellers", "stg_order_items"), models.orders(reviews=True))
 
 
 def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +87,19 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's delivered revenue by payment method."""
     models = Warehouse.from_exports(spark, data_dir)
-    return payments.payment_method_mix(models["stg_order_payments"], models["stg_orders"])
+    return payments.payment_method_mix(*models.pick("stg_order_payments", "stg_orders"))
 
 
 def paid_versus_billed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments don't match the value of their items."""
     models = Warehouse.from_exports(spark, data_dir)
-    return payments.paid_versus_billed(models["stg_orders"], models["stg_order_items"], models["stg_order_payments"])
+    return payments.paid_versus_billed(*models.pick("stg_orders", "stg_order_items", "stg_order_payments"))
 
 
 def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness between each seller state and customer state."""
     models = Warehouse.from_exports(spark, data_dir)
-    return delivery.lane_performance(models.orders(customer=True), models["stg_order_items"], models["stg_sellers"])
+    return delivery.lane_performance(models.orders(customer=True), *models.pick("stg_order_items", "stg_sellers"))
 
 
 def review_scores_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Warehouse.from_exports(spark, data_dir)
     coordinates = materialize(places.area_coordinates(models["stg_geolocation"]))
     return delivery.freight_by_distance(
-        models["stg_order_items"], models.orders(), models["stg_customers"], models["stg_sellers"], coordinates
+        models["stg_order_items"], models.orders(), *models.pick("stg_customers", "stg_sellers"), coordinates
     )
 
 

@@ -5,7 +5,7 @@ The windows here run over one row per calendar period, so their size doesn't gro
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import period_start, periods_of
@@ -62,7 +62,7 @@ def rolling_revenue(daily_sales: DataFrame) -> DataFrame:
     sold = daily_sales.where(F.col(DATE).isNotNull()).selectExpr(f"{DATE} AS sales_date", "total_revenue")
     days = fill_dates(sold, "sales_date").select("sales_date", or_zero("total_revenue").alias("revenue"))
 
-    def moving_mean(length: int):
+    def moving_mean(length: int) -> Column:
         recent = Window.orderBy("sales_date").rowsBetween(1 - length, Window.currentRow)
         return ratio(F.sum("revenue").over(recent), F.count("*").over(recent)).alias(f"mean_{length}_days")
 

@@ -53,6 +53,9 @@ def concurrently(
 
     All jobs are allowed to end before the first failure is raised.
     """
+    items = list(items)
+    if len(items) == 1:
+        return {items[0]: job(items[0])}
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import lookup
 from ordermart.operators.ordered import SLICE, Total, scan
-from ordermart.sources.csv_text import has_open_quote
-from ordermart.sources.schemas import SOURCES
+from ordermart.sources.csv_text import has_open_quote, inspect_records, typed_rows
+from ordermart.sources.schemas import SOURCES, SourceTable
+from ordermart.sources.scratch import materialize
 
 # A table is the file `<table>.csv`, or the files in a folder `<table>` or `<label>=<table>`.
 TABLE_IN_PATH = rf"[/=]({'|'.join(SOURCES)})(/[^/]+|\.csv(\.\w+)?)$"
@@ -59,3 +60,12 @@ def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_R
         "line_number",
         F.expr(r"trim(TRAILING '\r' FROM text)").alias("record_text"),
     )
+
+
+def load_csv(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
+    """The file or folder `path` as typed rows of one table. An unreadable record raises ValueError."""
+    records = materialize(inspect_records(read_records(spark, path).withColumn("table_name", F.lit(table.name))))
+    if fault := records.where("reason IS NOT NULL").drop("fields").first():
+        column = f" in {fault.column_name}" if fault.column_name else ""
+        raise ValueError(f"{fault.file_name}, line {fault.line_number}: {fault.reason}{column}")
+    return typed_rows(records, table)

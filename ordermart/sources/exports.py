@@ -18,6 +18,8 @@ def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Scan a table by name. Extra columns are ignored; a missing one is an error rather than nulls."""
     rows = spark.read.parquet(export_path(root, table))
     declared = DECLARED_COLUMNS[table]
+    if rows.dtypes == list(declared.items()):
+        return rows
     missing = [column for column in declared if column not in rows.columns]
     if missing:
         raise ValueError(f"{export_path(root, table)} lacks the columns {', '.join(missing)}")
@@ -32,6 +34,11 @@ class Exports(Mapping[str, DataFrame]):
         self.root = root
         self._opened: dict[str, DataFrame] = {}
 
+    def open(self, tables: Iterable[str] = SOURCES) -> "Exports":
+        """Open and check several tables side by side, since each takes a round trip to storage."""
+        concurrently(self.spark, self.__getitem__, [table for table in tables if table not in self._opened])
+        return self
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = read_source(self.spark, self.root, SOURCES[table].name)

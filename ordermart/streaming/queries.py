@@ -51,4 +51,4 @@ def stream_item_validation(spark: SparkSession, data_dir: str, output: str | Non
     products, sellers = (read_source(spark, data_dir, table) for table in ("products", "sellers"))
     log = stream_log(spark, data_dir, "detail_changes")
     quarantined = validate_items(log, products, sellers, TableStore.open(spark, output))
-    return quarantined.select("change_id", "order_id", "order_item_id", *FLAGS)
+    return quarantined.select("change_id", "item_row.order_id", "item_row.order_item_id", *FLAGS)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.checks import breaks_bounds
 from ordermart.quality.source_checks import RANGE_CHECKS
-from ordermart.sources.schemas import CHANGE_HEADER
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import run_available
 
@@ -14,13 +13,15 @@ QUARANTINED = "quarantined_item_changes"
 FLAGS = ("without_product", "without_seller", "negative_amount")
 
 
-def flag_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+def flag_item_changes(changes: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Add the three `FLAGS`, none of them ever null. A null id fails; a null amount passes."""
-    checked = items.join(products.selectExpr("product_id", "TRUE AS has_product"), "product_id", "left").join(
-        sellers.selectExpr("seller_id", "TRUE AS has_seller"), "seller_id", "left"
+    checked = (
+        changes.select("*", "item_row.*")
+        .join(products.selectExpr("product_id", "TRUE AS has_product"), "product_id", "left")
+        .join(sellers.selectExpr("seller_id", "TRUE AS has_seller"), "seller_id", "left")
     )
     return checked.select(
-        *items.columns,
+        *changes.columns,
         F.isnull("has_product").alias("without_product"),
         F.isnull("has_seller").alias("without_seller"),
         breaks_bounds(RANGE_CHECKS["negative_item_prices"].bounds).eqNullSafe(True).alias("negative_amount"),
@@ -29,16 +30,12 @@ def flag_items(items: DataFrame, products: DataFrame, sellers: DataFrame) -> Dat
 
 def validate_items(detail_log: DataFrame, products: DataFrame, sellers: DataFrame, store: TableStore) -> DataFrame:
     """Append each item insert or update, whole, to the accepted or the quarantined table; return the latter."""
-    changes = (
-        detail_log.where("table_name = 'order_items' AND operation != 'delete'")
-        .select(*CHANGE_HEADER, "table_name", "item_row.*")
-        .dropDuplicates(["change_id"])
-    )
+    changes = detail_log.where("table_name = 'order_items' AND operation != 'delete'").dropDuplicates(["change_id"])
     store.declare(ACCEPTED, dict(changes.dtypes))
     store.declare(QUARANTINED, {**dict(changes.dtypes), **dict.fromkeys(FLAGS, "boolean")})
 
     def stage_batch(batch: DataFrame, _: int):
-        flagged = flag_items(batch, products, sellers).withColumn("fails", F.expr(" OR ".join(FLAGS)))
+        flagged = flag_item_changes(batch, products, sellers).withColumn("fails", F.expr(" OR ".join(FLAGS)))
         failing, passing = store.stage_split("item_changes", flagged, "fails")
         return {QUARANTINED: store.extended(QUARANTINED, failing), ACCEPTED: store.extended(ACCEPTED, passing)}
 

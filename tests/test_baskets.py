@@ -29,7 +29,7 @@ def together(baskets):
 
 @pytest.fixture(scope="module")
 def members(spark, baskets):
-    items = [(order_id, product) for order_id, products in baskets.items() for product in [*products, products[0], None]]
+    items = [(order, product) for order, products in baskets.items() for product in [*products, products[0], None]]
     return pairs.basket_members(literal_rows(spark, items, ITEMS))
 
 

@@ -11,7 +11,7 @@ from ordermart.ingest.deliveries import Delivery
 from ordermart.operators.frames import literal_rows
 from ordermart.plans.publish import Destination
 from ordermart.session import default_settings
-from ordermart.sources.csv_files import read_records
+from ordermart.sources.csv_files import load_csv, read_records
 from ordermart.sources.schemas import SELLERS, SOURCES, ddl
 from tests.comparison import assert_same_rows
 
@@ -72,6 +72,13 @@ def test_a_load_replaces_all_tables_or_none(spark, tmp_path, capsys):
     assert_same_rows(raw()["sellers"], [("s3", None, None, None)])
 
 
+def test_one_file_loads_or_names_its_bad_line(spark, tmp_path):
+    _write(tmp_path, {"good.csv": "s1,007,a,\n", "bad.csv": 's1,7,"a\nb",\ns2,seven,a,\n'})
+    assert_same_rows(load_csv(spark, str(tmp_path / "good.csv"), SELLERS), [("s1", 7, "a", None)])
+    with pytest.raises(ValueError, match="line 4: bad_value in seller_zip_code_prefix"):
+        load_csv(spark, str(tmp_path / "bad.csv"), SELLERS)
+
+
 def test_constraints_on_typed_rows(spark):
     sellers = [("a", 1, "", "VA  "), ("a", 2, "", "VAL"), (None, 3, "", None), (None, 4, "", ""), ("A", 5, "", "é🙂")]
     found = check_constraints(literal_rows(spark, sellers, ddl(SELLERS.columns)), SELLERS)

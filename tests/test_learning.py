@@ -1,12 +1,13 @@
 """Learned models beat simple baselines on held-out data, never see the future, and cope with tiny shops."""
 
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, time
 from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.definitions import definition
 from ordermart.learning import categories, comments, complaints, delivery, queries
@@ -199,24 +200,27 @@ def test_later_orders_change_no_prediction(spark, messy_dir, tmp_path, query, ou
     shop = read_shop(messy_dir)
     shop["shop_orders"] = [row for row in shop["shop_orders"] if (row["order_purchase_timestamp"] or cutoff) < cutoff]
     folders = [messy_dir, write_exports(tmp_path, shop)]
-    assert_same_rows(*concurrently(spark, lambda folder: query(spark, folder).drop(outcome).toArrow(), folders).values())
+    predictions = concurrently(spark, lambda folder: query(spark, folder).drop(outcome).toArrow(), folders)
+    assert_same_rows(*predictions.values())
 
 
 def test_what_happens_after_purchase_changes_no_delivery_feature(spark, messy_dir):
-    models = dict(Warehouse.from_exports(spark, messy_dir))
+    models = Warehouse.from_exports(spark, messy_dir)
     later = ["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
     orders = models["stg_orders"]
-    blank = orders.selectExpr(*[f"nullif({name}, {name}) AS {name}" if name in later else name for name in orders.columns])
+    blank = orders.withColumns({name: F.nullif(name, name) for name in later})
 
     def features(orders):
-        return delivery.order_features({**models, "stg_orders": orders}).select("order_id", *delivery.FEATURES).toArrow()
+        described = delivery.order_features(ChainMap({"stg_orders": orders}, models))
+        return described.select("order_id", *delivery.FEATURES).toArrow()
 
     assert_same_rows(*concurrently(spark, features, [orders, blank]).values())
 
 
 def test_a_product_never_teaches_its_own_category(spark, tidy_dir):
     products = Warehouse.from_exports(spark, tidy_dir)["stg_products"].where("product_id != 'p3'")
-    assert_same_rows(categories.suggest_categories(products), [("p1", "beleza", None, None), ("p2", None, "beleza", 1.0)])
+    suggestions = categories.suggest_categories(products)
+    assert_same_rows(suggestions, [("p1", "beleza", None, None), ("p2", None, "beleza", 1.0)])
 
 
 def test_a_small_catalogue_is_offered_whole(spark, tidy_dir):

@@ -83,7 +83,7 @@ def test_lookup_lets_spark_split_a_hot_key_even_after_grouping(spark):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10KB")
-    rows = session.range(0, 50_000, numPartitions=8).selectExpr("IF(id % 50 = 0, id, 1) AS key", "xxhash64(id) AS noise")
+    rows = session.range(50_000, numPartitions=8).selectExpr("IF(id % 50 = 0, id, 1) AS key", "xxhash64(id) AS noise")
     counted = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("count"), F.max("noise"))
     assert max(row[1] for row in counted.collect()) == 49_000
     assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
