@@ -34,24 +34,27 @@ def product_groups(items: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows with a unique number from 0 up, which is far cheaper to shuffle and sort than a text id."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _flows(shared: DataFrame, products: DataFrame) -> DataFrame:
     """How scores move: a product `pays` a share of its score into each of its pots and `draws` each out whole.
 
     Every basket is a pot. Since a product mustn't receive what it paid itself, it also has a pot of its
-    own, which it draws negatively once for each basket.
+    own, with a negative number, which it draws negatively once for each basket.
     """
-    linked = products.where("weight > 0").selectExpr("product_id", "baskets", "1 / weight AS pays")
-    baskets = shared.join(linked, "product_id").selectExpr(
-        "product_id", "order_id AS pot", "FALSE AS is_own", "pays", "1L AS draws"
-    )
-    return baskets.union(linked.selectExpr("product_id", "product_id", "TRUE", "pays", "-baskets"))
+    linked = products.where("weight > 0").withColumn("pays", 1 / F.col("weight"))
+    pots = shared.join(_numbered(shared.select("order_id").distinct(), "pot"), "order_id")
+    baskets = pots.join(linked, "product_id").selectExpr("node", "pot", "pays", "1L AS draws")
+    return baskets.union(linked.selectExpr("node", "-1 - node", "pays", "-baskets"))
 
 
 def _pass_on(scores: DataFrame, flows: DataFrame, base: float, damping: float) -> DataFrame:
-    pot = ["pot", "is_own"]
-    pots = lookup(flows, scores, "product_id", "inner").groupBy(pot).agg(F.expr("sum(score * pays) AS content"))
+    pots = lookup(flows, scores, "node", "inner").groupBy("pot").agg(F.expr("sum(score * pays) AS content"))
     received = F.expr("sum(content * draws)")
-    return lookup(flows, pots, pot, "inner").groupBy("product_id").agg((base + damping * received).alias("score"))
+    return lookup(flows, pots, "pot", "inner").groupBy("node").agg((base + damping * received).alias("score"))
 
 
 def product_rank(items: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
@@ -62,21 +65,18 @@ def product_rank(items: DataFrame, damping: float = 0.85, steps: int = 10) -> Da
     """
     members = basket_members(items)
     shared = members.where("basket_size > 1").select("order_id", "product_id")
-    products = materialize(
-        members.groupBy("product_id").agg(
-            F.expr("sum(basket_size - 1) AS weight"), F.expr("count_if(basket_size > 1) AS baskets")
-        )
-    )
+    links = F.expr("sum(basket_size - 1) AS weight"), F.expr("count_if(basket_size > 1) AS baskets")
+    products = _numbered(members.groupBy("product_id").agg(*links), "node")
     count, unlinked = products.agg(F.count("*"), F.expr("count_if(weight = 0)")).first()
     flows = materialize(_flows(shared, products))
     base = even_share = 1 / max(count, 1)
-    scores = products.select("product_id", F.lit(base).alias("score"))
+    scores = products.select("node", F.lit(base).alias("score"))
     for step in range(1, steps + 1):
         base = (1 - damping + damping * unlinked * base) * even_share
         scores = _pass_on(scores, flows, base, damping)
         if step % STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    ranked = products.join(neighbour_counts(members), "product_id", "left").join(scores, "product_id", "left")
+    ranked = products.join(neighbour_counts(members), "product_id", "left").join(scores, "node", "left")
     return ranked.select(
         "product_id",
         or_zero("neighbour_count").alias("neighbour_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.checks import flag_repeats
 from ordermart.sources.csv_text import per_table, typed_values
 from ordermart.sources.schemas import STATE_LENGTH, SourceTable
+from ordermart.sources.scratch import materialize
 
 
 def _constrained_parts(table: SourceTable, values: Mapping[str, str]) -> str:
@@ -25,7 +26,10 @@ def _constrained_parts(table: SourceTable, values: Mapping[str, str]) -> str:
 
 
 def _violations(rows: DataFrame, parts: str, carried: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    judged = flag_repeats(rows.selectExpr(*carried, f"inline(array({parts}))"), [*scope, "whole_key"], "primary_key")
+    # The keys are needed twice, to count and to flag them; storing them saves parsing every record again.
+    suspects = rows.selectExpr(*carried, f"inline(array({parts}))")
+    suspects = materialize(suspects.where("whole_key IS NOT NULL OR required OR state_length"))
+    judged = flag_repeats(suspects, [*scope, "whole_key"], "primary_key")
     verdicts = judged.unpivot(list(carried), ["required", "primary_key", "state_length"], "violation", "is_broken")
     return verdicts.where("is_broken").drop("is_broken")
 

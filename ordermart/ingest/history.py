@@ -1,43 +1,23 @@
-"""The history of order statuses, which the orders table loses as its rows are overwritten."""
+"""The history that the source tables lose as their rows are overwritten, recovered from the logs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import cleaned
-from ordermart.operators.ordered import Nearest, Total, scan, slice_in_order
+from ordermart.functions.text import cleaned, state_code
+from ordermart.operators.periods import validity_periods
+from ordermart.sources.logs import as_detail_log, changes_of
 
 
 def status_history(orders: DataFrame, order_log: DataFrame) -> DataFrame:
-    """One row for each period in which an order kept one status, from its row in `orders` through its changes.
+    """The periods that each order spent in one cleaned status. Null is a status of its own."""
+    tidy = {"order_status": cleaned("order_status")}
+    initial = orders.select("order_id", "order_status")
+    changes = changes_of(as_detail_log(order_log), "shop_orders", "changed_at")
+    return validity_periods(initial.withColumns(tidy), changes.withColumns(tidy), ["order_id"], "changed_at")
 
-    A period that began before the log has no `valid_from`. A delete ends a period without starting one.
-    """
-    keys, order = ["order_id"], ["change_id"]
-    initial = orders.select("order_id", "order_status", F.lit(True).alias("exists"))
-    logged = order_log.dropDuplicates(order).selectExpr(
-        "order_id", "order_status", "operation != 'delete' AS exists", "change_id", "changed_at"
-    )
-    # Wrapped in a struct, a null status and a deleted order compare like any other state.
-    state = F.struct("exists", F.when(F.col("exists"), cleaned("order_status")).alias("order_status"))
-    states = initial.unionByName(logged, allowMissingColumns=True).select(
-        *keys, *order, "changed_at", state.alias("state")
-    )
-    compared = scan(slice_in_order(states, keys, order), keys, order, {"previous": Nearest(F.col("state"))})
-    starts = compared.where("state IS DISTINCT FROM previous")
-    periods = scan(
-        starts,
-        keys,
-        order,
-        {
-            "period_number": Total(F.col("state.exists").cast("int")),
-            "valid_to": Nearest(F.col("changed_at"), after=True),
-        },
-    )
-    return periods.where("state.exists").select(
-        "order_id",
-        F.col("period_number").cast("int"),
-        "state.order_status",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
-    )
+
+def customer_history(customers: DataFrame, detail_log: DataFrame) -> DataFrame:
+    """The periods in which each customer record had one owner and one address."""
+    tidy = {"customer_city": F.trim("customer_city"), "customer_state": state_code("customer_state")}
+    changes = changes_of(detail_log, "customers", "changed_at")
+    return validity_periods(customers.withColumns(tidy), changes.withColumns(tidy), ["customer_id"], "changed_at")

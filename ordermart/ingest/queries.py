@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.ingest import archive
-from ordermart.ingest.history import status_history
+from ordermart.ingest.history import customer_history, status_history
 from ordermart.ingest.replication import merge_log
 from ordermart.sources.exports import adopt_exports, read_source
 from ordermart.sources.logs import as_detail_log
@@ -48,3 +48,9 @@ def order_status_history(spark: SparkSession, data_dir: str, output: str | None
     """Store the periods that each order spent in each status."""
     history = status_history(read_source(spark, data_dir, ORDERS.name), read_source(spark, data_dir, "order_changes"))
     return TableStore.open(spark, output).write("order_status_history", history)
+
+
+def customer_record_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the periods in which each customer record had each owner and address."""
+    history = customer_history(*[read_source(spark, data_dir, table) for table in ("customers", "detail_changes")])
+    return TableStore.open(spark, output).write("customer_record_history", history)

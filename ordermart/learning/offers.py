@@ -16,7 +16,9 @@ from ordermart.sources.scratch import materialize
 
 PERSON = "customer_unique_id"
 WHOLE_CATALOGUE = "all"
-RANKS_PER_ROW = 10_000
+
+# Shelves are handed out in pages of this many products. Most people need only the first.
+PAGE_SIZE = 64
 
 
 def purchase_history(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,24 +32,26 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("shelf", F.lit(WHOLE_CATALOGUE))))
 
 
-def _ranked_shelves(history: DataFrame) -> DataFrame:
-    """Each shelf's products by falling number of `buyers`, with their `rank` and the `shelf_buyers` in all."""
+def _shelf_pages(history: DataFrame) -> DataFrame:
+    """Each shelf's `products` by falling number of buyers, one row per `page`, and its `shelf_buyers` in all."""
     products = _on_both_shelves(history.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers")))
     order = ["fewer_buyers", "product_id"]
     sliced = slice_in_order(products.withColumn("fewer_buyers", -F.col("buyers")), ["shelf"], order)
     totals = {"rank": Total(F.lit(1)), "shelf_buyers": Total(F.col("buyers"), running=False)}
-    return scan(sliced, ["shelf"], order, totals)
+    return (
+        scan(sliced, ["shelf"], order, totals)
+        .groupBy("shelf", "shelf_buyers", F.expr(f"(rank - 1) div {PAGE_SIZE} AS page"))
+        .agg(F.collect_list(F.struct("rank", "product_id", "buyers")).alias("products"))
+    )
 
 
-def _ranks_to_try(history: DataFrame, offers: int) -> DataFrame:
-    """For each person and shelf, enough top ranks to hold `offers` products that they don't have yet."""
+def _pages_to_try(history: DataFrame, offers: int) -> DataFrame:
+    """For each person and shelf, the pages down to a `depth` that must hold `offers` products new to them."""
     shelves = _on_both_shelves(history).groupBy(PERSON, "shelf").agg(F.count("*").alias("owned"))
     return (
         shelves.withColumn("taste", F.col("owned") / F.max("owned").over(Window.partitionBy(PERSON)))
-        # A reseller may own much of the catalogue, so their ranks are spread over tasks in blocks.
-        .withColumn("first", F.expr(f"explode(sequence(1, owned + {offers}, {RANKS_PER_ROW}))"))
-        .repartition(PERSON, "first")
-        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {RANKS_PER_ROW - 1}, owned + {offers})))"))
+        .withColumn("depth", F.col("owned") + offers)
+        .withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {PAGE_SIZE}))"))
     )
 
 
@@ -58,7 +62,9 @@ def recommend(history: DataFrame, offers: int = 10, loyalty: float = 0.5) -> Dat
     from_category = loyalty * F.col("taste") * F.col("buyers") / F.col("shelf_buyers")
     score = from_catalogue + F.when(F.col("shelf") != WHOLE_CATALOGUE, from_category).otherwise(0.0)
     candidates = (
-        lookup(_ranks_to_try(history, offers), _ranked_shelves(history), ["shelf", "rank"], "inner")
+        lookup(_pages_to_try(history, offers), _shelf_pages(history), ["shelf", "page"], "inner")
+        .select(PERSON, "shelf", "shelf_buyers", "taste", "depth", F.inline("products"))
+        .where("rank <= depth")
         .groupBy(PERSON, "product_id")
         .agg(F.max(score).alias("score"))
         .join(history, [PERSON, "product_id"], "left_anti")

@@ -121,6 +121,9 @@ class Warehouse(Mapping[str, DataFrame]):
             self._views[name] = self.build(name)
         return self._views[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in MODELS
+
     def __iter__(self) -> Iterator[str]:
         return iter(MODELS)
 

@@ -1,12 +1,11 @@
-"""Pick the rows of some keys out of a large table without shuffling the table."""
+"""Keep or drop the rows of some keys in a large table, without shuffling the rest of it."""
 
 from collections.abc import Iterable
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.changes import with_keys
+from ordermart.operators.changes import with_keys, without_keys
 from ordermart.operators.frames import union_all
 from ordermart.sources.scratch import materialize
 
@@ -36,21 +35,25 @@ class KeySet:
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows with one of the keys. A Bloom filter stops most others before the join's shuffle."""
         if self.size == 0:
-            return rows.limit(0)
-        if FILTER_FROM_KEYS < self.size <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
-            word, bits = self._position()
-            may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-            rows = rows.join(F.broadcast(self._filter), may_match, "left_semi")
-        return with_keys(rows, self.keys, self.keys.columns)
-
-    def _position(self) -> tuple[Column, Column]:
-        """The filter word of a row's key, and the three bits that the key sets in it."""
+            return rows.where(F.lit(False))
+        possible = self._sift(rows, "left_semi") if self._is_worth_filtering else rows
+        return with_keys(possible, self.keys, self.keys.columns)
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows without one of the keys. Those that the Bloom filter clears bypass the join."""
+        if not self._is_worth_filtering:
+            return without_keys(rows, self.keys, self.keys.columns)
+        doubtful = without_keys(self._sift(rows, "left_semi"), self.keys, self.keys.columns)
+        return self._sift(rows, "left_anti").unionByName(doubtful)
+
+    @property
+    def _is_worth_filtering(self) -> bool:
+        return FILTER_FROM_KEYS < self.size <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD
+
+    def _sift(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join with a blocked Bloom filter, in which each key sets three bits of one word."""
         columns = ", ".join(self.keys.columns)
-        words = min(self.size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-        bits = " | ".join(f"shiftleft(1L, shiftright(hash({columns}), {offset}) & 63)" for offset in (0, 6, 12))
-        return F.expr(f"pmod(xxhash64({columns}), {words})"), F.expr(bits)
-
-    @cached_property
-    def _filter(self) -> DataFrame:
-        word, bits = self._position()
-        return materialize(self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        word = F.expr(f"pmod(xxhash64({columns}), {min(self.size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({columns}), {shift}) & 63)" for shift in (0, 6, 12)))
+        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)

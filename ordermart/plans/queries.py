@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ordermart.models.warehouse import MARTS, STAR_SCHEMA, measure_marts, measure_models, register_views
 from ordermart.operators.frames import count_rows, union_all
-from ordermart.plans.audit import audit_build
+from ordermart.plans.audit import Audit, audit_build
 from ordermart.plans.build import BuildStopped, finished_marts, run_status, write_marts
 from ordermart.plans.incremental import CUSTOMER_ORDERS, ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
+from ordermart.quality import reconciliation
 from ordermart.quality.catalogue import MART_RULES
 from ordermart.quality.rules import run_checks
 from ordermart.sources.exports import Exports, adopt_exports
@@ -23,6 +24,11 @@ def _destination(spark: SparkSession, output: str | None) -> Destination:
     return Destination(spark, output or work_folder(spark))
 
 
+def _build_and_audit(spark: SparkSession, data_dir: str, output: str | None) -> Audit:
+    store = _destination(spark, output).candidate()
+    return audit_build(write_marts(Exports(spark, data_dir).open(), store), store)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the eight marts, register the 15 views, and measure all 23 models."""
     models = write_marts(Exports(spark, data_dir).open(), _destination(spark, output).candidate())
@@ -37,8 +43,19 @@ def audit_mart_models(spark: SparkSession, data_dir: str, output: str | None = N
 
 def audit_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and test everything, and tell which models passed, failed or are blocked by a failure upstream."""
+    return _build_and_audit(spark, data_dir, output).model_status()
+
+
+def audit_all_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build and test everything, and return the stored report with the failures of each of the 110 rules."""
+    return _build_and_audit(spark, data_dir, output).report
+
+
+def reconcile_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Check that the stored reporting marts add up to the order fact, building only those that are missing."""
     store = _destination(spark, output).candidate()
-    return audit_build(write_marts(Exports(spark, data_dir), store), store).model_status()
+    write_marts(Exports(spark, data_dir), store, [mart for mart in MARTS if mart not in store])
+    return reconciliation.reconcile_marts(store)
 
 
 def publish_checked_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ordermart.quality.reconciliation import reconcile_payments
-from ordermart.quality.rules import AcceptedValues, NoRows, NotNull, References, Rule, Unique
+from ordermart.quality.rules import AcceptedValues, NoRows, NotNull, Relationship, Rule, Unique
 from ordermart.sources.schemas import ORDER_STATUSES, REVIEW_SCORES
 
 
@@ -16,7 +16,7 @@ def expect(
     return [
         *([NotNull(model, key), Unique(model, key)] if key else []),
         *[NotNull(model, column) for column in filled],
-        *[References(model, column, parent) for column, parent in (parents or {}).items()],
+        *[Relationship(model, column, parent) for column, parent in (parents or {}).items()],
     ]
 
 

@@ -10,7 +10,7 @@ from ordermart.functions.text import cleaned
 from ordermart.models import staging
 from ordermart.operators.checks import breaks_bounds, flag_repeats, lacks_any
 from ordermart.operators.frames import lookup, union_all
-from ordermart.quality.source_checks import NEEDED_COLUMNS, RANGE_CHECKS, REFERENCE_CHECKS, row_key
+from ordermart.quality.source_checks import NEEDED_COLUMNS, ORPHAN_CHECKS, RANGE_CHECKS, row_key
 from ordermart.session import concurrently
 from ordermart.sources.schemas import ORDER_STATUSES, SOURCES
 from ordermart.sources.store import StoredTable, TableStore
@@ -54,7 +54,7 @@ def _flag_repeated_keys(rows: DataFrame, table: str) -> DataFrame:
 def judge_rows(rows: DataFrame, table: str, kept: Mapping[str, DataFrame]) -> DataFrame:
     """Add the first `reason` to quarantine each row of a source table, given its parents' `kept` rows."""
     flagged, is_orphan = _flag_repeated_keys(rows, table), F.lit(False)
-    for child, column, parent in REFERENCE_CHECKS.values():
+    for child, column, parent in ORPHAN_CHECKS.values():
         if child == table:
             flagged = lookup(flagged, kept[parent].select(column, F.lit(True).alias(f"in_{parent}")), column)
             is_orphan |= F.isnull(f"in_{parent}")

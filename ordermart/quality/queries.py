@@ -9,14 +9,15 @@ from ordermart.quality import reconciliation, source_checks
 from ordermart.quality.catalogue import DERIVED_KEY_RULES, INTERMEDIATE_RULES, MART_RULES, STAGING_RULES
 from ordermart.quality.profile import profile_columns
 from ordermart.quality.quarantine import Quarantine
-from ordermart.quality.rules import AcceptedValues, References, failing_values, run_checks
+from ordermart.quality.rules import AcceptedValues, Relationship, failing_values, run_checks
+from ordermart.quality.timeline import timeline_faults
 from ordermart.sources.exports import Exports
 from ordermart.sources.scratch import work_folder
 from ordermart.sources.store import TableStore
 
 
 def validate_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the source rows that fail each of the nine reference and range checks."""
+    """Count the source rows that fail each of the nine orphan and range checks."""
     return source_checks.validate_source(Exports(spark, data_dir).open(source_checks.LINKED_TABLES))
 
 
@@ -30,6 +31,11 @@ def out_of_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_checks.list_out_of_range(Exports(spark, data_dir))
 
 
+def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders whose times are out of order or don't fit their status."""
+    return timeline_faults(Warehouse.from_exports(spark, data_dir)["stg_orders"])
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source rows that lack a value which staging requires."""
     return source_checks.list_missing_values(Exports(spark, data_dir).open(source_checks.NEEDED_COLUMNS))
@@ -54,7 +60,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Warehouse.from_exports(spark, data_dir)
     # Only the facts' ids matter here, so their measures and people aren't joined.
     facts = {"fct_orders": models["stg_orders"], "fct_order_items": models.order_items(order=True)}
-    missing = failing_values(ChainMap(facts, models), [rule for rule in MART_RULES if isinstance(rule, References)])
+    missing = failing_values(ChainMap(facts, models), [rule for rule in MART_RULES if isinstance(rule, Relationship)])
     return missing.selectExpr("model", "column_name", "value AS missing_id", "row_count")
 
 

@@ -1,14 +1,37 @@
 """Checks that stored totals still agree with the records they were computed from."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import or_zero, total
+from ordermart.functions.money import or_zero, total, total_or_zero
+from ordermart.functions.orders import is_delivered
+from ordermart.operators.frames import union_all
 
 TOLERANCE = Decimal("0.01")
 
+# Measures that several marts hold, and the column whose sum gives each of them there.
+FACT_MEASURES = {
+    "delivered_revenue": "total_payment_value",
+    "delivered_orders": "1",
+    "delivered_items": "item_count",
+    "delivered_product_value": "total_product_value",
+}
+MART_MEASURES = {
+    "mart_daily_sales": {
+        "delivered_revenue": "total_revenue",
+        "delivered_orders": "order_count",
+        "delivered_items": "item_count",
+    },
+    "mart_customer_summary": {"delivered_revenue": "lifetime_revenue", "delivered_orders": "delivered_order_count"},
+    "mart_product_category_performance": {
+        "delivered_items": "item_count",
+        "delivered_product_value": "total_product_revenue",
+    },
+}
+
 
 def reconcile_payments(payments: DataFrame, order_fact: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Paid orders that the fact lacks, or whose stored total is off by more than `tolerance`.
@@ -21,3 +44,19 @@ def reconcile_payments(payments: DataFrame, order_fact: DataFrame, tolerance: De
     drifted = F.abs(or_zero(actual) - F.col(expected)) > F.lit(tolerance)
     compared = paid.join(stored, "order_id", "left")
     return compared.where(F.isnull("found") | drifted).select("order_id", actual, expected)
+
+
+def _totals(rows: DataFrame, measures: Mapping[str, str], label: str) -> DataFrame:
+    sums = rows.agg(*[total_or_zero(F.expr(column)).alias(name) for name, column in measures.items()])
+    return sums.unpivot([], None, "measure", label)
+
+
+def reconcile_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Whether each reporting mart adds up to the order fact. A stale mart or a repeated item shows here."""
+    of_fact = _totals(marts["fct_orders"].where(is_delivered()), FACT_MEASURES, "fact_total")
+    of_marts = union_all(
+        _totals(marts[mart], measures, "mart_total").withColumn("mart", F.lit(mart))
+        for mart, measures in MART_MEASURES.items()
+    )
+    compared = of_marts.join(of_fact, "measure")
+    return compared.selectExpr("measure", "mart", "fact_total", "mart_total", "fact_total = mart_total AS agrees")

@@ -79,7 +79,7 @@ class AcceptedValues(Rule):
 
 
 @dataclass(frozen=True)
-class References(Rule):
+class Relationship(Rule):
     """Each row whose non-null value is missing from the same column of the model `parent` is a failure."""
 
     parent: str

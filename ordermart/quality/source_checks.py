@@ -12,7 +12,7 @@ from ordermart.operators.frames import count_rows, union_all
 from ordermart.sources.schemas import GEOLOCATION, MONEY, REVIEW_SCORES, SOURCES
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     child: str
     column: str
     parent: str
@@ -23,15 +23,15 @@ class Ranges(NamedTuple):
     bounds: Mapping[str, Bounds]
 
 
-REFERENCE_CHECKS = {
-    "orders_without_customer": Reference("shop_orders", "customer_id", "customers"),
-    "items_without_order": Reference("order_items", "order_id", "shop_orders"),
-    "items_without_product": Reference("order_items", "product_id", "products"),
-    "items_without_seller": Reference("order_items", "seller_id", "sellers"),
-    "payments_without_order": Reference("order_payments", "order_id", "shop_orders"),
-    "reviews_without_order": Reference("order_reviews", "order_id", "shop_orders"),
+ORPHAN_CHECKS = {
+    "orders_without_customer": ForeignKey("shop_orders", "customer_id", "customers"),
+    "items_without_order": ForeignKey("order_items", "order_id", "shop_orders"),
+    "items_without_product": ForeignKey("order_items", "product_id", "products"),
+    "items_without_seller": ForeignKey("order_items", "seller_id", "sellers"),
+    "payments_without_order": ForeignKey("order_payments", "order_id", "shop_orders"),
+    "reviews_without_order": ForeignKey("order_reviews", "order_id", "shop_orders"),
 }
-LINKED_TABLES = {table for child, _, parent in REFERENCE_CHECKS.values() for table in (child, parent)}
+LINKED_TABLES = {table for child, _, parent in ORPHAN_CHECKS.values() for table in (child, parent)}
 
 NOT_NEGATIVE = Bounds(low=0)
 
@@ -61,27 +61,26 @@ def row_key(table: str) -> Column:
     return joined_key(*SOURCES[table].primary_key, separator="/").alias("row_key")
 
 
-def _orphans(raw: Mapping[str, DataFrame], reference: Reference) -> DataFrame:
-    return orphan_rows(raw[reference.child], raw[reference.parent], reference.column)
+def _orphans(raw: Mapping[str, DataFrame], link: ForeignKey) -> DataFrame:
+    return orphan_rows(raw[link.child], raw[link.parent], link.column)
 
 
 def validate_source(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The `failed_rows` of each reference and range check, sorted by name. It reports and never raises."""
+    """The `failed_rows` of each orphan and range check, sorted by name. It reports and never raises."""
     failing = {
-        **{name: _orphans(raw, reference) for name, reference in REFERENCE_CHECKS.items()},
+        **{name: _orphans(raw, link) for name, link in ORPHAN_CHECKS.items()},
         **{name: out_of_range_rows(raw[table], bounds) for name, (table, bounds) in RANGE_CHECKS.items()},
     }
-    # The limit drops nothing. It lets Spark sort the nine rows without sampling them for range bounds.
-    return count_rows(failing, "check_name", "failed_rows").orderBy("check_name").limit(len(failing))
+    return count_rows(failing, "check_name", "failed_rows").orderBy("check_name")
 
 
 def list_orphans(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows behind the reference checks, each with the id that found no parent."""
+    """The rows behind the orphan checks, each with the id that found no parent."""
     return union_all(
-        _orphans(raw, reference).select(
-            F.lit(name).alias("check_name"), row_key(reference.child), F.col(reference.column).alias("missing_id")
+        _orphans(raw, link).select(
+            F.lit(name).alias("check_name"), row_key(link.child), F.col(link.column).alias("missing_id")
         )
-        for name, reference in REFERENCE_CHECKS.items()
+        for name, link in ORPHAN_CHECKS.items()
     )
 
 

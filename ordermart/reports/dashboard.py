@@ -11,6 +11,7 @@ MEASURES = {
     "sales_overview": (sales.sales_overview, "fct_orders"),
     "revenue_trend": (sales.revenue_trend, "mart_daily_sales"),
     "rolling_daily_revenue": (sales.rolling_revenue, "mart_daily_sales"),
+    "fulfilment_stage_times": (delivery.stage_times, "fct_orders"),
     "review_scores_by_delay": (delivery.review_scores_by_delay, "fct_orders"),
     "open_order_backlog": (delivery.open_order_backlog, "fct_orders"),
     "category_comparison": (catalog.category_comparison, "mart_product_category_performance"),

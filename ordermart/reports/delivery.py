@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import period_start, seconds_between
 from ordermart.functions.geo import great_circle_km
 from ordermart.functions.money import mean, or_zero, ratio
-from ordermart.functions.orders import DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED, is_delivered
+from ordermart.functions.orders import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED, is_delivered
 from ordermart.operators.frames import fill_dates
 from ordermart.reports.places import locate
 
 LOW_SCORE = 2
 
+# The stages of an order, each with the times at which it begins and ends.
+STAGES = {"approval": (PURCHASED, APPROVED), "handling": (APPROVED, HANDED_OVER), "transit": (HANDED_OVER, DELIVERED)}
+
 # Each band's name and the distance in kilometres at which the next one starts.
 DISTANCE_BANDS = {"under_100": 100, "100_to_500": 500, "500_to_1000": 1000, "1000_to_2000": 2000}
 
@@ -48,6 +52,23 @@ def lane_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) ->
     )
 
 
+def stage_times(orders: DataFrame) -> DataFrame:
+    """Where delivered orders spend their time, per purchase month. Untimed and negative stages are skipped."""
+    hours = [(seconds_between(*times) / 3600).alias(stage) for stage, times in STAGES.items()]
+    return (
+        orders.where(is_delivered() & F.col(PURCHASED).isNotNull())
+        .select(period_start("month", PURCHASED).alias("month_start"), *hours)
+        .unpivot("month_start", list(STAGES), "stage", "hours")
+        .where("hours >= 0")
+        .groupBy("month_start", "stage")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.avg("hours").alias("average_hours"),
+            F.max("hours").alias("longest_hours"),
+        )
+    )
+
+
 def review_scores_by_delay(orders: DataFrame) -> DataFrame:
     """Review scores of delivered orders by how late they arrived. `orders` needs its reviews."""
     delay, score = F.col("delivery_delay_days"), F.col("average_review_score")

@@ -102,6 +102,11 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lane_performance(models.orders(customer=True), *models.pick("stg_order_items", "stg_sellers"))
 
 
+def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that each month's orders spend in approval, with the seller and in transit."""
+    return delivery.stage_times(_orders(spark, data_dir))
+
+
 def review_scores_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries run later."""
     return delivery.review_scores_by_delay(_orders(spark, data_dir, reviews=True))

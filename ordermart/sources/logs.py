@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.changes import DELETED, SEQUENCE
 from ordermart.operators.checks import lacks_any
+from ordermart.sources.files import Files
 from ordermart.sources.schemas import CHANGE_HEADER, DETAIL_STRUCTS, LOGS, ORDERS, SOURCES, ddl
 
 # The struct that carries each replicated table's row, once both logs have the detail log's shape.
@@ -17,6 +18,8 @@ REPLICATED_TABLES = tuple(ROW_STRUCTS)
 
 def stream_log(spark: SparkSession, root: str, log: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """The file `<log>.parquet` under `root`, or the files that arrive in a folder of that name, as a stream."""
+    if not Files(spark, root).exists(f"{root}/{log}.parquet"):
+        raise FileNotFoundError(f"there is no {log}.parquet under {root}")
     reader = spark.readStream.schema(ddl(LOGS[log])).option("maxFilesPerTrigger", max_files_per_batch)
     # Spark streams a single file only through a pattern, hence the braces.
     return reader.parquet(f"{root}/{{{log}.parquet}}")
@@ -35,12 +38,13 @@ def stream_both_logs(spark: SparkSession, root: str) -> DataFrame:
     return orders.unionByName(details, allowMissingColumns=True)
 
 
-def changes_of(log: DataFrame, table: str) -> DataFrame:
-    """One table's changes, ready to be merged. Those without a row or a whole key address nothing."""
+def changes_of(log: DataFrame, table: str, *carried: str) -> DataFrame:
+    """One table's changes and the `carried` log columns. Changes without a row or a whole key are left out."""
     source, row = SOURCES[table], ROW_STRUCTS[table]
     changes = log.where(f"table_name = '{table}' AND {row} IS NOT NULL").selectExpr(
         *[column if column == source.identity else f"{row}.{column}" for column in source.columns],
         f"change_id AS {SEQUENCE}",
         f"operation = 'delete' AS {DELETED}",
+        *carried,
     )
     return changes.where(~lacks_any(source.primary_key))

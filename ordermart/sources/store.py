@@ -84,7 +84,10 @@ class StoredTable:
         changes = self.read_batches(spark, rivals).where(f"{SEQUENCE} >= {oldest}")
         winners = latest_per_key(changes, self.keys) if len(rivals) > 1 else changes
         upserts = wanted(winners.where(f"NOT {DELETED}").drop(SEQUENCE, DELETED))
-        return without_keys(written, changes, self.keys).unionByName(upserts)
+        if only:
+            return without_keys(written, changes, self.keys).unionByName(upserts)
+        changed = KeySet(changes.select(*self.keys), sum(batch.rows for batch in rivals))
+        return changed.exclude(written).unionByName(upserts)
 
     def read_batches(self, spark: SparkSession, batches: Sequence[ChangeBatch]) -> DataFrame:
         schema = f"{self.schema}, {SEQUENCE} bigint, {DELETED} boolean"

@@ -1,4 +1,4 @@
-"""A session set up for many jobs on very little data."""
+"""Running many jobs on very little data quickly."""
 
 from pathlib import Path
 
@@ -23,3 +23,9 @@ def small_data_session(shared_folder: Path) -> SparkSession:
     if spark.conf.get(CHECKPOINT_SETTING, None) is None:
         spark.conf.set(CHECKPOINT_SETTING, str(shared_folder))
     return spark
+
+
+def selected_values(request, parameter: str) -> list:
+    """The values of a parameter among a module's tests that are about to run, for starting their jobs early."""
+    cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    return [case.callspec.params[parameter] for case in cases if parameter in case.callspec.params]

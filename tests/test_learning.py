@@ -19,6 +19,7 @@ from ordermart.session import concurrently
 from ordermart.sources.schemas import REVIEWS, ddl
 from ordermart.sources.store import TableStore
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.sessions import selected_values
 from tests.shops import read_shop, write_exports
 
 CUTOFF = datetime.combine(queries.DEFAULT_CUTOFF, time())
@@ -33,14 +34,12 @@ def large_dir(samples):
 @pytest.fixture(scope="module")
 def backtests(request, spark, large_dir):
     """The queries that the selected tests name, run a few at a time on the large sample."""
-    parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
-    names = dict.fromkeys(given["result"] for given in parameters if "result" in given)
 
     def run(name):
         return getattr(queries, name)(spark, large_dir).toArrow().to_pandas()
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
+        return {name: pool.submit(run, name) for name in selected_values(request, "result")}
 
 
 @pytest.fixture

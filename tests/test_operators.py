@@ -96,6 +96,7 @@ def test_a_key_set_picks_exactly_its_rows(spark, monkeypatch, filter_words):
     rows = spark.range(3_000).selectExpr("id", "nullif(string(id div 2), '0') AS name", "id % 2 AS part")
     wanted = keys.KeySet.of([rows.where("id % 7 = 0"), rows.where("id = 14")], "name", "part")
     assert_same_rows(wanted.restrict(rows), rows.where("id % 7 = 0"))
+    assert_same_rows(wanted.exclude(rows), rows.where("id % 7 != 0"))
 
 
 def test_applying_a_diff_gives_the_new_snapshot(spark):

@@ -13,8 +13,9 @@ from ordermart.sources.intervals import Interval
 from ordermart.sources.logs import REPLICATED_TABLES, stream_both_logs
 from ordermart.sources.store import TableStore
 from ordermart.streaming import queries
-from ordermart.streaming.sync import sync_incremental
+from ordermart.streaming.sync import MONITOR, monitor_syncs, sync_incremental
 from tests.comparison import assert_equals_sql
+from tests.sessions import selected_values
 from tests.shops import deliver_changes, read_shop, write_exports
 
 
@@ -37,7 +38,7 @@ JOBS = {
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, messy_dir, tmp_path_factory):
     """Each job's result after two shuffled deliveries, the first of which it stored and then died on."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = selected_values(request, "name")
     commit, crashed = TableStore.commit, set()
 
     def commit_then_crash(store, tables, notes=None):
@@ -70,3 +71,12 @@ def interrupted_runs(request, spark, messy_dir, tmp_path_factory):
 def test_restart_loses_and_doubles_nothing(name, interrupted_runs):
     result, data_dir = interrupted_runs[name].result()
     assert_equals_sql(result, definition(name), data_dir)
+
+
+def test_a_stream_refuses_to_run_without_its_log_or_its_checkpoint(spark, tidy_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_changes"):
+        queries.stream_sync_monitor(spark, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    store.notes = {f"stream:{MONITOR}": 3}
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        monitor_syncs(stream_both_logs(spark, tidy_dir), store)
