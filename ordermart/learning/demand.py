@@ -3,7 +3,11 @@
 Most categories sell too little for a trend of their own to be more than noise, so the trend is shared.
 """
 
+import math
+from collections.abc import Mapping
 from datetime import date
+from itertools import combinations
+from statistics import median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,12 @@ def _every_week(categories: DataFrame, weekly: DataFrame, first: int, last: int)
     return weeks.join(weekly, [CATEGORY, "week"], "left").withColumn("units", or_zero("units"))
 
 
+def _trend(market: Mapping[int, float]) -> tuple[float, float]:
+    """Level at week 0 and slope of a Theil-Sen line, which a few peak or idle weeks don't move."""
+    slope = median([(market[b] - market[a]) / (b - a) for a, b in combinations(market, 2)] or [0.0])
+    return median([units - slope * week for week, units in market.items()] or [0.0]), slope
+
+
 def forecast_demand(weekly: DataFrame, start: date, weeks: int = 8) -> DataFrame:
     """`forecast_items` and `actual_items` for `weeks` weeks from `start`, learned only from earlier weeks."""
     weekly = materialize(weekly)
@@ -39,13 +49,13 @@ def forecast_demand(weekly: DataFrame, start: date, weeks: int = 8) -> DataFrame
     # A bulk order says little about the weeks to come, so spikes are learned from only in part.
     ceiling = 2 * F.median("units").over(Window.partitionBy(CATEGORY)) + 3
     history = materialize(history.withColumn("units", F.least("units", ceiling)))
+    history = history.withColumn("recent", F.col("units") * F.pow(2, F.col("week") / SHARE_HALF_LIFE_WEEKS))
 
-    recent_units = F.sum(F.col("units") * F.pow(2, F.col("week") / SHARE_HALF_LIFE_WEEKS))
-    market = history.groupBy("week").agg(F.sum("units").alias("units"))
-    trend = F.coalesce(F.regr_intercept("units", "week"), F.avg("units")), or_zero(F.regr_slope("units", "week"))
-    level, slope, recent_total = market.agg(*trend, recent_units).first()
-    shares = history.groupBy(CATEGORY).agg(ratio(recent_units, F.lit(recent_total)).alias("share"))
-    forecast = F.col("share") * (F.lit(level) + F.lit(slope) * F.col("week"))
+    market = history.groupBy("week").agg(F.sum("units").alias("units"), F.sum("recent").alias("recent")).collect()
+    level, slope = _trend({row.week: row.units for row in market})
+    share = ratio(F.sum("recent"), F.lit(math.fsum(row.recent for row in market)))
+    shares = history.groupBy(CATEGORY).agg(share.alias("share"))
+    forecast = F.col("share") * (level + slope * F.col("week"))
     return _every_week(shares, weekly, 0, weeks - 1).select(
         CATEGORY,
         F.date_add(F.lit(start), 7 * F.col("week")).alias("week_start"),

@@ -10,6 +10,7 @@ from ordermart.functions.money import or_zero, total
 from ordermart.functions.orders import ORDER_TIMES, PURCHASED, delay_days, delivery_days, is_late
 from ordermart.functions.text import cleaned
 from ordermart.operators.checks import check_unique
+from ordermart.operators.frames import broadcast_if_few
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
@@ -61,7 +62,7 @@ def repeated_products(products: DataFrame, translations: DataFrame) -> DataFrame
 
 def items_per_translation(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
     """The rows of `int_order_items_enriched`, for models that need none of its descriptive columns."""
-    counted = items.join(repeated_products(products, translations), "product_id", "left")
+    counted = items.join(broadcast_if_few(repeated_products(products, translations)), "product_id", "left")
     repeated = counted.withColumn("copies", F.expr("explode(array_repeat(0, coalesce(copies, 1)))"))
     return with_item_value(repeated.drop("copies"))
 

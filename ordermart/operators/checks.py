@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import lookup
+from ordermart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ def check_unique(rows: DataFrame, *columns: str) -> DataFrame:
 
 def flag_repeats(rows: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean `flag`: whether another row has the same wholly non-null key."""
-    flagged = lookup(rows, check_unique(rows, *columns), columns)
+    # Repeats are usually few. Once they are stored Spark knows that, and doesn't shuffle the whole rows.
+    flagged = lookup(rows, materialize(check_unique(rows, *columns)), columns)
     return flagged.select(*rows.columns, F.col("occurrences").isNotNull().alias(flag))
 
 

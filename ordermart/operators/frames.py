@@ -51,6 +51,11 @@ def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataF
     return add_up([labels(spark, frames, label), *ones], label)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Count narrow rows now and have them broadcast if they are few; Spark doesn't estimate what a filter keeps."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which adaptive execution is always able to split a hot key of `rows`.
 

@@ -91,7 +91,7 @@ MART_RULES = (
         filled=["customer_id", "order_status", "total_order_item_value", "total_payment_value"],
         parents={"customer_id": "dim_customers"},
     ),
-    NoRows("fct_orders", "total_payment_value", "reconciles", _unreconciled_orders),
+    NoRows("fct_orders", "total_payment_value", _unreconciled_orders, label="reconciles"),
     *expect(
         "fct_order_items",
         "order_item_key",

@@ -7,7 +7,7 @@ no more than any other, and checks that pass row by row send nothing to the shuf
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +30,11 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Rule:
-    """An expectation about one column of a model."""
+    """An expectation about one column of a model. Reports call it by its `label`, or else its kind's `name`."""
 
     model: str
     column: str
+    label: str | None = field(default=None, kw_only=True)
 
     name: ClassVar[str]
     # The failures that one value causes, given its number of `marks` and whether it `has_parent`.
@@ -80,28 +81,27 @@ class AcceptedValues(Rule):
 
 @dataclass(frozen=True)
 class Relationship(Rule):
-    """Each row whose non-null value is missing from the same column of the model `parent` is a failure."""
+    """Each row whose value is missing from the same column of the model `parent` is a failure."""
 
     parent: str
+    null_passes: bool = True
 
     name = "relationships"
     failures = "IF(has_parent, 0, marks)"
 
     def marks(self) -> list[Mark]:
         filled = f"{self.column} IS NOT NULL"
-        return [Mark(self.model, filled, self.column), Mark(self.parent, filled, self.column, is_parent=True)]
+        children = Mark(self.model, filled if self.null_passes else "TRUE", self.column)
+        return [children, Mark(self.parent, filled, self.column, is_parent=True)]
 
 
 @dataclass(frozen=True)
 class NoRows(Rule):
     """A rule of your own: each row that `find` returns, given the models, is a failure."""
 
-    label: str
     find: FindRows
 
-    @property
-    def name(self) -> str:
-        return self.label
+    name = "no_rows"
 
     def marks(self) -> list[Mark]:
         return [Mark(self.find, "TRUE")]
@@ -131,7 +131,7 @@ def _failures_per_value(models: Mapping[str, DataFrame], rules: Sequence[Rule])
 
 
 def _catalogue(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    rows = [(number, rule.model, rule.column, rule.name) for number, rule in enumerate(rules)]
+    rows = [(number, rule.model, rule.column, rule.label or rule.name) for number, rule in enumerate(rules)]
     return literal_rows(spark, rows, "number int, model string, column_name string, rule string")
 
 

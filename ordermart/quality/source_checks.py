@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import joined_key
 from ordermart.operators.checks import Bounds, check_not_null, orphan_rows, out_of_range_rows
-from ordermart.operators.frames import count_rows, union_all
+from ordermart.operators.frames import union_all
+from ordermart.quality.rules import NoRows, Relationship, run_checks
 from ordermart.sources.schemas import GEOLOCATION, MONEY, REVIEW_SCORES, SOURCES
 
 
@@ -22,6 +23,9 @@ class Ranges(NamedTuple):
     table: str
     bounds: Mapping[str, Bounds]
 
+    def find(self, raw: Mapping[str, DataFrame]) -> DataFrame:
+        return out_of_range_rows(raw[self.table], self.bounds)
+
 
 ORPHAN_CHECKS = {
     "orders_without_customer": ForeignKey("shop_orders", "customer_id", "customers"),
@@ -61,26 +65,22 @@ def row_key(table: str) -> Column:
     return joined_key(*SOURCES[table].primary_key, separator="/").alias("row_key")
 
 
-def _orphans(raw: Mapping[str, DataFrame], link: ForeignKey) -> DataFrame:
-    return orphan_rows(raw[link.child], raw[link.parent], link.column)
-
-
 def validate_source(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The `failed_rows` of each orphan and range check, sorted by name. It reports and never raises."""
-    failing = {
-        **{name: _orphans(raw, link) for name, link in ORPHAN_CHECKS.items()},
-        **{name: out_of_range_rows(raw[table], bounds) for name, (table, bounds) in RANGE_CHECKS.items()},
-    }
-    return count_rows(failing, "check_name", "failed_rows").orderBy("check_name")
+    rules = [
+        *[Relationship(*link, null_passes=False, label=name) for name, link in ORPHAN_CHECKS.items()],
+        *[NoRows(check.table, ",".join(check.bounds), check.find, label=name) for name, check in RANGE_CHECKS.items()],
+    ]
+    return run_checks(raw, rules).selectExpr("rule AS check_name", "failures AS failed_rows").orderBy("check_name")
 
 
 def list_orphans(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The rows behind the orphan checks, each with the id that found no parent."""
     return union_all(
-        _orphans(raw, link).select(
-            F.lit(name).alias("check_name"), row_key(link.child), F.col(link.column).alias("missing_id")
+        orphan_rows(raw[child], raw[parent], column).select(
+            F.lit(name).alias("check_name"), row_key(child), F.col(column).alias("missing_id")
         )
-        for name, link in ORPHAN_CHECKS.items()
+        for name, (child, column, parent) in ORPHAN_CHECKS.items()
     )
 
 

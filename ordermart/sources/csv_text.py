@@ -30,15 +30,17 @@ def has_open_quote(text: str) -> Column:
     return F.expr(f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1""")
 
 
+def _parsed(text: str, data_type: str) -> str:
+    """SQL for the value of a field, null if its text doesn't fit the type."""
+    if data_type in FORMATS:
+        text = rf"IF({text} RLIKE r'\A{FORMATS[data_type]}\z', {text}, NULL)"
+    return f"try_cast({text} AS {data_type})"
+
+
 def typed_values(table: SourceTable) -> dict[str, str]:
-    """For each exported column, SQL for its value in `fields`; null if the text doesn't fit the type."""
-    values = {}
-    for position, (name, data_type) in enumerate(table.exported_columns.items()):
-        text = f"get(fields, {position})"
-        if data_type in FORMATS:
-            text = rf"IF({text} RLIKE r'\A{FORMATS[data_type]}\z', {text}, NULL)"
-        values[name] = f"try_cast({text} AS {data_type})"
-    return values
+    """For each exported column, SQL for its value in the `fields` of a readable record."""
+    columns = enumerate(table.exported_columns.items())
+    return {name: f"try_cast(get(fields, {position}) AS {data_type})" for position, (name, data_type) in columns}
 
 
 def per_table(expression_for: Callable[[SourceTable], str]) -> str:
@@ -47,13 +49,38 @@ def per_table(expression_for: Callable[[SourceTable], str]) -> str:
     return f"CASE table_name {' '.join(branches)} END"
 
 
-def _first_bad_column(table: SourceTable) -> str:
-    tests = [
-        f"IF(get(fields, {position}) IS NOT NULL AND {value} IS NULL, '{name}', NULL)"
-        for position, (name, value) in enumerate(typed_values(table).items())
-        if table.columns[name] != "string"
-    ]
-    return f"coalesce({', '.join([*tests, 'NULL'])})"
+def _fields(text: str) -> Column:
+    """The unquoted fields of a record, or null if it ends inside a quote."""
+    has_quotes = F.contains(F.col(text), F.lit('"'))
+    raw = F.when(~has_quotes, F.split(text, ",")).when(
+        ~has_open_quote(text), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD))
+    )
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).when(field != "", field)
+
+    return F.transform(raw, unquoted)
+
+
+def _layout(table: SourceTable) -> str:
+    columns = [f"struct('{name}' AS name, '{kind}' AS kind)" for name, kind in table.exported_columns.items()]
+    return f"array({', '.join(columns)})"
+
+
+def _verdict() -> Column:
+    """A one-element array with the `reason` and `column_name` for a record's `fields`."""
+    kinds = sorted({kind for table in SOURCES.values() for kind in table.exported_columns.values()} - {"string"})
+    misfits = " ".join(f"WHEN '{kind}' THEN {_parsed('field', kind)} IS NULL" for kind in kinds)
+    bad_columns = f"""array_compact(zip_with(fields, {per_table(_layout)}, (field, declared) ->
+        IF(field IS NOT NULL AND CASE declared.kind WHEN 'string' THEN FALSE {misfits} END, declared.name, NULL)))"""
+    return F.expr(
+        f"""transform(array(get({bad_columns}, 0)), bad -> CASE
+            WHEN fields IS NULL THEN struct('open_quote' AS reason, NULL AS column_name)
+            WHEN size(fields) != size({per_table(_layout)}) THEN struct('field_count' AS reason, NULL AS column_name)
+            ELSE struct(IF(bad IS NULL, NULL, 'bad_value') AS reason, bad AS column_name)
+        END)"""
+    )
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
@@ -62,31 +89,10 @@ def inspect_records(records: DataFrame) -> DataFrame:
     `reason` is 'open_quote', 'field_count', 'bad_value', or null for a readable record. For a bad value,
     `column_name` is the first column that has one. Records of unknown tables are left out.
     """
-    fields = F.expr(
-        f"""transform(
-            regexp_extract_all(concat(record_text, ','), r'{FIELD}'),
-            field -> CASE
-                WHEN field = '' THEN NULL
-                WHEN startswith(field, '"') AND endswith(field, '"')
-                    THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-                ELSE field
-            END
-        )"""
-    )
-    field_count = per_table(lambda table: str(len(table.exported_columns)))
-    return (
-        records.where(F.col("table_name").isin(*SOURCES))
-        # Filters can't be pushed through a generator, where they would cut the text again for each field.
-        .withColumn("fields", F.explode(F.array(F.when(~has_open_quote("record_text"), fields))))
-        .drop("record_text")
-        .withColumn("column_name", F.expr(f"IF(size(fields) = {field_count}, {per_table(_first_bad_column)}, NULL)"))
-        .withColumn(
-            "reason",
-            F.when(F.isnull("fields"), "open_quote")
-            .when(F.expr(f"size(fields) != {field_count}"), "field_count")
-            .when(F.col("column_name").isNotNull(), "bad_value"),
-        )
-    )
+    # Filters can't be pushed through generators, so each record is cut and judged only once.
+    known = records.where(F.col("table_name").isin(*SOURCES))
+    cut = known.withColumn("fields", F.explode(F.array(_fields("record_text")))).drop("record_text")
+    return cut.select("*", F.inline(_verdict()))
 
 
 def typed_rows(inspected: DataFrame, table: SourceTable, *carried: str) -> DataFrame:

@@ -129,6 +129,9 @@ class TableStore(Mapping[str, DataFrame]):
         return TableStore(self.spark, self.root, version)
 
     def read(self, name: str, only: KeySet | None = None) -> DataFrame:
+        """A table's current rows, or `only` those with certain values."""
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name}")
         return self.tables[name].read(self.spark, only)
 
     def __getitem__(self, name: str) -> DataFrame:

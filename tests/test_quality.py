@@ -20,7 +20,7 @@ from tests.shops import order, row, tidy_shop, write_exports
 
 def test_catalogue_size():
     kinds = {"not_null": 74, "unique": 22, "relationships": 11, "accepted_values": 2, "reconciles": 1}
-    assert Counter(rule.name for rule in set(ALL_RULES)) == kinds and len(ALL_RULES) == 110
+    assert Counter(rule.label or rule.name for rule in set(ALL_RULES)) == kinds and len(ALL_RULES) == 110
 
 
 def test_faults_trip_their_checks(spark, tmp_path):
@@ -68,7 +68,7 @@ def test_rules_of_ones_own_on_any_table(spark):
     stock = literal_rows(spark, [("it's", 1), ("a\\b", -1), ("other", -2), ("other", 0)], "label string, units int")
     rules = [
         AcceptedValues("stock", "label", ("it's", "a\\b")),
-        NoRows("stock", "units", "not_negative", lambda models: models["stock"].where("units < 0")),
+        NoRows("stock", "units", lambda models: models["stock"].where("units < 0"), label="not_negative"),
     ]
     assert_same_rows(
         run_checks({"stock": stock}, rules),
