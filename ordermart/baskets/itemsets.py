@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.intermediate import CATEGORY
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 
 def frequent_category_sets(

@@ -7,7 +7,7 @@ from ordermart.baskets.pairs import basket_members, neighbour_counts, repeated_p
 from ordermart.functions.money import or_zero
 from ordermart.operators.frames import lookup
 from ordermart.operators.graph import connected_components
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 # Steps in one plan share their shuffles of the basket members; a longer plan is slow to optimize.
 STEPS_PER_PLAN = 4

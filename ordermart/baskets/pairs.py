@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero, ratio
 from ordermart.operators.frames import lookup
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 # Comparisons within one basket are spread over a task for about every this many products.
 PRODUCTS_PER_SHARD = 512

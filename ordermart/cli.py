@@ -25,6 +25,7 @@ from ordermart.session import build_session
 from ordermart.sources.database import Database
 from ordermart.sources.exports import Exports, adopt_exports
 from ordermart.sources.logs import stream_both_logs
+from ordermart.sources.schemas import ORDERS
 from ordermart.streaming.sync import sync_incremental
 
 QUERY_PACKAGES = ("ingest", "streaming", "models", "quality", "plans", "reports", "baskets", "learning")
@@ -61,7 +62,8 @@ class Commands:
     def copy(self) -> int:
         """Copy the source tables from the operational database into the raw tables."""
         properties = json.loads(self.options.properties.read_text()) if self.options.properties else {}
-        copy_database(Database(self.options.url, self.options.schema, properties), self._destination.raw())
+        database = Database(self.options.url, self.options.schema, properties, {ORDERS.name: self.options.orders_table})
+        copy_database(database, self._destination.raw())
         return SUCCESS
 
     def adopt(self) -> int:
@@ -188,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     copy = command(Commands.copy)
     copy.add_argument("url", help="JDBC address of the database")
     copy.add_argument("--schema", help="database schema that holds the tables")
+    copy.add_argument("--orders-table", default=ORDERS.name, help="the database's name for the orders")
     copy.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
     command(Commands.adopt).add_argument("exports", help="folder of <table>.parquet exports")
     sync = command(Commands.sync)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import days_between
 
+PERSON = "customer_unique_id"
+ORDER_DATE = "order_purchase_date"
+
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
 HANDED_OVER = "order_delivered_carrier_date"

@@ -7,9 +7,9 @@ from ordermart.ingest.constraints import check_record_constraints
 from ordermart.operators.changes import diff_snapshots, latest_per_key
 from ordermart.operators.checks import lacks_any
 from ordermart.operators.ordered import add_identity
+from ordermart.scratch import materialize
 from ordermart.sources.csv_text import inspect_records, typed_rows
 from ordermart.sources.schemas import SourceTable
-from ordermart.sources.scratch import materialize
 
 
 def _inspect(archive: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.checks import flag_repeats
+from ordermart.scratch import materialize
 from ordermart.sources.csv_text import per_table, typed_values
 from ordermart.sources.schemas import STATE_LENGTH, SourceTable
-from ordermart.sources.scratch import materialize
 
 
 def _constrained_parts(table: SourceTable, values: Mapping[str, str]) -> str:

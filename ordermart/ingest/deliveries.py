@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from ordermart.ingest.constraints import check_record_constraints
 from ordermart.operators.frames import add_up, count_rows, labels, literal_rows
 from ordermart.operators.ordered import add_identity
+from ordermart.scratch import materialize
 from ordermart.session import concurrently
 from ordermart.sources.csv_files import read_records
 from ordermart.sources.csv_text import inspect_records, typed_rows
 from ordermart.sources.schemas import SOURCES
-from ordermart.sources.scratch import materialize
 from ordermart.sources.store import TableStore
 
 POSITION = ("file_name", "line_number")

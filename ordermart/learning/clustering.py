@@ -6,8 +6,8 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.scratch import checkpoint
 from ordermart.session import concurrently
-from ordermart.sources.scratch import checkpoint
 
 ROWS_PER_PARTITION = 50_000
 MAX_PARTITIONS = 20_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import ratio
 from ordermart.learning.clustering import repeatable_kmeans
 from ordermart.models.intermediate import CATEGORY
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 VOCABULARY_SIZE = 2_000
 WORDS_PER_TOPIC = 6

@@ -17,7 +17,7 @@ from ordermart.learning.training import fit, positive_probability
 from ordermart.operators.frames import lookup
 from ordermart.reports.delivery import shipping_distance_km
 from ordermart.reports.places import area_coordinates, locate
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 LATE_MODEL = "late_delivery_model"
 DAYS_MODEL = "delivery_days_model"

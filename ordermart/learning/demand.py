@@ -16,7 +16,7 @@ from ordermart.functions.dates import days_between
 from ordermart.functions.money import or_zero, ratio
 from ordermart.functions.orders import PURCHASED
 from ordermart.models.intermediate import CATEGORY
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 HISTORY_WEEKS = 78
 SHARE_HALF_LIFE_WEEKS = 20

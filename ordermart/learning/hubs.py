@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.reports.places import AREA
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 Point = list[float]
 

@@ -9,12 +9,12 @@ are scored, rather than every product for every person.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.orders import PERSON
 from ordermart.models.intermediate import CATEGORY
 from ordermart.operators.frames import lookup
 from ordermart.operators.ordered import Total, scan, slice_in_order
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
-PERSON = "customer_unique_id"
 WHOLE_CATALOGUE = "all"
 
 # Shelves are handed out in pages of this many products. Most people need only the first.

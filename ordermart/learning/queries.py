@@ -14,8 +14,8 @@ from ordermart.learning.training import save_model
 from ordermart.models.warehouse import Warehouse
 from ordermart.reports.customers import rfm_measures
 from ordermart.reports.places import area_coordinates
+from ordermart.scratch import materialize
 from ordermart.sources.exports import read_source
-from ordermart.sources.scratch import materialize
 from ordermart.sources.store import TableStore
 
 DEFAULT_CUTOFF = date(2023, 7, 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.learning.training import fit, positive_probability
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 REPEAT_MODEL = "repeat_purchase_model"
 HORIZON = timedelta(days=180)

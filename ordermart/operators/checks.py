@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import lookup
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import lookup
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 # Looking this far lets a star or a dense cluster collapse in one contraction.
 HOPS = 4

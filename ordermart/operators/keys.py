@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.changes import with_keys, without_keys
 from ordermart.operators.frames import union_all
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 # Up to about this many keys Spark broadcasts the keys themselves, so a filter would gain nothing.
 FILTER_FROM_KEYS = 100_000

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import or_zero
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 SLICE = "_slice"
 

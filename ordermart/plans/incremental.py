@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ordermart.functions.orders import PERSON
 from ordermart.models.intermediate import repeated_products
 from ordermart.models.marts import mart_customer_summary
 from ordermart.models.warehouse import Warehouse
@@ -19,7 +20,6 @@ from ordermart.sources.store import TableStore
 
 Tables = Mapping[str, DataFrame]
 
-PERSON = "customer_unique_id"
 ORDER_INPUTS = ("shop_orders", "customers", "order_payments", "order_reviews")
 FACT_INPUTS = (*ORDER_INPUTS, "order_items", "products", "product_category_translation")
 

@@ -14,9 +14,9 @@ from ordermart.plans.publish import Destination, publish_checked, sync_and_publi
 from ordermart.quality import reconciliation
 from ordermart.quality.catalogue import MART_RULES
 from ordermart.quality.rules import run_checks
+from ordermart.scratch import work_folder
 from ordermart.sources.exports import Exports, adopt_exports
 from ordermart.sources.logs import stream_both_logs
-from ordermart.sources.scratch import work_folder
 from ordermart.streaming.sync import sync_incremental
 
 

@@ -11,8 +11,8 @@ from ordermart.quality.profile import profile_columns
 from ordermart.quality.quarantine import Quarantine
 from ordermart.quality.rules import AcceptedValues, Relationship, failing_values, run_checks
 from ordermart.quality.timeline import timeline_faults
+from ordermart.scratch import work_folder
 from ordermart.sources.exports import Exports
-from ordermart.sources.scratch import work_folder
 from ordermart.sources.store import TableStore
 
 

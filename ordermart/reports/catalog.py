@@ -7,7 +7,7 @@ from ordermart.functions.money import or_zero, ratio, total_or_zero
 from ordermart.functions.orders import HANDED_OVER, is_delivered
 from ordermart.models.intermediate import CATEGORY, ENGLISH_CATEGORY
 from ordermart.operators.frames import lookup
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 
 
 def category_comparison(categories: DataFrame, top: int | None = None) -> DataFrame:

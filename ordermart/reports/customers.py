@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import period_start
 from ordermart.functions.money import mean, ratio, total, total_or_zero
-from ordermart.functions.orders import is_delivered
+from ordermart.functions.orders import ORDER_DATE, PERSON, is_delivered
 from ordermart.operators.ordered import cumulative_counts
-from ordermart.sources.scratch import materialize
-
-PERSON = "customer_unique_id"
-DATE = "order_purchase_date"
+from ordermart.scratch import materialize
 
 
 def _people(customer_summary: DataFrame) -> DataFrame:
@@ -37,14 +34,14 @@ def customer_acquisition(customer_summary: DataFrame, grain: str = "month") -> D
 def repeat_customers(orders: DataFrame) -> DataFrame:
     """How many people order more than once, and how many days their second order follows the first."""
     # With a row per person and date, the window is bounded by the calendar even for the busiest reseller.
-    days = _people(orders).groupBy(PERSON, DATE).agg(F.count("*").alias("orders"))
-    history = Window.partitionBy(PERSON).orderBy(F.asc_nulls_last(DATE))
+    days = _people(orders).groupBy(PERSON, ORDER_DATE).agg(F.count("*").alias("orders"))
+    history = Window.partitionBy(PERSON).orderBy(F.asc_nulls_last(ORDER_DATE))
     twice_that_day = F.col("orders") > 1
-    second_date = F.when(twice_that_day, F.col(DATE)).otherwise(F.lead(DATE).over(history))
+    second_date = F.when(twice_that_day, F.col(ORDER_DATE)).otherwise(F.lead(ORDER_DATE).over(history))
     people = days.select(
         F.row_number().over(history).alias("position"),
         (twice_that_day | F.lead("orders").over(history).isNotNull()).alias("repeats"),
-        F.datediff(second_date, DATE).alias("days_to_second"),
+        F.datediff(second_date, ORDER_DATE).alias("days_to_second"),
     ).where("position = 1")
     return people.agg(
         F.count("*").alias("customer_count"),
@@ -87,8 +84,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each month's new customers, how many order in each later month and the revenue delivered to them."""
     months = (
         _people(orders)
-        .where(F.col(DATE).isNotNull())
-        .groupBy(PERSON, period_start("month", DATE).alias("month"))
+        .where(F.col(ORDER_DATE).isNotNull())
+        .groupBy(PERSON, period_start("month", ORDER_DATE).alias("month"))
         .agg(F.sum(F.when(is_delivered(), F.col("total_payment_value"))).alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
     )
@@ -106,10 +103,10 @@ def rfm_measures(orders: DataFrame) -> DataFrame:
     """Each person's `recency_days` before the newest purchase, `frequency` and `monetary` of delivered orders."""
     people = materialize(
         _people(orders)
-        .where(is_delivered() & F.col(DATE).isNotNull())
+        .where(is_delivered() & F.col(ORDER_DATE).isNotNull())
         .groupBy(PERSON)
         .agg(
-            F.max(DATE).alias("latest"),
+            F.max(ORDER_DATE).alias("latest"),
             F.count("*").alias("frequency"),
             total("total_payment_value").alias("monetary"),
         )

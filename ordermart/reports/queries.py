@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.models.marts import mart_customer_summary, mart_daily_sales
 from ordermart.models.warehouse import Warehouse
 from ordermart.reports import catalog, customers, delivery, estimates, payments, places, sales
-from ordermart.sources.scratch import materialize
+from ordermart.scratch import materialize
 from ordermart.sources.store import TableStore
 
 

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import period_start, periods_of
 from ordermart.functions.money import TOTAL_TYPE, mean, or_zero, ratio, total, total_or_zero
-from ordermart.functions.orders import is_delivered
+from ordermart.functions.orders import ORDER_DATE, is_delivered
 from ordermart.operators.frames import fill_dates
 
-DATE = "order_purchase_date"
-
 
 def sales_overview(orders: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Headline figures of the delivered orders, optionally of those purchased from `start` through `end`.
@@ -23,9 +21,9 @@ def sales_overview(orders: DataFrame, start: date | None = None, end: date | Non
     """
     delivered = orders.where(is_delivered())
     if start:
-        delivered = delivered.where(F.col(DATE) >= start)
+        delivered = delivered.where(F.col(ORDER_DATE) >= start)
     if end:
-        delivered = delivered.where(F.col(DATE) <= end)
+        delivered = delivered.where(F.col(ORDER_DATE) <= end)
     return delivered.agg(
         total_or_zero("total_payment_value").alias("total_revenue"),
         F.count("*").alias("order_count"),
@@ -40,8 +38,8 @@ def sales_overview(orders: DataFrame, start: date | None = None, end: date | Non
 def revenue_trend(daily_sales: DataFrame, grains: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
     """Revenue, orders and items per period, and growth over the period just before if it had revenue."""
     periods = (
-        daily_sales.where(F.col(DATE).isNotNull())
-        .select("*", periods_of(DATE, grains))
+        daily_sales.where(F.col(ORDER_DATE).isNotNull())
+        .select("*", periods_of(ORDER_DATE, grains))
         .groupBy("grain", "period_start")
         .agg(
             total("total_revenue").alias("total_revenue"),
@@ -59,7 +57,7 @@ def revenue_trend(daily_sales: DataFrame, grains: tuple[str, ...] = ("day", "wee
 
 def rolling_revenue(daily_sales: DataFrame) -> DataFrame:
     """Revenue for every date, days without sales included, with moving means and the year so far."""
-    sold = daily_sales.where(F.col(DATE).isNotNull()).selectExpr(f"{DATE} AS sales_date", "total_revenue")
+    sold = daily_sales.where(F.col(ORDER_DATE).isNotNull()).selectExpr(f"{ORDER_DATE} AS sales_date", "total_revenue")
     days = fill_dates(sold, "sales_date").select("sales_date", or_zero("total_revenue").alias("revenue"))
 
     def moving_mean(length: int) -> Column:
@@ -76,7 +74,7 @@ def regional_rollup(orders: DataFrame) -> DataFrame:
     levels = F.array(*map(F.lit, ("state_month", "state", "month", "total")))
     cube = (
         orders.where(is_delivered())
-        .withColumn("month_start", period_start("month", DATE))
+        .withColumn("month_start", period_start("month", ORDER_DATE))
         .cube("customer_state", "month_start")
         .agg(
             levels[F.grouping_id().cast("int")].alias("level"),

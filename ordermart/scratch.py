@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.sources.files import Files
+from ordermart.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.frames import lookup
 from ordermart.operators.ordered import SLICE, Total, scan
+from ordermart.scratch import materialize
 from ordermart.sources.csv_text import has_open_quote, inspect_records, typed_rows
 from ordermart.sources.schemas import SOURCES, SourceTable
-from ordermart.sources.scratch import materialize
 
-# A table is the file `<table>.csv`, or the files in a folder `<table>` or `<label>=<table>`.
-TABLE_IN_PATH = rf"[/=]({'|'.join(SOURCES)})(/[^/]+|\.csv(\.\w+)?)$"
+# Other names under which exports deliver a table.
+ALIASES = {"orders": "shop_orders", "product_category_name_translation": "product_category_translation"}
+
+# A table is `<table>.csv`, `<shop>_<table>_dataset.csv`, or the files in a folder `<table>` or `<label>=<table>`.
+TABLE_IN_PATH = rf"[/=](?:\w+_(?=\w+_dataset\.))?({'|'.join([*SOURCES, *ALIASES])})(/[^/]+|(_dataset)?\.csv(\.\w+)?)$"
 
 # A quote that stays open for longer than this is a stray one, and makes its record unreadable.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
@@ -54,12 +57,13 @@ def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_R
     stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
     joined = _join_lines(lines.where(~stands_alone), max_record_bytes)
     records = lines.where(stands_alone).select(joined.columns).unionByName(joined)
-    return records.where("line_number > 1").select(
+    named = records.where("line_number > 1").select(
         F.regexp_extract("file_name", TABLE_IN_PATH, 1).alias("table_name"),
         "file_name",
         "line_number",
         F.expr(r"trim(TRAILING '\r' FROM text)").alias("record_text"),
     )
+    return named.replace(ALIASES, subset="table_name")
 
 
 def load_csv(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:

@@ -4,8 +4,8 @@ from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.files import Files
 from ordermart.session import concurrently
-from ordermart.sources.files import Files
 from ordermart.sources.schemas import DECLARED_COLUMNS, SOURCES, ddl
 from ordermart.sources.store import StoredTable, TableStore
 
@@ -35,7 +35,7 @@ class Exports(Mapping[str, DataFrame]):
         self._opened: dict[str, DataFrame] = {}
 
     def open(self, tables: Iterable[str] = SOURCES) -> "Exports":
-        """Open and check several tables side by side, since each takes a round trip to storage."""
+        """Open and check several tables side by side, since each has to wait for storage."""
         concurrently(self.spark, self.__getitem__, [table for table in tables if table not in self._opened])
         return self
 

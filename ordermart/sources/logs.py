@@ -6,9 +6,9 @@ Changes may come twice, as identical rows, and may come days after newer changes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.files import Files
 from ordermart.operators.changes import DELETED, SEQUENCE
 from ordermart.operators.checks import lacks_any
-from ordermart.sources.files import Files
 from ordermart.sources.schemas import CHANGE_HEADER, DETAIL_STRUCTS, LOGS, ORDERS, SOURCES, ddl
 
 # The struct that carries each replicated table's row, once both logs have the detail log's shape.

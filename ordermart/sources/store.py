@@ -15,13 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.files import Files
 from ordermart.operators.changes import DELETED, SEQUENCE, latest_per_key, without_keys
 from ordermart.operators.frames import literal_rows
 from ordermart.operators.keys import KeySet
+from ordermart.scratch import work_folder
 from ordermart.session import concurrently
-from ordermart.sources.files import Files
 from ordermart.sources.schemas import ddl
-from ordermart.sources.scratch import work_folder
 
 # A table is rewritten once several pending batches pass this share of its size, or this number.
 REWRITE_SHARE = 0.25
@@ -120,7 +120,7 @@ class TableStore(Mapping[str, DataFrame]):
         self.notes: dict[str, Any] = state.get("notes", {})
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str | None) -> "TableStore":
+    def open(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
         """The store at `root`; without one, an empty store that lasts as long as this application."""
         return cls(spark, root or work_folder(spark))
 
@@ -171,10 +171,6 @@ class TableStore(Mapping[str, DataFrame]):
         """Write the next contents of a table."""
         return StoredTable(_schema_of(rows), (self._write(name, rows),))
 
-    def stage_append(self, name: str, rows: DataFrame) -> StoredTable:
-        """Write rows that are to be added to a table."""
-        return self.extended(name, self.stage(name, rows))
-
     def extended(self, name: str, added: StoredTable) -> StoredTable:
         """A table, which need not exist yet, followed by rows that are staged already."""
         table = self.tables.get(name, StoredTable(added.schema))

@@ -11,7 +11,7 @@ from ordermart.operators.keys import KeySet
 from ordermart.operators.ordered import Nearest, Total, scan, slice_in_order
 from ordermart.sources.schemas import TIME
 from ordermart.sources.store import TableStore
-from ordermart.streaming.runner import run_available
+from ordermart.streaming.runner import Staged, run_available, stage_first_arrivals
 
 PAYMENT_WINDOW = timedelta(hours=48)
 
@@ -86,12 +86,11 @@ def track_payment_matches(logs: DataFrame, store: TableStore, window: timedelta
             "payment_row.payment_value",
         )
         .where("order_id IS NOT NULL")
-        .dropDuplicates(["is_payment", "change_id"])
     )
 
-    def stage_batch(batch: DataFrame, batch_id: int):
-        known = store.stage_append(INSERTS, batch)
-        touched = known.read(store.spark, KeySet.of([batch], "order_id"))
+    def stage_batch(batch: DataFrame, batch_id: int) -> Staged:
+        new, known = stage_first_arrivals(batch, store, INSERTS, ("is_payment", "change_id"))
+        touched = known.read(store.spark, KeySet.of([new], "order_id"))
         changes = match_payments(touched, window).withColumns(
             {SEQUENCE: F.lit(batch_id).cast("bigint"), DELETED: F.lit(False)}
         )

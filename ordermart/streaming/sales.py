@@ -12,15 +12,17 @@ from ordermart.models.staging import stg_products
 from ordermart.models.warehouse import Warehouse
 from ordermart.operators.frames import add_up
 from ordermart.operators.keys import KeySet
+from ordermart.scratch import materialize
 from ordermart.sources.logs import changes_of
 from ordermart.sources.store import StoredTable, TableStore
-from ordermart.streaming.runner import run_available
+from ordermart.streaming.runner import Staged, run_available, stage_first_arrivals
 
 DAILY_SALES = "daily_sales"
 DAILY_INPUTS = ("shop_orders", "order_payments")
 DAILY_MEASURES = ("order_count", "total_revenue", "late_delivery_count")
 
 CATEGORY_SALES = "category_sales"
+NEW_ITEMS = "new_items"
 CATEGORY_KEY = {"sales_date": "date", "product_category_name": "string"}
 CATEGORY_MEASURES = {"item_count": "bigint", "total_price": TOTAL_TYPE, "total_freight": TOTAL_TYPE}
 
@@ -38,7 +40,8 @@ def track_daily_sales(logs: DataFrame, store: TableStore) -> DataFrame:
     if DAILY_SALES not in store:
         store.write(DAILY_SALES, _daily_sales(store))
 
-    def stage_batch(batch: DataFrame, _: int):
+    def stage_batch(batch: DataFrame, _: int) -> Staged:
+        batch = materialize(batch, session=store.spark)
         staged = stage_log(store, batch, DAILY_INPUTS)
         touched = KeySet.of([changes_of(batch, table) for table in DAILY_INPUTS], "order_id")
 
@@ -58,24 +61,24 @@ def track_daily_sales(logs: DataFrame, store: TableStore) -> DataFrame:
 def track_category_sales(detail_log: DataFrame, products: DataFrame, store: TableStore) -> DataFrame:
     """Keep the number and value of newly ordered items per day and category; later edits don't count."""
     store.declare(CATEGORY_SALES, {**CATEGORY_KEY, **CATEGORY_MEASURES})
-    new_items = (
-        detail_log.where("table_name = 'order_items' AND operation = 'insert' AND item_row IS NOT NULL")
-        .selectExpr(
-            "change_id",
+    inserts = detail_log.where("table_name = 'order_items' AND operation = 'insert' AND item_row IS NOT NULL")
+    new_items = inserts.select(
+        "change_id", "changed_at", "item_row.product_id", "item_row.price", "item_row.freight_value"
+    )
+
+    def stage_batch(batch: DataFrame, _: int) -> Staged:
+        items, received = stage_first_arrivals(batch, store, NEW_ITEMS)
+        amounts = items.selectExpr(
             "to_date(changed_at) AS sales_date",
-            "item_row.product_id",
+            "product_id",
             "1 AS item_count",
-            "item_row.price AS total_price",
-            "item_row.freight_value AS total_freight",
+            "price AS total_price",
+            "freight_value AS total_freight",
         )
-        .dropDuplicates(["change_id"])
-    )
-
-    def stage_batch(items: DataFrame, _: int):
-        per_product = add_up([items.drop("change_id")], "sales_date", "product_id")
+        per_product = add_up([amounts], "sales_date", "product_id")
         sold = per_product.join(stg_products(products), "product_id", "left")
         totals = add_up([store[CATEGORY_SALES], sold.select(*CATEGORY_KEY, *CATEGORY_MEASURES)], *CATEGORY_KEY)
-        return {CATEGORY_SALES: store.stage(CATEGORY_SALES, totals)}
+        return {NEW_ITEMS: received, CATEGORY_SALES: store.stage(CATEGORY_SALES, totals)}
 
     run_available(new_items, store, CATEGORY_SALES, stage_batch)
     return store[CATEGORY_SALES]

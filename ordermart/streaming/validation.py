@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ordermart.operators.checks import breaks_bounds
 from ordermart.quality.source_checks import RANGE_CHECKS
 from ordermart.sources.store import TableStore
-from ordermart.streaming.runner import run_available
+from ordermart.streaming.runner import Staged, run_available, stage_first_arrivals
 
+RECEIVED = "received_item_changes"
 ACCEPTED = "accepted_item_changes"
 QUARANTINED = "quarantined_item_changes"
 FLAGS = ("without_product", "without_seller", "negative_amount")
@@ -30,14 +31,19 @@ def flag_item_changes(changes: DataFrame, products: DataFrame, sellers: DataFram
 
 def validate_items(detail_log: DataFrame, products: DataFrame, sellers: DataFrame, store: TableStore) -> DataFrame:
     """Append each item insert or update, whole, to the accepted or the quarantined table; return the latter."""
-    changes = detail_log.where("table_name = 'order_items' AND operation != 'delete'").dropDuplicates(["change_id"])
+    changes = detail_log.where("table_name = 'order_items' AND operation != 'delete'")
     store.declare(ACCEPTED, dict(changes.dtypes))
     store.declare(QUARANTINED, {**dict(changes.dtypes), **dict.fromkeys(FLAGS, "boolean")})
 
-    def stage_batch(batch: DataFrame, _: int):
-        flagged = flag_item_changes(batch, products, sellers).withColumn("fails", F.expr(" OR ".join(FLAGS)))
-        failing, passing = store.stage_split("item_changes", flagged, "fails")
-        return {QUARANTINED: store.extended(QUARANTINED, failing), ACCEPTED: store.extended(ACCEPTED, passing)}
+    def stage_batch(batch: DataFrame, _: int) -> Staged:
+        new, received = stage_first_arrivals(batch, store, RECEIVED)
+        flagged = flag_item_changes(new, products, sellers).withColumn("fails", F.expr(" OR ".join(FLAGS)))
+        failing, passing = store.stage_split("checked_item_changes", flagged, "fails")
+        return {
+            RECEIVED: received,
+            QUARANTINED: store.extended(QUARANTINED, failing),
+            ACCEPTED: store.extended(ACCEPTED, passing),
+        }
 
     run_available(changes, store, "item_validation", stage_batch)
     return store[QUARANTINED]

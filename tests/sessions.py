@@ -1,11 +1,12 @@
 """Running many jobs on very little data quickly."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from ordermart.scratch import CHECKPOINT_SETTING
 from ordermart.session import build_session
-from ordermart.sources.scratch import CHECKPOINT_SETTING
 
 
 def small_data_session(shared_folder: Path) -> SparkSession:
@@ -25,6 +26,17 @@ def small_data_session(shared_folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Change a session setting for the length of a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def selected_values(request, parameter: str) -> list:
     """The values of a parameter among a module's tests that are about to run, for starting their jobs early."""
     cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]

@@ -10,15 +10,15 @@ from ordermart.ingest.constraints import check_constraints
 from ordermart.ingest.deliveries import Delivery
 from ordermart.operators.frames import literal_rows
 from ordermart.plans.publish import Destination
-from ordermart.session import default_settings
 from ordermart.sources.csv_files import load_csv, read_records
 from ordermart.sources.schemas import SELLERS, SOURCES, ddl
 from tests.comparison import assert_same_rows
+from tests.sessions import setting
 
 
 @pytest.fixture
 def small_splits(spark):
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         yield
 
 
@@ -72,6 +72,18 @@ def test_a_load_replaces_all_tables_or_none(spark, tmp_path, capsys):
     assert_same_rows(raw()["sellers"], [("s3", None, None, None)])
 
 
+def test_files_are_matched_to_tables_by_name(spark, tmp_path):
+    tables = {
+        "my_shop_order_items_dataset.csv": "order_items",
+        "my_shop_orders_dataset.csv": "shop_orders",
+        "product_category_name_translation.csv": "product_category_translation",
+        "table=products/part-0.txt": "products",
+        "old_customers.csv": "",
+    }
+    records = read_records(spark, _write(tmp_path, {name: name for name in tables}))
+    assert_same_rows(records.select("record_text", "table_name"), tables.items())
+
+
 def test_one_file_loads_or_names_its_bad_line(spark, tmp_path):
     _write(tmp_path, {"good.csv": "s1,007,a,\n", "bad.csv": 's1,7,"a\nb",\ns2,seven,a,\n'})
     assert_same_rows(load_csv(spark, str(tmp_path / "good.csv"), SELLERS), [("s1", 7, "a", None)])

@@ -6,6 +6,7 @@ from datetime import datetime, time
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def backtests(request, spark, large_dir):
         return getattr(queries, name)(spark, large_dir).toArrow().to_pandas()
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in selected_values(request, "result")}
+        return {name: pool.submit(run, name) for name in set(selected_values(request, "result"))}
 
 
 @pytest.fixture
@@ -76,10 +77,25 @@ def test_classifiers_rank_held_out_outcomes(result, outcome, least):
     assert _area_under_curve(result[f"{outcome}_probability"], result[f"actual_{outcome}"]) >= least
 
 
+@pytest.mark.parametrize(
+    "result, outcomes",
+    [
+        ("predict_late_delivery", "late_delivery_outcomes"),
+        ("predict_delivery_days", "delivery_day_outcomes"),
+        ("classify_review_comments", "comment_outcomes"),
+        ("predict_repeat_purchase", "repeat_purchase_outcomes"),
+        ("forecast_category_demand", "weekly_demand_outcomes"),
+    ],
+    indirect=["result"],
+)
+def test_backtests_cover_the_right_rows_with_their_true_outcomes(result, outcomes, large_dir):
+    expected = run_sql(definition(outcomes), large_dir)
+    assert_same_rows(pa.Table.from_pandas(result[expected.column_names], expected.schema), expected)
+
+
 @backtest("predict_delivery_days")
-def test_delivery_days_beat_the_best_constant(result, large_dir):
-    scored = run_sql(f"SELECT order_id FROM shop_orders WHERE order_purchase_timestamp >= '{CUTOFF}'", large_dir)
-    assert sorted(result.order_id) == sorted(scored["order_id"].to_pylist()) and (result.predicted_days >= 0).all()
+def test_delivery_days_beat_the_best_constant(result):
+    assert (result.predicted_days >= 0).all()
     error = (result.predicted_days - result.actual_days).abs().mean()
     assert error <= 0.8 * (result.actual_days.median() - result.actual_days).abs().mean()
 

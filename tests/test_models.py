@@ -22,7 +22,7 @@ FIRST, SECOND = date(2022, 1, 1), date(2022, 1, 2)
 
 @pytest.fixture(scope="module")
 def marts(spark, tidy_dir):
-    store = TableStore.open(spark, None)
+    store = TableStore.open(spark)
     write_marts(Exports(spark, tidy_dir), store)
     return store
 

@@ -20,13 +20,13 @@ from ordermart.operators.checks import (
 from ordermart.operators.frames import literal_rows, lookup
 from ordermart.operators.graph import connected_components
 from ordermart.operators.ordered import SLICE, Nearest, Total, add_identity, exact_median, scan, slice_in_order
-from ordermart.session import default_settings
 from tests.comparison import assert_same_rows, rows_of
+from tests.sessions import setting
 
 
 @pytest.fixture
 def many_slices(spark):
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
 
 

@@ -106,7 +106,7 @@ def test_unknown_models_are_refused(spark, tmp_path):
 
 def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(spark, tmp_path):
     data_dir = write_exports(tmp_path / "data", tidy_shop())
-    raw, store = adopt_exports(TableStore.open(spark, None), data_dir), TableStore.open(spark, None)
+    raw, store = adopt_exports(TableStore.open(spark), data_dir), TableStore.open(spark)
 
     def update():
         ORDER_FACT.update(raw, store)

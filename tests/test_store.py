@@ -4,9 +4,9 @@ import random
 
 import pytest
 
+from ordermart import scratch
 from ordermart.operators.changes import DELETED, SEQUENCE
 from ordermart.operators.frames import literal_rows
-from ordermart.sources import scratch
 from ordermart.sources.store import TableStore
 from tests.comparison import assert_same_rows
 
