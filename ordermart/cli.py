@@ -113,7 +113,8 @@ class Commands:
 
     def run(self) -> int:
         """Sync, build, test and publish, retrying a failed step twice."""
-        return self._verdict(sync_and_publish(self.options.logs, self._destination, self.options.label).audit)
+        outcome = sync_and_publish(self.options.logs, self._destination, self.options.label, self.options.quarantine)
+        return self._verdict(outcome.audit)
 
     def update(self) -> int:
         """Bring the candidate order fact and customer summary up to date, recomputing only what changed."""
@@ -201,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.rebuild, reads_raw=True).add_argument("models", nargs="+", choices=MODELS, metavar="model")
     run = command(Commands.run)
     run.add_argument("--label", default="sync", help="change it to rebuild although no data has changed")
+    run.add_argument("--quarantine", action="store_true", help="set bad source rows aside and publish the rest")
     for sub in (sync, run):
         sub.add_argument("logs", help="folder with order_changes.parquet and detail_changes.parquet")
     command(Commands.update)

@@ -1,6 +1,5 @@
 """Which model reads what, and a lookup that gives any of them by name."""
 
-from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -77,6 +76,7 @@ VIEWS = tuple(name for name in MODELS if name not in MARTS)
 REPORTING_MARTS = tuple(name for name in MARTS if name.startswith("mart_"))
 STAR_SCHEMA = tuple(name for name in MARTS if name not in REPORTING_MARTS)
 
+# The mart that holds the rows of each enriched view.
 _WRITTEN_AS = {
     "int_products_enriched": "dim_products",
     "int_order_items_enriched": "fct_order_items",
@@ -185,8 +185,9 @@ class Warehouse(Mapping[str, DataFrame]):
         Testing and counting those views then needs none of their joins again. Their rows are all there,
         but not the `DESCRIPTIONS` that the facts leave out.
         """
-        written = {view: self.stored[mart] for view, mart in _WRITTEN_AS.items()}
-        return Warehouse(self.raw, ChainMap(written, self._views, self.stored))
+        written = {mart: self.stored[mart] for mart in MARTS}
+        enriched = {view: written[mart] for view, mart in _WRITTEN_AS.items()}
+        return Warehouse(self.raw, {**self._views, **written, **enriched})
 
 
 def register_views(models: Mapping[str, DataFrame], names: Iterable[str] = VIEWS) -> None:

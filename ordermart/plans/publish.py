@@ -95,11 +95,14 @@ def publish_checked(
     return Outcome(models, audit)
 
 
-def sync_and_publish(log_root: str, destination: Destination, label: str = "sync", retry: Retry = Retry()) -> Outcome:
+def sync_and_publish(
+    log_root: str, destination: Destination, label: str = "sync", quarantine: bool = False, retry: Retry = Retry()
+) -> Outcome:
     """The whole triggered run: take in unseen changes, rebuild, test, and publish if everything passes.
 
     A run is named by its `label` and the version of the raw tables. So a restart keeps the marts that
     were finished unless new changes came in; pass another label to rebuild after changing a model.
+    With `quarantine`, source rows that would fail a check are set aside instead of blocking the run.
     """
 
     def sync() -> TableStore:
@@ -109,5 +112,10 @@ def sync_and_publish(log_root: str, destination: Destination, label: str = "sync
         raw.compact()
         return raw
 
-    synced = retry.run("sync", sync)
-    return publish_checked(synced, destination, run_id=f"{label}-{synced.version}", retry=retry)
+    source = retry.run("sync", sync)
+    run_id = f"{label}-{source.version}"
+    if quarantine:
+        sorter = destination.quarantine()
+        retry.run("quarantine", lambda: sorter.sort(source))
+        return publish_checked(sorter.kept, destination, run_id=f"{run_id}-kept", retry=retry)
+    return publish_checked(source, destination, run_id=run_id, retry=retry)

@@ -1,31 +1,36 @@
 """Kinds of data rule, and their evaluation in one scan per model and one shared shuffle.
 
-A rule marks values of the models it reads. The marks of all rules are counted together per rule and
-value, and each rule's failures follow from those counts. That needs no join, so a hot or null key costs
-no more than any other, and checks that pass row by row send nothing to the shuffle.
+A rule marks values of its model. Marks are counted per value, next to the marks of the parent key that the
+value should occur in, and each rule's failures follow from those counts. No two models are joined, so a
+hot or null key costs no more than any other. A key is shuffled once however many rules involve it, and
+checks that pass row by row send nothing to the shuffle.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import sql_literal
-from ordermart.operators.frames import literal_rows, union_all
+from ordermart.operators.frames import add_up, literal_rows, union_all
 
 FindRows = Callable[[Mapping[str, DataFrame]], DataFrame]
 
 
 class Mark(NamedTuple):
-    """Count `value` in the rows of `source` that meet `condition`, as a child or as a parent."""
+    """Count `value` in the rows of `source` that meet `condition`; both are SQL."""
 
-    source: str | FindRows
+    source: str | FindRows | DataFrame
     condition: str
     value: str = "NULL"
-    is_parent: bool = False
+
+
+def _filled(model: str, column: str) -> Mark:
+    return Mark(model, f"{column} IS NOT NULL", column)
 
 
 @dataclass(frozen=True)
@@ -40,9 +45,12 @@ class Rule:
     # The failures that one value causes, given its number of `marks` and whether it `has_parent`.
     failures: ClassVar[str] = "marks"
 
-    def marks(self) -> list[Mark]:
+    def mark(self) -> Mark:
         raise NotImplementedError
 
+    def parent_mark(self) -> Mark:
+        return self.mark()
+
 
 @dataclass(frozen=True)
 class NotNull(Rule):
@@ -50,8 +58,8 @@ class NotNull(Rule):
 
     name = "not_null"
 
-    def marks(self) -> list[Mark]:
-        return [Mark(self.model, f"{self.column} IS NULL")]
+    def mark(self) -> Mark:
+        return Mark(self.model, f"{self.column} IS NULL")
 
 
 @dataclass(frozen=True)
@@ -61,8 +69,8 @@ class Unique(Rule):
     name = "unique"
     failures = "IF(marks > 1, 1, 0)"
 
-    def marks(self) -> list[Mark]:
-        return [Mark(self.model, f"{self.column} IS NOT NULL", self.column)]
+    def mark(self) -> Mark:
+        return _filled(self.model, self.column)
 
 
 @dataclass(frozen=True)
@@ -74,9 +82,9 @@ class AcceptedValues(Rule):
     name = "accepted_values"
     failures = "1"
 
-    def marks(self) -> list[Mark]:
+    def mark(self) -> Mark:
         accepted = ", ".join(map(sql_literal, self.values))
-        return [Mark(self.model, f"{self.column} NOT IN ({accepted})", self.column)]
+        return Mark(self.model, f"{self.column} NOT IN ({accepted})", self.column)
 
 
 @dataclass(frozen=True)
@@ -89,10 +97,11 @@ class Relationship(Rule):
     name = "relationships"
     failures = "IF(has_parent, 0, marks)"
 
-    def marks(self) -> list[Mark]:
-        filled = f"{self.column} IS NOT NULL"
-        children = Mark(self.model, filled if self.null_passes else "TRUE", self.column)
-        return [children, Mark(self.parent, filled, self.column, is_parent=True)]
+    def mark(self) -> Mark:
+        return _filled(self.model, self.column) if self.null_passes else Mark(self.model, "TRUE", self.column)
+
+    def parent_mark(self) -> Mark:
+        return _filled(self.parent, self.column)
 
 
 @dataclass(frozen=True)
@@ -103,47 +112,67 @@ class NoRows(Rule):
 
     name = "no_rows"
 
-    def marks(self) -> list[Mark]:
-        return [Mark(self.find, "TRUE")]
-
-
-def _failures_per_value(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """The `marks` and `failures` of each `value` that breaks a rule, by the rule's `number`."""
-    by_source = defaultdict(list)
-    for number, rule in enumerate(rules):
-        for mark in rule.marks():
-            fields = f"{number} AS number, CAST({mark.value} AS string) AS value, {mark.is_parent} AS is_parent"
-            by_source[mark.source].append(f"CASE WHEN {mark.condition} THEN struct({fields}) END")
-    marked = union_all(
-        (source(models) if callable(source) else models[source]).selectExpr(f"inline(array({', '.join(marks)}))")
-        for source, marks in by_source.items()
-    )
-    counted = (
-        marked.where("number IS NOT NULL")
-        .groupBy("number", "value")
-        .agg(F.expr("count_if(NOT is_parent) AS marks"), F.expr("bool_or(is_parent) AS has_parent"))
-    )
-    by_formula = defaultdict(list)
-    for number, rule in enumerate(rules):
-        by_formula[rule.failures].append(str(number))
-    cases = " ".join(f"WHEN number IN ({', '.join(group)}) THEN {formula}" for formula, group in by_formula.items())
-    return counted.withColumn("failures", F.expr(f"CASE {cases} END")).where("failures > 0")
-
-
-def _catalogue(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    rows = [(number, rule.model, rule.column, rule.label or rule.name) for number, rule in enumerate(rules)]
-    return literal_rows(spark, rows, "number int, model string, column_name string, rule string")
+    def mark(self) -> Mark:
+        return Mark(self.find, "TRUE")
+
+
+class _Evaluation:
+    """The rules' different marks in `families`, each a parent mark followed by those of its children."""
+
+    def __init__(self, models: Mapping[str, DataFrame], rules: Sequence[Rule]):
+        if not rules:
+            raise ValueError("there are no rules to evaluate")
+        rows_of = cache(lambda source: source(models) if callable(source) else models[source])
+        self.families: dict[Mark, list[Mark]] = {}
+        self.formulas = list(dict.fromkeys(rule.failures for rule in rules))
+        entries = []
+        for number, rule in enumerate(rules):
+            own, parent = (mark._replace(source=rows_of(mark.source)) for mark in (rule.mark(), rule.parent_mark()))
+            members = self.families.setdefault(parent, [parent])
+            if own not in members:
+                members.append(own)
+            place = list(self.families).index(parent), members.index(own), self.formulas.index(rule.failures)
+            entries.append((number, rule.model, rule.column, rule.label or rule.name, *place))
+        self.catalogue = literal_rows(
+            rows_of(rules[0].mark().source).sparkSession,
+            entries,
+            "number int, model string, column_name string, rule string, family int, member int, formula int",
+        )
+
+    def failing(self) -> DataFrame:
+        """The `marks` and `failures` of each `value` that breaks a rule, with the rule's catalogue entry."""
+        counts = ", ".join(f"count_if(member = {member})" for member in range(max(map(len, self.families.values()))))
+        formulas = " ".join(f"WHEN {index} THEN {formula}" for index, formula in enumerate(self.formulas))
+        return (
+            self._marked_values()
+            .groupBy("family", "value")
+            .agg(F.expr(f"array({counts}) AS counts"))
+            .selectExpr("family", "value", "counts[0] > 0 AS has_parent", "posexplode(counts) AS (member, marks)")
+            .where("marks > 0")
+            .join(F.broadcast(self.catalogue), ["family", "member"])
+            .withColumn("failures", F.expr(f"CASE formula {formulas} END"))
+            .where("failures > 0")
+        )
+
+    def _marked_values(self) -> DataFrame:
+        by_source = defaultdict(list)
+        for family, members in enumerate(self.families.values()):
+            for member, mark in enumerate(members):
+                fields = f"{family} AS family, {member} AS member, CAST({mark.value} AS string) AS value"
+                by_source[mark.source].append(f"CASE WHEN {mark.condition} THEN struct({fields}) END")
+        scans = [rows.selectExpr(f"inline(array({', '.join(marks)}))") for rows, marks in by_source.items()]
+        return union_all(scans).where("family IS NOT NULL")
 
 
 def run_checks(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One `(model, column_name, rule, failures)` row for each rule, passing ones included."""
-    failures = _failures_per_value(models, rules).groupBy("number").agg(F.sum("failures").alias("failures"))
-    report = _catalogue(failures.sparkSession, rules).join(failures, "number", "left")
-    return report.selectExpr("model", "column_name", "rule", "coalesce(failures, 0) AS failures")
+    evaluation = _Evaluation(models, rules)
+    rule = ("number", "model", "column_name", "rule")
+    failures = evaluation.failing().select(*rule, "failures")
+    return add_up([evaluation.catalogue.select(*rule), failures], *rule).drop("number")
 
 
 def failing_values(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """What to repair: each `value` that breaks a rule, as text, with the `row_count` that holds it."""
-    values = _failures_per_value(models, rules)
-    labelled = values.join(_catalogue(values.sparkSession, rules), "number")
-    return labelled.selectExpr("model", "column_name", "rule", "value", "marks AS row_count")
+    failing = _Evaluation(models, rules).failing()
+    return failing.selectExpr("model", "column_name", "rule", "value", "marks AS row_count")

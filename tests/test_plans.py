@@ -45,6 +45,9 @@ def test_readers_keep_the_last_good_marts_when_a_run_is_refused(spark, tmp_path,
     assert main(["sql", warehouse, "SELECT sum(total_revenue) FROM mart_daily_sales"]) == 0
     assert capsys.readouterr().out.count("429.50") == 2
 
+    assert main(["run", warehouse, data_dir, "--quarantine"]) == 0
+    assert_same_rows(destination.published()["fct_orders"].select("order_id"), [("o2",), ("o3",), ("o4",), ("o5",)])
+
 
 def test_a_failed_sync_stops_the_run_before_any_model(spark, tmp_path):
     data_dir = write_exports(tmp_path / "data", tidy_shop())
