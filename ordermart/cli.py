@@ -123,6 +123,17 @@ class Commands:
         customer_summary().update(marts, marts)
         return SUCCESS
 
+    def restore(self) -> int:
+        """Show readers the marts of an earlier publication again."""
+        self._destination.restore(self.options.version)
+        return SUCCESS
+
+    def unused(self) -> int:
+        """List the data folders that are no longer needed. They are safe to remove while no job runs."""
+        for folder in self._destination.unused_folders(self.options.keep):
+            print(folder)
+        return SUCCESS
+
     def report(self) -> int:
         """Show a dashboard measure of the published marts."""
         self._show(dashboard_measure(self._destination.published(), self.options.measure))
@@ -206,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (sync, run):
         sub.add_argument("logs", help="folder with order_changes.parquet and detail_changes.parquet")
     command(Commands.update)
+    command(Commands.restore).add_argument("version", type=int, help="number of the publication, from 1")
+    command(Commands.unused).add_argument("--keep", type=int, default=3, help="publications to keep restorable")
     command(Commands.report).add_argument("measure", choices=MEASURES)
     command(Commands.sql, reads_raw=True).add_argument("statement")
     query = command(Commands.query, warehouse=False)

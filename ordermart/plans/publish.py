@@ -47,6 +47,27 @@ class Destination:
         """What readers use: the marts of the latest build that passed."""
         return TableStore(self.spark, f"{self.root}/published")
 
+    def restore(self, version: int) -> None:
+        """Show readers the marts of an earlier publication again; publications are numbered from 1."""
+        published = self.published()
+        if not 1 <= version <= published.version:
+            raise ValueError(f"there are {published.version} publications, so none has the number {version}")
+        earlier = published.at(version)
+        published.commit(earlier.tables, earlier.notes)
+
+    def unused_folders(self, keep_publications: int = 3) -> list[str]:
+        """Data folders that no current table and none of the last publications needs. Nothing is removed.
+
+        A running job's uncommitted output is listed too, so only act on this while no job runs.
+        """
+        published, quarantine = self.published(), self.quarantine()
+        stores = [self.raw(), self.candidate(), quarantine.kept, quarantine.held, published]
+        recent = [published.at(version) for version in range(published.version, 0, -1)[:keep_publications]]
+        in_use = set().union(*[store.folders_in_use() for store in stores + recent])
+        # A table may be one part of a folder that was written for two.
+        in_use |= {folder.rpartition("/")[0] for folder in in_use}
+        return sorted(folder for store in stores for folder in store.written_folders() if folder not in in_use)
+
 
 @dataclass(frozen=True)
 class Retry:

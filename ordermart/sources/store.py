@@ -206,6 +206,19 @@ class TableStore(Mapping[str, DataFrame]):
         if names:
             self.commit(concurrently(self.spark, lambda name: self._rewritten(name, self.tables[name]), names))
 
+    def folders_in_use(self) -> set[str]:
+        """The folders that this version's tables are read from."""
+        return {
+            folder
+            for table in self.tables.values()
+            for folder in (*table.folders, *(batch.folder for batch in table.batches))
+        }
+
+    def written_folders(self) -> list[str]:
+        """Every data folder under the root, whether it is current, superseded or was never committed."""
+        tables = [f"{self.root}/{name}" for name in self._files.names_in(self.root) if not name.startswith("_")]
+        return [f"{table}/{folder}" for table in tables for folder in self._files.names_in(table)]
+
     def _rewritten(self, name: str, table: StoredTable) -> StoredTable:
         if not table.pending:
             return table

@@ -49,6 +49,23 @@ def test_readers_keep_the_last_good_marts_when_a_run_is_refused(spark, tmp_path,
     assert_same_rows(destination.published()["fct_orders"].select("order_id"), [("o2",), ("o3",), ("o4",), ("o5",)])
 
 
+def test_restoring_a_publication_and_finding_unused_folders(spark, tmp_path):
+    destination = Destination(spark, str(tmp_path))
+    candidate, raw = destination.candidate(), destination.raw()
+    first, second, third, abandoned = (candidate.stage("mart", spark.range(rows)) for rows in (1, 2, 3, 4))
+    for table in (first, second, third):
+        destination.published().commit({"mart": table})
+    even, _ = raw.stage_split("numbers", spark.range(4).selectExpr("id", "id % 2 = 0 AS is_even"), "is_even")
+    raw.commit({"numbers": even})
+    assert destination.unused_folders(keep_publications=2) == sorted(first.folders + abandoned.folders)
+
+    assert main(["restore", str(tmp_path), "1"]) == 0
+    assert destination.published()["mart"].count() == 1
+    assert destination.unused_folders(keep_publications=2) == sorted(second.folders + abandoned.folders)
+    with pytest.raises(ValueError, match="4 publications"):
+        destination.restore(0)
+
+
 def test_a_failed_sync_stops_the_run_before_any_model(spark, tmp_path):
     data_dir = write_exports(tmp_path / "data", tidy_shop())
     # A deliberately corrupted log file, made up for this test.

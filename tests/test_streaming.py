@@ -1,7 +1,9 @@
 """Streams give the same result however their changes are batched, repeated, delayed or interrupted."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +58,8 @@ def interrupted_runs(request, spark, messy_dir, tmp_path_factory):
         with pytest.raises(StreamingQueryException, match="stopped before Spark"):
             job(spark, data_dir, output)
         deliver_changes(data_dir, changes[1::2] + changes[:40:2])
+        for delayed in Path(data_dir).glob("*_changes.parquet/0002.parquet"):
+            os.utime(delayed, (1, 1))
         job(spark, data_dir, output)
         version = TableStore(spark, output).version
         result = job(spark, data_dir, output).toArrow()
