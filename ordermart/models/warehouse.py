@@ -110,6 +110,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
     @classmethod
     def from_exports(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The models over a folder of Parquet exports, none of them stored."""
         return cls(Exports(spark, root))
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -24,13 +24,16 @@ class Total:
     running: bool = True
 
     def of_slice(self, order: Sequence[str]) -> Column:
+        """The summary of one group's rows in one slice."""
         return F.sum(self.value)
 
     def from_other_slices(self, summary: Column, group: WindowSpec) -> Column:
+        """What a slice carries over from the summaries of its group; null if nothing."""
         others = self._sum(summary, group, [SLICE]) - or_zero(summary)
         return F.when(others != 0, others)
 
     def of_row(self, carried: Column, in_slice: WindowSpec, order: Sequence[str]) -> Column:
+        """A row's result, from its own slice and what was carried over."""
         return or_zero(self._sum(self.value, in_slice, order)) + or_zero(carried)
 
     def _sum(self, value: Column, window: WindowSpec, order: Sequence[str]) -> Column:

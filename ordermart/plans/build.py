@@ -25,6 +25,7 @@ def _records(store: TableStore, run_id: str) -> dict[str, dict]:
 
 
 def finished_marts(store: TableStore, run_id: str) -> set[str]:
+    """The marts that a run has committed."""
     return {mart for mart, record in _records(store, run_id).items() if record["status"] == "finished"}
 
 

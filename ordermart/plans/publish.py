@@ -63,10 +63,10 @@ class Destination:
         published, quarantine = self.published(), self.quarantine()
         stores = [self.raw(), self.candidate(), quarantine.kept, quarantine.held, published]
         recent = [published.at(version) for version in range(published.version, 0, -1)[:keep_publications]]
-        in_use = set().union(*[store.folders_in_use() for store in stores + recent])
-        # A table may be one part of a folder that was written for two.
-        in_use |= {folder.rpartition("/")[0] for folder in in_use}
-        return sorted(folder for store in stores for folder in store.written_folders() if folder not in in_use)
+        # Folders are told apart by their random names, because one location can be spelt in several ways.
+        in_use = {name for store in stores + recent for path in store.folders_in_use() for name in path.split("/")}
+        written = [folder for store in stores for folder in store.written_folders()]
+        return sorted(folder for folder in written if folder.rpartition("/")[2] not in in_use)
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,7 @@ class Retry:
     pause_seconds: float = 5.0
 
     def run(self, name: str, step: Callable[[], Result]) -> Result:
+        """Call `step` until it succeeds; the last failure is raised."""
         for failures in range(self.times):
             try:
                 return step()

@@ -46,9 +46,11 @@ class Rule:
     failures: ClassVar[str] = "marks"
 
     def mark(self) -> Mark:
+        """What the rule counts."""
         raise NotImplementedError
 
     def parent_mark(self) -> Mark:
+        """What each counted value is looked up in; for most rules, itself."""
         return self.mark()
 
 

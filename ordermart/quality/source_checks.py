@@ -14,12 +14,16 @@ from ordermart.sources.schemas import GEOLOCATION, MONEY, REVIEW_SCORES, SOURCES
 
 
 class ForeignKey(NamedTuple):
+    """A `column` of the table `child` that holds the primary key of the table `parent`."""
+
     child: str
     column: str
     parent: str
 
 
 class Ranges(NamedTuple):
+    """The `bounds` of some columns of a table; a row fails once, however many it breaks."""
+
     table: str
     bounds: Mapping[str, Bounds]
 

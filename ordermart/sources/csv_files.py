@@ -1,13 +1,14 @@
 """A folder of CSV files as records, read in parallel even when quoted text spans lines.
 
 Spark's multi-line reader gives a whole file to one task. Here files are split like any text, and a
-running count of quote characters tells which lines belong together.
+running count of quote characters tells which lines belong together. Only the tables that do have such
+lines are shuffled for that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import lookup
+from ordermart.operators.frames import lookup, union_all
 from ordermart.operators.ordered import SLICE, Total, scan
 from ordermart.scratch import materialize
 from ordermart.sources.csv_text import has_open_quote, inspect_records, typed_rows
@@ -18,27 +19,40 @@ ALIASES = {"orders": "shop_orders", "product_category_name_translation": "produc
 
 # A table is `<table>.csv`, `<shop>_<table>_dataset.csv`, or the files in a folder `<table>` or `<label>=<table>`.
 TABLE_IN_PATH = rf"[/=](?:\w+_(?=\w+_dataset\.))?({'|'.join([*SOURCES, *ALIASES])})(/[^/]+|(_dataset)?\.csv(\.\w+)?)$"
+UNKNOWN_TABLE = "unknown"
 
 # A quote that stays open for longer than this is a stray one, and makes its record unreadable.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with their `line_number`; `toggles` marks those that open or close a quote, `toggled` counts them."""
+def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files; `toggles` marks those that open or close a quote.
+
+    Spark sizes splits by the cores it has at the moment, so two scans may cut a file differently. The
+    lines are stored to fix their split and `position` once.
+    """
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", TABLE_IN_PATH, 1).alias("table_name"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("order_in_split"),
+        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("text"),
         has_open_quote("value").cast("int").alias("toggles"),
     )
-    counts = {"line_number": Total(F.lit(1)), "toggled": Total(F.col("toggles"))}
-    return scan(lines, ["file_name"], ["order_in_split"], counts)
+    return materialize(lines.replace({**ALIASES, "": UNKNOWN_TABLE}, subset="table_name"), "table_name")
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Positions are consecutive within a split, so one broadcast `shift` per split turns them into line numbers."""
+    split = ["file_name", SLICE]
+    last_line = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy(SLICE))
+    shifts = lines.groupBy(split).agg((last_line - F.max("position")).alias("shift"))
+    return lines.join(F.broadcast(shifts), split).withColumn("line_number", F.col("position") + F.col("shift"))
 
 
 def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Put multi-line records together. Of one that never ends, the first line stands for the whole."""
-    record = ["file_name", "span"]
+    record = ["table_name", "file_name", "span"]
     lines = lines.withColumn("span", F.expr("(toggled + 1) div 2"))
     is_whole = (F.sum("toggles") == 2) & (F.sum(F.octet_length("text") + 1) <= max_record_bytes)
     spans = lines.groupBy(record).agg(is_whole.alias("is_whole"))
@@ -53,17 +67,17 @@ def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """`table_name`, `file_name`, first `line_number` and `record_text` of every record but the headers."""
-    lines = _numbered_lines(spark, folder)
-    stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
-    joined = _join_lines(lines.where(~stands_alone), max_record_bytes)
-    records = lines.where(stands_alone).select(joined.columns).unionByName(joined)
-    named = records.where("line_number > 1").select(
-        F.regexp_extract("file_name", TABLE_IN_PATH, 1).alias("table_name"),
-        "file_name",
-        "line_number",
-        F.expr(r"trim(TRAILING '\r' FROM text)").alias("record_text"),
-    )
-    return named.replace(ALIASES, subset="table_name")
+    stored = _stored_lines(spark, folder)
+    lines, columns = _with_line_numbers(stored), ("table_name", "file_name", "line_number", "text")
+    multi_line = [name for (name,) in stored.where("toggles = 1").select("table_name").distinct().collect()]
+    parts = [lines.where(~F.col("table_name").isin(multi_line))]
+    if multi_line:
+        quoted = lines.where(F.col("table_name").isin(multi_line))
+        quoted = scan(quoted, ["file_name"], ["position"], {"toggled": Total(F.col("toggles"))})
+        stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
+        parts += [quoted.where(stands_alone), _join_lines(quoted.where(~stands_alone), max_record_bytes)]
+    records = union_all(part.select(*columns) for part in parts).where("line_number > 1")
+    return records.withColumn("record_text", F.expr(r"trim(TRAILING '\r' FROM text)")).drop("text")
 
 
 def load_csv(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:

@@ -28,6 +28,7 @@ class Interval:
         return self.after.tables[name].read_batches(self.after.spark, self._batches(name))
 
     def changed_keys(self, name: str, *key: str) -> KeySet:
+        """The keys of `changes`."""
         return KeySet(self.changes(name).select(*key), sum(batch.rows for batch in self._batches(name)))
 
     def earlier_rows(self, name: str, *key: str) -> DataFrame:

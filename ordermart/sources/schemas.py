@@ -37,6 +37,7 @@ class SourceTable:
 
     @property
     def exported_columns(self) -> dict[str, str]:
+        """The columns of a CSV file or a logged row: all but the identity."""
         return {name: data_type for name, data_type in self.columns.items() if name != self.identity}
 
 

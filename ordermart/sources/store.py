@@ -62,6 +62,7 @@ class StoredTable:
 
     @property
     def pending(self) -> tuple[ChangeBatch, ...]:
+        """The batches that still have to be applied on reading."""
         return self.batches[self.rewritten :]
 
     def with_columns(self, columns: Mapping[str, str]) -> "StoredTable":
@@ -90,6 +91,7 @@ class StoredTable:
         return changed.exclude(written).unionByName(upserts)
 
     def read_batches(self, spark: SparkSession, batches: Sequence[ChangeBatch]) -> DataFrame:
+        """The changes in some of this table's batches."""
         schema = f"{self.schema}, {SEQUENCE} bigint, {DELETED} boolean"
         return _read_folders(spark, schema, [batch.folder for batch in batches])
 

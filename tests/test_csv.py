@@ -78,7 +78,7 @@ def test_files_are_matched_to_tables_by_name(spark, tmp_path):
         "my_shop_orders_dataset.csv": "shop_orders",
         "product_category_name_translation.csv": "product_category_translation",
         "table=products/part-0.txt": "products",
-        "old_customers.csv": "",
+        "old_customers.csv": "unknown",
     }
     records = read_records(spark, _write(tmp_path, {name: name for name in tables}))
     assert_same_rows(records.select("record_text", "table_name"), tables.items())
