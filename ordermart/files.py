@@ -1,53 +1,58 @@
-"""Small file operations on whichever file system Spark is configured for."""
+"""Small file operations on whichever file systems Spark is configured for."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `location`."""
+    """Hadoop's file API. Each path is looked up on its own file system, so exports and stores may lie apart."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._configuration = spark._jsc.hadoopConfiguration()
 
-    def absolute(self, path: str) -> str:
-        return self._system.makeQualified(self._path(path)).toString()
+    def _locate(self, location: str):
+        path = self._path(location)
+        return path.getFileSystem(self._configuration), path
 
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+    def absolute(self, location: str) -> str:
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
+    def exists(self, location: str) -> bool:
+        system, path = self._locate(location)
+        return system.exists(path)
 
     def names_in(self, folder: str) -> list[str]:
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        """The names of a folder's entries; none if it doesn't exist."""
+        system, path = self._locate(folder)
+        return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
-    def size(self, path: str) -> int:
+    def size(self, location: str) -> int:
         """Bytes in a file, or in everything below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+        system, path = self._locate(location)
+        return system.getContentSummary(path).getLength()
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+    def read_text(self, file: str) -> str:
+        system, path = self._locate(file)
+        with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear complete or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
+
+    def create_text(self, file: str, text: str) -> None:
+        """Make a new file appear complete or not at all. Raises FileExistsError if it is there already."""
+        system, path = self._locate(file)
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(file)
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new random name, which is removed again when the application ends."""
+        """Make a folder with a new random name. It alone is removed again when the application ends."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
+        system, path = self._locate(folder)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
         return folder

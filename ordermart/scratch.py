@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as this application."""
     parent = shared_folder(spark)
-    return Files(spark, parent).create_temporary_folder(parent, "ordermart")
+    return Files(spark).create_temporary_folder(parent, "ordermart")
 
 
 def materialize(rows: DataFrame, *partition_by: str, session: SparkSession | None = None) -> DataFrame:

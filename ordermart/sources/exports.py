@@ -53,7 +53,7 @@ class Exports(Mapping[str, DataFrame]):
 
 def adopt_exports(store: TableStore, root: str, tables: Iterable[str] = SOURCES) -> TableStore:
     """Start each table that `store` lacks from its export, without copying it. The export must stay as it is."""
-    files = Files(store.spark, root)
+    files = Files(store.spark)
 
     def adopt(table: str) -> StoredTable:
         columns = dict(read_source(store.spark, root, table).dtypes)

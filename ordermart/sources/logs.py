@@ -18,7 +18,7 @@ REPLICATED_TABLES = tuple(ROW_STRUCTS)
 
 def stream_log(spark: SparkSession, root: str, log: str, files_per_batch: int = 10_000) -> DataFrame:
     """The file `<log>.parquet` under `root`, or the files that arrive in a folder of that name, as a stream."""
-    if not Files(spark, root).exists(f"{root}/{log}.parquet"):
+    if not Files(spark).exists(f"{root}/{log}.parquet"):
         raise FileNotFoundError(f"there is no {log}.parquet under {root}")
     # By default Spark would pass over a file that arrives with a modification time more than a week old.
     reader = spark.readStream.schema(ddl(LOGS[log])).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

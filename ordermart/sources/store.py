@@ -113,7 +113,7 @@ class TableStore(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
-        self._files = Files(spark, root)
+        self._files = Files(spark)
         self._lock = threading.Lock()
         self.root = self._files.absolute(root)
         self.version = self._latest_version() if version is None else version
