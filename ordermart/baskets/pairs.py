@@ -1,20 +1,16 @@
 """Products that share baskets, found without listing the pairs of a huge basket."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import or_zero, ratio
-from ordermart.operators.frames import lookup
+from ordermart.functions.money import ratio
+from ordermart.operators.frames import add_up, lookup
 from ordermart.scratch import materialize
 
 # Comparisons within one basket are spread over a task for about every this many products.
 PRODUCTS_PER_SHARD = 512
 MAX_SHARDS = 256
 
-# Baskets above this size are compared as bit sets; a long holds the bits of the largest 63.
-BULK_BASKET_SIZE = 128
-BULK_BASKET_BITS = 63
-
 
 def basket_members(items: DataFrame) -> DataFrame:
     """One stored row for each order and different product in it, with the `basket_size` in products."""
@@ -23,15 +19,13 @@ def basket_members(items: DataFrame) -> DataFrame:
     return materialize(lookup(members, sizes, "order_id", "inner"))
 
 
-def _in_same_basket(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    """Rows `a` of `left` and `b` of `right` from one basket that meet `condition`. Large baskets are salted."""
+def _meetings(prefix: DataFrame) -> DataFrame:
+    """Rows `a` and `b` of `prefix` that lie in one basket, `a` first by product. Large baskets are salted."""
     shards = F.least(F.ceil(F.col("basket_size") / PRODUCTS_PER_SHARD), F.lit(MAX_SHARDS))
-    one_shard = F.pmod(F.xxhash64(*left.columns), shards).alias("shard")
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-    sides = left.select("order_id", one_shard, F.struct("*").alias("a")).join(
-        right.select("order_id", every_shard, F.struct(*right.columns).alias("b")), ["order_id", "shard"]
-    )
-    return sides.where(condition)
+    product = F.struct("product_id", "orders", "largest")
+    left = prefix.select("order_id", F.pmod(F.xxhash64("product_id"), shards).alias("shard"), product.alias("a"))
+    right = prefix.select("order_id", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), product.alias("b"))
+    return left.join(right, ["order_id", "shard"]).where("a.product_id < b.product_id")
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
               struct(b.largest.order_id, a.product_id))"""
     )
     candidates = (
-        _in_same_basket(prefix, prefix, F.expr("a.product_id < b.product_id"))
+        _meetings(prefix)
         .groupBy(
             F.expr("a.product_id AS product_a"),
             F.expr("b.product_id AS product_b"),
@@ -81,40 +75,14 @@ def bought_together(items: DataFrame) -> DataFrame:
     return repeated_pairs(members).withColumn("lift", ratio(F.col("pair_orders") * baskets, expected))
 
 
-def _neighbours_one_by_one(members: DataFrame, condition: Column) -> DataFrame:
-    """For each product, how many different `others` it meets in a basket under `condition`."""
-    pairs = _in_same_basket(members, members, F.expr("a.product_id < b.product_id") & condition)
-    links = pairs.selectExpr("a.product_id AS a", "b.product_id AS b").distinct()
-    ends = links.selectExpr("explode(array(a, b)) AS product_id")
-    return ends.groupBy("product_id").agg(F.count("*").alias("others"))
-
-
-def _neighbours_by_class(bulk_members: DataFrame, products: DataFrame) -> DataFrame:
-    """For each class of products with equal `bits`, how many neighbours one of them has `in_bulk` baskets."""
-    sizes = products.groupBy("bits").agg(F.count("*").alias("products"))
-    classes = bulk_members.select("order_id", "basket_size", "bit", "bits").distinct().join(sizes, "bits")
-    # Two classes that meet in several bulk baskets are counted in the first of them only.
-    meetings = _in_same_basket(classes, classes, F.expr("(a.bits & b.bits & (a.bit - 1)) = 0"))
-    return meetings.groupBy(F.expr("a.bits AS bits")).agg((F.sum("b.products") - 1).alias("in_bulk"))
-
-
-def neighbour_counts(members: DataFrame, bulk_size: int = BULK_BASKET_SIZE) -> DataFrame:
+def neighbour_counts(members: DataFrame) -> DataFrame:
     """For each product that shares a basket, the number of different products it shares one with.
 
-    Bulk baskets are not expanded. Products that are in exactly the same bulk baskets form a class, and
-    are counted a whole class at a time. The other baskets add the neighbours that this didn't cover.
+    Basket sizes alone give the number of encounters. That overcounts only the neighbours met more than
+    once, so just the repeated pairs have to be found, and their extra encounters are taken off.
     """
-    shared = members.where("basket_size > 1")
-    large = shared.where(F.col("basket_size") > bulk_size).select("order_id", "basket_size").distinct()
-    bulk = [row.order_id for row in large.orderBy(F.desc("basket_size"), "order_id").take(BULK_BASKET_BITS)]
-    if not bulk:
-        return _neighbours_one_by_one(shared, F.lit(True)).withColumnRenamed("others", "neighbour_count")
-
-    positioned = shared.withColumn("position", F.array_position(F.lit(bulk), F.col("order_id")))
-    flagged = positioned.withColumn("bit", F.expr("IF(position = 0, 0, shiftleft(1L, int(position) - 1))"))
-    products = materialize(flagged.groupBy("product_id").agg(F.bit_or("bit").alias("bits")))
-    flagged = flagged.join(products, "product_id")
-    in_bulk = _neighbours_by_class(flagged.where("bit != 0"), products)
-    others = _neighbours_one_by_one(flagged.where("bit = 0"), F.expr("(a.bits & b.bits) = 0"))
-    counts = lookup(products, in_bulk, "bits").join(others, "product_id", "left")
-    return counts.select("product_id", (or_zero("in_bulk") + or_zero("others")).alias("neighbour_count"))
+    encounters = members.where("basket_size > 1").selectExpr("product_id", "basket_size - 1 AS neighbour_count")
+    extra = repeated_pairs(members).selectExpr(
+        "explode(array(product_a, product_b)) AS product_id", "1 - pair_orders AS neighbour_count"
+    )
+    return add_up([encounters, extra], "product_id")

@@ -44,10 +44,9 @@ def test_repeated_pairs(members, baskets, together, small_shards):
     assert_same_rows(pairs.repeated_pairs(members), expected)
 
 
-@pytest.mark.parametrize("bulk_size", [2, 20], ids=["more bulk baskets than bits", "three bulk baskets"])
-def test_neighbour_counts(bulk_size, members, together, small_shards):
+def test_neighbour_counts(members, together, small_shards):
     expected = Counter(product for pair in together for product in pair)
-    assert_same_rows(pairs.neighbour_counts(members, bulk_size), expected.items())
+    assert_same_rows(pairs.neighbour_counts(members), expected.items())
 
 
 def test_a_basket_of_five_billion_pairs_is_not_expanded(spark):
