@@ -67,6 +67,15 @@ class IncrementalTable:
         return interval if interval.has_only_merges(self.inputs) else None
 
 
+def update_bases(store: TableStore) -> list[TableStore]:
+    """The source versions that the next updates of the tables in `store` will compare against."""
+    updated = [name for name in store if f"basis:{name}" in store.notes]
+    return [
+        TableStore(store.spark, store.notes[f"basis:{name}"]["source"], store.notes[f"source_version:{name}"])
+        for name in updated
+    ]
+
+
 def _orders_with_new_details(raw: Interval) -> list[DataFrame]:
     """Orders whose own row, customer record, payments or reviews changed. A moved review affects two."""
     return [

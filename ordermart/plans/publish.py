@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.models.warehouse import MARTS, Warehouse
 from ordermart.plans.audit import Audit, audit_build
 from ordermart.plans.build import write_marts
+from ordermart.plans.incremental import update_bases
 from ordermart.quality.catalogue import ALL_RULES
 from ordermart.quality.quarantine import Quarantine
 from ordermart.quality.rules import Rule
@@ -56,15 +57,16 @@ class Destination:
         published.commit(earlier.tables, earlier.notes)
 
     def unused_folders(self, keep_publications: int = 3) -> list[str]:
-        """Data folders that no current table and none of the last publications needs. Nothing is removed.
+        """Data folders that no current table, recent publication or coming update needs. Nothing is removed.
 
         A running job's uncommitted output is listed too, so only act on this while no job runs.
         """
         published, quarantine = self.published(), self.quarantine()
         stores = [self.raw(), self.candidate(), quarantine.kept, quarantine.held, published]
         recent = [published.at(version) for version in range(published.version, 0, -1)[:keep_publications]]
+        needed = stores + recent + update_bases(self.candidate())
         # Folders are told apart by their random names, because one location can be spelt in several ways.
-        in_use = {name for store in stores + recent for path in store.folders_in_use() for name in path.split("/")}
+        in_use = {name for store in needed for path in store.folders_in_use() for name in path.split("/")}
         written = [folder for store in stores for folder in store.written_folders()]
         return sorted(folder for folder in written if folder.rpartition("/")[2] not in in_use)
 

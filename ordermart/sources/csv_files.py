@@ -43,11 +43,12 @@ def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Positions are consecutive within a split, so one broadcast `shift` per split turns them into line numbers."""
+    """Positions are consecutive within a split, so one `shift` per split turns them into line numbers."""
     split = ["file_name", SLICE]
     last_line = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy(SLICE))
     shifts = lines.groupBy(split).agg((last_line - F.max("position")).alias("shift"))
-    return lines.join(F.broadcast(shifts), split).withColumn("line_number", F.col("position") + F.col("shift"))
+    # Stored, the shifts have a known size, by which Spark decides whether to broadcast them.
+    return lines.join(materialize(shifts), split).withColumn("line_number", F.col("position") + F.col("shift"))
 
 
 def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:

@@ -126,7 +126,8 @@ def test_unknown_models_are_refused(spark, tmp_path):
 
 def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(spark, tmp_path):
     data_dir = write_exports(tmp_path / "data", tidy_shop())
-    raw, store = adopt_exports(TableStore.open(spark), data_dir), TableStore.open(spark)
+    destination = Destination(spark, str(tmp_path / "warehouse"))
+    raw, store = adopt_exports(destination.raw(), data_dir), destination.candidate()
 
     def update():
         ORDER_FACT.update(raw, store)
@@ -154,3 +155,7 @@ def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(s
     assert store.version == version
     raw.write("shop_orders", raw["shop_orders"].where("order_id = 'o1'"))
     assert_same_rows(update().select("customer_unique_id", "lifetime_revenue"), [("u1", 275)])
+
+    compared_against = raw.tables["shop_orders"].folders[0]
+    raw.write("shop_orders", raw["shop_orders"])
+    assert compared_against not in destination.unused_folders()
