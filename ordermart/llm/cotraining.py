@@ -39,7 +39,8 @@ def _views(texts: pa.Array, categories: pa.Array) -> list[pa.Array]:
 
     words, characters, *kinds, lines, repeated_lines, repeated_words = measure(texts)
     per_word, per_line = 1 / np.maximum(words, 1), 1 / np.maximum(lines, 1)
-    shares = [*(kind / np.maximum(characters, 1) for kind in kinds), repeated_lines * per_line, repeated_words * per_word]
+    shares = [kind / np.maximum(characters, 1) for kind in kinds]
+    shares += [repeated_lines * per_line, repeated_words * per_word]
     sizes = [np.log2(1 + words), np.log2(1 + words * per_line), 4 * np.log2(1 + characters * per_word)]
     levels = np.column_stack([*sizes, *(10 * np.sqrt(shares))]).astype(np.int64)
     # A measure has one feature for each level that it reaches, so neighbouring levels share what is learned.

@@ -149,7 +149,8 @@ class NearDuplicates:
         texts = materialize(lookup(rows, wanted, "digest", "inner").groupBy("node").agg(F.first("text").alias("text")))
 
         linked = nodes.join(_Linker(members, texts, shingle_words, threshold).classes(), "node", "left")
-        copied = materialize(linked.where("class IS NOT NULL OR copies > 1").withColumn("class", F.nvl("class", "node")))
+        copied = linked.where("class IS NOT NULL OR copies > 1")
+        copied = materialize(copied.withColumn("class", F.nvl("class", "node")))
         keeper = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("keeper")
         classes = copied.groupBy("class").agg(keeper, F.sum("copies").alias("class_size"))
         self._copied = materialize(

@@ -2,14 +2,17 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.cotraining import cotrain
 from ordermart.llm.decontamination import find_test_items
+from ordermart.llm.extraction import extract_main_text
+from ordermart.llm.language_model import score_documents
 from ordermart.llm.near_duplicates import NearDuplicates
 from ordermart.llm.outliers import reject_outliers
 from ordermart.llm.packing import pack_sequences
+from ordermart.llm.personal_data import learn_span_model
 from ordermart.llm.repeated_lines import remove_repeated_runs
 from ordermart.llm.wordpiece import Vocabulary, count_tokens
 
@@ -34,10 +37,36 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models of nine tenths of the corpus, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts and a digest of the spans that are certain."""
+    docs = read_table(spark, data_dir, "documents")
+    found = learn_span_model(docs).find(docs).selectExpr("doc_id", "spans", "filter(spans, s -> s.certain) AS base")
+    kinds = ("email", "ip", "card", "phone")
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in kinds]
+    digest = F.sha2(_listed(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that stood earlier in the corpus."""
     cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "text", F.size("removed_runs").cast("long").alias("n_removed_runs"), "n_removed_lines")
+    return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_runs)) AS n_removed_runs", "n_removed_lines")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

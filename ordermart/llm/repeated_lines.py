@@ -29,7 +29,8 @@ def _windows(text: np.ndarray, words_before: np.ndarray, min_lines: int, min_wor
     """The first and last line of the shortest long-enough run that begins, or that ends, at each line."""
     line = np.arange(len(text))
     forwards = np.minimum(line + min_lines, np.searchsorted(words_before, words_before[:-1] + min_words)) - 1
-    backwards = np.maximum(line - min_lines + 1, np.searchsorted(words_before, words_before[1:] - min_words, "right") - 1)
+    by_words = np.searchsorted(words_before, words_before[1:] - min_words, "right") - 1
+    backwards = np.maximum(line - min_lines + 1, by_words)
     first, last = np.concatenate([line, backwards]), np.concatenate([forwards, line])
     inside = (first >= 0) & (last < len(text))
     first, last = first[inside], last[inside]
@@ -91,8 +92,8 @@ def _delete(texts: pa.Array, windows: pa.Array) -> list:
         runs.append(merged)
         if merged:
             lines = results[row].split("\n")
-            gaps = zip([0, *(run["last"] + 1 for run in merged)], [*(run["first"] for run in merged), None], strict=True)
-            kept = [line for start, end in gaps for line in lines[start:end]]
+            starts, ends = [0, *(run["last"] + 1 for run in merged)], [*(run["first"] for run in merged), None]
+            kept = [line for gap in map(slice, starts, ends) for line in lines[gap]]
             results[row], counts[row] = "\n".join(kept), len(lines) - len(kept)
     return [results, runs, counts]
 
