@@ -1,5 +1,5 @@
-SELECT order_item_key, order_id, order_item_id, customer_id, c.* EXCLUDE (customer_id, customer_zip_code_prefix),
-       product_id, COLUMNS('^product_category'), seller_id, seller_city, seller_state,
+SELECT order_item_key, order_id, order_item_id, customer_id, customer_unique_id, customer_city, customer_state,
+       product_id, product_category_name, product_category_name_english, seller_id, seller_city, seller_state,
        o.* EXCLUDE (order_id, customer_id),
        shipping_limit_date, price, freight_value, price + freight_value AS total_item_value
 FROM stg_order_items

@@ -1,9 +1,6 @@
-SELECT order_id, len(scores) AS review_count, list_avg(scores) AS average_review_score,
-       list_min(scores) AS minimum_review_score, list_max(scores) AS maximum_review_score,
-       sent AS latest_review_date, answered AS latest_review_answer_timestamp
-FROM (
-    SELECT order_id, list(review_score) AS scores, max(review_creation_date) AS sent,
-           max(review_answer_timestamp) AS answered
-    FROM order_reviews
-    GROUP BY ALL
-)
+SELECT order_id, count(*) AS review_count, avg(review_score) AS average_review_score,
+       min(review_score) AS minimum_review_score, max(review_score) AS maximum_review_score,
+       max(review_creation_date) AS latest_review_date,
+       max(review_answer_timestamp) AS latest_review_answer_timestamp
+FROM order_reviews
+GROUP BY order_id

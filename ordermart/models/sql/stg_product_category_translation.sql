@@ -1 +1,3 @@
-SELECT lower(trim(COLUMNS(*), ' ')) FROM product_category_translation
+SELECT lower(trim(product_category_name, ' ')) AS product_category_name,
+       lower(trim(product_category_name_english, ' ')) AS product_category_name_english
+FROM product_category_translation
