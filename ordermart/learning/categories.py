@@ -5,18 +5,21 @@ cross-fitted: products are hashed into folds, and each fold is judged by a model
 those models come from a single aggregation, and a missing measure simply doesn't vote.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.intermediate import CATEGORY
 from ordermart.models.marts import PRODUCT_MEASURES
+from ordermart.scratch import materialize
 
 FOLDS = 10
 
-# A model chooses among this many of the commonest categories, which bounds its size at about 250 KB.
-MAX_CLASSES = 2_000
+# Categories are tried in blocks of about this many, one scan each. That bounds what a task is sent at about 6 MB.
+CATEGORIES_PER_BLOCK = 4_000
 
 # The weight, in products, with which a category's means lean on those of all products.
 PRIOR_PRODUCTS = 0.25
@@ -38,7 +41,6 @@ def _training_moments(examples: DataFrame, folds: int) -> DataFrame:
     """For each fold and category, the `products` and the `MOMENTS` of each measure in all other folds."""
     sums = {f"{kind}_{measure}": sql.format(measure) for kind, sql in MOMENTS.items() for measure in PRODUCT_MEASURES}
     sums["products"] = "count(*)"
-    commonest_first = Window.partitionBy("fold").orderBy(F.desc("products"), "known_category")
     return (
         examples.where("known_category IS NOT NULL")
         .groupBy("known_category", "fold")
@@ -46,38 +48,58 @@ def _training_moments(examples: DataFrame, folds: int) -> DataFrame:
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
         .groupBy("known_category", "fold")
         .agg(*[F.expr(f"sum({name}) AS {name}") for name in sums])
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= MAX_CLASSES)
     )
 
 
-def _linear_model(classes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _shared_figures(moments: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each fold, the measures' means over all categories and their variances within categories."""
+    mean = "sum(sum_{0}) / greatest(sum(count_{0}), 1)"
+    variance = "(sum(squares_{0} - sum_{0} * sum_{0} / greatest(count_{0}, 1)) + 1) / (sum(count_{0}) + 1)"
+    figures = [F.array(*[F.expr(sql.format(measure)) for measure in PRODUCT_MEASURES]) for sql in (mean, variance)]
+    return {fold: tuple(np.array(rest)) for fold, *rest in moments.groupBy("fold").agg(*figures).collect()}
+
+
+def _linear_model(classes: pd.DataFrame, overall: np.ndarray, variance: np.ndarray) -> tuple[np.ndarray, ...]:
     """Names, log priors and weights. With shared variances, a score is linear in the measures and their presence."""
-    count, total, squares = (classes[[f"{kind}_{name}" for name in PRODUCT_MEASURES]].to_numpy() for kind in MOMENTS)
-    overall = total.sum(axis=0) / np.maximum(count.sum(axis=0), 1)
+    count, total = (classes[[f"{kind}_{name}" for name in PRODUCT_MEASURES]].to_numpy() for kind in ("count", "sum"))
     mean = (total + PRIOR_PRODUCTS * overall) / (count + PRIOR_PRODUCTS)
-    variance = ((squares - total**2 / np.maximum(count, 1)).sum(axis=0) + 1) / (count.sum(axis=0) + 1)
     weights = np.hstack([mean / variance, -(mean**2) / (2 * variance)]).T
     return classes.known_category.to_numpy(), np.log(classes.products.to_numpy()), weights
 
 
-def suggest_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """For each staged product, the most likely known category and that category's probability."""
-    examples = _examples(products, folds)
-    moments = _training_moments(examples, folds).toArrow().to_pandas().sort_values("rank")
-    models = {fold: _linear_model(classes) for fold, classes in moments.groupby("fold")}
+def _try_block(examples: DataFrame, models: dict[int, tuple[np.ndarray, ...]]) -> DataFrame:
+    """Update each product's best category so far, its `best` score and the log-sum-exp of `all` scores."""
 
-    @F.pandas_udf("suggested_category string, confidence double")
-    def suggest(batch: pd.DataFrame) -> pd.DataFrame:
-        measures = batch.drop(columns="fold").to_numpy(dtype=float)
+    @F.pandas_udf("suggested_category string, best double, all double")
+    def update(batch: pd.DataFrame) -> pd.DataFrame:
+        measures = batch[list(PRODUCT_MEASURES)].to_numpy(dtype=float)
         features = np.hstack([np.nan_to_num(measures), ~np.isnan(measures)])
-        category, confidence = np.full(len(batch), None), np.full(len(batch), np.nan)
+        category, best, total = (batch[name].to_numpy(copy=True) for name in ("suggested_category", "best", "all"))
         for fold, (names, log_priors, weights) in models.items():
-            in_fold = batch.fold.to_numpy() == fold
-            scores = features[in_fold] @ weights + log_priors
-            category[in_fold] = names[scores.argmax(axis=1)]
-            confidence[in_fold] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return pd.DataFrame({"suggested_category": category, "confidence": confidence})
-
-    suggested = examples.withColumn("suggestion", suggest(F.struct("fold", *PRODUCT_MEASURES)))
-    return suggested.select("product_id", "known_category", "suggestion.*")
+            rows = batch.fold.to_numpy() == fold
+            scores = features[rows] @ weights + log_priors
+            top = scores.max(axis=1)
+            category[rows] = np.where(top > best[rows], names[scores.argmax(axis=1)], category[rows])
+            best[rows] = np.maximum(best[rows], top)
+            total[rows] = np.logaddexp(total[rows], top + np.log(np.exp(scores - top[:, None]).sum(axis=1)))
+        return pd.DataFrame({"suggested_category": category, "best": best, "all": total})
+
+    state = ("suggested_category", "best", "all")
+    updated = examples.withColumn("state", update(F.struct("fold", *PRODUCT_MEASURES, *state)))
+    return updated.select(*examples.drop(*state).columns, "state.*")
+
+
+def suggest_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """For each staged product, the most likely of all known categories, and that category's probability."""
+    examples = _examples(products, folds)
+    moments = materialize(_training_moments(examples, folds))
+    shared, blocks = _shared_figures(moments), math.ceil(moments.count() / folds / CATEGORIES_PER_BLOCK)
+    nothing = F.lit(-math.inf)
+    tried = examples.withColumns({"suggested_category": F.lit(None).cast("string"), "best": nothing, "all": nothing})
+    for number in range(blocks):
+        block = moments.where(f"pmod(xxhash64(known_category), {blocks}) = {number}").toArrow().to_pandas()
+        by_fold = block.sort_values("known_category").groupby("fold")
+        models = {fold: _linear_model(classes, *shared[fold]) for fold, classes in by_fold}
+        tried = _try_block(materialize(tried) if number else tried, models)
+    confidence = "IF(suggested_category IS NULL, NULL, exp(best - `all`)) AS confidence"
+    return tried.selectExpr("product_id", "known_category", "suggested_category", confidence)

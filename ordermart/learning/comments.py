@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +31,11 @@ def commented_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def train_comment_model(comments: DataFrame, cutoff: date) -> PipelineModel:
-    """Naive Bayes on the labelled comments created before `cutoff`; it needs two passes at any size."""
+    """Logistic regression on the labelled comments created before `cutoff`. Words are hashed, so all count."""
     stages = [
-        # A term that every comment has keeps the vocabulary from being empty.
-        SQLTransformer(statement="SELECT *, array_append(coalesce(words, array()), '') AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        NaiveBayes(weightCol="weight"),
+        SQLTransformer(statement="SELECT *, coalesce(words, array()) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=0.002, standardization=False, maxIter=20),
     ]
     examples = comments.where(F.col("created_on") < cutoff).selectExpr("words", "double(actual_negative) AS label")
     return fit(stages, examples)

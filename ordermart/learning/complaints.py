@@ -4,16 +4,17 @@ Complaint words are those that unhappy customers use clearly more than others, w
 a list of stop words. A theme is a cluster of comments that use similar complaint words.
 """
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import ratio
+from ordermart.functions.money import or_zero, ratio
 from ordermart.learning.clustering import repeatable_kmeans
+from ordermart.operators.frames import lookup
 from ordermart.models.intermediate import CATEGORY
 from ordermart.scratch import materialize
 
-VOCABULARY_SIZE = 2_000
+HASHED_FEATURES = 2**16
 WORDS_PER_TOPIC = 6
 
 # A complaint word is this many times as common in low-scoring comments, and this many standard errors more.
@@ -21,8 +22,8 @@ MIN_OVERUSE = 2
 MIN_Z_SCORE = 2
 
 
-def complaint_vocabulary(comments: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The `size` commonest complaint words of `commented_reviews`."""
+def complaint_vocabulary(comments: DataFrame) -> DataFrame:
+    """Every complaint `word` of `commented_reviews`."""
     uses = [F.count_if("actual_negative").alias("unhappy"), F.expr("count_if(NOT actual_negative) AS content")]
     unhappy, content = (max(count, 1) for count in comments.agg(*uses).first())
     counts = comments.select(F.explode("words").alias("word"), "actual_negative").groupBy("word").agg(*uses)
@@ -31,33 +32,40 @@ def complaint_vocabulary(comments: DataFrame, size: int = VOCABULARY_SIZE) -> li
     telling = counts.where(
         (in_unhappy >= MIN_OVERUSE * in_content) & (in_unhappy - in_content > MIN_Z_SCORE * standard_error)
     )
-    return [row.word for row in telling.orderBy(F.desc("unhappy"), "word").take(size)]
+    return telling.select("word")
+
+
+def _vectorize(rows: DataFrame) -> DataFrame:
+    counts = HashingTF(numFeatures=HASHED_FEATURES, inputCol="words", outputCol="counts").transform(rows)
+    return Normalizer(inputCol="counts", outputCol="features").transform(counts)
+
+
+def _descriptions(assigned: DataFrame, total: int) -> DataFrame:
+    """The `top_words` of each `topic`: those whose share of its comments most exceeds their share of all."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    sizes = assigned.groupBy("topic").agg(F.count("*").alias("size"))
+    excess = F.col("count") / F.col("size") - F.sum("count").over(Window.partitionBy("word")) / total
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("excess"), F.desc("count"), "word"))
+    ranked = uses.join(F.broadcast(sizes), "topic").withColumn("excess", excess).withColumn("rank", rank)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return ranked.where(F.col("rank") <= WORDS_PER_TOPIC).groupBy("topic").agg(in_order.alias("top_words"))
 
 
 def assign_topics(comments: DataFrame, topics: int) -> DataFrame:
     """The `order_id`, `topic` and `top_words` of each low-scoring comment. Topic 0 has no complaint word."""
     complaints = comments.where("actual_negative")
-    no_topic = ["order_id", "0 AS topic", "CAST(array() AS array<string>) AS top_words"]
-    vocabulary = complaint_vocabulary(comments)
-    if not vocabulary:
-        return complaints.selectExpr(*no_topic)
-    complaints = complaints.withColumn("words", F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
-    worded = complaints.where("size(words) > 0")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-
-    def vectorize(rows: DataFrame) -> DataFrame:
-        return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
-
-    model = repeatable_kmeans(worded.select("words"), worded.count(), vectorize, topics)
-    descriptions = [
-        F.lit([vocabulary[index] for index in (-centre).argsort(kind="stable")[:WORDS_PER_TOPIC] if centre[index] > 0])
-        for centre in model.clusterCenters()
-    ]
-    cluster = F.col("prediction")
-    assigned = model.transform(vectorize(worded)).select(
-        "order_id", (cluster + 1).alias("topic"), F.array(*descriptions)[cluster].alias("top_words")
+    used = complaints.select("review_row_id", F.explode("words").alias("word"))
+    used = lookup(used, complaint_vocabulary(comments), "word", "left_semi")
+    worded = materialize(used.groupBy("review_row_id").agg(F.sort_array(F.collect_list("word")).alias("words")))
+    no_words = F.array().cast("array<string>")
+    if not (total := worded.count()):
+        return complaints.select("order_id", F.lit(0).alias("topic"), no_words.alias("top_words"))
+    model = repeatable_kmeans(worded.select("words"), total, _vectorize, topics)
+    assigned = materialize(model.transform(_vectorize(worded)).selectExpr(*worded.columns, "prediction + 1 AS topic"))
+    described = assigned.drop("words").join(F.broadcast(_descriptions(assigned, total)), "topic")
+    return complaints.join(described, "review_row_id", "left").select(
+        "order_id", or_zero("topic").alias("topic"), F.coalesce("top_words", no_words).alias("top_words")
     )
-    return assigned.unionByName(complaints.where("size(words) = 0").selectExpr(*no_topic))
 
 
 def complaint_topics(comments: DataFrame, items: DataFrame, products: DataFrame, topics: int = 8) -> DataFrame:

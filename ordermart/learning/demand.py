@@ -1,15 +1,12 @@
-"""Forecast each category's weekly units as its recent share of a trending market.
+"""Forecast each category's weekly units from its own recent level and the growth that all categories share.
 
-Most categories sell too little for a trend of their own to be more than noise, so the trend is shared.
+Most categories sell too little for a trend of their own to be more than noise. The shared growth is measured
+within categories, so the launch of a new one doesn't pass for growth of the others.
 """
 
-import math
-from collections.abc import Mapping
 from datetime import date
-from itertools import combinations
-from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import days_between
@@ -18,8 +15,7 @@ from ordermart.functions.orders import PURCHASED
 from ordermart.models.intermediate import CATEGORY
 from ordermart.scratch import materialize
 
-HISTORY_WEEKS = 78
-SHARE_HALF_LIFE_WEEKS = 20
+HALF_LIFE_WEEKS = 20
 
 
 def weekly_units(items: DataFrame, orders: DataFrame, products: DataFrame, start: date) -> DataFrame:
@@ -29,34 +25,40 @@ def weekly_units(items: DataFrame, orders: DataFrame, products: DataFrame, start
     return sold.groupBy(CATEGORY, "week").agg(F.count("*").alias("units"))
 
 
-def _every_week(categories: DataFrame, weekly: DataFrame, first: int, last: int) -> DataFrame:
+def _every_week(categories: DataFrame, weekly: DataFrame, first: Column | int, last: int) -> DataFrame:
     weeks = categories.withColumn("week", F.explode(F.sequence(F.lit(first), F.lit(last))))
     return weeks.join(weekly, [CATEGORY, "week"], "left").withColumn("units", or_zero("units"))
 
 
-def _trend(market: Mapping[int, float]) -> tuple[float, float]:
-    """Level at week 0 and slope of a Theil-Sen line, which a few peak or idle weeks don't move."""
-    slope = median([(market[b] - market[a]) / (b - a) for a, b in combinations(market, 2)] or [0.0])
-    return median([units - slope * week for week, units in market.items()] or [0.0]), slope
+def _levels(past: DataFrame) -> DataFrame:
+    """Each category's `level` at its `centre` week, and how weeks vary (`spread`) and vary with units (`rise`).
+
+    Every week since the first sale counts, recent ones more. Units are running medians of three weeks, because
+    a bulk order says little about the weeks to come.
+    """
+    history = _every_week(past.groupBy(CATEGORY).agg(F.min("week").alias("launch")), past, F.col("launch"), -1)
+    nearby = Window.partitionBy(CATEGORY).orderBy("week").rowsBetween(-1, 1)
+    smoothed = history.withColumn("units", F.percentile("units", 0.5).over(nearby))
+    week, units, weight = F.col("week"), F.col("units"), F.pow(2, F.col("week") / HALF_LIFE_WEEKS)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    return smoothed.groupBy(CATEGORY).agg(
+        mean(units).alias("level"),
+        mean(week).alias("centre"),
+        (mean(F.pow(week, 2)) - F.pow(mean(week), 2)).alias("spread"),
+        (mean(week * units) - mean(week) * mean(units)).alias("rise"),
+    )
 
 
 def forecast_demand(weekly: DataFrame, start: date, weeks: int = 8) -> DataFrame:
-    """`forecast_items` and `actual_items` for `weeks` weeks from `start`, learned only from earlier weeks."""
+    """`forecast_items` and `actual_items` for `weeks` weeks from `start`, learned from all earlier weeks."""
     weekly = materialize(weekly)
-    past = weekly.where("week < 0")
-    (first_week,) = past.agg(F.min("week")).first()
-    history = _every_week(past.select(CATEGORY).distinct(), past, max(first_week or -1, -HISTORY_WEEKS), -1)
-    # A bulk order says little about the weeks to come, so spikes are learned from only in part.
-    ceiling = 2 * F.median("units").over(Window.partitionBy(CATEGORY)) + 3
-    history = materialize(history.withColumn("units", F.least("units", ceiling)))
-    history = history.withColumn("recent", F.col("units") * F.pow(2, F.col("week") / SHARE_HALF_LIFE_WEEKS))
-
-    market = history.groupBy("week").agg(F.sum("units").alias("units"), F.sum("recent").alias("recent")).collect()
-    level, slope = _trend({row.week: row.units for row in market})
-    share = ratio(F.sum("recent"), F.lit(math.fsum(row.recent for row in market)))
-    shares = history.groupBy(CATEGORY).agg(share.alias("share"))
-    forecast = F.col("share") * (level + slope * F.col("week"))
-    return _every_week(shares, weekly, 0, weeks - 1).select(
+    levels = materialize(_levels(weekly.where("week < 0")))
+    (growth,) = levels.agg(or_zero(ratio(F.sum("rise"), F.expr("sum(level * spread)")))).first()
+    forecast = F.col("level") * (1 + growth * (F.col("week") - F.col("centre")))
+    return _every_week(levels, weekly, 0, weeks - 1).select(
         CATEGORY,
         F.date_add(F.lit(start), 7 * F.col("week")).alias("week_start"),
         F.greatest(forecast, F.lit(0.0)).alias("forecast_items"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.orders import PERSON
 from ordermart.models.intermediate import CATEGORY
-from ordermart.operators.frames import lookup
+from ordermart.operators.frames import broadcast_if_few, lookup
 from ordermart.operators.ordered import Total, scan, slice_in_order
 from ordermart.scratch import materialize
 
@@ -19,6 +19,8 @@ WHOLE_CATALOGUE = "all"
 
 # Shelves are handed out in pages of this many products. Most people need only the first.
 PAGE_SIZE = 64
+# A page takes about 5 KB.
+MAX_BROADCAST_PAGES = 10_000
 
 
 def purchase_history(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,8 +63,12 @@ def recommend(history: DataFrame, offers: int = 10, loyalty: float = 0.5) -> Dat
     from_catalogue = (1 - loyalty) * F.col("buyers") / max(history.count(), 1)
     from_category = loyalty * F.col("taste") * F.col("buyers") / F.col("shelf_buyers")
     score = from_catalogue + F.when(F.col("shelf") != WHOLE_CATALOGUE, from_category).otherwise(0.0)
+    wanted, pages, key = _pages_to_try(history, offers), materialize(_shelf_pages(history)), ["shelf", "page"]
+    # Everybody wants the catalogue's first page, so first pages go to the people rather than the reverse.
+    first_pages = broadcast_if_few(pages.where("page = 0"), MAX_BROADCAST_PAGES)
     candidates = (
-        lookup(_pages_to_try(history, offers), _shelf_pages(history), ["shelf", "page"], "inner")
+        lookup(wanted.where("page = 0"), first_pages, key, "inner")
+        .unionByName(lookup(wanted.where("page > 0"), pages, key, "inner"))
         .select(PERSON, "shelf", "shelf_buyers", "taste", "depth", F.inline("products"))
         .where("rank <= depth")
         .groupBy(PERSON, "product_id")

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.definitions import definition
-from ordermart.learning import categories, comments, complaints, delivery, queries
+from ordermart.learning import categories, comments, complaints, delivery, demand, queries
 from ordermart.learning.hubs import place_hubs
 from ordermart.learning.training import load_model
+from ordermart.models.marts import PRODUCT_MEASURES
 from ordermart.models.warehouse import Warehouse
 from ordermart.operators.frames import literal_rows
 from ordermart.session import concurrently
@@ -247,6 +248,42 @@ def test_models_without_any_history_still_predict(spark, messy_dir):
     def predictions(query):
         return query(spark, messy_dir, cutoff=CUTOFF.date().replace(year=2000)).toArrow().column(1).to_numpy()
 
-    models = [queries.predict_late_delivery, queries.predict_delivery_days, queries.classify_review_comments]
+    models = [queries.predict_late_delivery, demand, queries.predict_delivery_days, queries.classify_review_comments]
     for values in concurrently(spark, predictions, models).values():
         assert len(values) > 0 and np.isfinite(values).all() and (values >= 0).all()
+
+
+def test_every_one_of_five_thousand_categories_can_be_suggested(spark):
+    # The digits of a category's number in base 4 set its products' seven measures.
+    measures = [f"int(pow(10, 1 + id % 5000 div {4**i} % 4)) AS {name}" for i, name in enumerate(PRODUCT_MEASURES)]
+    names = ["string(id) AS product_id", "string(id % 5000) AS product_category_name"]
+    products = spark.range(20_000).selectExpr(*names, *measures)
+    right = categories.suggest_categories(products).where("suggested_category = known_category AND confidence > 0.9")
+    assert right.count() > 19_500
+
+
+def test_forecasts_use_every_week_since_a_launch_and_shrug_off_a_bulk_order(spark):
+    def forecasts(first_weeks: int) -> dict:
+        sales = [("young", week, 1_000) for week in range(-30, 0)]
+        sales += [("steady", week, 5_000 if week == -4 else 50) for week in range(-88, 0)]
+        sales += [("old", week, first_weeks if week < -85 else 10) for week in range(-88, 0)]
+        weekly = literal_rows(spark, sales, "product_category_name string, week int, units bigint")
+        return {row[0]: row[2] for row in demand.forecast_demand(weekly, FORECAST_START.date(), weeks=1).collect()}
+
+    assert forecasts(10) == pytest.approx({"young": 1_000, "steady": 50, "old": 10})
+    assert forecasts(100)["old"] > 10.1
+
+
+def test_a_theme_is_found_from_words_rarer_than_two_thousand_others(spark):
+    # Comments made up for the test.
+    common = " ".join(f"word{number}" for number in range(2_100))
+    texts = [(1, common)] * 12 + [(2, "rusty hinge")] * 8 + [(5, "fine")] * 20
+    themes = complaints.assign_topics(_reviews(spark, texts), topics=2).groupBy("top_words").count()
+    assert (["hinge", "rusty"], 8) in rows_of(themes)
+
+
+@backtest("review_complaint_topics")
+def test_topics_are_described_by_words_of_their_own(result):
+    descriptions = result.drop_duplicates("topic").top_words
+    assert len(descriptions) > 4 and max(Counter(word for words in descriptions for word in words).values()) <= 4
+    assert np.allclose(result.groupby("product_category_name", dropna=False).topic_share.sum(), 1)
