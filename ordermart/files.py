@@ -35,13 +35,20 @@ class Files:
         system, path = self._locate(location)
         return system.getContentSummary(path).getLength()
 
+    def modified_at(self, location: str) -> int:
+        system, path = self._locate(location)
+        return system.getFileStatus(path).getModificationTime()
+
     def read_text(self, file: str) -> str:
         system, path = self._locate(file)
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, file: str, text: str) -> None:
-        """Make a new file appear complete or not at all. Raises FileExistsError if it is there already."""
+        """Make a new file appear complete or not at all. Raises FileExistsError if it is there already.
+
+        Two simultaneous calls are only told apart where renaming is atomic and never overwrites, as on HDFS.
+        """
         system, path = self._locate(file)
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(system.create(draft, False)) as stream:

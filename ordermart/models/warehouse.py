@@ -76,13 +76,6 @@ VIEWS = tuple(name for name in MODELS if name not in MARTS)
 REPORTING_MARTS = tuple(name for name in MARTS if name.startswith("mart_"))
 STAR_SCHEMA = tuple(name for name in MARTS if name not in REPORTING_MARTS)
 
-# The mart that holds the rows of each enriched view.
-_WRITTEN_AS = {
-    "int_products_enriched": "dim_products",
-    "int_order_items_enriched": "fct_order_items",
-    "int_orders_enriched": "fct_orders",
-}
-
 # The amount whose sum lets two builds of a mart be compared at a glance.
 CONTROL_COLUMNS = {
     "fct_orders": "total_payment_value",
@@ -180,16 +173,6 @@ class Warehouse(Mapping[str, DataFrame]):
         """The category mart straight from staging, without the customers that only the item fact needs."""
         return marts.mart_product_category_performance(self.order_items(order=True), self["int_products_enriched"])
 
-    def as_built(self) -> "Warehouse":
-        """Right after a full build: the same models, with each enriched view read from the mart written from it.
-
-        Testing and counting those views then needs none of their joins again. Their rows are all there,
-        but not the `DESCRIPTIONS` that the facts leave out.
-        """
-        written = {mart: self.stored[mart] for mart in MARTS}
-        enriched = {view: written[mart] for view, mart in _WRITTEN_AS.items()}
-        return Warehouse(self.raw, {**self._views, **written, **enriched})
-
 
 def register_views(models: Mapping[str, DataFrame], names: Iterable[str] = VIEWS) -> None:
     """Let SQL in this session refer to the models by name. The views store nothing."""

@@ -59,13 +59,6 @@ def audit_models(
     return Audit(store[LATEST_REPORT].drop("run_id"))
 
 
-def audit_build(
-    models: Warehouse, store: TableStore, rules: Sequence[Rule] = ALL_RULES, run_id: str | None = None
-) -> Audit:
-    """`audit_models` right after a full build. The standard rules don't need the enriched views joined again."""
-    return audit_models(models.as_built() if set(rules) <= set(ALL_RULES) else models, store, rules, run_id)
-
-
 def rebuild_selected(raw: Mapping[str, DataFrame], store: TableStore, selection: Collection[str]) -> Audit:
     """Replace only the selected marts and run only the selected models' rules. Failures don't undo it."""
     models = write_marts(raw, store, selection)

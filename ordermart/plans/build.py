@@ -6,9 +6,11 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from ordermart.functions.orders import ORDER_DATE
 from ordermart.models.warehouse import MARTS, MODELS, REPORTING_MARTS, STAR_SCHEMA, Warehouse
 from ordermart.operators.frames import literal_rows
 from ordermart.session import concurrently
+from ordermart.sources.exports import Exports
 from ordermart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -18,6 +20,10 @@ class BuildStopped(Exception):
     """A build was asked to stop before all its marts were finished."""
 
 
+class SourceChanged(Exception):
+    """A run can't be resumed, because the tables that it started from are no longer to be had."""
+
+
 def _records(store: TableStore, run_id: str) -> dict[str, dict]:
     """What the store says about each mart of a run."""
     records = {mart: store.notes.get(f"build:{mart}", {}) for mart in MARTS}
@@ -25,8 +31,40 @@ def _records(store: TableStore, run_id: str) -> dict[str, dict]:
 
 
 def finished_marts(store: TableStore, run_id: str) -> set[str]:
-    """The marts that a run has committed."""
-    return {mart for mart, record in _records(store, run_id).items() if record["status"] == "finished"}
+    """The marts that a run has committed, and that nothing has changed since."""
+    return {
+        mart
+        for mart, record in _records(store, run_id).items()
+        if record["status"] == "finished"
+        and record.get("folders") == list(store.tables[mart].folders)
+        and not store.tables[mart].batches
+    }
+
+
+def _identify(raw: Mapping[str, DataFrame]) -> dict:
+    """What a later attempt can recognize these source tables by."""
+    if isinstance(raw, TableStore):
+        return {"root": raw.root, "version": raw.version}
+    return raw.stamp() if isinstance(raw, Exports) else {name: rows.semanticHash() for name, rows in raw.items()}
+
+
+def _pinned(raw: Mapping[str, DataFrame], store: TableStore, run_id: str) -> tuple[Mapping[str, DataFrame], dict]:
+    """The source that a run's finished marts were built from, and its identity."""
+    current, finished = _identify(raw), finished_marts(store, run_id)
+    recorded = _records(store, run_id)[min(finished)]["source"] if finished else current
+    if recorded == current:
+        return raw, current
+    if isinstance(raw, TableStore) and recorded.get("root") == raw.root:
+        log.warning("run %s goes on from version %d of its source, not the latest", run_id, recorded["version"])
+        return raw.at(recorded["version"]), recorded
+    raise SourceChanged(f"run {run_id} began with other source tables; start a run under another id")
+
+
+def resumable_sources(store: TableStore) -> list[TableStore]:
+    """The source versions that stopped runs need in order to go on."""
+    records = [store.notes.get(f"build:{mart}", {}) for mart in MARTS]
+    sources = [record.get("source", {}) for record in records if record.get("status") != "finished"]
+    return [TableStore(store.spark, **source) for source in sources if "root" in source]
 
 
 def run_status(store: TableStore, run_id: str) -> DataFrame:
@@ -45,28 +83,33 @@ def write_marts(
     """Build the selected marts and replace them in `store`. Other marts are read as stored, even if stale.
 
     A mart and the record that it is finished are committed in one step. Calling again with the same
-    `run_id` therefore builds only what is left. `should_stop` is asked before each mart is started, so
-    that a build can be ended cleanly, for instance when its time slot is over.
+    `run_id` therefore builds only what is left, from the version of the source that the run began with. If
+    that is gone, as when exports were replaced, it raises SourceChanged. `should_stop` is asked before each
+    mart is started, so that a build can be ended cleanly, for instance when its time slot is over.
     """
     if unknown := set(selection) - set(MODELS):
         raise ValueError(f"no such models: {', '.join(sorted(unknown))}")
     run_id = run_id or uuid.uuid4().hex
+    raw, source = _pinned(raw, store, run_id)
     models = Warehouse(raw, store)
     left = [mart for mart in MARTS if mart in selection and mart not in finished_marts(store, run_id)]
     attempt = 1 + max((record["attempt"] for record in _records(store, run_id).values()), default=0)
 
-    def status(state: str, *marts: str) -> dict[str, dict]:
-        return {f"build:{mart}": {"run_id": run_id, "attempt": attempt, "status": state} for mart in marts}
+    def status(state: str, *marts: str, **more: list[str]) -> dict[str, dict]:
+        record = {"run_id": run_id, "attempt": attempt, "status": state, "source": source, **more}
+        return {f"build:{mart}": record for mart in marts}
 
     def build(mart: str) -> None:
         if should_stop():
             raise BuildStopped(f"run {run_id} stopped before {mart}")
         try:
-            table = store.stage(mart, models.build(mart))
+            rows = models.build(mart)
+            # Sorted files let a report on some period skip the rest, and sorting them needs no shuffle.
+            table = store.stage(mart, rows.sortWithinPartitions(ORDER_DATE) if mart == "fct_orders" else rows)
         except Exception:
             store.commit({}, status("failed", mart))
             raise
-        store.commit({mart: table}, status("finished", mart))
+        store.commit({mart: table}, status("finished", mart, folders=list(table.folders)))
         log.info("run %s, attempt %d: finished %s", run_id, attempt, mart)
 
     if left:

@@ -10,8 +10,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.warehouse import MARTS, Warehouse
-from ordermart.plans.audit import Audit, audit_build
-from ordermart.plans.build import write_marts
+from ordermart.plans.audit import Audit, audit_models
+from ordermart.plans.build import resumable_sources, write_marts
 from ordermart.plans.incremental import update_bases
 from ordermart.quality.catalogue import ALL_RULES
 from ordermart.quality.quarantine import Quarantine
@@ -64,7 +64,7 @@ class Destination:
         published, quarantine = self.published(), self.quarantine()
         stores = [self.raw(), self.candidate(), quarantine.kept, quarantine.held, published]
         recent = [published.at(version) for version in range(published.version, 0, -1)[:keep_publications]]
-        needed = stores + recent + update_bases(self.candidate())
+        needed = stores + recent + update_bases(self.candidate()) + resumable_sources(self.candidate())
         # Folders are told apart by their random names, because one location can be spelt in several ways.
         in_use = {name for store in needed for path in store.folders_in_use() for name in path.split("/")}
         written = [folder for store in stores for folder in store.written_folders()]
@@ -110,7 +110,7 @@ def publish_checked(
     """
     run_id, candidate = run_id or uuid.uuid4().hex, destination.candidate()
     models = retry.run("build", lambda: write_marts(raw, candidate, run_id=run_id))
-    audit = retry.run("test", lambda: audit_build(models, candidate, rules, run_id))
+    audit = retry.run("test", lambda: audit_models(models, candidate, rules, run_id))
     if audit.passed:
         tested = {mart: candidate.tables[mart] for mart in MARTS}
         retry.run("publish", lambda: destination.published().commit(tested, {"run_id": run_id}))

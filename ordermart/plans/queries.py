@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.models.warehouse import MARTS, STAR_SCHEMA, measure_marts, measure_models, register_views
 from ordermart.operators.frames import count_rows, union_all
-from ordermart.plans.audit import Audit, audit_build
+from ordermart.plans.audit import Audit, audit_models
 from ordermart.plans.build import BuildStopped, finished_marts, run_status, write_marts
 from ordermart.plans.incremental import CUSTOMER_ORDERS, ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
@@ -26,14 +26,14 @@ def _destination(spark: SparkSession, output: str | None) -> Destination:
 
 def _build_and_audit(spark: SparkSession, data_dir: str, output: str | None) -> Audit:
     store = _destination(spark, output).candidate()
-    return audit_build(write_marts(Exports(spark, data_dir).open(), store), store)
+    return audit_models(write_marts(Exports(spark, data_dir).open(), store), store)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the eight marts, register the 15 views, and measure all 23 models."""
     models = write_marts(Exports(spark, data_dir).open(), _destination(spark, output).candidate())
     register_views(models)
-    return measure_models(models.as_built())
+    return measure_models(models)
 
 
 def audit_mart_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def sync_build_publish(spark: SparkSession, data_dir: str, output: str | None =
     destination = _destination(spark, output)
     adopt_exports(destination.raw(), data_dir)
     outcome = sync_and_publish(data_dir, destination)
-    measured = measure_models(outcome.models.as_built()).join(outcome.audit.per_model(), "model")
+    measured = measure_models(outcome.models).join(outcome.audit.per_model(), "model")
     published = F.lit(outcome.audit.passed).alias("published")
     return measured.select("model", "row_count", "control_total", "failed_rule_count", published)
 

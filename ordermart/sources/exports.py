@@ -39,6 +39,12 @@ class Exports(Mapping[str, DataFrame]):
         concurrently(self.spark, self.__getitem__, [table for table in tables if table not in self._opened])
         return self
 
+    def stamp(self) -> dict[str, list[int]]:
+        """The size and modification time of each export that exists, which tell when one was replaced."""
+        files = Files(self.spark)
+        paths = [files.absolute(export_path(self.root, table)) for table in SOURCES]
+        return {path: [files.size(path), files.modified_at(path)] for path in paths if files.exists(path)}
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = read_source(self.spark, self.root, SOURCES[table].name)

@@ -1,5 +1,6 @@
 """Publishing, resuming, retrying and incremental updates, also when steps fail."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 from ordermart.cli import main
 from ordermart.definitions import definition
 from ordermart.ingest.replication import stage_log
-from ordermart.models.warehouse import MARTS, REPORTING_MARTS, STAR_SCHEMA
-from ordermart.plans.build import run_status, write_marts
+from ordermart.models.warehouse import MARTS, MODELS, REPORTING_MARTS, STAR_SCHEMA
+from ordermart.plans.build import SourceChanged, run_status, write_marts
 from ordermart.plans.incremental import ORDER_FACT, customer_summary
-from ordermart.plans.publish import Destination, Retry, sync_and_publish
+from ordermart.plans.publish import Destination, Retry, publish_checked, sync_and_publish
 from ordermart.sources.exports import Exports, adopt_exports, read_source
 from ordermart.sources.store import TableStore
 from tests.comparison import assert_equals_sql, assert_same_rows
-from tests.shops import change, deliver_changes, order, row, tidy_shop, write_exports
+from tests.shops import change, deliver_changes, order, row, tidy_shop, write_exports, write_table
 
 
 def test_readers_keep_the_last_good_marts_when_a_run_is_refused(spark, tmp_path, capsys):
@@ -159,3 +160,31 @@ def test_incremental_updates_touch_only_what_changed_until_a_table_is_reloaded(s
     compared_against = raw.tables["shop_orders"].folders[0]
     raw.write("shop_orders", raw["shop_orders"])
     assert compared_against not in destination.unused_folders()
+
+
+def test_a_broken_view_stops_the_publication_although_every_mart_is_sound(spark, tidy_dir, tmp_path, monkeypatch):
+    sound = MODELS["int_order_items_enriched"]
+    doubled = replace(sound, build=lambda *inputs: sound.build(*inputs).union(sound.build(*inputs)))
+    monkeypatch.setitem(MODELS, "int_order_items_enriched", doubled)
+    destination = Destination(spark, str(tmp_path))
+    audit = publish_checked(Exports(spark, tidy_dir), destination).audit
+    assert_same_rows(audit.report.where("failures > 0").select("model"), [("int_order_items_enriched",)])
+    assert not destination.published()
+
+
+def test_a_resumed_run_goes_on_from_the_source_it_began_with(spark, tidy_dir, tmp_path):
+    destination = Destination(spark, str(tmp_path))
+    raw = adopt_exports(destination.raw(), tidy_dir)
+    write_marts(raw, destination.candidate(), ["fct_orders"], "night")
+    raw.write("shop_orders", raw["shop_orders"].replace("delivered", "canceled"))
+    publish_checked(raw, destination, run_id="night")
+    for fact in ("fct_orders", "fct_order_items"):
+        assert destination.published()[fact].where("order_id = 'o2'").first().order_status == "delivered"
+
+
+def test_a_run_is_not_resumed_on_replaced_exports(spark, tmp_path):
+    data_dir, store = write_exports(tmp_path / "data", tidy_shop()), TableStore(spark, str(tmp_path / "marts"))
+    write_marts(Exports(spark, data_dir), store, ["dim_sellers"], "night")
+    write_table(data_dir, "sellers", [row("sellers", "s3")])
+    with pytest.raises(SourceChanged, match="another id"):
+        write_marts(Exports(spark, data_dir), store, run_id="night")

@@ -16,7 +16,7 @@ from ordermart.sources.logs import REPLICATED_TABLES, stream_both_logs
 from ordermart.sources.store import TableStore
 from ordermart.streaming import queries
 from ordermart.streaming.sync import MONITOR, monitor_syncs, sync_incremental
-from tests.comparison import assert_equals_sql
+from tests.comparison import assert_equals_sql, assert_same_rows
 from tests.sessions import selected_values
 from tests.shops import deliver_changes, read_shop, write_exports
 
@@ -84,3 +84,9 @@ def test_a_stream_refuses_to_run_without_its_log_or_its_checkpoint(spark, tidy_d
     store.notes = {f"stream:{MONITOR}": 3}
     with pytest.raises(FileNotFoundError, match="is gone"):
         monitor_syncs(stream_both_logs(spark, tidy_dir), store)
+
+
+def test_the_sync_report_shows_a_merge_that_lost_an_untouched_row(spark, tidy_dir, tmp_path):
+    raw = adopt_exports(TableStore(spark, str(tmp_path)), tidy_dir, ["sellers"])
+    raw.write("sellers", raw["sellers"].where("seller_id = 's1'"))
+    assert_same_rows(count_differences(Interval(raw.at(1), raw), ["sellers"]), [("sellers", 2, 1, 0, 0, 0)])
