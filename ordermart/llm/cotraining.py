@@ -94,16 +94,22 @@ def _pseudo_labels(
     limit: int,
     seed: int,
 ) -> pa.Table:
-    """Judge all documents, and fetch about `limit` confident unlabelled ones for each target, view and label."""
+    """Judge all documents, and fetch about `limit` confident unlabelled ones for each target, view and label.
+
+    Where both views are confident and disagree, neither teaches the other.
+    """
+    sure_from = math.log(confidence / (1 - confidence))
+    partners = [list(models).index((target, OTHER_VIEW[view])) for target, view in models]
 
     @F.arrow_udf("array<double>")
     def logits(content: pa.Array, metadata: pa.Array) -> pa.Array:
         views = {"content": content, "metadata": metadata}
         table = np.column_stack([model.logits(views[view]) for (_, view), model in models.items()])
+        table[(table * table[:, partners] < 0) & (np.abs(table[:, partners]) >= sure_from)] = 0
         return as_lists(table.ravel(), len(models) * np.arange(len(table) + 1))
 
     judged = viewed.select("key", F.posexplode(logits("content", "metadata")).alias("model", "logit"))
-    sure = judged.where(F.abs("logit") >= math.log(confidence / (1 - confidence)))
+    sure = judged.where(F.abs("logit") >= sure_from)
     sure = materialize(sure.select("key", "model", F.expr("logit > 0 AS label")).join(labelled, "key", "left_anti"))
     # Two rows for each model.
     totals = F.broadcast(sure.groupBy("model", "label").count())

@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,11 @@ from ordermart.scratch import materialize
 FILTER_BITS = 23
 
 
+def _folded(texts: pa.Array) -> Texts:
+    """In lower case and with spaces for the punctuation outside ASCII. Every code point keeps its position."""
+    return Texts(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")))
+
+
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The least edit distance between `pattern` and any part of `text`, and where the first such part ends.
 
@@ -48,7 +54,7 @@ class PieceIndex:
     """Some test items, each cut into one piece more than the number of edits it is allowed."""
 
     def __init__(self, item_ids: list, texts: pa.Array, error_rate: float, min_edited_words: int):
-        words = Texts(texts, lower=True).runs(LETTER_OR_DIGIT)
+        words = _folded(texts).runs(LETTER_OR_DIGIT)
         sizes = words.per_text()
         self.item_ids, self.words, self.bounds = item_ids, words.hashes(), words.bounds
         self.budgets = np.where(sizes < min_edited_words, 0, sizes * error_rate + 1e-9).astype(np.int64)
@@ -96,7 +102,7 @@ class PieceIndex:
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, its closest passage to each item that is within the item's budget."""
-        source = Texts(texts, lower=True)
+        source = _folded(texts)
         spans = source.runs(LETTER_OR_DIGIT)
         words, closest = spans.hashes(), {}
         for text, item, start, end in self._surroundings(words, spans.bounds):
@@ -125,7 +131,7 @@ def find_test_items(
 ) -> DataFrame:
     """`docs` with `leaks`, the `(item_id, edits, start, end)` of each item that a text holds, and `contaminated`.
 
-    `items` has `item_id` and `text`. Words are runs of letters and digits, so ASCII case, punctuation and
+    `items` has `item_id` and `text`. Words are runs of letters and digits, so case, punctuation and
     spacing don't matter. An item of n words is found if some passage is at most `error_rate * n` word edits
     away from it; one of under `min_edited_words` must stand unchanged. Of equally close passages the first is
     reported, in code points with the end excluded. Null, empty and wordless items and texts match nothing.

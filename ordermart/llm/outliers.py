@@ -40,7 +40,7 @@ FLOOR = np.diag(np.square(list(FEATURES.values())))
 PAIRS = list(combinations_with_replacement(range(SIZE), 2))
 BINS_PER_DOUBLING = 16
 # Steps end when the logarithm of the determinant falls by less than this.
-TOLERANCE = 0.005
+TOLERANCE = 0.001
 ESTIMATE = "group string, centre array<double>, whitening array<double>, log_det double, settled boolean"
 # An estimate takes about 600 bytes.
 MAX_BROADCAST_ESTIMATES = 50_000

@@ -83,18 +83,17 @@ def _later_windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
 def _delete(texts: pa.Array, windows: pa.Array) -> list:
     results, runs, counts = texts.to_pylist(), [], np.zeros(len(texts), np.int64)
     for row, repeated in enumerate(windows.to_pylist()):
-        merged = []
+        merged, lines = [], results[row].encode().split(b"\n") if repeated else []
         for window in repeated or []:
-            if merged and window["first"] <= merged[-1]["last"] + 1:
+            if merged and not b"".join(lines[merged[-1]["last"] + 1 : window["first"]]).strip():
                 merged[-1]["last"] = max(merged[-1]["last"], window["last"])
             else:
                 merged.append(window)
         runs.append(merged)
         if merged:
-            lines = results[row].split("\n")
             starts, ends = [0, *(run["last"] + 1 for run in merged)], [*(run["first"] for run in merged), None]
             kept = [line for gap in map(slice, starts, ends) for line in lines[gap]]
-            results[row], counts[row] = "\n".join(kept), len(lines) - len(kept)
+            results[row], counts[row] = b"\n".join(kept).decode(), len(lines) - len(kept)
     return [results, runs, counts]
 
 
@@ -103,8 +102,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
     `removed_runs` lists the `(first, last)` line numbers of what was cut, from 0, and `n_removed_lines`
     counts those lines. Earlier means in a document with a smaller id, or higher up in the same one. Lines are
-    compared without their outer white space. Blank lines neither count nor break a run, and go with a run
-    that they lie within.
+    compared without their outer white space. Blank lines neither count nor break a run, and only go when
+    they lie between lines that do.
 
     A text without such a run, null included, stays exactly as it is. Different texts under one id are ordered
     by a hash. Rows with the same id and text are one document: they get the same result and don't cut each other.

@@ -30,11 +30,11 @@ def test_the_metadata_view_teaches_the_content_view_words_that_no_label_shows(sp
     def made(count: int, source: str, marker: str) -> list[tuple]:
         return [(f"{writer.text()} {marker}", "en", source) for _ in range(count)]
 
-    # Every labelled bad document says "lottery". Only unlabelled ones from the same source say "jackpot".
-    labelled = made(100, "farm", "lottery") + made(300, "news", "")
+    # Some labelled bad documents say "lottery". Only unlabelled ones from the same source say "jackpot".
+    labelled = made(100, "farm", "lottery") + made(200, "farm", "") + made(600, "news", "")
     rows = labelled + made(200, "farm", "jackpot") + made(200, "news", "") + made(20, "blog", "jackpot")
     docs = documents(spark, [(number, *row) for number, row in enumerate(rows)])
-    labels = literal_rows(spark, [(number, int(number >= 100), 0) for number in range(len(labelled))], LABELS)
+    labels = literal_rows(spark, [(number, int(number >= 300), 0) for number in range(len(labelled))], LABELS)
 
     def kept(rounds: int) -> int:
         scored = cotrain(docs, labels, {"quality": 1}, rounds=rounds).score(docs)

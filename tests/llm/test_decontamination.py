@@ -22,8 +22,8 @@ def distances_by_end(pattern: list, text: list) -> list[int]:
     return row
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -42,7 +42,7 @@ def test_matches_equal_brute_force(spark, block_bytes):
         for _ in range(writer.random.randint(0, len(words) // 3)):
             at = writer.random.randrange(len(words))
             words[at : at + writer.random.randint(0, 1)] = writer.words(writer.random.randint(0, 1))
-        texts.append(" ".join([*writer.words(number % 3 * 10), ",\n".join(words), *writer.words(number % 2 * 10)]))
+        texts.append(" ".join([*writer.words(number % 3 * 10), "”,\n“".join(words), *writer.words(number % 2 * 10)]))
     # An item that is split over two neighbouring documents is in neither.
     rows = with_odd_rows([*texts, items[5][:90], items[5][90:]])
     benchmark = literal_rows(spark, [*enumerate(items), (4, items[4])], ITEMS)

@@ -1,6 +1,7 @@
 """Winnowing deletes exactly the lines that trying every run would."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -19,6 +20,7 @@ def without_later_runs(texts: list, min_lines: int, min_words: int) -> list:
                 if run in seen and (len(run) >= min_lines or len(b" ".join(run).split()) >= min_words):
                     cut.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
+        cut.update(blank for pair in pairwise(filled) if cut.issuperset(pair) for blank in range(*pair))
         results.append(text and b"\n".join(line for number, line in enumerate(lines) if number not in cut).decode())
     return results
 
