@@ -91,8 +91,10 @@ def _as_table(group: str, estimate: tuple[float, np.ndarray, np.ndarray], settle
 
 def _start(support: float, rows: pa.Table) -> pa.Table:
     points = np.column_stack([rows[f"x{i}"].to_numpy() for i in range(SIZE)])
-    estimate = minimum_determinant(points[np.lexsort(points.T)], support)
-    return _as_table(rows["group"][0].as_py(), estimate, len(points) == rows["size"][0].as_py())
+    log_det, *shape = minimum_determinant(points[np.lexsort(points.T)], support)
+    is_whole = len(points) == rows["size"][0].as_py()
+    # The determinant on a part is too flattering for the first step on the whole group to be measured against.
+    return _as_table(rows["group"][0].as_py(), (log_det if is_whole else math.inf, *shape), is_whole)
 
 
 def _step(support: float, bins: pa.Table) -> pa.Table:
