@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.baskets.pairs import basket_members, neighbour_counts, repeated_pairs
+from ordermart.baskets.links import Links
+from ordermart.baskets.pairs import basket_members
 from ordermart.functions.money import or_zero
 from ordermart.operators.frames import lookup
 from ordermart.operators.graph import connected_components
@@ -16,20 +17,19 @@ STEPS_PER_PLAN = 4
 def product_groups(items: DataFrame) -> DataFrame:
     """Group products that are linked, directly or through others, by sharing at least two orders."""
     members = basket_members(items)
-    links = materialize(repeated_pairs(members).select("product_a", "product_b"))
-    linked = materialize(connected_components(links)).withColumnRenamed("node", "product_id")
+    links = Links(members)
+    linked = materialize(connected_components(materialize(links.spanning_edges()))).toDF("product_id", "component")
     groups = linked.groupBy("component").agg(F.min("product_id").alias("smallest"), F.count("*").alias("size"))
-    degrees = links.selectExpr("explode(array(product_a, product_b)) AS product_id").groupBy("product_id").count()
     return (
         members.select("product_id")
         .distinct()
         .join(lookup(linked, groups, "component"), "product_id", "left")
-        .join(degrees, "product_id", "left")
+        .join(links.link_counts(), "product_id", "left")
         .select(
             "product_id",
             F.coalesce("smallest", "product_id").alias("group_id"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
-            or_zero("count").alias("link_count"),
+            or_zero("link_count").alias("link_count"),
         )
     )
 
@@ -76,8 +76,8 @@ def product_rank(items: DataFrame, damping: float = 0.85, steps: int = 10) -> Da
         scores = _pass_on(scores, flows, base, damping)
         if step % STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-    ranked = products.join(neighbour_counts(members), "product_id", "left").join(scores, "node", "left")
-    return ranked.select(
+    ranked = products.join(Links(members).neighbour_counts(), "product_id", "left")
+    return ranked.join(scores, "node", "left").select(
         "product_id",
         or_zero("neighbour_count").alias("neighbour_count"),
         F.coalesce("score", F.lit(base)).alias("score"),

@@ -6,10 +6,11 @@ from itertools import combinations
 
 import pytest
 
-from ordermart.baskets import pairs
+from ordermart.baskets import links, network, pairs
 from ordermart.baskets.itemsets import frequent_category_sets
 from ordermart.operators.frames import literal_rows
 from tests.comparison import assert_same_rows
+from tests.metrics import measured
 
 ITEMS = "order_id string, product_id string"
 
@@ -44,9 +45,27 @@ def test_repeated_pairs(members, baskets, together, small_shards):
     assert_same_rows(pairs.repeated_pairs(members), expected)
 
 
-def test_neighbour_counts(members, together, small_shards):
-    expected = Counter(product for pair in together for product in pair)
-    assert_same_rows(pairs.neighbour_counts(members), expected.items())
+@pytest.mark.parametrize("bulk_size", [4, 40, 100])
+def test_neighbour_and_link_counts(members, together, small_shards, monkeypatch, bulk_size):
+    monkeypatch.setattr(links, "BULK_SIZE", bulk_size)
+    found = links.Links(members)
+    assert_same_rows(found.neighbour_counts(), Counter(product for pair in together for product in pair).items())
+    linked = Counter(product for pair, count in together.items() if count > 1 for product in pair)
+    assert_same_rows(found.link_counts().where("link_count > 0"), linked.items())
+
+
+def test_two_orders_of_the_same_hundred_thousand_products_cost_linear_work(spark):
+    giants = spark.range(200_000).selectExpr("string(id % 2) AS order_id", "string(id div 2) AS product_id")
+    extras = [("0", "once"), *((order, product) for order in "ab" for product in ("7", "outsider"))]
+    items = giants.union(literal_rows(spark, extras, ITEMS))
+    with measured(spark) as work:
+        groups = network.product_groups(items).groupBy("group_id", "group_size", "link_count").count().toArrow()
+        neighbours = links.Links(pairs.basket_members(items)).neighbour_counts()
+        counts = neighbours.groupBy("neighbour_count").count().toArrow()
+    linked = [("0", 100_001, *rest) for rest in [(99_999, 99_999), (100_000, 1), (1, 1)]]
+    assert_same_rows(groups, [*linked, ("once", 1, 0, 1)])
+    assert_same_rows(counts, [(100_000, 100_000), (100_001, 1), (1, 1)])
+    assert 0 < work["rows_shuffled"] < 40 * 200_000
 
 
 def test_a_basket_of_five_billion_pairs_is_not_expanded(spark):
@@ -54,7 +73,7 @@ def test_a_basket_of_five_billion_pairs_is_not_expanded(spark):
     small = literal_rows(spark, [("small", "1"), ("small", "2"), ("small", "outsider")], ITEMS)
     members = pairs.basket_members(giant.union(small))
     assert_same_rows(pairs.repeated_pairs(members), [("1", "2", 2, 2, 2)])
-    counts = pairs.neighbour_counts(members).groupBy("neighbour_count").count()
+    counts = links.Links(members).neighbour_counts().groupBy("neighbour_count").count()
     assert_same_rows(counts, [(99_999, 99_998), (100_000, 2), (2, 1)])
 
 
