@@ -17,7 +17,7 @@ from ordermart.ingest.replication import copy_database
 from ordermart.models.warehouse import MARTS, MODELS, Warehouse, measure_marts, register_views
 from ordermart.plans.audit import Audit, audit_models, rebuild_report, rebuild_selected
 from ordermart.plans.build import write_marts
-from ordermart.plans.incremental import ORDER_FACT, customer_summary
+from ordermart.plans.incremental import LOOKUP_ORDERS, ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
 from ordermart.quality.source_checks import validate_source
 from ordermart.reports.dashboard import MEASURES, dashboard_measure
@@ -118,8 +118,9 @@ class Commands:
 
     def update(self) -> int:
         """Bring the candidate order fact and customer summary up to date, recomputing only what changed."""
-        marts = self._destination.candidate()
-        ORDER_FACT.update(self._destination.raw(), marts)
+        raw, marts = self._destination.raw(), self._destination.candidate()
+        raw.sort(LOOKUP_ORDERS)
+        ORDER_FACT.update(raw, marts)
         customer_summary().update(marts, marts)
         return SUCCESS
 

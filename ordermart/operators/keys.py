@@ -1,14 +1,19 @@
 """Keep or drop the rows of some keys in a large table, without shuffling the rest of it."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import sql_literal
 from ordermart.operators.changes import with_keys, without_keys
 from ordermart.operators.frames import union_all
 from ordermart.scratch import materialize
 
+# Up to this many keys are written into the scan, which then skips what it can of a table sorted by them.
+MAX_PUSHED_KEYS = 256
+
 # Up to about this many keys Spark broadcasts the keys themselves, so a filter would gain nothing.
 FILTER_FROM_KEYS = 100_000
 
@@ -36,6 +41,8 @@ class KeySet:
         """Exactly the rows with one of the keys. A Bloom filter stops most others before the join's shuffle."""
         if self.size == 0:
             return rows.where(F.lit(False))
+        if self.size <= MAX_PUSHED_KEYS:
+            rows = rows.where(self._listed)
         possible = self._sift(rows, "left_semi") if self._is_worth_filtering else rows
         return with_keys(possible, self.keys, self.keys.columns)
 
@@ -46,6 +53,16 @@ class KeySet:
         doubtful = without_keys(self._sift(rows, "left_semi"), self.keys, self.keys.columns)
         return self._sift(rows, "left_anti").unionByName(doubtful)
 
+    @cached_property
+    def _listed(self) -> Column:
+        """A test for the keys' first column. It is no IN list, of which Parquet would only use the extremes."""
+        name, kind = self.keys.dtypes[0]
+        if kind not in ("string", "int", "bigint"):
+            return F.lit(True)
+        values = {value for (value,) in self.keys.select(name).collect()}
+        tests = [f"{name} IS NULL" if value is None else f"{name} = {sql_literal(value)}" for value in values]
+        return F.expr(" OR ".join(sorted(tests)) or "FALSE")
+
     @property
     def _is_worth_filtering(self) -> bool:
         return FILTER_FROM_KEYS < self.size <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD

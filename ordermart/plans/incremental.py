@@ -14,6 +14,8 @@ from ordermart.models.marts import mart_customer_summary
 from ordermart.models.warehouse import Warehouse
 from ordermart.operators.changes import DELETED, replacement_changes
 from ordermart.operators.keys import KeySet
+from ordermart.scratch import materialize
+from ordermart.session import concurrently
 from ordermart.sources.intervals import Interval
 from ordermart.sources.schemas import SOURCES
 from ordermart.sources.store import TableStore
@@ -23,19 +25,30 @@ Tables = Mapping[str, DataFrame]
 ORDER_INPUTS = ("shop_orders", "customers", "order_payments", "order_reviews")
 FACT_INPUTS = (*ORDER_INPUTS, "order_items", "products", "product_category_translation")
 
+# How to sort the raw tables so that an update only reads around its keys. Later columns divide a busy order.
+LOOKUP_ORDERS = {
+    "customers": ("customer_id",),
+    "products": ("product_id",),
+    "shop_orders": ("order_id",),
+    "order_items": ("order_id", "order_item_id"),
+    "order_payments": ("order_id", "payment_sequential"),
+    "order_reviews": ("order_id", "review_row_id"),
+}
+
 
 @dataclass(frozen=True)
 class IncrementalTable:
     """A table that `build` computes from the `inputs` of another store, or of its own.
 
     Given an interval, `narrow` finds the keys whose rows may have changed, and cuts the inputs down to
-    what those rows are built from.
+    what those rows are built from. It is stored `sorted_by` what the next table looks its rows up by.
     """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[[Tables], DataFrame]
     narrow: Callable[[Interval], tuple[KeySet, Tables]]
+    sorted_by: tuple[str, ...] = ()
 
     def update(self, source: TableStore, store: TableStore) -> DataFrame:
         """Make the table in `store` equal to a full build from `source`, and return it.
@@ -45,7 +58,7 @@ class IncrementalTable:
         """
         version, interval = source.version, self._since_last_update(source, store)
         if interval is None:
-            table = store.stage(self.name, self.build(source))
+            table = store.stage(self.name, self.build(source), self.sorted_by)
         elif interval.is_unchanged(self.inputs):
             return store[self.name]
         else:
@@ -97,10 +110,14 @@ def _orders_with_new_items(raw: Interval) -> list[DataFrame]:
 
 
 def _only_orders(raw: TableStore, tables: Sequence[str], orders: list[DataFrame]) -> tuple[KeySet, Tables]:
-    """The raw tables cut down to these orders, their children and their customers."""
+    """The raw tables cut down to these orders, their children, customers and products, each read only once."""
     order_ids = KeySet.of([part.where("order_id IS NOT NULL") for part in orders], "order_id")
-    narrowed = {name: raw.read(name, order_ids if "order_id" in SOURCES[name].columns else None) for name in tables}
+    by_order = [name for name in tables if "order_id" in SOURCES[name].columns]
+    narrowed = concurrently(raw.spark, lambda name: materialize(raw.read(name, order_ids)), by_order)
     narrowed["customers"] = raw.read("customers", KeySet.of([narrowed["shop_orders"]], "customer_id"))
+    if "products" in tables:
+        narrowed["products"] = materialize(raw.read("products", KeySet.of([narrowed["order_items"]], "product_id")))
+        narrowed["product_category_translation"] = raw["product_category_translation"]
     return order_ids, narrowed
 
 
@@ -111,6 +128,7 @@ ORDER_FACT = IncrementalTable(
     narrow=lambda raw: _only_orders(
         raw.after, FACT_INPUTS, _orders_with_new_details(raw) + _orders_with_new_items(raw)
     ),
+    sorted_by=(PERSON, "order_id"),
 )
 
 # The order fact without its item totals, for keeping up the customer summary alone.
@@ -119,6 +137,7 @@ CUSTOMER_ORDERS = IncrementalTable(
     ORDER_INPUTS,
     build=lambda raw: Warehouse(raw).orders(customer=True, payments=True, reviews=True),
     narrow=lambda raw: _only_orders(raw.after, ORDER_INPUTS, _orders_with_new_details(raw)),
+    sorted_by=(PERSON, "order_id"),
 )
 
 

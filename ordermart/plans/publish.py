@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# About how often a build and its tests read each raw table.
+SCANS_PER_RUN = 5
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -132,8 +135,7 @@ def sync_and_publish(
     def sync() -> TableStore:
         raw = destination.raw()
         sync_incremental(stream_both_logs(destination.spark, log_root), raw)
-        # The build and its tests scan every table several times, which repays merging the changes once.
-        raw.compact()
+        raw.compact(SCANS_PER_RUN)
         return raw
 
     source = retry.run("sync", sync)

@@ -9,7 +9,7 @@ from ordermart.models.warehouse import MARTS, STAR_SCHEMA, measure_marts, measur
 from ordermart.operators.frames import count_rows, union_all
 from ordermart.plans.audit import Audit, audit_models
 from ordermart.plans.build import BuildStopped, finished_marts, run_status, write_marts
-from ordermart.plans.incremental import CUSTOMER_ORDERS, ORDER_FACT, customer_summary
+from ordermart.plans.incremental import CUSTOMER_ORDERS, LOOKUP_ORDERS, ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
 from ordermart.quality import reconciliation
 from ordermart.quality.catalogue import MART_RULES
@@ -115,6 +115,7 @@ def incremental_order_fact(spark: SparkSession, data_dir: str, output: str | Non
     """Store the order fact, sync, and recompute only the orders that the changes touch."""
     destination = _destination(spark, output)
     raw, marts = adopt_exports(destination.raw(), data_dir, ORDER_FACT.inputs), destination.candidate()
+    raw.sort(LOOKUP_ORDERS)
     ORDER_FACT.update(raw, marts)
     sync_incremental(stream_both_logs(spark, data_dir), raw)
     return ORDER_FACT.update(raw, marts)
@@ -124,6 +125,7 @@ def incremental_customer_summary(spark: SparkSession, data_dir: str, output: str
     """Store the customer summary, sync, and recompute only the people whom the changes affect."""
     destination = _destination(spark, output)
     raw, marts = adopt_exports(destination.raw(), data_dir, CUSTOMER_ORDERS.inputs), destination.candidate()
+    raw.sort(LOOKUP_ORDERS)
 
     def update() -> DataFrame:
         CUSTOMER_ORDERS.update(raw, marts)

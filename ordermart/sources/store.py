@@ -23,10 +23,13 @@ from ordermart.scratch import work_folder
 from ordermart.session import concurrently
 from ordermart.sources.schemas import ddl
 
-# A table is rewritten once several pending batches pass this share of its size, or this number.
+# A table is rewritten once applying its pending batches costs this share of its size, or they pass this number.
 REWRITE_SHARE = 0.25
 REWRITE_BATCHES = 32
 
+# Parquet skips the pages whose key range has no wanted key, so a lookup in a sorted table reads this many rows.
+SORTED_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
+
 
 @dataclass(frozen=True)
 class ChangeBatch:
@@ -41,7 +44,10 @@ class ChangeBatch:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows in `folders`, overlaid with change batches, of which the first `rewritten` are in them."""
+    """The rows in `folders`, overlaid with change batches, of which the first `rewritten` are in them.
+
+    If it is `sorted_by` some columns, its files and their pages hold ranges of them, also after a rewrite.
+    """
 
     schema: str
     folders: tuple[str, ...] = ()
@@ -49,10 +55,11 @@ class StoredTable:
     batches: tuple[ChangeBatch, ...] = ()
     rewritten: int = 0
     merged_onto: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @classmethod
     def from_json(cls, fields: Mapping[str, Any]) -> "StoredTable":
-        lists = {name: tuple(fields[name]) for name in ("folders", "keys", "merged_onto")}
+        lists = {name: tuple(fields.get(name, ())) for name in ("folders", "keys", "merged_onto", "sorted_by")}
         return cls(**{**fields, **lists, "batches": tuple(ChangeBatch(**b) for b in fields["batches"])})
 
     @property
@@ -151,7 +158,8 @@ class TableStore(Mapping[str, DataFrame]):
     def commit(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None) -> None:
         """Make the staged `tables` and the `notes` current in one step; all others stay as they are.
 
-        Raises FileExistsError if somebody else has committed since this store was opened.
+        Raises FileExistsError if somebody else has committed since this store was opened. That is a guard
+        against mistakes, not a lock: see `Files.create_text` for commits at the very same moment.
         """
         with self._lock:
             tables, notes = {**self.tables, **tables}, {**self.notes, **(notes or {})}
@@ -169,21 +177,26 @@ class TableStore(Mapping[str, DataFrame]):
         self.commit({name: self.stage(name, rows)})
         return self[name]
 
-    def stage(self, name: str, rows: DataFrame) -> StoredTable:
+    def stage(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> StoredTable:
         """Write the next contents of a table."""
-        return StoredTable(_schema_of(rows), (self._write(name, rows),))
+        return StoredTable(_schema_of(rows), (self._write(name, rows, sorted_by),), sorted_by=tuple(sorted_by))
 
     def extended(self, name: str, added: StoredTable) -> StoredTable:
         """A table, which need not exist yet, followed by rows that are staged already."""
         table = self.tables.get(name, StoredTable(added.schema))
         return replace(table, folders=table.folders + added.folders)
 
+    def stage_partitioned(self, name: str, rows: DataFrame, column: str) -> StoredTable:
+        """Write the other columns of `rows` to one folder, ending in `<column>=<value>`, for each value."""
+        folder = self._write(name, rows, partition_by=[column])
+        parts = sorted(f"{folder}/{part}" for part in self._files.names_in(folder) if part.startswith(f"{column}="))
+        return StoredTable(_schema_of(rows.drop(column)), tuple(parts))
+
     def stage_split(self, name: str, rows: DataFrame, flag: str) -> tuple[StoredTable, StoredTable]:
         """Write two tables in one pass: the rows for which `flag` is true, and those for which it's false."""
-        folder, schema = self._write(name, rows, flag), _schema_of(rows.drop(flag))
-        halves = (f"{folder}/{flag}=true", f"{folder}/{flag}=false")
-        flagged, others = (StoredTable(schema, (half,) if self._files.exists(half) else ()) for half in halves)
-        return flagged, others
+        both = self.stage_partitioned(name, rows, flag)
+        flagged, others = (tuple(part for part in both.folders if part.endswith(end)) for end in ("=true", "=false"))
+        return replace(both, folders=flagged), replace(both, folders=others)
 
     def stage_merge(
         self, name: str, changes: DataFrame, keys: Sequence[str], rewrite: bool = False
@@ -200,13 +213,17 @@ class TableStore(Mapping[str, DataFrame]):
         if rows:
             batches = (*table.batches, ChangeBatch(folder, lowest, highest, rows, self._files.size(folder)))
             table = replace(table, keys=tuple(keys), batches=batches, merged_onto=table.origin)
-        return self._rewritten(name, table) if rewrite or self._worth_rewriting(table) else table
+        return self._rewritten(name, table) if table.pending and (rewrite or self._worth_rewriting(table)) else table
+
+    def compact(self, scans: int | None = None) -> None:
+        """Rewrite the tables with pending changes: all, or those for which that pays within so many `scans`."""
+        pending = {name: table for name, table in self.tables.items() if table.pending}
+        self._rewrite({name: t for name, t in pending.items() if scans is None or self._worth_rewriting(t, scans)})
 
-    def compact(self) -> None:
-        """Rewrite the tables that have pending changes, so that reading them is a plain scan again."""
-        names = [name for name, table in self.tables.items() if table.pending]
-        if names:
-            self.commit(concurrently(self.spark, lambda name: self._rewritten(name, self.tables[name]), names))
+    def sort(self, orders: Mapping[str, tuple[str, ...]]) -> None:
+        """Rewrite those of the named tables that aren't yet sorted by the given columns."""
+        tables = {name: replace(self.tables[name], sorted_by=order) for name, order in orders.items() if name in self}
+        self._rewrite({name: table for name, table in tables.items() if table != self.tables[name]})
 
     def folders_in_use(self) -> set[str]:
         """The folders that this version's tables are read from."""
@@ -221,22 +238,27 @@ class TableStore(Mapping[str, DataFrame]):
         tables = [f"{self.root}/{name}" for name in self._files.names_in(self.root) if not name.startswith("_")]
         return [f"{table}/{folder}" for table in tables for folder in self._files.names_in(table)]
 
+    def _rewrite(self, tables: Mapping[str, StoredTable]) -> None:
+        if tables:
+            self.commit(concurrently(self.spark, lambda name: self._rewritten(name, tables[name]), tables))
+
     def _rewritten(self, name: str, table: StoredTable) -> StoredTable:
-        if not table.pending:
-            return table
-        return replace(table, folders=(self._write(name, table.read(self.spark)),), rewritten=len(table.batches))
+        folder = self._write(name, table.read(self.spark), table.sorted_by)
+        return replace(table, folders=(folder,), rewritten=len(table.batches))
 
-    def _worth_rewriting(self, table: StoredTable) -> bool:
-        if len(table.pending) < 2:
+    def _worth_rewriting(self, table: StoredTable, scans: int = 1) -> bool:
+        if len(table.pending) * scans < 2:
             return False
         if len(table.pending) > REWRITE_BATCHES:
             return True
         stored_size = sum(self._files.size(folder) for folder in table.folders)
-        return sum(batch.size for batch in table.pending) > REWRITE_SHARE * stored_size
+        return scans * sum(batch.size for batch in table.pending) > REWRITE_SHARE * stored_size
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+    def _write(self, name: str, rows: DataFrame, order: Sequence[str] = (), partition_by: Sequence[str] = ()) -> str:
+        folder, writer = f"{self.root}/{name}/{uuid.uuid4().hex}", rows.write
+        if order:
+            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**SORTED_PAGES)
+        writer.partitionBy(*partition_by).parquet(folder)
         return folder
 
     def _version_file(self, version: int) -> str:

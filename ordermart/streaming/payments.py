@@ -1,5 +1,6 @@
 """Match newly placed orders with the payments that follow them, and flag those left unpaid."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,8 @@ from ordermart.operators.keys import KeySet
 from ordermart.operators.ordered import Nearest, Total, scan, slice_in_order
 from ordermart.sources.schemas import TIME
 from ordermart.sources.store import TableStore
-from ordermart.streaming.runner import Staged, run_available, stage_first_arrivals
+from ordermart.streaming.arrivals import change_day, on_days, stage_first_arrivals
+from ordermart.streaming.runner import Staged, run_available
 
 PAYMENT_WINDOW = timedelta(hours=48)
 
@@ -73,7 +75,8 @@ def track_payment_matches(logs: DataFrame, store: TableStore, window: timedelta
     """Keep `match_payments` current for all orders ever placed, and return the stored matches.
 
     A stream-stream outer join would need a watermark and so lose late payments. The inserts are kept
-    in a table instead, and the orders that a batch touches are matched again.
+    in a table instead, and the orders that a batch touches are matched again, reading only the days
+    within a window of its changes.
     """
     store.declare(MATCHES, MATCH_COLUMNS)
     inserts = (
@@ -89,12 +92,16 @@ def track_payment_matches(logs: DataFrame, store: TableStore, window: timedelta
     )
 
     def stage_batch(batch: DataFrame, batch_id: int) -> Staged:
-        new, known = stage_first_arrivals(batch, store, INSERTS, ("is_payment", "change_id"))
-        touched = known.read(store.spark, KeySet.of([new], "order_id"))
+        arrivals = stage_first_arrivals(batch, store, INSERTS, ("is_payment", "change_id"))
+        reach = range(math.ceil(window / timedelta(days=1)) + 1)
+        order_days = {day - back for day in arrivals.days for back in reach}
+        nearby = on_days(arrivals.received, {day + ahead for day in order_days for ahead in reach})
+        touched = nearby.read(store.spark, KeySet.of([arrivals.new], "order_id"))
+        touched = touched.where(F.col("is_payment") | change_day().isin(order_days))
         changes = match_payments(touched, window).withColumns(
             {SEQUENCE: F.lit(batch_id).cast("bigint"), DELETED: F.lit(False)}
         )
-        return {INSERTS: known, MATCHES: store.stage_merge(MATCHES, changes, ["change_id"])}
+        return {INSERTS: arrivals.received, MATCHES: store.stage_merge(MATCHES, changes, ["change_id"])}
 
     run_available(inserts, store, MATCHES, stage_batch)
     return store[MATCHES]

@@ -14,8 +14,10 @@ from ordermart.operators.frames import add_up
 from ordermart.operators.keys import KeySet
 from ordermart.scratch import materialize
 from ordermart.sources.logs import changes_of
+from ordermart.sources.schemas import SOURCES
 from ordermart.sources.store import StoredTable, TableStore
-from ordermart.streaming.runner import Staged, run_available, stage_first_arrivals
+from ordermart.streaming.arrivals import stage_first_arrivals
+from ordermart.streaming.runner import Staged, run_available
 
 DAILY_SALES = "daily_sales"
 DAILY_INPUTS = ("shop_orders", "order_payments")
@@ -38,6 +40,7 @@ def track_daily_sales(logs: DataFrame, store: TableStore) -> DataFrame:
     That covers cancellations, deletes and moves to another date without recounting any day.
     """
     if DAILY_SALES not in store:
+        store.sort({name: SOURCES[name].primary_key for name in DAILY_INPUTS})
         store.write(DAILY_SALES, _daily_sales(store))
 
     def stage_batch(batch: DataFrame, _: int) -> Staged:
@@ -67,8 +70,8 @@ def track_category_sales(detail_log: DataFrame, products: DataFrame, store: Tabl
     )
 
     def stage_batch(batch: DataFrame, _: int) -> Staged:
-        items, received = stage_first_arrivals(batch, store, NEW_ITEMS)
-        amounts = items.selectExpr(
+        arrivals = stage_first_arrivals(batch, store, NEW_ITEMS)
+        amounts = arrivals.new.selectExpr(
             "to_date(changed_at) AS sales_date",
             "product_id",
             "1 AS item_count",
@@ -78,7 +81,7 @@ def track_category_sales(detail_log: DataFrame, products: DataFrame, store: Tabl
         per_product = add_up([amounts], "sales_date", "product_id")
         sold = per_product.join(stg_products(products), "product_id", "left")
         totals = add_up([store[CATEGORY_SALES], sold.select(*CATEGORY_KEY, *CATEGORY_MEASURES)], *CATEGORY_KEY)
-        return {NEW_ITEMS: received, CATEGORY_SALES: store.stage(CATEGORY_SALES, totals)}
+        return {NEW_ITEMS: arrivals.received, CATEGORY_SALES: store.stage(CATEGORY_SALES, totals)}
 
     run_available(new_items, store, CATEGORY_SALES, stage_batch)
     return store[CATEGORY_SALES]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.checks import breaks_bounds
 from ordermart.quality.source_checks import RANGE_CHECKS
 from ordermart.sources.store import TableStore
-from ordermart.streaming.runner import Staged, run_available, stage_first_arrivals
+from ordermart.streaming.arrivals import stage_first_arrivals
+from ordermart.streaming.runner import Staged, run_available
 
 RECEIVED = "received_item_changes"
 ACCEPTED = "accepted_item_changes"
@@ -36,11 +37,11 @@ def validate_items(detail_log: DataFrame, products: DataFrame, sellers: DataFram
     store.declare(QUARANTINED, {**dict(changes.dtypes), **dict.fromkeys(FLAGS, "boolean")})
 
     def stage_batch(batch: DataFrame, _: int) -> Staged:
-        new, received = stage_first_arrivals(batch, store, RECEIVED)
-        flagged = flag_item_changes(new, products, sellers).withColumn("fails", F.expr(" OR ".join(FLAGS)))
+        arrivals = stage_first_arrivals(batch, store, RECEIVED)
+        flagged = flag_item_changes(arrivals.new, products, sellers).withColumn("fails", F.expr(" OR ".join(FLAGS)))
         failing, passing = store.stage_split("checked_item_changes", flagged, "fails")
         return {
-            RECEIVED: received,
+            RECEIVED: arrivals.received,
             QUARANTINED: store.extended(QUARANTINED, failing),
             ACCEPTED: store.extended(ACCEPTED, passing),
         }

@@ -11,11 +11,13 @@ from ordermart.definitions import definition
 from ordermart.ingest.replication import stage_log
 from ordermart.models.warehouse import MARTS, MODELS, REPORTING_MARTS, STAR_SCHEMA
 from ordermart.plans.build import SourceChanged, run_status, write_marts
-from ordermart.plans.incremental import ORDER_FACT, customer_summary
+from ordermart.plans.incremental import LOOKUP_ORDERS, ORDER_FACT, customer_summary
 from ordermart.plans.publish import Destination, Retry, publish_checked, sync_and_publish
 from ordermart.sources.exports import Exports, adopt_exports, read_source
+from ordermart.sources.logs import REPLICATED_TABLES, as_detail_log
 from ordermart.sources.store import TableStore
 from tests.comparison import assert_equals_sql, assert_same_rows
+from tests.metrics import measured
 from tests.shops import change, deliver_changes, order, row, tidy_shop, write_exports, write_table
 
 
@@ -188,3 +190,19 @@ def test_a_run_is_not_resumed_on_replaced_exports(spark, tmp_path):
     write_table(data_dir, "sellers", [row("sellers", "s3")])
     with pytest.raises(SourceChanged, match="another id"):
         write_marts(Exports(spark, data_dir), store, run_id="night")
+
+
+def test_an_update_after_one_sync_reads_far_less_than_a_rebuild(spark, samples, tmp_path):
+    data_dir, destination = str(samples / "sf0.1"), Destination(spark, str(tmp_path))
+    raw, store = adopt_exports(destination.raw(), data_dir), destination.candidate()
+    raw.sort(LOOKUP_ORDERS)
+    with measured(spark) as rebuild:
+        store.stage("rebuilt", ORDER_FACT.build(raw))
+    ORDER_FACT.update(raw, store)
+    orders, details = (read_source(spark, data_dir, log) for log in ("order_changes", "detail_changes"))
+    log = as_detail_log(orders).unionByName(details, allowMissingColumns=True)
+    raw.commit(stage_log(raw, log.where(log.synced_at == log.agg({"synced_at": "min"}).scalar()), REPLICATED_TABLES))
+    with measured(spark) as update:
+        updated = ORDER_FACT.update(raw, store)
+    assert store.tables["fct_orders"].batches and 0 < update["rows_read"] < rebuild["rows_read"] / 2
+    assert_same_rows(updated, ORDER_FACT.build(raw))

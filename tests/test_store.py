@@ -48,6 +48,8 @@ def test_a_small_merge_writes_only_its_changes(spark, tmp_path):
         store.commit({"t": store.stage_merge("t", literal_rows(spark, [change], CHANGES), ["id"])})
     assert store.tables["t"].folders == written
     assert_same_rows(store["t"].where("id IN (1, 2)"), [(1, "new")])
+    store.compact(scans=5)
+    assert store.tables["t"].folders == written
     store.compact()
     assert not store.tables["t"].pending and store["t"].count() == 4_999
 

@@ -14,9 +14,10 @@ from ordermart.sources.exports import adopt_exports
 from ordermart.sources.intervals import Interval
 from ordermart.sources.logs import REPLICATED_TABLES, stream_both_logs
 from ordermart.sources.store import TableStore
-from ordermart.streaming import queries
+from ordermart.streaming import arrivals, queries
 from ordermart.streaming.sync import MONITOR, monitor_syncs, sync_incremental
 from tests.comparison import assert_equals_sql, assert_same_rows
+from tests.metrics import measured
 from tests.sessions import selected_values
 from tests.shops import deliver_changes, read_shop, write_exports
 
@@ -90,3 +91,23 @@ def test_the_sync_report_shows_a_merge_that_lost_an_untouched_row(spark, tidy_di
     raw = adopt_exports(TableStore(spark, str(tmp_path)), tidy_dir, ["sellers"])
     raw.write("sellers", raw["sellers"].where("seller_id = 's1'"))
     assert_same_rows(count_differences(Interval(raw.at(1), raw), ["sellers"]), [("sellers", 2, 1, 0, 0, 0)])
+
+
+def test_the_tenth_batch_reads_no_more_than_the_second_and_a_very_late_repeat_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "MAX_FOLDERS_PER_DAY", 1)
+    store, rows_read = TableStore(spark, str(tmp_path)), []
+
+    def take_in(first: int, last: int) -> int:
+        day = "timestampadd(DAY, id div 1000, TIMESTAMP_NTZ '2024-01-01 12:00:00')"
+        batch = spark.range(first, last).selectExpr("id AS change_id", f"{day} AS changed_at")
+        with measured(spark) as work:
+            arrived = arrivals.stage_first_arrivals(batch, store, "seen")
+        rows_read.append(work["rows_read"])
+        store.commit({"seen": arrived.received})
+        return arrived.new.count()
+
+    # Each batch holds one day's thousand changes and repeats the last ten of the day before.
+    assert [take_in(max(1_000 * day - 10, 0), 1_000 * day + 1_000) for day in range(10)] == [1_000] * 10
+    assert 0 < rows_read[9] <= rows_read[1]
+    assert take_in(-1, 5) == 1
+    assert store["seen"].count() == 10_001 and len(store.tables["seen"].folders) == 10
