@@ -12,14 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.ingest.deliveries import Delivery, full_refresh
+from ordermart.ingest.deliveries import MISSING_FILE, Delivery, full_refresh
 from ordermart.ingest.replication import copy_database
 from ordermart.models.warehouse import MARTS, MODELS, Warehouse, measure_marts, register_views
 from ordermart.plans.audit import Audit, audit_models, rebuild_report, rebuild_selected
 from ordermart.plans.build import write_marts
 from ordermart.plans.incremental import LOOKUP_ORDERS, ORDER_FACT, customer_summary
+from ordermart.plans.preview import preview_changes
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
-from ordermart.quality.source_checks import validate_source
+from ordermart.quality.source_checks import validate_database, validate_source
 from ordermart.reports.dashboard import MEASURES, dashboard_measure
 from ordermart.session import build_session
 from ordermart.sources.database import Database
@@ -51,19 +52,22 @@ class Commands:
     options: argparse.Namespace
 
     def load(self) -> int:
-        """Load a CSV delivery into the raw tables, all or nothing."""
-        delivery = Delivery(self.spark, self.options.delivery)
+        """Load a CSV delivery into the raw tables, all or nothing. Every table needs a file."""
+        delivery = Delivery(self.spark, self.options.delivery, self.options.empty_missing)
         self._show(delivery.summary())
+        for file in delivery.files.unmatched_files:
+            print(f"not loaded, as it belongs to no table: {file}")
         if full_refresh(delivery, self._destination.raw()):
             return SUCCESS
-        self._show(delivery.faults)
+        if delivery.outcome == MISSING_FILE:
+            print(f"refused, as there is no file for {', '.join(delivery.missing_tables)}; see --empty-missing")
+        else:
+            self._show(delivery.faults)
         return REFUSED
 
     def copy(self) -> int:
         """Copy the source tables from the operational database into the raw tables."""
-        properties = json.loads(self.options.properties.read_text()) if self.options.properties else {}
-        database = Database(self.options.url, self.options.schema, properties, {ORDERS.name: self.options.orders_table})
-        copy_database(database, self._destination.raw())
+        copy_database(self._database, self._destination.raw())
         return SUCCESS
 
     def adopt(self) -> int:
@@ -78,7 +82,7 @@ class Commands:
 
     def validate(self) -> int:
         """Report the source checks. They are advisory, so failures don't change the exit status."""
-        self._show(validate_source(self._raw))
+        self._show(validate_database(self.spark, self._database) if self.options.url else validate_source(self._raw))
         return SUCCESS
 
     def quarantine(self) -> int:
@@ -107,6 +111,12 @@ class Commands:
         store = self._destination.candidate()
         return self._verdict(audit_models(Warehouse(self._raw, store), store))
 
+    def preview(self) -> int:
+        """List the rows that publishing the candidate marts would insert, delete and update."""
+        stores = self._destination
+        self._show(preview_changes(stores.published(), stores.candidate(), stores.preview()))
+        return SUCCESS
+
     def publish(self) -> int:
         """Build and test the marts, and show them to readers only if every rule passes."""
         return self._verdict(publish_checked(self._raw, self._destination, run_id=self.options.run_id).audit)
@@ -165,6 +175,11 @@ class Commands:
     def _destination(self) -> Destination:
         return Destination(self.spark, self.options.warehouse)
 
+    @property
+    def _database(self) -> Database:
+        properties = json.loads(self.options.properties.read_text()) if self.options.properties else {}
+        return Database(self.options.url, self.options.schema, properties, {ORDERS.name: self.options.orders_table})
+
     @property
     def _raw(self) -> Mapping[str, DataFrame]:
         if self.options.exports:
@@ -199,15 +214,19 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--kept", action="store_true", help="read the rows that passed quarantine instead")
         return sub
 
-    command(Commands.load).add_argument("delivery", help="folder with <table>.csv files or <table>/ folders")
-    copy = command(Commands.copy)
+    load = command(Commands.load)
+    load.add_argument("delivery", help="folder with <table>.csv files or <table>/ folders")
+    load.add_argument("--empty-missing", action="store_true", help="empty the tables that have no file")
+    copy, validate = command(Commands.copy), command(Commands.validate, reads_raw=True)
     copy.add_argument("url", help="JDBC address of the database")
-    copy.add_argument("--schema", help="database schema that holds the tables")
-    copy.add_argument("--orders-table", default=ORDERS.name, help="the database's name for the orders")
-    copy.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
+    validate.add_argument("--database", dest="url", help="check the database at this JDBC address instead")
+    for sub in (copy, validate):
+        sub.add_argument("--schema", help="database schema that holds the tables")
+        sub.add_argument("--orders-table", default=ORDERS.name, help="the database's name for the orders")
+        sub.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
     command(Commands.adopt).add_argument("exports", help="folder of <table>.parquet exports")
     sync = command(Commands.sync)
-    for method in (Commands.validate, Commands.quarantine, Commands.test):
+    for method in (Commands.quarantine, Commands.test):
         command(method, reads_raw=True)
     for method in (Commands.build, Commands.publish):
         command(method, reads_raw=True).add_argument("--run-id", help="name under which progress is recorded")

@@ -35,9 +35,10 @@ def numbered_loads(archive: DataFrame, table: SourceTable) -> DataFrame:
     A load in which one of this table's records is unreadable gives no rows at all.
     """
     records = materialize(_inspect(archive.where(F.col("table_name") == table.name)))
-    spoiled = records.where("reason IS NOT NULL").select("load_number").distinct()
+    # Loads are few and each is huge, so a join on their number would send a whole load to one task.
+    spoiled = [load for (load,) in records.where("reason IS NOT NULL").select("load_number").distinct().collect()]
     order = ("file_name", "record_number", "record_id")
-    rows = typed_rows(records.join(spoiled, "load_number", "left_anti"), table, "load_number", *order)
+    rows = typed_rows(records.where(~F.col("load_number").isin(spoiled)), table, "load_number", *order)
     return add_identity(rows, table.identity, order, keys=["load_number"]).select("load_number", *table.columns)
 
 

@@ -25,10 +25,11 @@ def _constrained_parts(table: SourceTable, values: Mapping[str, str]) -> str:
     )
 
 
-def _violations(rows: DataFrame, parts: str, carried: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    # The keys are needed twice, to count and to flag them; storing them saves parsing every record again.
+def _violations(rows: DataFrame, parts: str, carried: Sequence[str], scope: Sequence[str], stored: bool) -> DataFrame:
     suspects = rows.selectExpr(*carried, f"inline(array({parts}))")
-    suspects = materialize(suspects.where("whole_key IS NOT NULL OR required OR state_length"))
+    suspects = suspects.where("whole_key IS NOT NULL OR required OR state_length")
+    # The keys are needed twice, to count and to flag them; storing them saves parsing every record again.
+    suspects = suspects if stored else materialize(suspects)
     judged = flag_repeats(suspects, [*scope, "whole_key"], "primary_key")
     verdicts = judged.unpivot(list(carried), ["required", "primary_key", "state_length"], "violation", "is_broken")
     return verdicts.where("is_broken").drop("is_broken")
@@ -39,13 +40,16 @@ def check_constraints(rows: DataFrame, table: SourceTable) -> DataFrame:
 
     A violation is 'required', 'primary_key' (on every row that shares a key) or 'state_length'.
     """
-    return _violations(rows, _constrained_parts(table, {name: name for name in table.columns}), rows.columns, ())
+    parts = _constrained_parts(table, {name: name for name in table.columns})
+    return _violations(rows, parts, rows.columns, (), stored=False)
 
 
-def check_record_constraints(inspected: DataFrame, carried: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    """`check_constraints` for the readable CSV records of all tables at once.
+def check_record_constraints(
+    inspected: DataFrame, carried: Sequence[str], scope: Sequence[str], stored: bool = False
+) -> DataFrame:
+    """`check_constraints` for the readable CSV records of all tables at once, which may be `stored` already.
 
     Keys must be unique within the `scope` columns, which have to be among the `carried` ones.
     """
     parts = per_table(lambda table: _constrained_parts(table, typed_values(table)))
-    return _violations(inspected.where(F.isnull("reason")), parts, carried, scope)
+    return _violations(inspected.where(F.isnull("reason")), parts, carried, scope, stored)

@@ -1,52 +1,83 @@
 """Load a full CSV delivery of the nine source tables, all or nothing."""
 
+import logging
 from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ordermart.ingest.constraints import check_record_constraints
-from ordermart.operators.frames import add_up, count_rows, labels, literal_rows
+from ordermart.operators.frames import add_up, count_rows, literal_rows
 from ordermart.operators.ordered import add_identity
 from ordermart.scratch import materialize
 from ordermart.session import concurrently
-from ordermart.sources.csv_files import read_records
-from ordermart.sources.csv_text import inspect_records, typed_rows
+from ordermart.sources.csv_files import CsvFolder
+from ordermart.sources.csv_text import typed_rows
 from ordermart.sources.schemas import SOURCES
 from ordermart.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
+ACCEPTED, MISSING_FILE, BAD_RECORDS = "accepted", "missing_file", "bad_records"
 POSITION = ("file_name", "line_number")
-REPORT_COLUMNS = (
-    "load_number int, table_name string, record_count bigint, unreadable_count bigint, "
-    "violating_count bigint, load_accepted boolean, rows_after bigint"
+SUMMARY_COLUMNS = (
+    "table_name string, file_count bigint, record_count bigint, unreadable_count bigint, violating_count bigint"
 )
+REPORT_COLUMNS = f"load_number int, {SUMMARY_COLUMNS}, outcome string, rows_after bigint"
 
 
 class Delivery:
     """The CSV files under `folder`, parsed and checked once.
 
     `faults` lists each record that is unreadable or breaks a constraint. Orphans and negative amounts
-    are not faults: they load, and the source checks report them afterwards.
+    are not faults: they load, and the source checks report them afterwards. `missing_tables` have no file,
+    not even one with only a header. Unless `allow_missing` says that they are meant to be emptied, that is
+    taken for a broken export.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._records = materialize(inspect_records(read_records(spark, folder)), "table_name")
-        where = ("table_name", *POSITION)
+    def __init__(self, spark: SparkSession, folder: str, allow_missing: bool = False):
+        self.files, self._allow_missing = CsvFolder(spark, folder), allow_missing
+        self.missing_tables = [name for name in SOURCES if not self.files.file_counts[name]]
+        if self.missing_tables:
+            log.warning("%s has no file for %s", folder, ", ".join(self.missing_tables))
+        for file in self.files.unmatched_files:
+            log.warning("%s belongs to no table and is not loaded", file)
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        return self.files.records()
+
+    @cached_property
+    def faults(self) -> DataFrame:
+        where = ("table_name", *POSITION, "last_line_number")
         unreadable = self._records.where("reason IS NOT NULL").select(*where, "reason", "column_name")
-        violating = check_record_constraints(self._records, where, scope=["table_name"])
-        self.faults = materialize(unreadable.unionByName(violating, allowMissingColumns=True))
+        violating = check_record_constraints(self._records, where, scope=["table_name"], stored=True)
+        return materialize(unreadable.unionByName(violating, allowMissingColumns=True))
 
     @cached_property
+    def outcome(self) -> str:
+        """What loading this delivery comes to. A missing file is noticed without parsing any record."""
+        if self.missing_tables and not self._allow_missing:
+            return MISSING_FILE
+        return ACCEPTED if self.faults.isEmpty() else BAD_RECORDS
+
+    @property
     def is_acceptable(self) -> bool:
-        return self.faults.isEmpty()
+        return self.outcome == ACCEPTED
 
     def summary(self) -> DataFrame:
-        """For each source table, its records and how many of them are unreadable or break a constraint."""
+        """For each source table, its files, its records, and how many of those are unreadable or break a constraint.
+
+        The records of a delivery that is refused for a missing file are not counted.
+        """
+        files = [(name, self.files.file_counts[name], None, None, None) for name in SOURCES]
+        tables = literal_rows(self.files.spark, files, SUMMARY_COLUMNS)
+        if self.outcome == MISSING_FILE:
+            return tables
         records = self._records.selectExpr(
             "table_name", "1 AS record_count", "int(reason IS NOT NULL) AS unreadable_count"
         )
         violating = self.faults.where("violation IS NOT NULL").select("table_name", *POSITION).distinct()
-        tables = labels(records.sparkSession, SOURCES, "table_name")
         return add_up([tables, records, violating.selectExpr("table_name", "1 AS violating_count")], "table_name")
 
     def table(self, name: str) -> DataFrame:
@@ -59,7 +90,7 @@ class Delivery:
 
 
 def full_refresh(delivery: Delivery, store: TableStore) -> bool:
-    """Replace all nine tables together if the delivery has no fault. Returns whether it was accepted.
+    """Replace all nine tables together if the delivery is acceptable. Returns whether it was accepted.
 
     A table without records is emptied. A rejected or interrupted load leaves the store as it was.
     """
@@ -68,14 +99,14 @@ def full_refresh(delivery: Delivery, store: TableStore) -> bool:
     return delivery.is_acceptable
 
 
-def load_deliveries(folders: Mapping[int, str], store: TableStore) -> DataFrame:
+def load_deliveries(folders: Mapping[int, str], store: TableStore, allow_missing: bool = False) -> DataFrame:
     """Load numbered deliveries in ascending order, and report on each load and table.
 
-    Next to its `summary`, a row tells whether the load was accepted and the `rows_after` it in the store.
+    Next to its `summary`, a row has the load's `outcome` and the `rows_after` it in the store.
     """
 
     def check(number: int) -> tuple[Delivery, list[Row]]:
-        delivery = Delivery(store.spark, folders[number])
+        delivery = Delivery(store.spark, folders[number], allow_missing)
         return delivery, delivery.summary().collect()
 
     def stored_rows() -> dict[str, int]:
@@ -84,7 +115,7 @@ def load_deliveries(folders: Mapping[int, str], store: TableStore) -> DataFrame:
     # Deliveries are checked side by side; only making them current has to happen in order.
     report, rows_after = [], stored_rows()
     for number, (delivery, summary) in concurrently(store.spark, check, sorted(folders)).items():
-        if accepted := full_refresh(delivery, store):
+        if full_refresh(delivery, store):
             rows_after = stored_rows()
-        report += [(number, *table, accepted, rows_after.get(table.table_name, 0)) for table in summary]
+        report += [(number, *table, delivery.outcome, rows_after.get(table.table_name, 0)) for table in summary]
     return literal_rows(store.spark, report, REPORT_COLUMNS)

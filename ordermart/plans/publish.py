@@ -51,6 +51,10 @@ class Destination:
         """What readers use: the marts of the latest build that passed."""
         return TableStore(self.spark, f"{self.root}/published")
 
+    def preview(self) -> TableStore:
+        """The differences between the published and the candidate marts, as last listed."""
+        return TableStore(self.spark, f"{self.root}/preview")
+
     def restore(self, version: int) -> None:
         """Show readers the marts of an earlier publication again; publications are numbered from 1."""
         published = self.published()
@@ -65,7 +69,7 @@ class Destination:
         A running job's uncommitted output is listed too, so only act on this while no job runs.
         """
         published, quarantine = self.published(), self.quarantine()
-        stores = [self.raw(), self.candidate(), quarantine.kept, quarantine.held, published]
+        stores = [self.raw(), self.candidate(), self.preview(), quarantine.kept, quarantine.held, published]
         recent = [published.at(version) for version in range(published.version, 0, -1)[:keep_publications]]
         needed = stores + recent + update_bases(self.candidate()) + resumable_sources(self.candidate())
         # Folders are told apart by their random names, because one location can be spelt in several ways.

@@ -10,6 +10,7 @@ from ordermart.operators.frames import count_rows, union_all
 from ordermart.plans.audit import Audit, audit_models
 from ordermart.plans.build import BuildStopped, finished_marts, run_status, write_marts
 from ordermart.plans.incremental import CUSTOMER_ORDERS, LOOKUP_ORDERS, ORDER_FACT, customer_summary
+from ordermart.plans.preview import preview_changes
 from ordermart.plans.publish import Destination, publish_checked, sync_and_publish
 from ordermart.quality import reconciliation
 from ordermart.quality.catalogue import MART_RULES
@@ -17,6 +18,8 @@ from ordermart.quality.rules import run_checks
 from ordermart.scratch import work_folder
 from ordermart.sources.exports import Exports, adopt_exports
 from ordermart.sources.logs import stream_both_logs
+from ordermart.sources.schemas import SOURCES
+from ordermart.sources.store import TableStore
 from ordermart.streaming.sync import sync_incremental
 
 
@@ -134,3 +137,17 @@ def incremental_customer_summary(spark: SparkSession, data_dir: str, output: str
     update()
     sync_incremental(stream_both_logs(spark, data_dir), raw)
     return update()
+
+
+def preview_mart_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Sync, build candidate marts, and list how they differ from the published ones, which stay as they are.
+
+    If nothing is published yet, the marts from before the sync are stored apart and take that place.
+    """
+    destination = _destination(spark, output)
+    raw, candidate = adopt_exports(destination.raw(), data_dir, set(SOURCES) - {"geolocation"}), destination.candidate()
+    published = destination.published() or TableStore(spark, f"{destination.root}/baseline")
+    write_marts(raw, published, [mart for mart in MARTS if mart not in published])
+    sync_incremental(stream_both_logs(spark, data_dir), raw)
+    write_marts(raw, candidate)
+    return preview_changes(published, candidate, destination.preview())

@@ -5,12 +5,13 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.warehouse import Warehouse
-from ordermart.quality import reconciliation, source_checks
+from ordermart.quality import addresses, reconciliation, source_checks
 from ordermart.quality.catalogue import DERIVED_KEY_RULES, INTERMEDIATE_RULES, MART_RULES, STAGING_RULES
 from ordermart.quality.profile import profile_columns
 from ordermart.quality.quarantine import Quarantine
 from ordermart.quality.rules import AcceptedValues, Relationship, failing_values, run_checks
 from ordermart.quality.timeline import timeline_faults
+from ordermart.reports.places import area_names
 from ordermart.scratch import work_folder
 from ordermart.sources.exports import Exports
 from ordermart.sources.store import TableStore
@@ -97,3 +98,10 @@ def quarantine_source_rows(spark: SparkSession, data_dir: str, output: str | Non
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls and untidy text, and estimate distinct values, in every source column."""
     return profile_columns(Exports(spark, data_dir).open())
+
+
+def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill and respell the cities and states of customers and sellers from their postal areas, and flag conflicts."""
+    models = Warehouse.from_exports(spark, data_dir)
+    customers, sellers, geolocation = models.pick("stg_customers", "stg_sellers", "stg_geolocation")
+    return addresses.repair_addresses(customers, sellers, area_names(geolocation))

@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import joined_key
 from ordermart.operators.checks import Bounds, check_not_null, orphan_rows, out_of_range_rows
 from ordermart.operators.frames import union_all
 from ordermart.quality.rules import NoRows, Relationship, run_checks
+from ordermart.scratch import materialize
+from ordermart.sources.database import Database, read_tables
 from ordermart.sources.schemas import GEOLOCATION, MONEY, REVIEW_SCORES, SOURCES
 
 
@@ -78,6 +80,14 @@ def validate_source(raw: Mapping[str, DataFrame]) -> DataFrame:
     return run_checks(raw, rules).selectExpr("rule AS check_name", "failures AS failed_rows").orderBy("check_name")
 
 
+def validate_database(spark: SparkSession, database: Database) -> DataFrame:
+    """`validate_source` on the operational database as it is now, to catch faults before they are replicated.
+
+    Ids are compared in Spark, so exactly, even if the database itself would ignore case or trailing spaces.
+    """
+    return materialize(validate_source(read_tables(spark, database, LINKED_TABLES))).orderBy("check_name")
+
+
 def list_orphans(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The rows behind the orphan checks, each with the id that found no parent."""
     return union_all(

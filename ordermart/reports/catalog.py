@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import period_start
 from ordermart.functions.money import or_zero, ratio, total_or_zero
-from ordermart.functions.orders import HANDED_OVER, is_delivered
+from ordermart.functions.orders import HANDED_OVER, PURCHASED, is_delivered
 from ordermart.models.intermediate import CATEGORY, ENGLISH_CATEGORY
-from ordermart.operators.frames import lookup
+from ordermart.operators.frames import add_up, lookup
 from ordermart.scratch import materialize
 
 
@@ -90,3 +91,35 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame)
     counts = [name for name in scores.columns if name not in ("seller_id", "average_review_score")]
     scorecards = sellers.select("seller_id", "seller_state").join(scores, "seller_id", "left")
     return scorecards.withColumns({name: or_zero(name) for name in counts})
+
+
+def revenue_bridge(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's change in delivered revenue from one month to the next, taken apart by its causes.
+
+    Products that began or ceased to sell give the gained and the lost revenue. For the others, the change in
+    units at the earlier mean price is the volume effect, and the rest is the price effect.
+    """
+    months = orders.where(is_delivered()).select("order_id", period_start("month", PURCHASED).alias("month")).dropna()
+    sold = materialize(
+        lookup(items.where("price IS NOT NULL"), months, "order_id", "inner")
+        .groupBy("product_id", "month")
+        .agg(F.count("*").alias("units"), total_or_zero("price").alias("revenue"))
+    )
+    earlier = sold.where(F.col("month") < sold.agg(F.max("month")).scalar()).selectExpr(
+        "product_id", "add_months(month, 1) AS month", "units AS previous_units", "revenue AS previous_revenue"
+    )
+    compared = add_up([sold.where(F.col("month") > sold.agg(F.min("month")).scalar()), earlier], "product_id", "month")
+    # Rounded by whole-number division, since a decimal quotient would be rounded twice.
+    cents = "(CAST(units - previous_units AS decimal(13,0)) * CAST(previous_revenue * 100 AS decimal(22,0)))"
+    volume = f"((2 * {cents} + int(sign({cents})) * previous_units) div (2 * previous_units)) * 0.01"
+    effects = compared.join(products, "product_id", "left").selectExpr(
+        CATEGORY,
+        "month AS month_start",
+        "previous_revenue",
+        f"IF(units > 0 AND previous_units > 0, {volume}, 0) AS volume_effect",
+        "IF(units > 0 AND previous_units > 0, revenue - previous_revenue - volume_effect, 0) AS price_effect",
+        "IF(previous_units = 0, revenue, 0) AS gained_revenue",
+        "IF(units = 0, previous_revenue, 0) AS lost_revenue",
+        "revenue",
+    )
+    return add_up([effects], CATEGORY, "month_start")

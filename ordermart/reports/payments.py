@@ -1,16 +1,18 @@
-"""How orders are paid, and where payments and items disagree."""
+"""How orders are paid, what was paid for each item, and where payments and items disagree."""
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import period_start
 from ordermart.functions.money import TOTAL_TYPE, or_zero, ratio, total_or_zero
 from ordermart.functions.orders import PURCHASED, is_delivered
 from ordermart.models.intermediate import with_item_value
-from ordermart.operators.frames import lookup
+from ordermart.operators.frames import add_up, lookup
+from ordermart.operators.ordered import Total, scan, slice_in_order
 from ordermart.quality.reconciliation import TOLERANCE
+from ordermart.scratch import materialize
 
 
 def payment_method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -58,3 +60,36 @@ def paid_versus_billed(
             finding.alias("finding"),
         )
     )
+
+
+def _cents(amount: Column) -> Column:
+    return (amount * 100).cast("decimal(24,0)")
+
+
+def allocate_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's paid value split over its items in proportion to their value, adding up to the cent.
+
+    Shares are rounded down, and the cents left over go to the largest remainders, earlier items first. An item
+    with an unknown or negative value gets nothing, unless the whole order is so and is split evenly. Payments
+    of an order without items keep a row of their own.
+    """
+    ids = ["order_id", "order_item_id", "product_id", "seller_id"]
+    weight = F.greatest(_cents(F.col("total_item_value")), F.lit(0)).cast("decimal(13,0)")
+    weighted = with_item_value(items).select(*ids, weight.alias("weight"))
+    billed = weighted.selectExpr("order_id", "weight AS order_weight", "1 AS item_count")
+    orders = materialize(add_up([billed, payments.selectExpr("order_id", "payment_value AS paid")], "order_id"))
+    whole = F.expr("CAST(IF(order_weight = 0, item_count, order_weight) AS decimal(20,0))")
+    claim = _cents(F.abs("paid")) * F.expr("IF(order_weight = 0, 1, weight)")
+    shares = lookup(weighted, orders, "order_id", "inner").select(
+        *ids,
+        F.signum("paid").cast("int").alias("sign"),
+        whole.alias("whole"),
+        ((claim - claim % whole) / whole).cast("decimal(24,0)").alias("cents"),
+        (-(claim % whole)).alias("shortfall"),
+    )
+    order = ["shortfall", "order_item_id"]
+    totals = {"rank": Total(F.lit(1)), "left_over": Total(-F.col("shortfall"), running=False)}
+    ranked = scan(slice_in_order(shares, ["order_id"], order), ["order_id"], order, totals)
+    value = F.expr("sign * (cents + int(rank * whole <= left_over)) / 100").cast(TOTAL_TYPE)
+    itemless = orders.where("item_count = 0").selectExpr("order_id", "paid AS allocated_value")
+    return ranked.select(*ids, value.alias("allocated_value")).unionByName(itemless, allowMissingColumns=True)

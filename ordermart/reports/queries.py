@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.models.marts import mart_customer_summary, mart_daily_sales
 from ordermart.models.warehouse import Warehouse
-from ordermart.reports import catalog, customers, delivery, estimates, payments, places, sales
+from ordermart.reports import catalog, customers, delivery, estimates, payments, places, revisions, sales
 from ordermart.scratch import materialize
+from ordermart.sources.exports import read_source
+from ordermart.sources.logs import as_detail_log, changes_of
 from ordermart.sources.store import TableStore
 
 
@@ -145,3 +147,24 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and sellers that account for about half a percent of all units or more."""
     return estimates.best_sellers(Warehouse.from_exports(spark, data_dir)["stg_order_items"])
+
+
+def allocate_payments_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid for each item, so that paid revenue can be reported by product, category and seller."""
+    models = Warehouse.from_exports(spark, data_dir)
+    return payments.allocate_payments(*models.pick("stg_order_items", "stg_order_payments"))
+
+
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, explained by volume, price, and products gained and lost."""
+    models = Warehouse.from_exports(spark, data_dir)
+    return catalog.revenue_bridge(*models.pick("stg_order_items", "stg_orders", "stg_products"))
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sync revised the orders and revenue reported for each day."""
+    names = ("shop_orders", "order_payments", "order_changes", "detail_changes")
+    orders, paid, order_log, detail_log = (read_source(spark, data_dir, name) for name in names)
+    order_changes = changes_of(as_detail_log(order_log), "shop_orders", "synced_at")
+    payment_changes = changes_of(detail_log, "order_payments", "synced_at")
+    return revisions.sales_restatements(orders, paid, order_changes, payment_changes)

@@ -1,14 +1,18 @@
 """A folder of CSV files as records, read in parallel even when quoted text spans lines.
 
-Spark's multi-line reader gives a whole file to one task. Here files are split like any text, and a
-running count of quote characters tells which lines belong together. Only the tables that do have such
-lines are shuffled for that.
+Spark's multi-line reader gives a whole file to one task. Here files are split like any text, and most are
+parsed straight from that scan. Only the files that do have quoted line breaks are shuffled, so that a running
+count of quote characters can tell which lines belong together.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import lookup, union_all
+from ordermart.files import Files
+from ordermart.operators.frames import broadcast_if_few, lookup, union_all
 from ordermart.operators.ordered import SLICE, Total, scan
 from ordermart.scratch import materialize
 from ordermart.sources.csv_text import has_open_quote, inspect_records, typed_rows
@@ -16,74 +20,114 @@ from ordermart.sources.schemas import SOURCES, SourceTable
 
 # Other names under which exports deliver a table.
 ALIASES = {"orders": "shop_orders", "product_category_name_translation": "product_category_translation"}
+_NAMES = "|".join([*SOURCES, *ALIASES])
 
-# A table is `<table>.csv`, `<shop>_<table>_dataset.csv`, or the files in a folder `<table>` or `<label>=<table>`.
-TABLE_IN_PATH = rf"[/=](?:\w+_(?=\w+_dataset\.))?({'|'.join([*SOURCES, *ALIASES])})(/[^/]+|(_dataset)?\.csv(\.\w+)?)$"
+# Within a delivery, a table is `<table>.csv`, `<table>_<number>.csv` or `<shop>_<table>_dataset.csv`. Any other
+# file belongs to the nearest folder above it that is called `<table>` or `<label>=<table>`.
+TABLE_IN_NAME = rf"/(?:\w+_(?=\w+_dataset\.))?({_NAMES})(?:_dataset|[-_]\d[-_\d]*)?\.(?i:csv)(?:\.\w+)?$"
+TABLE_IN_FOLDER = rf".*[/=]({_NAMES})/"
+FILE_SYSTEM = "^[^:/]+:(//[^/]*)?"
 UNKNOWN_TABLE = "unknown"
 
-# A quote that stays open for longer than this is a stray one, and makes its record unreadable.
+# A record is held in memory whole. A longer one, most likely caused by a stray quote, is reported instead.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+SPLIT = ["file_name", SLICE]
+VERDICT_COLUMNS = ("fields", "reason", "column_name")
 
-def _stored_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files; `toggles` marks those that open or close a quote.
 
-    Spark sizes splits by the cores it has at the moment, so two scans may cut a file differently. The
-    lines are stored to fix their split and `position` once.
-    """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", TABLE_IN_PATH, 1).alias("table_name"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-        has_open_quote("value").cast("int").alias("toggles"),
-    )
-    return materialize(lines.replace({**ALIASES, "": UNKNOWN_TABLE}, subset="table_name"), "table_name")
+def _table_name(spark: SparkSession, folder: str) -> Column:
+    """The table of each file, judged only by its path below `folder`."""
+    depth = re.sub(FILE_SYSTEM, "", Files(spark).absolute(folder)).rstrip("/").count("/")
+    below = F.regexp_replace("_metadata.file_path", f"{FILE_SYSTEM}(/[^/]+){{{depth}}}", "")
+    found = [F.nullif(F.regexp_extract(below, pattern, 1), F.lit("")) for pattern in (TABLE_IN_NAME, TABLE_IN_FOLDER)]
+    return F.coalesce(*found, F.lit(UNKNOWN_TABLE))
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Positions are consecutive within a split, so one `shift` per split turns them into line numbers."""
-    split = ["file_name", SLICE]
+    """Positions are consecutive within a split, so one `shift` per split turns them into line numbers.
+
+    Spark sizes splits by the cores it has at the moment, so two scans may cut a file differently. The lines
+    must therefore be stored ones.
+    """
     last_line = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy(SLICE))
-    shifts = lines.groupBy(split).agg((last_line - F.max("position")).alias("shift"))
+    shifts = lines.groupBy(SPLIT).agg((last_line - F.max("position")).alias("shift"))
     # Stored, the shifts have a known size, by which Spark decides whether to broadcast them.
-    return lines.join(materialize(shifts), split).withColumn("line_number", F.col("position") + F.col("shift"))
+    return lines.join(materialize(shifts), SPLIT).withColumn("line_number", F.col("position") + F.col("shift"))
 
 
 def _join_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Put multi-line records together. Of one that never ends, the first line stands for the whole."""
+    """Put multi-line records together. One that never ends is its first line, and one too long has no text."""
     record = ["table_name", "file_name", "span"]
     lines = lines.withColumn("span", F.expr("(toggled + 1) div 2"))
-    is_whole = (F.sum("toggles") == 2) & (F.sum(F.octet_length("text") + 1) <= max_record_bytes)
-    spans = lines.groupBy(record).agg(is_whole.alias("is_whole"))
-    pieces = lookup(lines, spans, record).where("is_whole OR (toggles = 1 AND toggled % 2 = 1)")
-    in_order = F.sort_array(F.collect_list(F.struct("line_number", "text")))
-    return (
-        pieces.groupBy(record)
-        .agg(F.min("line_number").alias("line_number"), F.array_join(in_order["text"], "\n").alias("text"))
-        .drop("span")
+    spans = lines.groupBy(record).agg(
+        F.expr("sum(toggles) = 2 AS is_closed"),
+        F.expr(f"sum(octet_length(record_text) + 1) <= {max_record_bytes} AS fits"),
+        F.max("line_number").alias("last_line_number"),
     )
+    pieces = lookup(lines, spans, record).where("(is_closed AND fits) OR (toggles = 1 AND toggled % 2 = 1)")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "record_text")))["record_text"], "\n")
+    return pieces.groupBy(*record, "last_line_number").agg(
+        F.min("line_number").alias("line_number"),
+        F.when(F.expr("bool_and(fits OR NOT is_closed)"), text).alias("record_text"),
+    )
+
 
+class CsvFolder:
+    """The non-empty files at any depth under `folder`, or that one file; all of `table` if it is given.
+
+    `file_counts` has the number of files of each table, and `unmatched_files` names those that belong to none.
+    """
 
-def read_records(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """`table_name`, `file_name`, first `line_number` and `record_text` of every record but the headers."""
-    stored = _stored_lines(spark, folder)
-    lines, columns = _with_line_numbers(stored), ("table_name", "file_name", "line_number", "text")
-    multi_line = [name for (name,) in stored.where("toggles = 1").select("table_name").distinct().collect()]
-    parts = [lines.where(~F.col("table_name").isin(multi_line))]
-    if multi_line:
-        quoted = lines.where(F.col("table_name").isin(multi_line))
-        quoted = scan(quoted, ["file_name"], ["position"], {"toggled": Total(F.col("toggles"))})
-        stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
-        parts += [quoted.where(stands_alone), _join_lines(quoted.where(~stands_alone), max_record_bytes)]
-    records = union_all(part.select(*columns) for part in parts).where("line_number > 1")
-    return records.withColumn("record_text", F.expr(r"trim(TRAILING '\r' FROM text)")).drop("text")
+    def __init__(self, spark: SparkSession, folder: str, table: SourceTable | None = None):
+        self.spark = spark
+        self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        files = self._text.groupBy(F.struct("_metadata.file_path").alias("_metadata"))
+        files = files.agg(F.bool_or(has_open_quote("value")).alias("spans_lines")).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            (F.lit(table.name) if table else _table_name(spark, folder)).alias("table_name"),
+            "spans_lines",
+        )
+        self._files = materialize(files.replace(ALIASES, subset="table_name"))
+        # One row for each file, which is less than Spark's own listing of them holds.
+        listed = self._files.collect()
+        self.file_counts = Counter(file.table_name for file in listed)
+        self.unmatched_files = sorted(file.file_name for file in listed if file.table_name == UNKNOWN_TABLE)
+        self._spanning = [file.file_name for file in listed if file.spans_lines]
+
+    def _lines(self, spanning: bool) -> DataFrame:
+        lines = self._text.where(F.col("_metadata.file_path").isin(self._spanning) == spanning).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias(SLICE),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("record_text"),
+        )
+        return lines.join(broadcast_if_few(self._files.drop("spans_lines")), "file_name")
+
+    def records(self, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+        """The stored result of `inspect_records` for all but the headers, with each record's file and lines."""
+
+        def stored(records: DataFrame) -> DataFrame:
+            trimmed = records.withColumn("record_text", F.expr(r"trim(TRAILING '\r' FROM record_text)"))
+            return materialize(inspect_records(trimmed), "table_name")
+
+        parts = [_with_line_numbers(stored(self._lines(spanning=False)))]
+        if self._spanning:
+            lines = self._lines(spanning=True).withColumn("toggles", has_open_quote("record_text").cast("int"))
+            lines = _with_line_numbers(materialize(lines))
+            lines = scan(lines, ["file_name"], ["position"], {"toggled": Total(F.col("toggles"))})
+            stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
+            alone = lines.where(stands_alone).select("table_name", "file_name", "line_number", "record_text")
+            parts.append(stored(union_all([alone, _join_lines(lines.where(~stands_alone), max_record_bytes)])))
+        last_line = F.coalesce(*(["last_line_number"] if self._spanning else []), "line_number")
+        return union_all(parts).where("line_number > 1").select(
+            "table_name", "file_name", "line_number", last_line.alias("last_line_number"), *VERDICT_COLUMNS
+        )
 
 
 def load_csv(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
     """The file or folder `path` as typed rows of one table. An unreadable record raises ValueError."""
-    records = materialize(inspect_records(read_records(spark, path).withColumn("table_name", F.lit(table.name))))
+    records = CsvFolder(spark, path, table).records()
     if fault := records.where("reason IS NOT NULL").drop("fields").first():
         column = f" in {fault.column_name}" if fault.column_name else ""
         raise ValueError(f"{fault.file_name}, line {fault.line_number}: {fault.reason}{column}")

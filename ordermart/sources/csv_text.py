@@ -76,7 +76,7 @@ def _verdict() -> Column:
         IF(field IS NOT NULL AND CASE declared.kind WHEN 'string' THEN FALSE {misfits} END, declared.name, NULL)))"""
     return F.expr(
         f"""transform(array(get({bad_columns}, 0)), bad -> CASE
-            WHEN fields IS NULL THEN struct('open_quote' AS reason, NULL AS column_name)
+            WHEN fields IS NULL THEN struct(IF(has_text, 'open_quote', 'too_long') AS reason, NULL AS column_name)
             WHEN size(fields) != size({per_table(_layout)}) THEN struct('field_count' AS reason, NULL AS column_name)
             ELSE struct(IF(bad IS NULL, NULL, 'bad_value') AS reason, bad AS column_name)
         END)"""
@@ -86,13 +86,14 @@ def _verdict() -> Column:
 def inspect_records(records: DataFrame) -> DataFrame:
     """Replace `record_text` by its `fields`, and say why a record can't be a row of its `table_name`.
 
-    `reason` is 'open_quote', 'field_count', 'bad_value', or null for a readable record. For a bad value,
-    `column_name` is the first column that has one. Records of unknown tables are left out.
+    `reason` is 'open_quote', 'field_count', 'bad_value', 'too_long' for a record whose text was withheld, or
+    null for a readable record. For a bad value, `column_name` is the first column that has one. Records of
+    unknown tables are left out.
     """
     # Filters can't be pushed through generators, so each record is cut and judged only once.
-    known = records.where(F.col("table_name").isin(*SOURCES))
+    known = records.where(F.col("table_name").isin(*SOURCES)).withColumn("has_text", F.isnotnull("record_text"))
     cut = known.withColumn("fields", F.explode(F.array(_fields("record_text")))).drop("record_text")
-    return cut.select("*", F.inline(_verdict()))
+    return cut.select("*", F.inline(_verdict())).drop("has_text")
 
 
 def typed_rows(inspected: DataFrame, table: SourceTable, *carried: str) -> DataFrame:

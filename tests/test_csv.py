@@ -7,11 +7,12 @@ import pytest
 
 from ordermart.cli import main
 from ordermart.ingest.constraints import check_constraints
-from ordermart.ingest.deliveries import Delivery
+from ordermart.ingest.deliveries import Delivery, load_deliveries
 from ordermart.operators.frames import literal_rows
 from ordermart.plans.publish import Destination
-from ordermart.sources.csv_files import load_csv, read_records
+from ordermart.sources.csv_files import CsvFolder, load_csv
 from ordermart.sources.schemas import SELLERS, SOURCES, ddl
+from ordermart.sources.store import TableStore
 from tests.comparison import assert_same_rows
 from tests.sessions import setting
 
@@ -37,7 +38,7 @@ def test_comments_survive_although_splits_cut_through_them(spark, tmp_path, smal
     fields = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in comments]
     records = [f"r,o,{number},,{field},,\n" for number, field in enumerate(fields)]
     files = {"order_reviews/a.csv": "".join(records[:60]), "order_reviews/b.csv": "".join(records[60:])}
-    delivery = Delivery(spark, _write(tmp_path, files))
+    delivery = Delivery(spark, _write(tmp_path, files), allow_missing=True)
     assert delivery.is_acceptable
     assert_same_rows(
         delivery.table("order_reviews").select("review_row_id", "review_score", "review_comment_message"),
@@ -45,11 +46,23 @@ def test_comments_survive_although_splits_cut_through_them(spark, tmp_path, smal
     )
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
-    text = 'a,"stray\n' + "b,c\n" * 50 + 'd,"stray\n' + 'e,"two\nlines"\n' + 'f,"cut off\nhere'
-    records = read_records(spark, _write(tmp_path, {"sellers.csv": text}), max_record_bytes=100)
+def test_a_record_too_long_to_hold_is_reported_as_such_with_its_lines(spark, tmp_path):
+    text = 'a,"stray\n' + "b,c\n" * 50 + 'd,"stray\n' + 'e,1,"two\nlines",\n' + 'f,"cut off\nhere'
+    records = CsvFolder(spark, _write(tmp_path, {"sellers.csv": text})).records(max_record_bytes=100)
     assert_same_rows(
-        records.select("line_number", "record_text"), [(2, 'a,"stray'), (54, 'e,"two\nlines"'), (56, 'f,"cut off')]
+        records.selectExpr("line_number", "last_line_number", "reason", "fields[2]"),
+        [(2, 53, "too_long", None), (54, 55, None, "two\nlines"), (56, 57, "open_quote", None)],
+    )
+
+
+def test_deliveries_load_in_order_and_a_header_alone_empties_a_table(spark, tmp_path):
+    headers = {f"{name}.csv": "" for name in SOURCES}
+    loads = [headers | {"sellers.csv": "s1,,,\n"}, {"sellers.csv": ""}, headers | {"sellers.csv": "x\n"}, headers]
+    folders = {number: _write(tmp_path / str(number), files) for number, files in enumerate(loads, start=1)}
+    report = load_deliveries(folders, TableStore(spark, str(tmp_path / "raw")))
+    assert_same_rows(
+        report.where("table_name = 'sellers'").select("load_number", "unreadable_count", "outcome", "rows_after"),
+        [(1, 0, "accepted", 1), (2, None, "missing_file", 1), (3, 1, "bad_records", 1), (4, 0, "accepted", 0)],
     )
 
 
@@ -57,31 +70,45 @@ def test_a_load_replaces_all_tables_or_none(spark, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     raw = Destination(spark, warehouse).raw
     first = {"sellers.csv": 's1,01037,"",VA\r\n', "customers.csv.gz": "c1,u1,,,\n", "notes.txt": "not a table\n"}
-    assert main(["load", warehouse, _write(tmp_path / "first", first)]) == 0
+    assert main(["load", warehouse, _write(tmp_path / "first", first), "--empty-missing"]) == 0
+    assert "notes.txt" in capsys.readouterr().out
     assert set(raw()) == set(SOURCES) and raw()["customers"].count() == 1
     assert_same_rows(raw()["sellers"], [("s1", 1037, "", "VA")])
 
     loaded = raw().tables
     broken = {"sellers/1.csv": "s2,1,a,VA\n", "sellers/2.csv": "s2,1,a,VA\n", "order_payments.csv": "o,1,cash,1,ten\n"}
-    assert main(["load", warehouse, _write(tmp_path / "broken", broken)]) == 1
+    assert main(["load", warehouse, _write(tmp_path / "broken", broken), "--empty-missing"]) == 1
     printed = capsys.readouterr().out
     assert raw().tables == loaded and printed.count("primary_key") == 2 and "payment_value" in printed
 
-    assert main(["load", warehouse, _write(tmp_path / "last", {"sellers.csv": "s3,,,\n"})]) == 0
+    last = _write(tmp_path / "last", {"sellers.csv": "s3,,,\n"})
+    assert main(["load", warehouse, last]) == 1
+    assert raw().tables == loaded and "no file for customers, geolocation" in capsys.readouterr().out
+    assert main(["load", warehouse, last, "--empty-missing"]) == 0
     assert raw()["customers"].isEmpty()
     assert_same_rows(raw()["sellers"], [("s3", None, None, None)])
 
 
-def test_files_are_matched_to_tables_by_name(spark, tmp_path):
+def test_files_are_matched_by_their_path_within_the_delivery(spark, tmp_path):
     tables = {
         "my_shop_order_items_dataset.csv": "order_items",
         "my_shop_orders_dataset.csv": "shop_orders",
         "product_category_name_translation.csv": "product_category_translation",
         "table=products/part-0.txt": "products",
-        "old_customers.csv": "unknown",
+        "sellers.csv": "sellers",
+        "sellers/2024/part-0.csv": "sellers",
+        "customers_1.csv": "customers",
     }
-    records = read_records(spark, _write(tmp_path, {name: name for name in tables}))
-    assert_same_rows(records.select("record_text", "table_name"), tables.items())
+    files = {name: name for name in [*tables, "old_customers.csv"]}
+    folder = CsvFolder(spark, _write(tmp_path / "sent in" / "orders", files))
+    assert_same_rows(folder.records().selectExpr("fields[0]", "table_name"), tables.items())
+    assert [name.rpartition("/")[2] for name in folder.unmatched_files] == ["old_customers.csv"]
+
+
+def test_lines_of_plain_files_are_numbered_across_splits(spark, tmp_path, small_splits):
+    text = "".join(f"s,{line},a,\n" for line in range(2, 300))
+    records = CsvFolder(spark, _write(tmp_path, {"sellers/a.csv": text, "sellers/b.csv": text})).records()
+    assert_same_rows(records.selectExpr("line_number", "int(fields[1])"), [(line, line) for line in range(2, 300)] * 2)
 
 
 def test_one_file_loads_or_names_its_bad_line(spark, tmp_path):

@@ -1,9 +1,12 @@
 """Reading over JDBC, from the in-process engine that ships with Spark; it needs no server and no port."""
 
+import re
 from decimal import Decimal
 
+from ordermart.cli import main
 from ordermart.operators.frames import literal_rows
 from ordermart.sources.database import Database, extract_jdbc, key_ranges
+from ordermart.sources.exports import Exports
 from ordermart.sources.schemas import PAYMENTS, ddl
 from tests.comparison import assert_same_rows
 
@@ -23,3 +26,15 @@ def test_key_ranges_divide_a_busy_order_and_lose_nothing(spark, tmp_path):
     copied = extract_jdbc(spark, database, PAYMENTS)
     assert copied.rdd.getNumPartitions() == 3
     assert_same_rows(copied, payments)
+
+
+def test_the_source_checks_run_on_the_database_itself(spark, tidy_dir, tmp_path, capsys):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url, tables = "jdbc:derby:memory:source_checks;create=true", dict(Exports(spark, tidy_dir))
+    # The database would take "s2 " for "s2"; the checks don't.
+    tables["sellers"] = tables["sellers"].replace("s2", "s2 ")
+    for name, rows in tables.items():
+        rows.write.jdbc(url, name)
+    assert main(["validate", str(tmp_path / "warehouse"), "--database", url]) == 0
+    assert re.findall(r"(\w+) *\|([1-9])", capsys.readouterr().out) == [("items_without_seller", "3")]
+    assert not (tmp_path / "warehouse").exists()
