@@ -56,6 +56,14 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which adaptive execution is always able to split a hot key of `rows`.
 
@@ -65,11 +73,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     partitioning of its own. Small tables are still broadcast when Spark finds them small enough.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    name, key_hash = unused_name(rows, "_key_hash"), F.xxhash64(*keys)
+    return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [name, *keys], how).drop(name)
 
 
 def fill_dates(days: DataFrame, date: str) -> DataFrame:
