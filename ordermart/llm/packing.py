@@ -1,6 +1,5 @@
 """Tokenizing documents and packing them into training sequences by first-fit decreasing."""
 
-import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -11,14 +10,14 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from ordermart.llm.batches import arrow_schema, encode, record_batch, slices, text_or_empty
-from ordermart.llm.texts import Texts, as_lists, bounds_of, expand, flatten, mix
+from ordermart.llm.batches import arrow_schema, record_batch, slices, text_or_empty
+from ordermart.llm.encoding import Encoder
+from ordermart.llm.texts import bounds_of, expand, mix
 
-# Each distinct word of this much text goes through the tokenizer once.
-BLOCK_BYTES = 32 << 20
-WORDS_PER_CALL = 256
+BLOCK_BYTES = 12 << 20
+# A task remembers the words it has encoded, so small partitions are merged until they hold about this much text.
+TASK_BYTES = 160 << 20
 # A sequence's id is its group's number, followed by this many bits for its number within the group.
 SEQUENCE_BITS = 32
 
@@ -49,51 +48,6 @@ class BinTree:
             self.room[node] = max(self.room[2 * node], self.room[2 * node + 1])
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, as with tokenizers that mark word ends or continuations."""
-    model = json.loads(tokenizer.to_str())["model"]
-    marks_words = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
-    return bool(marks_words) and not tokenizer.encode(" \t\n\x0b\x0c\r", add_special_tokens=False).ids
-
-
-class Encoder:
-    """Token ids of whole texts. Where the tokenizer allows it, each distinct word is encoded only once."""
-
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = _drops_white_space(self.tokenizer)
-        if self.by_word:
-            # No word holds a line feed, so it can end each of the many words of one call.
-            self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        calls = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words) + 1, WORDS_PER_CALL))
-        ids = np.concatenate([self._ids(b"\n".join([*call.to_pylist(), b""]).decode()) for call in calls])
-        ends = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
-        return as_lists(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For one run of rows after another: the rows, their ids, and the bounds of each row's ids."""
-        parts = list(slices(texts))
-        if not self.by_word:
-            for part in parts:
-                ids = [self._ids(text) for text in texts[part].to_pylist()]
-                yield part, np.concatenate(ids), bounds_of(list(map(len, ids)))
-            return
-        words, sizes = zip(*(Texts(texts[part]).words() for part in parts), strict=True)
-        distinct, codes = encode(words)
-        word_ids, starts = self._word_ids(distinct), bounds_of(list(map(len, words)))
-        del words
-        for part, size, start in zip(parts, sizes, starts, strict=False):
-            ids, word_bounds = flatten(word_ids.take(codes[start : start + size.sum()]))
-            yield part, ids, word_bounds[bounds_of(size)]
-
-
 def _tell_copies_apart(keys: np.ndarray, seen: Counter) -> np.ndarray:
     """Give each repeat of a row its own key, so that a much repeated row doesn't swell one group."""
     salts = np.zeros(len(keys), np.int64)
@@ -151,8 +105,12 @@ def pack_sequences(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     # Three bytes a token is only a guess, but all that depends on it is the size of the groups.
-    expected = docs.agg(F.sum(F.ceil((F.octet_length(text_or_empty()) / 3 + 1) / capacity))).first()[0] or 1
-    pieces = _cut(docs, Encoder(tokenizer_file), end_id, capacity, math.ceil(expected / pieces_per_group), seed)
+    size = F.octet_length(text_or_empty())
+    figures = docs.agg(F.sum(size), F.sum(F.ceil((size / 3 + 1) / capacity))).first()
+    total, expected = (figure or 1 for figure in figures)
+    tasks = max(math.ceil(total / TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    groups = math.ceil(expected / pieces_per_group)
+    pieces = _cut(docs.coalesce(tasks), Encoder(tokenizer_file), end_id, capacity, groups, seed)
     schema = pieces.drop("group").schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
