@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import encode, flat_map, text_or_empty
-from ordermart.llm.markup import HEADINGS, Block, read_blocks
+from ordermart.llm.layout import COMMON, EVERYWHERE, UNIQUE, main_text
+from ordermart.llm.markup import Block, read_blocks
 from ordermart.llm.suffix_array import sharing_pages
 from ordermart.llm.texts import Texts, bounds_of, sums_between
 from ordermart.operators.frames import broadcast_if_few, lookup
 from ordermart.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-MAX_LINKED_SHARE = 0.6
 MAX_COVERED_SHARE = 0.7
 
 
@@ -41,62 +41,6 @@ class Repeats(NamedTuple):
     min_article_share: float = 0.75
 
 
-def _declared_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks of the article element with the headline, or else the most text, and a headline before it."""
-    sizes, headed = Counter(), {block.article for block in blocks if block.tag == "h1"}
-    for block in blocks:
-        sizes[block.article] += len(block.text) * (block.linked_share <= MAX_LINKED_SHARE)
-    best = max(sizes.keys() - {0}, key=lambda article: (article in headed, sizes[article], -article), default=0)
-    # A small article element without the headline is a teaser or a reader's comment.
-    if not best or (best not in headed and 0 in headed and 2 * sizes[best] < sizes[0]):
-        return []
-    inside = [block for block in blocks if block.article == best]
-    before = [block for block in blocks[: blocks.index(inside[0])] if block.tag == "h1" and best not in headed]
-    return before[-1:] + inside
-
-
-def _unique_run(blocks: Sequence[Block], unique: Sequence[bool]) -> list[Block]:
-    """The blocks from the headline to the last unique one that is laid out like the text below the headline."""
-    in_main = any(block.in_main for block in blocks)
-    own = [
-        number
-        for number, block in enumerate(blocks)
-        if unique[number] and block.in_main == in_main and (block.linked_share <= MAX_LINKED_SHARE or block.tag == "h1")
-    ]
-    headline = next((number for number in own if blocks[number].tag == "h1"), -1)
-    body = [number for number in own if number > headline] or own
-    if not body:
-        return []
-    sizes = Counter()
-    for number in body:
-        sizes[blocks[number].container] += len(blocks[number].text)
-    # The first container of some weight is the article's, even if a comment below it is longer.
-    enough = max(sizes.values()) / (2 if headline < 0 else 5)
-    first = next(number for number in body if sizes[blocks[number].container] >= enough)
-    last = max(number for number in body if blocks[number].container_style == blocks[first].container_style)
-    same = [number for number, block in enumerate(blocks) if block.container == blocks[first].container]
-    # The article's own paragraphs stay even if some other pages have them too, unless they lie in the page's root.
-    quoted = set(same) if any(block.container != blocks[first].container for block in blocks) else set()
-    start = first if headline < 0 else min(headline, first)
-    return [
-        block
-        for number, block in enumerate(blocks)
-        if (number in quoted and number > headline) or (unique[number] and start <= number <= last)
-    ]
-
-
-def _main_text(blocks: Sequence[Block], common: Sequence[bool], everywhere: Sequence[bool]) -> str:
-    chosen = (
-        _declared_article(blocks)
-        or _unique_run(blocks, [not flag for flag in common])
-        or _unique_run(blocks, [not flag for flag in everywhere])
-        or _unique_run(blocks, [True] * len(blocks))
-    )
-    template = {id(block) for block, flag in zip(blocks, everywhere, strict=True) if flag}
-    prose = [block for block in chosen if block.linked_share <= MAX_LINKED_SHARE or block.tag in HEADINGS]
-    return "\n".join(block.text for block in [block for block in prose if id(block) not in template] or prose)
-
-
 def _copy_classes(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """A number for each page that its copies share: pages with one headline or one text are not distinct."""
     headlines = [tuple(block.text for block in blocks if block.tag == "h1") for blocks in pages]
@@ -119,14 +63,15 @@ def main_texts(pages: Sequence[Sequence[Block]], repeats: Repeats) -> list[str]:
     owners = np.repeat(classes, np.diff(page_ends, prepend=0) + 1)
     sharing = np.delete(sharing_pages(stream, owners, repeats.min_tokens), page_ends + np.arange(len(pages)))
 
-    def covered(share: float, least: int) -> list[bool]:
+    def covered(share: float, least: int) -> np.ndarray:
         boilerplate = sharing >= max(least, share * (classes.max() + 1))
-        return (sums_between(boilerplate, part_bounds) > MAX_COVERED_SHARE * sizes)[1::2].tolist()
+        return (sums_between(boilerplate, part_bounds) > MAX_COVERED_SHARE * sizes)[1::2]
 
     common = covered(repeats.min_share, repeats.min_pages)
     everywhere = covered(repeats.min_article_share, repeats.min_pages + 1)
+    spread = np.select([everywhere, common], [EVERYWHERE, COMMON], UNIQUE).tolist()
     spans = map(slice, block_bounds[:-1], block_bounds[1:])
-    return [_main_text(blocks, common[span], everywhere[span]) for blocks, span in zip(pages, spans, strict=True)]
+    return [main_text(blocks, spread[span]) for blocks, span in zip(pages, spans, strict=True)]
 
 
 def _read(htmls: pa.Array, *others: pa.Array) -> list:

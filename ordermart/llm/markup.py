@@ -15,7 +15,7 @@ BLOCKS = PARAGRAPHS | frozenset(
     "summary table td th tr".split()
 )
 FURNITURE = frozenset(
-    "aside audio button canvas datalist dialog footer form iframe menu nav noscript object script select style svg "
+    "aside audio button canvas datalist dialog footer iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
 # Words by which a class, id or ARIA role commonly names furniture, and names that announce the article.
@@ -26,8 +26,11 @@ FURNITURE_NAMES = frozenset(
     "subscribe widget".split()
 )
 ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)[-_]?(?:body|content|text)\b|(?<!\S)article(?!\S)")
+SITE_HEADER = re.compile(r"(?<!\S)(?:(?:site|main|top)[-_]?)?(?:header|bar)(?!\S)")
 # Classes such as "has-sidebar" or "tag-social" describe an element without saying that it is that thing.
 DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# In a generated name such as "x3ad9f", letters spell words only by chance.
+GENERATED_NAME = re.compile(r"(?<![a-z\d])[a-z]*+\d++[a-z][a-z\d]*")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The start of an element ends the innermost open block if that is one of these.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -46,9 +49,16 @@ class Block(NamedTuple):
     article: int
     in_main: bool
 
+    @property
+    def in_root(self) -> bool:
+        return self.container == 0
+
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    A `suspect` one is a form or is named like furniture. It is dropped unless it turns out to wrap the main part.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -59,6 +69,7 @@ class _Element(NamedTuple):
     in_main: bool = False
     linked: bool = False
     dropped: bool = False
+    suspect: bool = False
 
 
 class _Reader(HTMLParser):
@@ -87,26 +98,28 @@ class _Reader(HTMLParser):
             self._open_tags[tag] += 1
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        _, block_tag, path, container, style, article, in_main, linked, dropped = self._open[-1]
+        _, block_tag, path, container, style, article, in_main, linked, dropped, suspect = self._open[-1]
         self._elements += 1
-        names = ""
-        if attrs and not dropped and tag not in ("html", "body", "main"):
+        names, is_main = "", tag == "main" or attrs.get("role") == "main"
+        if attrs and not (dropped or is_main or tag in ("html", "body")):
             names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).lower()
-            words = set(re.findall("[a-z]+", DESCRIPTION.sub("", re.sub(r"[a-z]*\d+[a-z][a-z\d]*", "", names))))
+            words = set(re.findall("[a-z]+", DESCRIPTION.sub("", GENERATED_NAME.sub("", names))))
             hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
             dropped = hidden or bool(HIDDEN_STYLE.search(attrs.get("style") or ""))
-            dropped |= tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(words)
-        dropped |= tag in FURNITURE or (tag == "header" and not (article or in_main))
+            suspect |= tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(words)
+        is_header = tag == "header" or bool(names and SITE_HEADER.search(names))
+        dropped |= tag in FURNITURE or (is_header and not (article or in_main))
+        suspect = (suspect or tag == "form") and not is_main
         if not article and (tag == "article" or (names and ARTICLE_NAME.search(names))):
             article = self._elements
         if tag in BLOCKS:
             # Cells that lay out a page have different jobs although they look alike.
             look = self._elements if tag == "td" else attrs.get("class")
             block_tag, path = tag, zlib.crc32(f"{tag}.{look}".encode(), path)
-            if tag not in PARAGRAPHS:
+            if tag not in PARAGRAPHS and tag not in ("html", "body"):
                 container, style = self._elements, path
-        in_main |= tag == "main" or attrs.get("role") == "main"
-        return _Element(tag, block_tag, path, container, style, article, in_main, linked or "href" in attrs, dropped)
+        in_main, linked = in_main or is_main, linked or "href" in attrs
+        return _Element(tag, block_tag, path, container, style, article, in_main, linked, dropped, suspect)
 
     def handle_endtag(self, tag: str) -> None:
         # A stray end tag is ignored, and so is that of an inline element which would close a block.
@@ -121,7 +134,7 @@ class _Reader(HTMLParser):
             self._open_tags[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].dropped:
+        if not (self._open[-1].dropped or self._open[-1].suspect):
             self._parts.append(data)
             self._linked += len(data.strip()) * self._open[-1].linked
 

@@ -26,6 +26,9 @@ OPAQUE = """<html><body><div class="c1"><a href="/">Home</a> <a href="/a">All st
 <div class="c3"><h1>{headline}</h1><div class="c4">{paragraphs}<p>Tell your friends about this story today.</p></div>
 <div class="c5"><h3>What readers say</h3><div class="c6"><p>{noise}</p></div></div></div>
 <div class="c7">Page made in {number} ms for the Example Company, all rights reserved.</div></body></html>"""
+NESTED = """<form><div class="content-sidebar-wrap"><div id="header"><h1>The Site</h1></div><main><article>
+<h1>{headline}</h1><div class="k1">{paragraphs}</div><div class="k2"><h2>{number} answers</h2><div><p>{noise}</p></div>
+</div></article></main><div>{short}</div></div></form>"""
 FLAT = """<body><p>Welcome to the oldest page of the valley.<h2>{headline}</h2>{paragraphs}
 <p>Written and kept up by the friends of the valley."""
 TABLE = """<table><tr><td><a href="/">Home</a><br>Opening hours are from nine to five on weekdays.
@@ -59,7 +62,7 @@ def test_suffix_array_and_shared_runs_equal_brute_force(pages, length):
 def test_articles_come_back_whole_from_every_layout(spark):
     writer, rows, expected = Writer(), [], []
     quotation = writer.line(30)
-    for host, template in enumerate([SEMANTIC, OPAQUE, FLAT, TABLE]):
+    for host, template in enumerate([SEMANTIC, OPAQUE, NESTED, FLAT, TABLE]):
         for number in range(40):
             lines = [writer.line(5), *writer.text(6).split("\n"), f"{writer.line()} <R&D> {writer.line()}"]
             if number % 4 == 0 and template != FLAT:
