@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 values, repeated rows and an empty table, with the results that its operator in `ordermart.llm` states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ordermart.llm.packing import pack_sequences
 from ordermart.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_table, tokenizer_file
 from ordermart.llm.repeated_lines import remove_repeated_runs
 from ordermart.scratch import materialize
+from ordermart.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -77,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
