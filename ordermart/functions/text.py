@@ -31,7 +31,8 @@ def joined_key(*columns: str, separator: str = "-") -> Column:
 def sql_literal(value: str | int) -> str:
     """A text or whole number as it is written in a Spark SQL expression."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would take "${...}" for a variable even within quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     return str(value)
 
 

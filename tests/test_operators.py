@@ -99,6 +99,12 @@ def test_a_key_set_picks_exactly_its_rows(spark, monkeypatch, filter_words):
     assert_same_rows(wanted.exclude(rows), rows.where("id % 7 != 0"))
 
 
+def test_a_few_keys_are_matched_exactly_whatever_they_contain(spark):
+    wanted = [(None,), ("",), ("it's",), ("back\\",), ("${env:HOME}",), ("line\nbreak",), ("é🙂",)]
+    rows = literal_rows(spark, [*wanted, ("other",), ("IT'S",)], "name string")
+    assert_same_rows(keys.KeySet(literal_rows(spark, wanted, "name string"), len(wanted)).restrict(rows), wanted)
+
+
 def test_applying_a_diff_gives_the_new_snapshot(spark):
     schema = "id int, text string"
     old = literal_rows(spark, [(1, None), (2, None), (3, "gone"), (4, "a")], schema)
