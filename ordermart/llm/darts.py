@@ -8,6 +8,7 @@ linear in the elements plus the darts, instead of their product.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,27 @@ def similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:
     return common / (left.totals() + right.totals() - common)
 
 
+def similarities_to_all(sets: WeightedSets, probes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the `probes`, its exact similarity to every set. Weights must be whole numbers.
+
+    Each set is reduced to where it differs from the majority. That keeps all distances, and leaves an
+    inverted index with short lists when the sets are much alike.
+    """
+    count, totals = len(sets.bounds) - 1, sets.totals()
+    member, copy = expand(sets.weights)
+    _, units, holders = np.unique(sets.elements[member] + mix(copy), return_inverse=True, return_counts=True)
+    usual = (np.flatnonzero(2 * holders > count)[:, None] * count + np.arange(count)).ravel()
+    held = units * count + expand(np.diff(sets.bounds))[0][member]
+    units, owners = np.divmod(np.setxor1d(held, usual, assume_unique=True), count)
+    lists, sizes = np.searchsorted(units, np.arange(len(holders) + 1)), np.bincount(owners, minlength=count)
+    by_owner, bounds = units[np.argsort(owners)], bounds_of(sizes)
+    for probe in probes:
+        own = by_owner[bounds[probe] : bounds[probe + 1]]
+        unit, place = expand(lists[own + 1] - lists[own])
+        distances = sizes + sizes[probe] - 2 * np.bincount(owners[lists[own][unit] + place], minlength=count)
+        yield (totals + totals[probe] - distances) / (totals + totals[probe] + distances)
+
+
 def _throw(sets: WeightedSets, rank_limits: np.ndarray, size: int) -> np.ndarray:
     """For each set and coordinate, the bits of the least rank that the set hits below its limit.
 

@@ -4,8 +4,9 @@
    share a bucket.
 2. Each node is compared exactly with the most central node of each of its buckets. That joins up nearly every
    group of copies, at a cost linear in its size.
-3. Buckets that still hold several classes are settled exactly. Nodes that share too little with other classes
-   to be linked are ruled out, and the rest are compared across classes. No bucket is capped or skipped.
+3. In a bucket that still holds several classes, the nodes outside the main one are searched for among all its
+   nodes, tile by tile, and only links that join two classes are returned. Before a bucket is cut into many
+   tiles, nodes that provably have no such link are ruled out. No bucket is capped or skipped.
 """
 
 from functools import partial
@@ -17,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import column, flat_map, text_or_empty, unused_name, with_results
-from ordermart.llm.darts import shingles, signatures, similarities
+from ordermart.llm.darts import shingles, signatures, similarities, similarities_to_all
 from ordermart.llm.texts import as_lists, expand, mix
 from ordermart.operators.frames import broadcast_if_few, lookup
 from ordermart.operators.graph import connected_components
 from ordermart.scratch import materialize
 
-# Listing a node's shingles to rule it out costs about as much as comparing it with this many others.
-COMPARISONS_WORTH_PRUNING = 4
+# A tile searches for texts with about this many shingles among as many others.
+TILE_SHINGLES = 1_000_000
+# Once stray nodes are ruled out, a second pass can tell two large neighbouring classes apart.
+PRUNING_PASSES = 2
 
 
 def _digest() -> Column:
@@ -47,6 +50,18 @@ def _list_shingles(width: int, texts: pa.Array, nodes: pa.Array, classes: pa.Arr
     return [pc.take(nodes, owner), pc.take(classes, owner), sets.elements.view(np.int64), sets.weights]
 
 
+def _join_classes(width: int, threshold: float, tile: pa.Table) -> pa.Table:
+    """Links between the classes of a tile that its probes connect, fewer than there are classes."""
+    labels, links = tile["class"].to_numpy().copy(), []
+    probes = np.flatnonzero(tile["is_probe"].to_numpy())
+    found = similarities_to_all(shingles(tile["text"].combine_chunks(), width), probes)
+    for probe, similarity in zip(probes, found, strict=True):
+        others = np.unique(labels[(similarity >= threshold) & (labels != labels[probe])])
+        links += [(labels[probe], other) for other in others]
+        labels[np.isin(labels, others)] = labels[probe]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+
 class _Linker:
     """Finds the classes of the nodes in `members` (`bucket`, `node`, `weight`), whose `texts` are given."""
 
@@ -60,24 +75,25 @@ class _Linker:
         compared = with_results(pairs, ["text_a", "text_b"], partial(_compare, self.width), "similarity double")
         return compared.where(F.col("similarity") >= self.threshold).select("a", "b")
 
-    def _near_in_weight(self, one: str, other: str) -> Column:
-        return F.least(one, other) / F.greatest(one, other) >= self.threshold
-
     def _pairs_with_centres(self) -> DataFrame:
         """Each node with the centres of its buckets. The original of many copies lies in the fullest buckets."""
         reach = self.members.groupBy("node").agg(F.sum("size").alias("reach"))
         ranked = self.members.join(reach, "node")
         centres = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node", "weight")).alias("centre"))
         pairs = lookup(self.members, centres, "bucket", "inner").where("node != centre.node")
-        return pairs.where(self._near_in_weight("weight", "centre.weight")).selectExpr("node AS a", "centre.node AS b")
+        possible = F.expr("least(weight, centre.weight) / greatest(weight, centre.weight)") >= self.threshold
+        return pairs.where(possible).selectExpr("node AS a", "centre.node AS b")
 
     def _mixed(self, members: DataFrame) -> DataFrame:
-        """The members of buckets with several classes, with the `main` class and the number of `others` of each."""
-        classes = members.groupBy("bucket", "class").count()
+        """The members of buckets with several classes, with each bucket's `main` class and its tiles each way."""
+        members = members.select("bucket", "node", "weight", "class")
+        classes = members.groupBy("bucket", "class").agg(F.sum("weight").alias("weight"))
         buckets = classes.groupBy("bucket").agg(
-            F.max(F.struct("count", "class"))["class"].alias("main"), (F.sum("count") - F.max("count")).alias("others")
+            F.expr("max(struct(weight, class)).class AS main"),
+            F.expr(f"ceil(sum(weight) / {TILE_SHINGLES}) AS columns"),
+            F.expr(f"ceil((sum(weight) - max(weight)) / {TILE_SHINGLES}) AS rows"),
         )
-        return materialize(lookup(members.drop("main", "others"), buckets.where("others > 0"), "bucket", "inner"))
+        return materialize(lookup(members, buckets.where("rows > 0"), "bucket", "inner"))
 
     def _pruned(self, members: DataFrame) -> DataFrame:
         """Bound each node's overlap with other classes by the weight it `shares` with any, and drop the hopeless."""
@@ -86,35 +102,36 @@ class _Linker:
         listed = materialize(flat_map(nodes, ["text", "node", "class"], partial(_list_shingles, self.width), schema))
         crossing = listed.groupBy("shingle").agg(F.expr("min(class) < max(class) AS crosses")).where("crosses")
         shared = lookup(listed, crossing, "shingle", "left_semi").groupBy("node").agg(F.sum("count").alias("shares"))
-        bounded = members.drop("shares").join(shared, "node").where(F.expr("shares / weight") >= self.threshold)
-        bounded = materialize(bounded)
-        # A partner also brings words of its own, at least as many as the bucket's least peculiar node has.
+        bounded = materialize(members.join(shared, "node").where(F.expr("shares / weight") >= self.threshold))
+        # A partner also brings shingles of its own, at least as many as the bucket's least peculiar node has.
         least = bounded.groupBy("bucket").agg(F.expr("min(weight - shares) AS least_own"))
         hopeful = F.expr("shares / (weight + least_own)") >= self.threshold
-        return lookup(bounded, least, "bucket", "inner").where(hopeful).drop("least_own")
+        return lookup(bounded, least, "bucket", "inner").where(hopeful)
 
-    def _pairs_across_classes(self, classes: DataFrame) -> DataFrame:
-        """Every pair in a bucket that could still link two classes. A bucket of two was settled by its centre."""
+    def _links_across(self, classes: DataFrame) -> DataFrame:
+        """The links between classes that the centres missed. A bucket of two was settled by its centre."""
         members = self.members.where("size > 2").join(classes, "node", "left")
-        members = self._mixed(members.selectExpr("bucket", "node", "weight", "nvl(class, node) class", "weight shares"))
-        before = None
-        while True:
-            partners = members.groupBy("node").agg(F.max("others").alias("partners"))
-            nodes, work = partners.selectExpr("count(*)", "sum(partners)").first()
-            if not nodes or work <= COMPARISONS_WORTH_PRUNING * nodes or (before and work > before / 2):
+        members = self._mixed(members.withColumn("class", F.nvl("class", "node")))
+        for _ in range(PRUNING_PASSES):
+            if (crowded := members.where("rows > 1")).isEmpty():
                 break
-            members, before = self._mixed(self._pruned(members)), work
-        strays = members.where("class != main").selectExpr("bucket", "struct(node, class, weight, shares) AS stray")
-        pairs = lookup(members, strays, "bucket", "inner").where("class = main OR class < stray.class")
-        overlap = F.least("shares", "stray.shares")
-        possible = overlap / (F.col("weight") + F.col("stray.weight") - overlap) >= self.threshold
-        return pairs.where(possible).selectExpr("stray.node AS a", "node AS b")
+            members = members.where("rows = 1").unionByName(self._mixed(self._pruned(crowded)))
+        own_row, own_column = "pmod(xxhash64(node), rows)", "pmod(xxhash64(node), columns)"
+        # A node is searched in all tiles of its column, and searched for in all tiles of its row.
+        tiles = f"""array_union(
+            sequence({own_column}, rows * columns - 1, columns),
+            IF(class = main, array(), sequence({own_row} * columns, ({own_row} + 1) * columns - 1)))"""
+        tiled = members.join(self.texts, "node").withColumn("tile", F.explode(F.expr(tiles)))
+        is_probe = f"class != main AND tile div columns = {own_row} AS is_probe"
+        tiled = tiled.selectExpr("bucket", "tile", "class", "text", is_probe)
+        join = partial(_join_classes, self.width, self.threshold)
+        return tiled.groupBy("bucket", "tile").applyInArrow(lambda tile: join(tile), "a long, b long")
 
     def classes(self) -> DataFrame:
         """The `class` of each `node` that has a link."""
         links = materialize(self._similar(self._pairs_with_centres().distinct()))
         classes = materialize(connected_components(links).toDF("node", "class"))
-        more = materialize(self._similar(self._pairs_across_classes(classes).distinct()))
+        more = materialize(self._links_across(classes))
         return classes if more.isEmpty() else connected_components(classes.union(more)).toDF("node", "class")
 
 

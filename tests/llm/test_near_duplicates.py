@@ -39,9 +39,9 @@ def test_signatures_agree_as_often_as_the_sets_are_similar(elements, scale):
     assert (signatures(sets.take(np.array([1])), 4_000) == second).all()
 
 
-@pytest.mark.parametrize("worth_pruning", [0, 10**6])
-def test_classes_equal_those_from_all_pairs(spark, monkeypatch, worth_pruning):
-    monkeypatch.setattr(near_duplicates, "COMPARISONS_WORTH_PRUNING", worth_pruning)
+@pytest.mark.parametrize("tile_shingles", [700, 10**6])
+def test_classes_equal_those_from_all_pairs(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile_shingles)
     writer = Writer()
     original, passage, chain = writer.line(150), writer.line(100), [writer.line(150)]
     for _ in range(25):
