@@ -109,14 +109,15 @@ def _pseudo_labels(
         return as_lists(table.ravel(), len(models) * np.arange(len(table) + 1))
 
     judged = viewed.select("key", F.posexplode(logits("content", "metadata")).alias("model", "logit"))
-    sure = judged.where(F.abs("logit") >= sure_from)
-    sure = materialize(sure.select("key", "model", F.expr("logit > 0 AS label")).join(labelled, "key", "left_anti"))
+    sure = judged.where(F.abs("logit") >= sure_from).selectExpr("key", "model", "logit > 0 AS label")
+    sure = materialize(sure.distinct().join(labelled, "key", "left_anti"))
     # Two rows for each model.
     totals = F.broadcast(sure.groupBy("model", "label").count())
     chosen = sure.join(totals, ["model", "label"]).where(draw("key", F.lit(seed)) * F.col("count") < limit)
     target, teacher = (F.array(*map(F.lit, names))[F.col("model")] for names in zip(*models, strict=True))
     lessons = F.broadcast(chosen.select("key", target.alias("target"), teacher.alias("teacher"), "label"))
-    return viewed.join(lessons, "key").toArrow().sort_by([("key", "ascending"), ("teacher", "ascending")])
+    taught = viewed.join(lessons, "key").dropDuplicates(["key", "target", "teacher"])
+    return taught.toArrow().sort_by([("key", "ascending"), ("teacher", "ascending")])
 
 
 class QualityClassifier(NamedTuple):
@@ -162,7 +163,8 @@ def cotrain(
     `pseudo_labels_per_round` more for each label, view and class, drawn from all that reach `confidence`.
 
     A null label is unknown, and a null id is never labelled. Where repeated labels disagree, the unwanted one
-    holds. Of several documents under a labelled id, one is used. Without any labels every score is 0.5.
+    holds. Of several documents under a labelled id, one is used, and a repeated row counts once. Without any
+    labels every score is 0.5.
     """
     viewed = with_results(
         docs.select("doc_id", *(value.alias(f"input_{i}") for i, value in enumerate(_inputs(categories)))),
@@ -170,16 +172,16 @@ def cotrain(
         _views,
         "content array<int>, metadata array<int>",
     )
-    # Keys are stored before use, so every later read sees the same ones.
-    viewed = materialize(viewed.select("doc_id", "content", "metadata", F.monotonically_increasing_id().alias("key")))
+    viewed = materialize(viewed.selectExpr("doc_id", *OTHER_VIEW, "xxhash64(doc_id, content, metadata) AS key"))
     worst = [(F.min if value else F.max)(F.col(name).cast("int") != 0).alias(name) for name, value in wanted.items()]
     known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(*worst).dropna("all", subset=list(wanted))
-    matched = materialize(lookup(viewed.select("doc_id", "key"), known, "doc_id", "inner"))
+    matched = materialize(lookup(viewed.select("doc_id", "key"), known, "doc_id", "inner").distinct())
     one_each = matched.groupBy("doc_id", *wanted).agg(F.min("key").alias("key"))
     sample = bounded_sample(one_each, max_labelled, "doc_id").withColumn(
         "held_back", draw("doc_id", F.lit("calibration")) < CALIBRATION_SHARE
     )
-    labelled = viewed.drop("doc_id").join(F.broadcast(sample), "key").toArrow().sort_by("doc_id")
+    labelled = viewed.drop("doc_id").join(F.broadcast(sample), "key").dropDuplicates(["key"])
+    labelled = labelled.toArrow().sort_by("doc_id")
 
     def fit(taught: Sequence[pa.Table]) -> dict[tuple[str, str], LinearModel]:
         return {(name, view): _fit_view(view, name, labelled, taught) for name in wanted for view in OTHER_VIEW}

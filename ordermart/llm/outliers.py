@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.logistic import draw
 from ordermart.llm.text_statistics import STATISTICS, with_statistics
 from ordermart.operators.frames import broadcast_if_few, lookup, union_all
 from ordermart.scratch import materialize
@@ -89,10 +90,11 @@ def _as_table(group: str, estimate: tuple[float, np.ndarray, np.ndarray], settle
     return pa.Table.from_pylist([row])
 
 
-def _start(support: float, rows: pa.Table) -> pa.Table:
+def _start(support: float, start_rows: int, rows: pa.Table) -> pa.Table:
+    is_whole = rows["size"][0].as_py() <= start_rows
     points = np.column_stack([rows[f"x{i}"].to_numpy() for i in range(SIZE)])
+    points = np.repeat(points, rows["count"].to_numpy() if is_whole else 1, axis=0)
     log_det, *shape = minimum_determinant(points[np.lexsort(points.T)], support)
-    is_whole = len(points) == rows["size"][0].as_py()
     # The determinant on a part is too flattering for the first step on the whole group to be measured against.
     return _as_table(rows["group"][0].as_py(), (log_det if is_whole else math.inf, *shape), is_whole)
 
@@ -118,10 +120,13 @@ def _squared_distance() -> Column:
 def robust_estimates(points: DataFrame, sizes: DataFrame, support: float, start_rows: int) -> DataFrame:
     """The `centre` and `whitening` of each `group` in `sizes`, from `points` with `x0`, `x1`, ... and a `draw`.
 
-    `draw` is uniform between 0 and 1. It picks the about `start_rows` points on which a group's starts compete.
+    `draw` is uniform between 0 and 1, and `sizes` has each group's `size` and `least_draw`. The starts compete
+    on the about `start_rows` points with the lowest draws.
     """
-    part = lookup(points, broadcast_if_few(sizes), "group", "inner").where(F.col("draw") * F.col("size") < start_rows)
-    estimates = [materialize(part.groupBy("group").applyInArrow(lambda rows: _start(support, rows), ESTIMATE))]
+    sized = lookup(points, broadcast_if_few(sizes), "group", "inner")
+    part = sized.where(F.expr("(draw - least_draw) * size") < start_rows).groupBy(sized.columns).count()
+    starts = part.groupBy("group").applyInArrow(lambda rows: _start(support, start_rows, rows), ESTIMATE)
+    estimates = [materialize(starts)]
     sums = F.array(*(F.sum(f"x{i}") for i in range(SIZE)), *(F.expr(f"sum(x{i} * x{j})") for i, j in PAIRS))
     while not (moving := estimates[-1].where("NOT settled")).isEmpty():
         bins = (
@@ -155,20 +160,22 @@ def reject_outliers(
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     columns = ["doc_id", "lang", "source", *STATISTICS]
     measured = with_statistics(docs.select("doc_id", "lang", "source", "text")).select(*columns)
-    # Stored before use, so every later read sees the same draws. Copies of a row draw separately.
-    measured = materialize(measured.withColumns({"base_failed": failed, "draw": F.rand(0)}))
+    measured = materialize(measured.withColumns({"base_failed": failed, "draw": draw(*columns)}))
     features = {f"x{i}": F.expr(f"IF(base_failed, NULL, {feature})") for i, feature in enumerate(FEATURES)}
     name = partial(F.to_json, options={"ignoreNullFields": "false"})
     rows = measured.withColumns({**features, "own": name(F.struct("lang", "source")), "wide": name(F.struct("lang"))})
 
-    counts = materialize(rows.where("NOT base_failed").groupBy("own", "wide").agg(F.count("*").alias("size")))
-    large = counts.where(F.col("size") >= min_group_size).select("own", "size")
-    languages = counts.groupBy("wide").agg(F.sum("size").alias("size"), F.min("size").alias("least"))
-    pooled = languages.where((F.col("least") < min_group_size) & (F.col("size") >= min_group_size)).drop("least")
-    points = rows.where("NOT base_failed").select(F.explode(F.array("own", "wide")).alias("group"), *features, "draw")
-    estimates = robust_estimates(points, materialize(large.union(pooled).toDF("group", "size")), support, start_rows)
-
-    grouped = lookup(rows, broadcast_if_few(large), "own").withColumn("group", F.expr("IF(size IS NULL, wide, own)"))
+    figures = [F.expr("sum(size) AS size"), F.expr("min(least_draw) AS least_draw")]
+    sound = rows.where("NOT base_failed")
+    counts = sound.selectExpr("own", "wide", "1 AS size", "draw AS least_draw").groupBy("own", "wide").agg(*figures)
+    counts, is_large = materialize(counts), F.col("size") >= min_group_size
+    pooled = counts.groupBy("wide").agg(*figures, F.bool_or(~is_large).alias("is_needed")).where("is_needed")
+    sizes = counts.drop("wide").union(pooled.drop("is_needed")).where(is_large).withColumnRenamed("own", "group")
+    points = sound.select(F.explode(F.array("own", "wide")).alias("group"), *features, "draw")
+    estimates = robust_estimates(points, materialize(sizes), support, start_rows)
+
+    large = broadcast_if_few(counts.where(is_large).select("own", "size"))
+    grouped = lookup(rows, large, "own").withColumn("group", F.expr("IF(size IS NULL, wide, own)"))
     judged = lookup(grouped, broadcast_if_few(estimates, MAX_BROADCAST_ESTIMATES), "group")
     limit = math.sqrt(chi_squared_quantile(coverage, SIZE))
     return judged.select(*columns, "base_failed", F.sqrt(_squared_distance()).alias("distance")).withColumn(

@@ -57,7 +57,7 @@ def test_steps_over_a_whole_group_reach_the_estimate_made_in_memory(spark):
     points[:1_200] = random.normal(12, 1, (1_200, SIZE))
     schema = ", ".join(["group string", "draw double", *(f"x{i} double" for i in range(SIZE))])
     rows = literal_rows(spark, [("g", random.random(), *point) for point in points.tolist()], schema)
-    sizes = literal_rows(spark, [("g", len(points))], "group string, size long")
+    sizes = literal_rows(spark, [("g", len(points), 0.0)], "group string, size long, least_draw double")
     (found,) = robust_estimates(rows, sizes, support=0.75, start_rows=150).collect()
     log_det, centre, _ = minimum_determinant(points, 0.75)
     assert found.centre == pytest.approx(centre, abs=0.05) and np.abs(centre).max() < 0.2
