@@ -16,6 +16,9 @@ from ordermart.llm.texts import bounds_of
 # The arrays derived from this much text fit in a processor's cache.
 SLICE_BYTES = 1 << 19
 
+# A batch is held several times over, in the executor and in its worker, and outside Spark's memory management.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 # Takes one Arrow array per input column, and returns one array or list per result column.
 Kernel = Callable[..., Sequence]
 
@@ -27,6 +30,39 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches with a `text` column, regrouped to hold about `size` bytes each."""
+    waiting, held = [], 0
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], min(size, SLICE_BYTES))):
+        waiting.append(part)
+        if (held := held + part.nbytes) >= size:
+            block, waiting, held = pa.concat_batches(waiting), [], 0
+            yield block
+    if waiting:
+        block, waiting = pa.concat_batches(waiting), []
+        yield block
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Have the session send smaller batches than its default, unless its user has chosen a size."""
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` in which a task gives its memory back when it ends, because its worker lives on."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _limit_batches(rows)
+    return rows.mapInArrow(run, schema)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -49,14 +85,6 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {existing.lower() for existing in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
@@ -72,6 +100,7 @@ def with_results(
         parts = [batch.to_struct_array() for batch in _results(kernel, columns, result, size)]
         return pa.chunked_array(parts, pa.struct(result)).combine_chunks()
 
+    _limit_batches(rows)
     others = [column(name) for name in rows.columns if name.lower() not in result.names]
     # Filters are not pushed through a generator, so filtering on a result doesn't run the kernel twice.
     return rows.select(*others, F.inline(F.array(compute(*inputs))))
@@ -88,7 +117,7 @@ def flat_map(
             yield from _results(kernel, batch.columns, result, size)
 
     names = [f"input_{number}" for number in range(len(inputs))]
-    return rows.select(*inputs).toDF(*names).mapInArrow(compute, schema)
+    return map_batches(rows.select(*inputs).toDF(*names), compute, schema)
 
 
 def encode(chunks: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray]:

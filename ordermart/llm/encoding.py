@@ -37,9 +37,9 @@ class Encoder:
         if self.by_word:
             # No word holds a line feed, so it can end each of the many words of one call.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _ids(self, text: str) -> np.ndarray:
@@ -54,7 +54,7 @@ class Encoder:
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of some distinct words, from memory where possible."""
         if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         wanted, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)

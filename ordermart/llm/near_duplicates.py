@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import column, flat_map, text_or_empty, unused_name, with_results
+from ordermart.llm.batches import column, flat_map, text_or_empty, with_results
 from ordermart.llm.darts import shingles, signatures, similarities, similarities_to_all
 from ordermart.llm.texts import as_lists, expand, mix
-from ordermart.operators.frames import broadcast_if_few, lookup
+from ordermart.operators.frames import broadcast_if_few, lookup, unused_name
 from ordermart.operators.graph import connected_components
 from ordermart.scratch import materialize
 

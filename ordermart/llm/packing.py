@@ -11,11 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import arrow_schema, record_batch, slices, text_or_empty
+from ordermart.llm.batches import arrow_schema, blocks, map_batches, record_batch, text_or_empty
 from ordermart.llm.encoding import Encoder
 from ordermart.llm.texts import bounds_of, expand, mix
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 # A task remembers the words it has encoded, so small partitions are merged until they hold about this much text.
 TASK_BYTES = 160 << 20
 # A sequence's id is its group's number, followed by this many bits for its number within the group.
@@ -75,13 +75,14 @@ def _cut(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int, groups:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        for block in (batch[part] for batch in batches for part in slices(batch["text"], BLOCK_BYTES)):
+        for block in blocks(batches, BLOCK_BYTES):
             keys = _tell_copies_apart(block["key"].to_numpy(), seen)
             for part, ids, bounds in encoder.encode(block["text"]):
                 yield pieces(block["doc_id"][part], keys[part], ids, bounds)
+        encoder.forget()
 
     key = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
-    return docs.select("doc_id", text_or_empty().alias("text"), key.alias("key")).mapInArrow(cut, schema)
+    return map_batches(docs.select("doc_id", text_or_empty().alias("text"), key.alias("key")), cut, schema)
 
 
 def pack_sequences(
@@ -128,4 +129,4 @@ def pack_sequences(
 
     # Spark's sort does the "decreasing", so a task holds no more than one batch and one tree.
     order = ["group", F.desc("length"), "doc_id", "start", "doc_tokens", "token_ids"]
-    return pieces.repartition("group").sortWithinPartitions(*order).mapInArrow(pack, schema)
+    return map_batches(pieces.repartition("group").sortWithinPartitions(*order), pack, schema)

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import flat_map, text_or_empty, unused_name, with_results
+from ordermart.llm.batches import flat_map, text_or_empty, with_results
 from ordermart.llm.texts import GOLDEN_RATIO, Texts, as_lists, hash_spans, mix
-from ordermart.operators.frames import lookup
+from ordermart.operators.frames import lookup, unused_name
 from ordermart.scratch import materialize
 
 
