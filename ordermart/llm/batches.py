@@ -49,6 +49,12 @@ def _limit_batches(rows: DataFrame) -> None:
         rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed but would keep for reuse."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
@@ -56,8 +62,7 @@ def map_batches(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     _limit_batches(rows)
     return rows.mapInArrow(run, schema)

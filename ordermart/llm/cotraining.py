@@ -10,14 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import column, text_or_empty, with_results
+from ordermart.llm.batches import column, release_memory, text_or_empty, with_results
 from ordermart.llm.logistic import FEATURE_BITS, LinearModel, bounded_sample, draw, feature_sets, fit_logistic, sigmoid
 from ordermart.llm.text_statistics import measure
-from ordermart.llm.texts import LETTER_OR_DIGIT, PUNCTUATION, Texts, as_lists, expand, flatten, mix
+from ordermart.llm.texts import LETTER_OR_DIGIT, PUNCTUATION, Texts, as_lists, bounds_of, expand, flatten, mix
 from ordermart.operators.frames import lookup
 from ordermart.scratch import materialize
 
@@ -27,6 +26,8 @@ WANTED_LABELS = {"quality": 1, "toxic": 0}
 CALIBRATION_SHARE = 0.2
 PSEUDO_LABEL_WEIGHT = 0.2
 PENALTY = 0.3
+# Training rows are gone through this many at a time, so that only their informative features are ever copied.
+ROWS_AT_ONCE = 256
 # A feature is used if its G statistic against the label reaches this. Words are many, so they need more.
 MIN_EVIDENCE = {"content": 18.0, "metadata": 7.0}
 
@@ -56,12 +57,15 @@ def _inputs(categories: Sequence[str]) -> list[Column]:
     return [text_or_empty(), hashes.cast("array<long>")]
 
 
-def _informative(features: pa.Array, labels: np.ndarray, min_evidence: float) -> np.ndarray:
-    """Which features occur so unevenly in the two classes that chance is an unlikely reason."""
-    values, bounds = flatten(features)
-    positive = np.bincount(values[np.repeat(labels, np.diff(bounds))], minlength=1 << FEATURE_BITS)
-    present = np.bincount(values, minlength=1 << FEATURE_BITS)
-    seen = np.flatnonzero(present > 1)
+def _informative(parts: Sequence[pa.Array], labels: np.ndarray, counted: np.ndarray, min_evidence: float) -> np.ndarray:
+    """Which features occur so unevenly in the two classes of the `counted` rows that chance is an unlikely reason."""
+    positive, present = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    for part, start in zip(parts, bounds_of(list(map(len, parts))), strict=False):
+        values, bounds = flatten(part)
+        rows = slice(start, start + len(part))
+        for counts, chosen in ((present, counted[rows]), (positive, counted[rows] & labels[rows])):
+            np.add.at(counts, values[np.repeat(chosen, np.diff(bounds))], np.int32(1))
+    seen, labels = np.flatnonzero(present > 1), labels[counted]
 
     def entropy(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
         return sum(sign * n * np.log(np.maximum(n, 1)) for sign, n in ((1, total), (-1, ones), (-1, total - ones)))
@@ -73,17 +77,26 @@ def _informative(features: pa.Array, labels: np.ndarray, min_evidence: float) ->
     return informative
 
 
+def _only(features: pa.Array, allowed: np.ndarray) -> pa.ListArray:
+    values, bounds = flatten(features)
+    kept = np.flatnonzero(allowed[values])
+    return as_lists(values[kept], np.searchsorted(kept, bounds))
+
+
 def _fit_view(view: str, target: str, labelled: pa.Table, taught: Sequence[pa.Table]) -> LinearModel:
     """Fit on given labels and on those from the other view; calibrate on given labels that were held back."""
-    known = labelled.select([view, target, "held_back"]).rename_columns([view, "label", "held_back"]).drop_null()
-    given, held_back = known.filter(pc.invert(known["held_back"])), known.filter(known["held_back"])
-    mine = (pc.field("target") == target) & (pc.field("teacher") == OTHER_VIEW[view])
-    parts = [given, *(table.filter(mine) for table in taught)]
-    features = pa.concat_arrays([part[view].combine_chunks() for part in parts])
-    labels = np.concatenate([part["label"].to_numpy() for part in parts]).astype(np.bool_)
-    weights = np.where(np.arange(len(labels)) < len(given), 1, PSEUDO_LABEL_WEIGHT)
-    model = fit_logistic(features, labels, weights, PENALTY, _informative(features, labels, MIN_EVIDENCE[view]))
-    return model.calibrated(held_back[view].combine_chunks(), held_back["label"].to_numpy().astype(np.bool_))
+    lessons = [
+        table.filter((table["target"].to_numpy() == target) & (table["teacher"].to_numpy() == OTHER_VIEW[view]))
+        for table in taught
+    ]
+    parts = [batch[view] for table in (labelled, *lessons) for batch in table.to_batches(ROWS_AT_ONCE)]
+    labels = np.concatenate([labelled[target].fill_null(False), *(table["label"] for table in lessons)])
+    known, held_back = labelled[target].is_valid().to_numpy(), labelled["held_back"].to_numpy()
+    weights = np.concatenate([known & ~held_back, np.full(len(labels) - len(known), PSEUDO_LABEL_WEIGHT)])
+    allowed = _informative(parts, labels, weights > 0, MIN_EVIDENCE[view])
+    features = pa.chunked_array([_only(part, allowed) for part in parts], pa.list_(pa.int32())).combine_chunks()
+    calibrating = np.flatnonzero(known & held_back)
+    return fit_logistic(features, labels, weights, PENALTY).calibrated(features.take(calibrating), labels[calibrating])
 
 
 def _pseudo_labels(
@@ -184,7 +197,9 @@ def cotrain(
     labelled = labelled.toArrow().sort_by("doc_id")
 
     def fit(taught: Sequence[pa.Table]) -> dict[tuple[str, str], LinearModel]:
-        return {(name, view): _fit_view(view, name, labelled, taught) for name in wanted for view in OTHER_VIEW}
+        fitted = {(name, view): _fit_view(view, name, labelled, taught) for name in wanted for view in OTHER_VIEW}
+        release_memory()
+        return fitted
 
     models, taught = fit([]), []
     for number in range(rounds):

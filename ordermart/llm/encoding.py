@@ -22,11 +22,11 @@ PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{CLOSING_MARKS}]*$"
 class Encoder:
     """Gives exactly the tokenizer's ids. Its shortcuts are only taken for tokenizers that allow them."""
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        settings = json.loads(self.tokenizer.to_str())
+        settings = json.loads(tokenizer_json)
         # A text's ids are those of its words if the tokenizer marks words in its pieces and drops white space.
         marks_words = any(settings["model"].get(key) for key in ("end_of_word_suffix", "continuing_subword_prefix"))
         self.by_word = marks_words and not len(self._ids(" \t\n\x0b\x0c\r"))
@@ -37,9 +37,9 @@ class Encoder:
         if self.by_word:
             # No word holds a line feed, so it can end each of the many words of one call.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self.forget()
+        self._forget()
 
-    def forget(self) -> None:
+    def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _ids(self, text: str) -> np.ndarray:
@@ -54,7 +54,7 @@ class Encoder:
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of some distinct words, from memory where possible."""
         if len(self._known) > MAX_REMEMBERED_WORDS:
-            self.forget()
+            self._forget()
         wanted, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)

@@ -2,7 +2,8 @@
 
 from collections import deque
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,15 +61,24 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     return point
 
 
-class LinearModel(NamedTuple):
-    """Log-odds as a bias plus the weights of the features that a row has."""
+@dataclass(frozen=True)
+class LinearModel:
+    """Log-odds as a bias plus the weights of those of the `used` features that a row has."""
 
+    used: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        """The weight of every feature. Tasks build it themselves, so they are only sent the weights in use."""
+        table = np.zeros(1 << FEATURE_BITS, np.float32)
+        table[self.used] = self.weights
+        return table
+
     def logits(self, features: pa.Array) -> np.ndarray:
         values, bounds = flatten(features)
-        return self.bias + sums_between(self.weights[values], bounds, np.float64)
+        return self.bias + sums_between(self._table.take(values), bounds, np.float64)
 
     def calibrated(self, features: pa.Array, labels: np.ndarray) -> "LinearModel":
         """Rescaled by Platt's method so that its probabilities hold on rows that it was not fitted on."""
@@ -84,17 +94,13 @@ class LinearModel(NamedTuple):
 
         extra_slope, shift = minimize(loss, 2)
         slope = float(max(1 + extra_slope, 0))
-        return LinearModel(slope * self.weights, slope * self.bias + shift)
+        return LinearModel(self.used, slope * self.weights, slope * self.bias + shift)
 
 
-def fit_logistic(
-    features: pa.Array, targets: np.ndarray, row_weights: np.ndarray, penalty: float, allowed: np.ndarray | None = None
-) -> LinearModel:
-    """Ridge regression on targets between 0 and 1, using only the features that `allowed` marks, if it is given."""
+def fit_logistic(features: pa.Array, targets: np.ndarray, row_weights: np.ndarray, penalty: float) -> LinearModel:
+    """Logistic regression with a ridge penalty, on targets between 0 and 1."""
     values, bounds = flatten(features)
-    rows = np.repeat(np.arange(len(targets), dtype=np.int32), np.diff(bounds))
-    if allowed is not None:
-        rows, values = rows[allowed[values]], values[allowed[values]]
+    rows = np.repeat(np.arange(len(targets)), np.diff(bounds))
     used, columns = np.unique(values, return_inverse=True)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -103,6 +109,5 @@ def fit_logistic(
         value = row_weights @ (np.logaddexp(0, logits) - targets * logits) + penalty * point @ point / 2
         return value, np.append(np.bincount(columns, errors[rows], len(used)), errors.sum()) + penalty * point
 
-    point, weights = minimize(loss, len(used) + 1), np.zeros(1 << FEATURE_BITS, np.float32)
-    weights[used] = point[:-1]
-    return LinearModel(weights, float(point[-1]))
+    point = minimize(loss, len(used) + 1)
+    return LinearModel(used, point[:-1], float(point[-1]))

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def _tell_copies_apart(keys: np.ndarray, seen: Counter) -> np.ndarray:
     return mix(keys + salts)
 
 
-def _cut(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int, groups: int, seed: int) -> DataFrame:
+def _cut(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, groups: int, seed: int) -> DataFrame:
     """Each document as some pieces that fill a sequence and at most one shorter piece, each in a random `group`."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, doc_tokens long, token_ids binary, group long"
@@ -74,12 +75,11 @@ def _cut(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int, groups:
         return record_batch([pc.take(doc_ids, doc), number * capacity, lengths, totals[doc], token_ids, group], result)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        encoder, seen = Encoder(tokenizer_json), Counter()
         for block in blocks(batches, BLOCK_BYTES):
             keys = _tell_copies_apart(block["key"].to_numpy(), seen)
             for part, ids, bounds in encoder.encode(block["text"]):
                 yield pieces(block["doc_id"][part], keys[part], ids, bounds)
-        encoder.forget()
 
     key = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
     return map_batches(docs.select("doc_id", text_or_empty().alias("text"), key.alias("key")), cut, schema)
@@ -111,7 +111,7 @@ def pack_sequences(
     total, expected = (figure or 1 for figure in figures)
     tasks = max(math.ceil(total / TASK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     groups = math.ceil(expected / pieces_per_group)
-    pieces = _cut(docs.coalesce(tasks), Encoder(tokenizer_file), end_id, capacity, groups, seed)
+    pieces = _cut(docs.coalesce(tasks), Path(tokenizer_file).read_text("utf-8"), end_id, capacity, groups, seed)
     schema = pieces.drop("group").schema.add("sequence_id", "long").add("offset", "long")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
