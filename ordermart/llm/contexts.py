@@ -1,9 +1,4 @@
-"""The hashed contexts from which the bytes of a token are predicted, and the counts of the bits that followed them.
-
-A token is coded as two *units*. Its link holds the last bytes of the token before and predicts its first bytes.
-Its body is the token with a closing space, and predicts the rest. Equal units cost the same wherever they
-stand, so each distinct unit of the corpus is modelled only once. A *page* is a run of units in sorted order.
-"""
+"""The hashed contexts from which the bytes of `units` are predicted, and counts of the bits that followed them."""
 
 from collections.abc import Iterator
 
@@ -11,60 +6,39 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordermart.llm.mixing import PREDICTORS, inputs_and_gates
+from ordermart.llm.mixing import INPUTS, PREDICTORS, gates_for, log_odds
 from ordermart.llm.texts import bounds_of, expand, mix, sums_between
+from ordermart.llm.units import HEAD, LINK_BYTES, SPACE, UNIT_BYTES, bytes_of
 
-SPACE = ord(" ")
-# A link is a space, TAIL bytes of the token before, a space, and HEAD bytes of the token. No body starts so.
-TAIL, HEAD = 2, 2
-LINK_BYTES = TAIL + HEAD + 2
 # The last 1 to 4 bytes are contexts that all pages share. The fifth predictor has the unit's whole prefix.
 SHORT_ORDERS = range(1, PREDICTORS)
 # A byte is coded as two halves. A line holds how often each half followed one hashed context.
 LINE_BITS, LINE_WIDTH = 18, 16
 
-BIT_SHIFTS = np.arange(3, -1, -1)
-# Multiplying a line by this gives the zeros and ones at each inner node of the binary tree over its 16 values.
+BIT_SHIFTS = np.arange(3, -1, -1)[:, None, None]
+# The 16 values are the leaves of a binary tree, in which a 0 leads from node n to 2n and a 1 to 2n + 1.
+# Multiplying a line by this tells how often each of the nodes below 32 was reached.
 NODE_COUNTS = np.array(
     [[node > 1 and (16 + half) >> (5 - node.bit_length()) == node for node in range(32)] for half in range(16)],
     np.float32,
 )
 
 
-def _bytes_of(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(units.to_pylist()), np.uint8), bounds_of(pc.binary_length(units).to_numpy())
-
-
-def bodies(tokens: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(tokens, b"", b" ")
-
-
-def ends_of(token_bodies: pa.Array) -> np.ndarray:
-    """For each token, its TAIL last and its HEAD first bytes as one number."""
-    data, bounds = _bytes_of(token_bodies)
-    # Before a one-byte token lies the space that closes another body, which serves as padding.
-    places = [*(bounds[1:] - 1 - back for back in range(TAIL, 0, -1)), *(bounds[:-1] + on for on in range(HEAD))]
-    return np.column_stack([data[place] for place in places]).view(">u4").ravel().astype(np.uint32)
-
-
-def link_numbers(ends: np.ndarray) -> np.ndarray:
-    """The link of each token in a stream of whole documents. As the last token ends one, it precedes the first."""
-    head_mask = np.uint32((1 << 8 * HEAD) - 1)
-    return np.roll(ends, 1) & ~head_mask | ends & head_mask
-
-
-def link_units(numbers: np.ndarray) -> pa.Array:
-    spelled = np.insert(numbers.astype(">u4").view(np.uint8).reshape(-1, 4), [0, TAIL], SPACE, axis=1)
-    return pa.array([row.tobytes() for row in spelled], pa.binary())
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct key, and the number of the key at every position."""
+    values, numbers = np.unique(keys.ravel(), return_inverse=True)
+    positions = np.empty(len(values), np.int64)
+    positions[numbers] = np.arange(len(numbers))
+    return positions, numbers.reshape(keys.shape)
 
 
 def _half_keys(contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The keys of the lines for a byte's two halves, along a new last axis. The second also knows the first."""
-    return np.stack([contexts, mix(contexts + (following >> 4))], axis=-1)
+    """The keys of the lines for a byte's two halves. The second also knows the first."""
+    return np.stack([contexts, mix(contexts + (following >> 4))], axis=-2)
 
 
 def _halves(following: np.ndarray) -> np.ndarray:
-    return np.stack([following >> 4, following & 15], axis=-1).astype(np.int64)
+    return np.stack([following >> 4, following & 15]).astype(np.int64)
 
 
 def _border_events(border: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,32 +46,48 @@ def _border_events(border: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.n
     return prefixes.view(np.uint64), following.astype(np.uint8), counts
 
 
+def predictions(short_counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
+    """For each line and node, the log-odds of a 1 at the decision that led there, in 16 MB for all tasks.
+
+    With `leave_one_out`, that decision is predicted as if one occurrence of it had not been counted.
+    """
+    table = np.empty((len(short_counts), LINE_WIDTH, 2), np.float16)
+    zeros, ones = (short_counts @ NODE_COUNTS[:, bit::2] for bit in (0, 1))
+    table[:, :, 0] = log_odds(np.maximum(zeros - leave_one_out, 0), ones)
+    table[:, :, 1] = log_odds(zeros, np.maximum(ones - leave_one_out, 0))
+    return table.ravel()
+
+
 class Page:
     """The distinct *events* of some sorted units: a prefix, the byte that follows it, and its training count."""
 
     def __init__(self, units: pa.Array, counts: np.ndarray):
-        data, bounds = _bytes_of(units)
+        data, bounds = bytes_of(pc.binary_slice(units, 0, UNIT_BYTES))
         unit, place = expand(np.diff(bounds))
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(place << 8 | data))])
         given = np.where(data[bounds[:-1]] == SPACE, LINK_BYTES - HEAD, HEAD)
         at = np.flatnonzero(place >= given[unit])
         unit, place = unit[at], place[at]
         prefixes = mix(totals[at] - totals[at - place])
-        _, first, self._event_of_byte = np.unique(prefixes + data[at], return_index=True, return_inverse=True)
+        first, self._event_of_byte = _distinct(prefixes + data[at])
         self._unit_bounds = bounds_of(np.diff(bounds) - given)
         self.prefixes, self.following = prefixes[first], data[at[first]]
         self.counts = np.bincount(self._event_of_byte, counts[unit], len(first))
-        recent, short = np.zeros(len(first), np.int64), []
-        for order in SHORT_ORDERS:
-            recent = recent << 8 | np.where(place[first] >= order, data[np.maximum(at[first] - order, 0)], SPACE)
-            short.append(_half_keys(mix(recent << 8 | order), self.following) >> (64 - LINE_BITS))
-        self._short_lines = np.stack(short, axis=-1).astype(np.int32)
+        self._data, self._at, self._place = data, at[first], place[first]
         # Only prefixes of the first and the last unit can occur on other pages too.
         self.on_border = np.isin(self.prefixes, prefixes[(unit == 0) | (unit == len(units) - 1)])
 
+    def _short_lines(self, events: np.ndarray | slice) -> np.ndarray:
+        """The line in the shared table for each short order, each half and each of some events."""
+        at, place, recent, contexts = self._at[events], self._place[events], np.int64(0), []
+        for order in SHORT_ORDERS:
+            recent = recent << 8 | np.where(place >= order, self._data.take(at - order, mode="clip"), SPACE)
+            contexts.append(recent << 8 | order)
+        return (_half_keys(mix(np.stack(contexts)), self.following[events]) >> (64 - LINE_BITS)).view(np.int64)
+
     def add_short_counts(self, table: np.ndarray) -> None:
-        cells = self._short_lines * LINE_WIDTH + _halves(self.following)[:, :, None]
-        np.add.at(table.ravel(), cells.ravel(), np.repeat(self.counts, 2 * len(SHORT_ORDERS)))
+        cells = self._short_lines(slice(None)) * LINE_WIDTH + _halves(self.following)
+        np.add.at(table.ravel(), cells.ravel(), np.tile(self.counts, 2 * len(SHORT_ORDERS)))
 
     def batch_counts(self, border: pa.StructArray, start: float, end: float) -> np.ndarray:
         """How often each event occurs between two points of the training stream, which runs from 0 to 1.
@@ -106,8 +96,9 @@ class Page:
         """
         keys, totals = self.prefixes + self.following, self.counts.copy()
         prefixes, following, counts = _border_events(border)
-        _, ours, theirs = np.intersect1d(keys, prefixes + following, assume_unique=True, return_indices=True)
-        totals[ours], phase = counts[theirs], (mix(keys) >> 40) / 2**24
+        shared = np.flatnonzero(self.on_border)
+        _, ours, theirs = np.intersect1d(keys[shared], prefixes + following, assume_unique=True, return_indices=True)
+        totals[shared[ours]], phase = counts[theirs], (mix(keys) >> 40) / 2**24
         return (np.floor(totals * end + phase) - np.floor(totals * start + phase)) * self.counts / np.maximum(totals, 1)
 
     def decisions(
@@ -116,22 +107,24 @@ class Page:
         """The mixer's inputs, the gates and the bits for the eight decisions of each event in each of `parts`.
 
         `border` has the whole corpus's `prefix`, `following` and `count` for the prefixes on this page's border.
-        With `leave_one_out`, an event is predicted as if one occurrence of it had not been counted.
+        `short_table` holds the `predictions` for the same `leave_one_out`. All first decisions come first.
         """
         own = self.prefixes, self.following, self.counts * ~self.on_border
         prefixes, following, counts = map(np.concatenate, zip(own, _border_events(border), strict=True))
-        keys, lines = np.unique(_half_keys(prefixes, following), return_inverse=True)
+        keys, lines = _distinct(_half_keys(prefixes, following))
         long_table = np.zeros((len(keys), LINE_WIDTH), np.float32)
         cells = (lines * LINE_WIDTH + _halves(following)).ravel()
-        np.add.at(long_table.ravel(), cells, np.repeat(counts, 2).astype(np.float32))
+        np.add.at(long_table.ravel(), cells, np.tile(counts, 2).astype(np.float32))
         for events in parts:
-            rows = np.concatenate([short_table[self._short_lines[events]], long_table[lines[events], None]], axis=2)
-            nodes = (rows.reshape(-1, LINE_WIDTH) @ NODE_COUNTS).ravel()
-            taken = (16 + _halves(self.following[events]).reshape(-1, 1)) >> BIT_SHIFTS
-            cells = 32 * np.arange(len(nodes) // 32).reshape(-1, 1, PREDICTORS) + taken[:, :, None]
-            same, other = (nodes[index].reshape(-1, PREDICTORS) for index in (cells, cells ^ 1))
-            same, bits = same - leave_one_out, (taken & 1).reshape(-1, 1)
-            yield *inputs_and_gates(np.where(bits, other, same), np.where(bits, same, other)), bits.ravel()
+            reached = (LINE_WIDTH + _halves(self.following[events])) >> BIT_SHIFTS
+            bits = (reached & 1).ravel().astype(np.float32)
+            nodes = long_table.take(lines[:, events].ravel(), 0) @ NODE_COUNTS
+            cells = (2 * LINE_WIDTH * np.arange(len(nodes)).reshape(2, -1) + (reached | 1)).ravel()
+            zeros, ones = nodes.take(cells - 1) - leave_one_out * (1 - bits), nodes.take(cells) - leave_one_out * bits
+            short = short_table.take(2 * LINE_WIDTH * self._short_lines(events)[:, None] + reached)
+            inputs = np.ones((INPUTS, len(bits)), np.float32)
+            inputs[:-2], inputs[-2] = short.reshape(-1, len(bits)), log_odds(zeros, ones)
+            yield inputs, gates_for(zeros, ones), bits
 
     def per_unit(self, event_values: np.ndarray) -> np.ndarray:
         return sums_between(event_values[self._event_of_byte], self._unit_bounds, np.float64)

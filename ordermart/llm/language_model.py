@@ -1,6 +1,6 @@
 """Scoring documents with a context-mixing model of the corpus, and with a unigram model as a yardstick.
 
-1. Blocks of documents are reduced to their distinct units (see `contexts`), and these are counted over the corpus.
+1. Blocks of documents are reduced to their distinct units (see `units`), and these are counted over the corpus.
 2. The counted units are sorted into pages. This table is the model: it grows with the corpus, and no task ever
    holds more than a page of it. Only the counts of the shortest contexts go to every task.
 3. The training tokens are dealt by hash into a stream of batches. The mixer predicts each batch and then learns
@@ -20,10 +20,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import arrow_schema, encode, flat_map, record_batch, slices, text_or_empty
-from ordermart.llm.contexts import LINE_BITS, LINE_WIDTH, Page, bodies, ends_of, link_numbers, link_units
+from ordermart.llm.batches import (
+    arrow_schema,
+    blocks,
+    encode,
+    flat_map,
+    map_batches,
+    record_batch,
+    slices,
+    text_or_empty,
+)
+from ordermart.llm.contexts import LINE_BITS, LINE_WIDTH, Page, predictions
 from ordermart.llm.mixing import ERROR_CELLS, OUTCOME_CELLS, Mixer
-from ordermart.llm.texts import Texts, as_lists, bounds_of, mix, sums_between
+from ordermart.llm.texts import Texts, as_lists, bounds_of, sums_between
+from ordermart.llm.units import bodies, ends_of, link_numbers, link_units, sequels
 from ordermart.operators.frames import lookup
 from ordermart.scratch import materialize
 
@@ -31,7 +41,7 @@ END_TOKEN = b"\n"
 SMOOTHING = 0.1
 BLOCK_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
-EVENTS_AT_ONCE = 2048
+EVENTS_AT_ONCE = 1024
 UNITS_AT_ONCE = 50_000
 # The share of the training tokens that the mixer has learned from after each batch.
 SCHEDULE = (0, 0.02, 0.06, 0.14, 0.3, 0.6)
@@ -53,16 +63,18 @@ def _unpack(packed: pa.Buffer) -> dict[str, pa.Array]:
 
 
 def _reduce_block(docs: pa.RecordBatch) -> tuple[bytes, pa.Array, np.ndarray]:
-    """The documents with their tokens as numbers; their distinct units, bodies first; and their training counts."""
+    """The documents with their tokens as numbers; their bodies, sequels and links; and training counts for those."""
     words, sizes = zip(*(Texts(docs["text"][part], lower=True).words() for part in slices(docs["text"])), strict=True)
     tokens, codes = encode([pa.array([END_TOKEN]), *words])
     del words
     sizes = np.concatenate(sizes)
     codes, sizes = np.insert(codes[1:], bounds_of(sizes)[1:], 0), sizes + 1
     training = np.repeat(~docs["held_out"].to_numpy(zero_copy_only=False), sizes)
-    ends = ends_of(bodies(tokens))
+    closed = bodies(tokens)
+    ends, (further, continued) = ends_of(closed), sequels(closed)
     links, link_codes = encode([pa.array(link_numbers(ends[codes]))])
-    counts = [np.bincount(used[training], minlength=len(of)) for used, of in ((codes, tokens), (link_codes, links))]
+    uses = np.bincount(codes[training], minlength=len(tokens))
+    counts = np.concatenate([uses, uses[continued], np.bincount(link_codes[training], minlength=len(links))])
     stream = {
         "doc_id": docs["doc_id"],
         "held_out": docs["held_out"],
@@ -71,25 +83,25 @@ def _reduce_block(docs: pa.RecordBatch) -> tuple[bytes, pa.Array, np.ndarray]:
         # The numbers compress better with their bytes of equal significance together.
         "planes": codes.view(np.uint8).reshape(-1, 4).T.ravel(),
         "ends": ends,
+        "continued": continued,
     }
-    return _pack(stream), pa.concat_arrays([bodies(tokens), link_units(links.to_numpy())]), np.concatenate(counts)
+    return _pack(stream), pa.concat_arrays([closed, further, link_units(links.to_numpy())]), counts
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _reduced(docs: DataFrame) -> DataFrame:
     """For each `block`, one row with its `stream`, and one for each `unit` with its `slot` and training `count`."""
     schema = "block long, stream binary, slot int, unit binary, count long"
     result = arrow_schema(schema)
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[part] for batch in batches for part in slices(batch["text"], BLOCK_BYTES))
-        for number, block in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
+        for number, block in enumerate(blocks(batches, BLOCK_BYTES), start=TaskContext.get().partitionId() << 32):
             stream, units, counts = _reduce_block(block)
             yield record_batch([[number], [stream], [None], [None], [None]], result)
             for slots in np.array_split(np.arange(len(units)), math.ceil(len(units) / UNITS_AT_ONCE)):
                 columns = [np.full(len(slots), number), pa.nulls(len(slots)), slots, units.take(slots), counts[slots]]
                 yield record_batch(columns, result)
 
-    return materialize(docs.mapInArrow(reduce, schema))
+    return materialize(map_batches(docs, reduce, schema))
 
 
 def _make_page(units: pa.Array, counts: pa.Array) -> list:
@@ -128,7 +140,7 @@ def _sum_over_pages(pages: DataFrame, size: int, add: Callable[[np.ndarray, Page
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells.astype(np.int32), "value": sums[cells]})
 
-    summed = pages.mapInArrow(partial_sums, "cell int, value double").groupBy("cell").sum("value").toArrow()
+    summed = map_batches(pages, partial_sums, "cell int, value double").groupBy("cell").sum("value").toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
 
 
@@ -138,7 +150,7 @@ def _train(pages: DataFrame, short_table: np.ndarray) -> Mixer:
             counts = page.batch_counts(border, start, end)
             parts = _in_parts(np.flatnonzero(counts))
             for events, decisions in zip(parts, page.decisions(short_table, border, parts, True), strict=True):
-                sums += measure(*decisions, np.repeat(counts[events], 8)).ravel()
+                sums += measure(*decisions, np.tile(counts[events], 8)).ravel()
 
         return _sum_over_pages(pages, size, add)
 
@@ -156,19 +168,21 @@ def _price(short_table: np.ndarray, mixer: Mixer, batches: Iterable[pa.RecordBat
     for stored, page, border in _open(batches):
         costs, parts = np.zeros(len(page.counts)), _in_parts(np.arange(len(page.counts)))
         for events, decisions in zip(parts, page.decisions(short_table, border, parts, False), strict=True):
-            costs[events] = mixer.cost(*decisions).reshape(-1, 8).sum(axis=1)
+            costs[events] = mixer.cost(*decisions).reshape(8, -1).sum(axis=0)
         yield pa.record_batch({**stored, "bits": page.per_unit(costs).astype(np.float32)})
 
 
 def _score_block(train_tokens: int, vocabulary_size: int, rows: pa.Table) -> pa.Table:
     """Add up the priced units of one block by document."""
     stream, priced = _unpack(rows["stream"].drop_null()[0].as_buffer()), rows.drop_columns("stream").drop_null()
-    counts, bits = np.zeros(len(priced), np.int64), np.zeros(len(priced), np.float32)
+    counts, bits = np.zeros(len(priced), np.int64), np.zeros(len(priced))
     counts[priced["slot"].to_numpy()], bits[priced["slot"].to_numpy()] = priced["count"], priced["bits"]
     codes = stream["planes"].to_numpy().reshape(4, -1).T.copy().view(np.int32).ravel()
     ends, bounds = stream["ends"].to_numpy(), bounds_of(stream["n_tokens"].to_numpy())
-    link_slots = len(ends) + encode([pa.array(link_numbers(ends[codes]))])[1]
-    total_bits = sums_between(bits[codes] + bits[link_slots], bounds, np.float64)
+    continued = stream["continued"].to_numpy()
+    np.add.at(bits, continued, bits[len(ends) : len(ends) + len(continued)])
+    link_slots = len(ends) + len(continued) + encode([pa.array(link_numbers(ends[codes]))])[1]
+    total_bits = sum(sums_between(bits[slots], bounds, np.float64) for slots in (codes, link_slots))
     unigram = np.log10((counts + SMOOTHING) / (train_tokens + SMOOTHING * (vocabulary_size + 1)))
     return pa.table(
         {
@@ -193,17 +207,18 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     model; and its `bits_per_byte`, where each token is closed by one byte. With nothing to learn from, that is 8.
     """
     marked = docs.select("doc_id", F.nvl(held_out, F.lit(True)).alias("held_out"), text_or_empty().alias("text"))
-    blocks = _blocks(marked)
-    units, streams = blocks.where("slot IS NOT NULL"), blocks.where("stream IS NOT NULL").select("block", "stream")
+    reduced = _reduced(marked)
+    units, streams = reduced.where("slot IS NOT NULL"), reduced.where("stream IS NOT NULL").select("block", "stream")
     counted = materialize(units.groupBy("unit").agg(F.sum("count").alias("count")))
     seen_tokens = counted.where("count > 0 AND NOT startswith(unit, X'20')")
     train_tokens, vocabulary_size = seen_tokens.selectExpr("nvl(sum(count), 0)", "count(*)").first()
 
     pages = _pages(counted)
     short_counts = _sum_over_pages(pages, LINE_WIDTH << LINE_BITS, lambda sums, page, _: page.add_short_counts(sums))
-    short_table = short_counts.astype(np.float32).reshape(-1, LINE_WIDTH)
-    price = partial(_price, short_table, _train(pages, short_table))
-    prices = pages.mapInArrow(lambda batches: price(batches), "unit binary, count long, bits float")
+    short_counts = short_counts.astype(np.float32).reshape(-1, LINE_WIDTH)
+    mixer = _train(pages, predictions(short_counts, leave_one_out=True))
+    price = partial(_price, predictions(short_counts, leave_one_out=False), mixer)
+    prices = map_batches(pages, price, "unit binary, count long, bits float")
 
     priced = units.select("block", "slot", "unit").join(prices, "unit").drop("unit")
     schema = (

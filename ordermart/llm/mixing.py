@@ -1,14 +1,16 @@
 """Logistic mixing of bit predictors and adaptive refinement, after Mahoney's PAQ compressors (2005).
 
-A predictor is a pair of counts: the zeros and ones that followed some context. All arrays have one row per
-binary decision and, where they have columns, one column per predictor with the longest context last.
+A predictor gives the log-odds of the zeros and ones that followed some context. The mixer's inputs have one
+column per binary decision, and one row per predictor followed by a constant row.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from ordermart.llm.logistic import sigmoid
+from ordermart.llm.texts import bounds_of
 
 PREDICTORS = 5
 INPUTS = PREDICTORS + 1
@@ -24,12 +26,14 @@ MEMORY = 0.2
 MAP_PRIOR = 5.0
 
 
-def inputs_and_gates(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's log-odds of a 1 followed by a constant, and the gate that selects the weights."""
-    inputs = np.ones((len(zeros), INPUTS), np.float32)
-    inputs[:, :-1] = np.log((ones + 0.05) / (zeros + 0.05))
-    level = np.minimum(np.frexp(zeros[:, -1] + ones[:, -1])[1], CONFIDENCE_LEVELS - 1)
-    return inputs, 2 * level.astype(np.int64) + (np.minimum(zeros[:, -1], ones[:, -1]) > 0)
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + 0.05) / (zeros + 0.05))
+
+
+def gates_for(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Which set of weights mixes each decision, given the counts of its longest context."""
+    level = np.minimum(np.frexp(zeros + ones)[1], CONFIDENCE_LEVELS - 1)
+    return 2 * level.astype(np.int64) + (np.minimum(zeros, ones) > 0)
 
 
 class Mixer(NamedTuple):
@@ -45,22 +49,25 @@ class Mixer(NamedTuple):
         return cls(weights, np.zeros((GATES, INPUTS, INPUTS)), np.zeros(GATES * MAP_CELLS))
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = np.einsum("ij,ij->i", inputs, self.weights.astype(np.float32)[gates]).clip(-MAX_LOGIT, MAX_LOGIT)
+        logits = (inputs * self.weights.T.astype(np.float32).take(gates, 1)).sum(axis=0).clip(-MAX_LOGIT, MAX_LOGIT)
         return logits.astype(np.float64), gates * MAP_CELLS + np.rint(logits).astype(np.int64) + MAX_LOGIT
 
     def cost(self, inputs: np.ndarray, gates: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """The bits of information in each decision, after mixing and refinement."""
         logits, cells = self._mix(inputs, gates)
         refined = logits + self.corrections[cells]
-        return np.log2(1 + np.exp(np.where(bits, -refined, refined)))
+        return np.log2(1 + np.exp((1 - 2 * bits) * refined))
 
     def errors(self, inputs: np.ndarray, gates: np.ndarray, bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per gate, the curvature and slope of the cost of decisions that each happened `counts` times."""
         predicted = sigmoid(self._mix(inputs, gates)[0])
         # Counting a surprise as curvature too keeps a few confident mistakes from throwing the weights far off.
         curvature = counts * np.maximum(predicted * (1 - predicted), np.square(bits - predicted))
-        terms = np.column_stack([inputs * curvature[:, None], counts * (bits - predicted)])
-        return np.stack([inputs[rows].T @ terms[rows] for rows in map(np.flatnonzero, gates == np.c_[:GATES])])
+        order = np.argsort(gates.astype(np.uint8), kind="stable")
+        grouped = inputs.take(order, 1).astype(np.float64)
+        terms = np.vstack([grouped * curvature[order], (counts * (bits - predicted))[order]])
+        bounds = pairwise(bounds_of(np.bincount(gates, minlength=GATES)).tolist())
+        return np.stack([grouped[:, start:end] @ terms[:, start:end].T for start, end in bounds])
 
     def stepped(self, errors: np.ndarray) -> "Mixer":
         """After one online Newton step on summed `errors`."""

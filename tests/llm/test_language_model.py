@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm import language_model
-from ordermart.llm.contexts import LINE_BITS, LINE_WIDTH, Page
+from ordermart.llm.contexts import LINE_BITS, LINE_WIDTH, Page, predictions
 from ordermart.llm.language_model import score_documents
 from ordermart.llm.mixing import Mixer
 from tests.llm.corpora import Writer, documents, with_odd_rows
@@ -70,7 +70,7 @@ def test_scores_depend_neither_on_held_out_texts_nor_on_pages_and_blocks(spark,
 
 
 def test_without_training_text_every_byte_costs_eight_bits(spark):
-    (row,) = scores(spark, [(10, "a few words")])
+    (row,) = scores(spark, [(10, " ".join(["a few words", *("x" * size for size in (255, 256, 257, 508, 3_000_000))]))])
     assert (row.train_tokens, row.n_known, row.bits_per_byte) == (0, 0, 8)
 
 
@@ -80,7 +80,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     page.add_short_counts(table)
     border = pa.array([], pa.struct({"prefix": pa.int64(), "following": pa.int32(), "count": pa.float64()}))
     prefixes, sizes = np.unique(page.prefixes, return_counts=True)
-    (decisions,) = page.decisions(table, border, [np.flatnonzero(page.prefixes == prefixes[sizes == 256])], False)
+    after_the = np.flatnonzero(page.prefixes == prefixes[sizes == 256])
+    (decisions,) = page.decisions(predictions(table, False), border, [after_the], False)
     mixer = Mixer.untrained()
     mixer = mixer._replace(corrections=np.random.default_rng(0).normal(size=len(mixer.corrections)))
-    assert np.exp2(-mixer.cost(*decisions).reshape(256, 8).sum(axis=1)).sum() == pytest.approx(1)
+    assert np.exp2(-mixer.cost(*decisions).reshape(8, 256).sum(axis=0)).sum() == pytest.approx(1)
