@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 from ordermart.llm.batches import column, release_memory, text_or_empty, with_results
 from ordermart.llm.logistic import FEATURE_BITS, LinearModel, bounded_sample, draw, feature_sets, fit_logistic, sigmoid
 from ordermart.llm.text_statistics import measure
-from ordermart.llm.texts import LETTER_OR_DIGIT, PUNCTUATION, Texts, as_lists, bounds_of, expand, flatten, mix
+from ordermart.llm.texts import (
+    LETTER_OR_DIGIT,
+    PUNCTUATION,
+    Spans,
+    Texts,
+    as_lists,
+    bounds_of,
+    expand,
+    flatten,
+    hash_spans,
+    mix,
+)
 from ordermart.operators.frames import lookup
 from ordermart.scratch import materialize
 
@@ -30,14 +41,38 @@ PENALTY = 0.3
 ROWS_AT_ONCE = 256
 # A feature is used if its G statistic against the label reaches this. Words are many, so they need more.
 MIN_EVIDENCE = {"content": 18.0, "metadata": 7.0}
+# A stem is this many first bytes of a longer word. It recurs in a text if it begins two words, and this share of all.
+STEM_BYTES, MIN_STEM_SHARE = (4, 6), 0.004
+STEM_HASH_BITS = 40
 
 
-def _views(texts: pa.Array, categories: pa.Array) -> list[pa.Array]:
-    """Each document's features: its words and runs of punctuation; and its categories, size and layout."""
+def _recurring_stems(words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each stem that recurs in it.
+
+    So the rare inflections of a word are learned together, while a chance lookalike in a long text says nothing.
+    """
+    owners, lengths, cells = words.owners(), words.ends - words.starts, []
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        stems = hash_spans(words.data, words.starts[longer], words.starts[longer] + size)
+        cells.append(owners[longer] << STEM_HASH_BITS | (stems >> (64 - STEM_HASH_BITS)).view(np.int64))
+    distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+    needed = np.maximum(2, MIN_STEM_SHARE * words.per_text())
+    text, stem = np.divmod(distinct[counts >= needed[distinct >> STEM_HASH_BITS]], 1 << STEM_HASH_BITS)
+    return text, mix(stem)
+
+
+def _content_view(texts: pa.Array) -> pa.ListArray:
+    """Each document's words, runs of punctuation and recurring stems."""
     source = Texts(texts, lower=True)
-    tokens = [source.runs(LETTER_OR_DIGIT), source.runs(PUNCTUATION)]
-    owners, hashes = (np.concatenate(parts) for parts in zip(*((t.owners(), t.hashes()) for t in tokens), strict=True))
+    words, marks = source.runs(LETTER_OR_DIGIT), source.runs(PUNCTUATION)
+    kinds = [(words.owners(), words.hashes()), (marks.owners(), marks.hashes()), _recurring_stems(words)]
+    owners, hashes = map(np.concatenate, zip(*kinds, strict=True))
+    return feature_sets(owners, hashes, len(texts))
+
 
+def _metadata_view(texts: pa.Array, categories: pa.Array) -> pa.ListArray:
+    """Each document's categories, size and layout."""
     words, characters, *kinds, lines, repeated_lines, repeated_words = measure(texts)
     per_word, per_line = 1 / np.maximum(words, 1), 1 / np.maximum(lines, 1)
     shares = [kind / np.maximum(characters, 1) for kind in kinds]
@@ -49,7 +84,11 @@ def _views(texts: pa.Array, categories: pa.Array) -> list[pa.Array]:
     row, kind = np.divmod(cell, levels.shape[1])
     names, bounds = flatten(categories)
     rows, codes = np.concatenate([row, expand(np.diff(bounds))[0]]), np.concatenate([kind << 32 | level, names])
-    return [feature_sets(owners, hashes, len(texts)), feature_sets(rows, mix(codes), len(texts))]
+    return feature_sets(rows, mix(codes), len(texts))
+
+
+def _views(texts: pa.Array, categories: pa.Array) -> list[pa.Array]:
+    return [_content_view(texts), _metadata_view(texts, categories)]
 
 
 def _inputs(categories: Sequence[str]) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from ordermart.llm.cotraining import cotrain
 from ordermart.operators.frames import literal_rows
-from tests.llm.corpora import Writer, documents, with_odd_rows
+from tests.llm.corpora import SYLLABLES, Writer, documents, with_odd_rows
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -24,6 +24,20 @@ def test_junk_and_toxic_documents_go_and_clean_ones_stay(spark):
     assert all(0 <= row.quality_score <= 1 and 0 <= row.toxic_score <= 1 for row in scored)
 
 
+def test_unseen_inflections_of_an_insult_are_caught_and_a_lone_lookalike_is_not(spark):
+    writer = Writer()
+
+    def with_inflections(count: int) -> str:
+        endings = ("".join(writer.random.choices(SYLLABLES, k=5)) for _ in range(count))
+        return " ".join([writer.text(), *(f"nitwit{ending}" for ending in endings)])
+
+    counts = [3, 1, 0, 0] * 150
+    docs = documents(spark, enumerate(map(with_inflections, counts)))
+    labels = literal_rows(spark, [(number, 1, int(counts[number] > 1)) for number in range(400)], LABELS)
+    scored = cotrain(docs, labels, {"toxic": 0}).score(docs).collect()
+    assert [row.kept for row in scored[400:]] == [count <= 1 for count in counts[400:]]
+
+
 def test_the_metadata_view_teaches_the_content_view_words_that_no_label_shows(spark):
     writer = Writer()
 
