@@ -30,6 +30,8 @@ IMPERSONAL_CUES = frozenset(
     "build checksum commit digest hash invoice isbn md model order part price release revision section serial sha "
     "sku total tracking version".split()
 )
+CARD_CUES = "amex card carte credit debit karte mastercard tarjeta visa"
+PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -78,6 +80,14 @@ def _card_pattern(value: str) -> int:
     return _either(13 <= len(_digits(value)) <= 19 and passes_luhn(_digits(value)))
 
 
+def _card_issuer(value: str) -> int:
+    return _either(re.match("4|5[1-5]|2[2-7]|3[04-9]|6[0245]", value))
+
+
+def _country_code(value: str) -> int:
+    return _hint(re.match(r"\+(?:1|3[349]|4[149]|5[25]|61|8[16]|91)", value), value[1] == "0")
+
+
 class Finder(NamedTuple):
     """How one form of one kind of data is found and voted on.
 
@@ -119,8 +129,8 @@ FINDERS = (
         "(?:[0-9][ -]?){13}",
         "([0-9](?:[ -]?[0-9]){12,}+)",
         _card_pattern,
-        lambda value: _either(re.match("4|5[1-5]|2[2-7]|3[04-9]|6[0245]", value)),
-        "amex card carte credit debit karte mastercard tarjeta visa",
+        _card_issuer,
+        CARD_CUES,
         certain=lambda value: len(_digits(value)) >= 16 and _card_pattern(value) == YES,
     ),
     Finder(
@@ -128,10 +138,27 @@ FINDERS = (
         r"\+[0-9]",
         r"(\+[0-9][ ().0-9-]+[0-9])",
         lambda value: _either(8 <= len(_digits(value)) <= 15),
-        lambda value: _hint(re.match(r"\+(?:1|3[349]|4[149]|5[25]|61|8[16]|91)", value), value[1] == "0"),
-        "call cell fax mobile phone tel telefon telephone teléfono téléphone",
+        _country_code,
+        PHONE_CUES,
         certain=lambda value: 8 <= len(_digits(value)) <= 15,
     ),
+    # Card and phone numbers that touch another number, such as an expiry date, which spoils the matches above.
+    Finder(
+        "card",
+        "(?:[0-9][ -]?){16}",
+        r"(?<![0-9])(?=([0-9]{15,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))(?:(?<=[0-9][ -])|(?=\1[ -][0-9]))",
+        _card_pattern,
+        _card_issuer,
+        CARD_CUES,
+    ),
+    Finder(
+        "phone",
+        r"\+(?:[0-9][ ().-]*){16}",
+        r"(\+(?=(?:[0-9][ ().-]*+){16})(?:[0-9][ ().-]{0,2}){9}[0-9]++)",
+        lambda value: _either(len(_digits(value)) <= 15),
+        _country_code,
+        PHONE_CUES,
+    ),
     Finder(
         "email",
         r"(?i)[\[({]at[\])}]| dot ",
@@ -157,7 +184,7 @@ FINDERS = (
             re.fullmatch(r"\(?[2-9]\d\d(?:\) ?|[.-])\d{3}[.-]\d{4}|\(?0[1-9].{9,}", value), len(_digits(value)) < 7
         ),
         lambda value: _hint(False, re.fullmatch(r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d", value)),
-        "call cell fax mobile phone tel telefon telephone teléfono téléphone",
+        PHONE_CUES,
     ),
     Finder(
         "national_id",
