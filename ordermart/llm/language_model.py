@@ -72,7 +72,7 @@ def _reduce_block(docs: pa.RecordBatch) -> tuple[bytes, pa.Array, np.ndarray]:
     training = np.repeat(~docs["held_out"].to_numpy(zero_copy_only=False), sizes)
     closed = bodies(tokens)
     ends, (further, continued) = ends_of(closed), sequels(closed)
-    links, link_codes = encode([pa.array(link_numbers(ends[codes]))])
+    links, link_codes = encode([pa.array(link_numbers(ends, codes))])
     uses = np.bincount(codes[training], minlength=len(tokens))
     counts = np.concatenate([uses, uses[continued], np.bincount(link_codes[training], minlength=len(links))])
     stream = {
@@ -181,7 +181,7 @@ def _score_block(train_tokens: int, vocabulary_size: int, rows: pa.Table) -> pa.
     ends, bounds = stream["ends"].to_numpy(), bounds_of(stream["n_tokens"].to_numpy())
     continued = stream["continued"].to_numpy()
     np.add.at(bits, continued, bits[len(ends) : len(ends) + len(continued)])
-    link_slots = len(ends) + len(continued) + encode([pa.array(link_numbers(ends[codes]))])[1]
+    link_slots = len(ends) + len(continued) + encode([pa.array(link_numbers(ends, codes))])[1]
     total_bits = sum(sums_between(bits[slots], bounds, np.float64) for slots in (codes, link_slots))
     unigram = np.log10((counts + SMOOTHING) / (train_tokens + SMOOTHING * (vocabulary_size + 1)))
     return pa.table(

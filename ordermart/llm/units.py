@@ -13,7 +13,7 @@ from ordermart.llm.texts import as_lists, bounds_of
 
 SPACE = ord(" ")
 # A link is a space, TAIL bytes of the token before, a space, and HEAD bytes of the token. No body starts so.
-TAIL, HEAD = 2, 2
+TAIL, HEAD = 3, 2
 LINK_BYTES = TAIL + HEAD + 2
 # No unit predicts beyond this many bytes, which keeps pages small. `sequels` take over from there.
 UNIT_BYTES = 256
@@ -40,19 +40,23 @@ def sequels(token_bodies: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def ends_of(token_bodies: pa.Array) -> np.ndarray:
-    """For each token, its TAIL last and its HEAD first bytes as one number."""
+    """For each token, its TAIL last and its HEAD first bytes as one number. A short token is padded with spaces."""
     data, bounds = bytes_of(token_bodies)
-    # Before a one-byte token lies the space that closes another body, which serves as padding.
-    places = [*(bounds[1:] - 1 - back for back in range(TAIL, 0, -1)), *(bounds[:-1] + on for on in range(HEAD))]
-    return np.column_stack([data[place] for place in places]).view(">u4").ravel().astype(np.uint32)
+    starts, closing, ends = bounds[:-1], bounds[1:] - 1, np.zeros(len(token_bodies), np.uint64)
+    for place in [*(closing - back for back in range(TAIL, 0, -1)), *(starts + on for on in range(HEAD))]:
+        ends = ends << 8 | data[np.where(place < starts, closing, place)]
+    return ends
 
 
-def link_numbers(ends: np.ndarray) -> np.ndarray:
-    """The link of each token in a stream of whole documents. As the last token ends one, it precedes the first."""
-    head_mask = np.uint32((1 << 8 * HEAD) - 1)
-    return np.roll(ends, 1) & ~head_mask | ends & head_mask
+def link_numbers(ends: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The link of each of the numbered `tokens` of whole documents. As the last ends one, it precedes the first."""
+    heads = ends % (1 << 8 * HEAD)
+    links = (ends - heads)[np.roll(tokens, 1)]
+    links |= heads.astype(np.uint16)[tokens]
+    return links
 
 
 def link_units(numbers: np.ndarray) -> pa.Array:
-    spelled = np.insert(numbers.astype(">u4").view(np.uint8).reshape(-1, 4), [0, TAIL], SPACE, axis=1)
-    return pa.array([row.tobytes() for row in spelled], pa.binary())
+    digits = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -(TAIL + HEAD) :]
+    spelled = pa.py_buffer(np.insert(digits, [0, TAIL], SPACE, axis=1).tobytes())
+    return pa.Array.from_buffers(pa.binary(LINK_BYTES), len(numbers), [None, spelled]).cast(pa.binary())

@@ -16,11 +16,14 @@ from tests.llm.corpora import Writer, documents, with_odd_rows
 
 WRITER = Writer()
 PAIRS = "alpha bravo charlie delta echo foxtrot".split()
+RHYMES = "seven north siren south"
 ROWS = [
-    *with_odd_rows(f"{WRITER.text()} {' '.join(PAIRS)}" for _ in range(200)),
+    *with_odd_rows(f"{WRITER.text()} {RHYMES} {' '.join(PAIRS)}" for _ in range(200)),
     (1000, "zqxj wvvk qqpz jxxw hjkq " * 4),
     (1010, " ".join(PAIRS)),
     (1020, " ".join(reversed(PAIRS))),
+    (1030, RHYMES),
+    (1040, "seven south siren north"),
 ]
 
 
@@ -60,6 +63,11 @@ def test_held_out_prose_costs_little_and_gibberish_and_wrong_order_cost_more(sco
     assert by_id[1010].bits_per_byte * (len(" ".join(PAIRS)) + 3) == pytest.approx(-by_id[1010].score / math.log10(2))
 
 
+def test_words_that_end_in_the_same_two_letters_predict_their_own_successors(scored):
+    by_id = {row.doc_id: row for row in scored}
+    assert by_id[1030].score > by_id[1040].score + 2
+
+
 def test_scores_depend_neither_on_held_out_texts_nor_on_pages_and_blocks(spark, scored, monkeypatch):
     monkeypatch.setattr(language_model, "PAGE_BYTES", 2_000)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
