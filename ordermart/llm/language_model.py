@@ -27,13 +27,14 @@ from ordermart.llm.batches import (
     flat_map,
     map_batches,
     record_batch,
+    release_memory,
     slices,
     text_or_empty,
 )
 from ordermart.llm.contexts import LINE_BITS, LINE_WIDTH, Page, predictions
 from ordermart.llm.mixing import ERROR_CELLS, OUTCOME_CELLS, Mixer
 from ordermart.llm.texts import Texts, as_lists, bounds_of, sums_between
-from ordermart.llm.units import bodies, ends_of, link_numbers, link_units, sequels
+from ordermart.llm.units import bodies, ends_of, link_units, links_between, sequels
 from ordermart.operators.frames import lookup
 from ordermart.scratch import materialize
 
@@ -43,6 +44,8 @@ BLOCK_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
 EVENTS_AT_ONCE = 1024
 UNITS_AT_ONCE = 50_000
+TOKENS_AT_ONCE = 100_000
+CELLS_AT_ONCE = 100_000
 # The share of the training tokens that the mixer has learned from after each batch.
 SCHEDULE = (0, 0.02, 0.06, 0.14, 0.3, 0.6)
 
@@ -62,30 +65,66 @@ def _unpack(packed: pa.Buffer) -> dict[str, pa.Array]:
     return {name: row[name].flatten() for name in row.schema.names}
 
 
-def _reduce_block(docs: pa.RecordBatch) -> tuple[bytes, pa.Array, np.ndarray]:
-    """The documents with their tokens as numbers; their bodies, sequels and links; and training counts for those."""
-    words, sizes = zip(*(Texts(docs["text"][part], lower=True).words() for part in slices(docs["text"])), strict=True)
+def _as_planes(numbers: np.ndarray) -> np.ndarray:
+    """The bytes of some numbers with those of equal significance together, which compresses better."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.ravel()
+
+
+def _from_planes(planes: pa.Array, dtype: type) -> np.ndarray:
+    return planes.to_numpy().reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
+def _runs(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Documents of these sizes in runs of about `TOKENS_AT_ONCE` tokens: the rows and the tokens of each run."""
+    bounds = bounds_of(sizes)
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // TOKENS_AT_ONCE, prepend=-1))
+    return ((slice(first, end), slice(bounds[first], bounds[end])) for first, end in pairwise([*cuts, len(sizes)]))
+
+
+def _sum_by_document(values: np.ndarray, codes: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
+    """Add up `values[codes]` for documents of these sizes, without holding a value for every token at once."""
+    sums = [sums_between(values[codes[tokens]], bounds_of(sizes[rows]), dtype) for rows, tokens in _runs(sizes)]
+    return np.concatenate(sums)
+
+
+def _count_training(codes: np.ndarray, sizes: np.ndarray, training: np.ndarray, distinct: int) -> np.ndarray:
+    """How often each of the `distinct` codes occurs in the documents that are marked for `training`."""
+    counts = np.zeros(distinct, np.int64)
+    for rows, tokens in _runs(sizes):
+        np.add.at(counts, codes[tokens][np.repeat(training[rows], sizes[rows])], 1)
+    return counts
+
+
+def _number_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of some texts, the place of every token among them, and how many each text has."""
+    words, sizes = zip(*(Texts(texts[part], lower=True).words() for part in slices(texts)), strict=True)
     tokens, codes = encode([pa.array([END_TOKEN]), *words])
     del words
+    release_memory()
     sizes = np.concatenate(sizes)
-    codes, sizes = np.insert(codes[1:], bounds_of(sizes)[1:], 0), sizes + 1
-    training = np.repeat(~docs["held_out"].to_numpy(zero_copy_only=False), sizes)
-    closed = bodies(tokens)
+    return tokens, np.insert(codes[1:], bounds_of(sizes)[1:], 0), sizes + 1
+
+
+def _reduce_block(docs: pa.RecordBatch) -> tuple[bytes, pa.Array, np.ndarray]:
+    """The documents with their tokens as numbers; their bodies, sequels and links; and training counts for those."""
+    tokens, codes, sizes = _number_tokens(docs["text"])
+    training, closed = ~docs["held_out"].to_numpy(zero_copy_only=False), bodies(tokens)
     ends, (further, continued) = ends_of(closed), sequels(closed)
-    links, link_codes = encode([pa.array(link_numbers(ends, codes))])
-    uses = np.bincount(codes[training], minlength=len(tokens))
-    counts = np.concatenate([uses, uses[continued], np.bincount(link_codes[training], minlength=len(links))])
+    links, link_codes = links_between(ends, codes)
+    uses = _count_training(codes, sizes, training, len(tokens))
+    counts = np.concatenate([uses, uses[continued], _count_training(link_codes, sizes, training, len(links))])
+    del link_codes
+    release_memory()
     stream = {
         "doc_id": docs["doc_id"],
         "held_out": docs["held_out"],
         "n_tokens": sizes,
-        "n_bytes": sums_between(pc.binary_length(tokens).to_numpy()[codes], bounds_of(sizes)) + sizes,
-        # The numbers compress better with their bytes of equal significance together.
-        "planes": codes.view(np.uint8).reshape(-1, 4).T.ravel(),
-        "ends": ends,
+        "n_bytes": _sum_by_document(pc.binary_length(closed).to_numpy(), codes, sizes),
+        "codes": _as_planes(codes),
+        "ends": _as_planes(ends),
         "continued": continued,
     }
-    return _pack(stream), pa.concat_arrays([closed, further, link_units(links.to_numpy())]), counts
+    return _pack(stream), pa.concat_arrays([closed, further, link_units(links)]), counts
 
 
 def _reduced(docs: DataFrame) -> DataFrame:
@@ -95,6 +134,7 @@ def _reduced(docs: DataFrame) -> DataFrame:
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(blocks(batches, BLOCK_BYTES), start=TaskContext.get().partitionId() << 32):
+            release_memory()
             stream, units, counts = _reduce_block(block)
             yield record_batch([[number], [stream], [None], [None], [None]], result)
             for slots in np.array_split(np.arange(len(units)), math.ceil(len(units) / UNITS_AT_ONCE)):
@@ -137,8 +177,9 @@ def _sum_over_pages(pages: DataFrame, size: int, add: Callable[[np.ndarray, Page
         sums = np.zeros(size)
         for _, page, border in _open(batches):
             add(sums, page, border)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "value": sums[cells]})
+        for start in range(0, size, CELLS_AT_ONCE):
+            cells = start + np.flatnonzero(sums[start : start + CELLS_AT_ONCE])
+            yield pa.record_batch({"cell": cells.astype(np.int32), "value": sums[cells]})
 
     summed = map_batches(pages, partial_sums, "cell int, value double").groupBy("cell").sum("value").toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
@@ -177,19 +218,22 @@ def _score_block(train_tokens: int, vocabulary_size: int, rows: pa.Table) -> pa.
     stream, priced = _unpack(rows["stream"].drop_null()[0].as_buffer()), rows.drop_columns("stream").drop_null()
     counts, bits = np.zeros(len(priced), np.int64), np.zeros(len(priced))
     counts[priced["slot"].to_numpy()], bits[priced["slot"].to_numpy()] = priced["count"], priced["bits"]
-    codes = stream["planes"].to_numpy().reshape(4, -1).T.copy().view(np.int32).ravel()
-    ends, bounds = stream["ends"].to_numpy(), bounds_of(stream["n_tokens"].to_numpy())
-    continued = stream["continued"].to_numpy()
-    np.add.at(bits, continued, bits[len(ends) : len(ends) + len(continued)])
-    link_slots = len(ends) + len(continued) + encode([pa.array(link_numbers(ends, codes))])[1]
-    total_bits = sum(sums_between(bits[slots], bounds, np.float64) for slots in (codes, link_slots))
+    codes, ends = _from_planes(stream.pop("codes"), np.int32), _from_planes(stream.pop("ends"), np.uint64)
+    sizes, continued = stream["n_tokens"].to_numpy(), stream["continued"].to_numpy()
+    del priced
+    release_memory()
+    body_bits, sequel_bits, link_bits = np.split(bits, [len(ends), len(ends) + len(continued)])
+    np.add.at(body_bits, continued, sequel_bits)
+    total_bits = _sum_by_document(body_bits, codes, sizes, np.float64)
+    total_bits += _sum_by_document(link_bits, links_between(ends, codes)[1], sizes, np.float64)
+    release_memory()
     unigram = np.log10((counts + SMOOTHING) / (train_tokens + SMOOTHING * (vocabulary_size + 1)))
     return pa.table(
         {
             **{name: stream[name] for name in ("doc_id", "held_out", "n_tokens")},
-            "n_known": sums_between((counts > 0)[codes], bounds),
+            "n_known": _sum_by_document(counts > 0, codes, sizes),
             "train_tokens": np.full(len(total_bits), train_tokens),
-            "base_score": sums_between(unigram[codes], bounds, np.float64),
+            "base_score": _sum_by_document(unigram, codes, sizes, np.float64),
             "score": -math.log10(2) * total_bits,
             "bits_per_byte": total_bits / stream["n_bytes"].to_numpy(),
         }

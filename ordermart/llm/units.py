@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ordermart.llm.batches import encode
 from ordermart.llm.texts import as_lists, bounds_of
 
 SPACE = ord(" ")
@@ -48,12 +49,19 @@ def ends_of(token_bodies: pa.Array) -> np.ndarray:
     return ends
 
 
-def link_numbers(ends: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The link of each of the numbered `tokens` of whole documents. As the last ends one, it precedes the first."""
-    heads = ends % (1 << 8 * HEAD)
-    links = (ends - heads)[np.roll(tokens, 1)]
-    links |= heads.astype(np.uint16)[tokens]
-    return links
+def links_between(ends: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct links among the numbered `tokens` of whole documents, and the place of each token's among them.
+
+    As the last token ends a document, it precedes the first.
+    """
+    (tails, tail_of), (heads, head_of) = (encode([pa.array(part)]) for part in np.divmod(ends, 1 << 8 * HEAD))
+    # Numbering only the tails and heads that occur keeps the arrays that have a value for every token narrow.
+    narrow = np.min_scalar_type(len(tails) * len(heads))
+    pairs = np.roll((tail_of.astype(narrow) * len(heads))[tokens], 1)
+    pairs += head_of.astype(narrow)[tokens]
+    encoded = pa.array(pairs).dictionary_encode()
+    tail, head = np.divmod(encoded.dictionary.to_numpy(), len(heads))
+    return tails.to_numpy()[tail] << 8 * HEAD | heads.to_numpy()[head], encoded.indices.to_numpy()
 
 
 def link_units(numbers: np.ndarray) -> pa.Array:

@@ -71,6 +71,7 @@ def test_words_that_end_in_the_same_two_letters_predict_their_own_successors(sco
 def test_scores_depend_neither_on_held_out_texts_nor_on_pages_and_blocks(spark, scored, monkeypatch):
     monkeypatch.setattr(language_model, "PAGE_BYTES", 2_000)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "CELLS_AT_ONCE", 3_000)
     others = [row for row in ROWS if row[0] and row[0] % 10][::-1] + [(2000, Writer(1).text(50))]
     expected = sorted((row.doc_id, row.score) for row in scored if not row.held_out)
     found = sorted((row.doc_id, row.score) for row in scores(spark, others) if not row.held_out)
