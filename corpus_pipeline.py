@@ -39,8 +39,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of runs of lines and correct `n_chars`. A document that thereby loses every word goes."""
-    cut, changed = remove_repeated_runs(_set_aside(docs)), F.col("n_removed_lines") > 0
+    """Cut later copies of runs of lines or words and correct `n_chars`. A document that thereby loses every word goes."""
+    cut, changed = remove_repeated_runs(_set_aside(docs)), F.col("n_removed_words") > 0
     cut = cut.where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -64,7 +64,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that stood earlier in the corpus."""
+    """Each document's text without the runs of lines or words that stood earlier in the corpus."""
     cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_runs)) AS n_removed_runs", "n_removed_lines")
 

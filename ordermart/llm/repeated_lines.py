@@ -1,11 +1,13 @@
-"""Deleting runs of lines that stood earlier in the corpus, found by winnowing (Schleimer et al., 2003).
+"""Deleting runs of lines or words that stood earlier in the corpus, found by winnowing (Schleimer et al., 2003).
 
-A window is a run of lines just long enough to count. Its least line hash is a fingerprint that every copy of
-the window also has. Positions are joined on their fingerprints, and those that meet another are extended
-backwards and forwards to the windows around them. Equal windows are grouped, not paired, so a passage costs
-as much as it has copies, and overlapping windows join up into the whole repeated run.
+A window is a run of lines, or of words, just long enough to count. The least hash of its lines, or of its shorter
+runs of words, is a fingerprint that every copy of the window also has. Neighbouring windows that select the same
+place form a stretch. A later copy of a whole stretch goes at once, and only where different stretches meet in a
+fingerprint are their windows compared. Equal runs are grouped, not paired, so a passage costs as much as it has
+copies, and overlapping windows join up into the whole repeated run.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,104 +17,201 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import flat_map, text_or_empty, with_results
-from ordermart.llm.texts import GOLDEN_RATIO, Texts, as_lists, hash_spans, mix
-from ordermart.operators.frames import lookup, unused_name
+from ordermart.llm.texts import GOLDEN_RATIO, Spans, Texts, expand, mix
+from ordermart.operators.frames import broadcast_if_few, lookup, union_all, unused_name
 from ordermart.scratch import materialize
 
+# What the `first` and `last` of a run count within its text.
+LINES, WORDS = 0, 1
+INVERSE_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
+
 
 def _document_key() -> Column:
     """128 bits that tell documents apart even where their ids are null or repeated."""
     return F.struct(*(F.xxhash64(F.lit(half), "doc_id", text_or_empty()).alias(half) for half in ("high", "low")))
 
 
-def _windows(text: np.ndarray, words_before: np.ndarray, min_lines: int, min_words: int) -> np.ndarray:
-    """The first and last line of the shortest long-enough run that begins, or that ends, at each line."""
-    line = np.arange(len(text))
-    forwards = np.minimum(line + min_lines, np.searchsorted(words_before, words_before[:-1] + min_words)) - 1
-    by_words = np.searchsorted(words_before, words_before[1:] - min_words, "right") - 1
-    backwards = np.maximum(line - min_lines + 1, by_words)
-    first, last = np.concatenate([line, backwards]), np.concatenate([forwards, line])
-    inside = (first >= 0) & (last < len(text))
-    first, last = first[inside], last[inside]
-    first, extent = np.divmod(np.unique((first * min_lines + last - first)[text[first] == text[last]]), min_lines)
-    return np.stack([first, first + extent])
-
-
-def _winnow(min_lines: int, min_words: int, texts: pa.Array, doc_ids: pa.Array, keys: pa.Array) -> list:
-    """One row per selected line: its document, its hash, and the windows of which that is the least."""
-    source = Texts(texts)
+def _units(source: Texts) -> tuple[Spans, Spans]:
+    """The lines that have a word, without their outer white space, and the words."""
     words = source.runs()
-    lines, word_bounds = source.lines(words)
+    _, word_bounds = source.lines(words)
     filled = np.flatnonzero(np.diff(word_bounds))
-    text = lines.owners()[filled]
-    hashes = hash_spans(source.data, words.starts[word_bounds[filled]], words.ends[word_bounds[filled + 1] - 1])
-    first, last = _windows(text, np.append(word_bounds[filled], len(words.starts)), min_lines, min_words)
-    selected, content = first, hashes[first]
-    for step in range(1, min_lines):
-        line = np.minimum(first + step, last)
-        selected = np.where(hashes[line] <= hashes[selected], line, selected)
-        content = np.where(first + step <= last, mix(content * GOLDEN_RATIO + hashes[line]), content)
-    order = np.argsort(selected, kind="stable")
-    chosen, bounds = np.unique(selected[order], return_index=True)
-    number = (filled - lines.bounds[text]).astype(np.int32)
-    windows = pa.StructArray.from_arrays(
-        [content[order].view(np.int64), number[first[order]], number[last[order]]], ["content", "first", "last"]
-    )
-    owner = text[chosen]
-    around = as_lists(windows, np.append(bounds, len(order)))
-    return [pc.take(doc_ids, owner), pc.take(keys, owner), hashes[chosen].view(np.int64), around]
+    starts, ends = words.starts[word_bounds[filled]], words.ends[word_bounds[filled + 1] - 1]
+    return Spans(source.data, starts, ends, np.searchsorted(starts, source.bounds)), words
+
+
+def _run_hasher(spans: Spans, unit: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the runs from `first` to `last`, in a time that doesn't depend on their lengths."""
+    powers, inverses = (np.cumprod(np.full(len(spans.starts), base)) for base in (GOLDEN_RATIO, INVERSE_RATIO))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spans.hashes() * powers)])
+    return lambda first, last: mix((sums[last + 1] - sums[first]) * inverses[first] + unit).view(np.int64)
+
+
+def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive hashes, the place of the first one whose upper half is least."""
+    keys, reach = (hashes >> 32 << 32) | np.arange(len(hashes)), 1
+    while step := min(reach, width - reach):
+        keys, reach = np.minimum(keys[:-step], keys[step:]), reach + step
+    return keys & 0xFFFFFFFF
+
+
+def _as_columns(parts: Sequence[tuple], doc_ids: pa.Array, keys: pa.Array) -> list:
+    text, *columns = map(np.concatenate, zip(*parts, strict=True))
+    return [pc.take(doc_ids, text), pc.take(keys, text), *columns]
+
+
+def _listed_runs(runs: pa.Array, unit: int, spans: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each run of one unit in some lists of runs, and its first and last place among `spans`."""
+    text = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).fill_null(0).to_numpy())
+    units, first, last = (field.to_numpy() for field in runs.flatten().flatten())
+    text, first, last = (values[units == unit] for values in (text, first, last))
+    return text, first + spans.bounds[text], last + spans.bounds[text]
+
+
+def _winnow(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.Array) -> list:
+    """One row per stretch: its document, where it lies, its hash and its fingerprint."""
+    parts = []
+    for unit, (spans, width) in enumerate(zip(_units(Texts(texts)), widths, strict=True)):
+        hash_runs, owners = _run_hasher(spans, unit), spans.owners()
+        seed = 1 if unit == LINES else max(width // 3, 1)
+        starts = np.arange(len(owners) - seed + 1)
+        seeds = hash_runs(starts, starts + seed - 1)
+        least = _least_places(seeds, width - seed + 1)
+        inside = np.flatnonzero(owners[: len(least)] == owners[width - 1 :])
+        first = inside[np.diff(least[inside], prepend=-1) != 0]
+        last = inside[np.diff(least[inside], append=-1) != 0] + width - 1
+        text, base = owners[first], spans.bounds[owners[first]]
+        hashes = hash_runs(first, last), seeds[least[first]]
+        parts.append((text, np.full(len(text), unit), first - base, last - base, *hashes))
+    return _as_columns(parts, doc_ids, keys)
 
 
-def _later_windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """The `document`, `first` line and `last` line of every window that has an earlier copy."""
+def _windows(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.Array, stretches: pa.Array) -> list:
+    """One row per window of the given stretches: its document, where it lies, and its hash."""
+    parts = []
+    for unit, (spans, width) in enumerate(zip(_units(Texts(texts)), widths, strict=True)):
+        text, first, last = _listed_runs(stretches, unit, spans)
+        stretch, step = expand(last - first + 2 - width)
+        text, first = text[stretch], first[stretch] + step
+        last, base = first + width - 1, spans.bounds[text]
+        parts.append((text, np.full(len(text), unit), first - base, last - base, _run_hasher(spans, unit)(first, last)))
+    return _as_columns(parts, doc_ids, keys)
+
+
+def _place() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "unit", "first", "last")
+
+
+def _meeting(runs: DataFrame) -> DataFrame:
+    """The runs whose fingerprint another one has too."""
+    shared = runs.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    return lookup(runs, broadcast_if_few(materialize(shared)), "fingerprint", "left_semi")
+
+
+def _earliest(runs: DataFrame, *keys: str) -> DataFrame:
+    return runs.groupBy(*keys).agg(F.min(_place()).alias("earliest"), F.count("*").alias("copies"))
+
+
+def _later(runs: DataFrame, earliest: DataFrame) -> DataFrame:
+    repeats = lookup(runs, earliest.where("copies > 1").select("content", "earliest"), "content", "inner")
+    return repeats.where(_place() > F.col("earliest")).select("document", "unit", "first", "last")
+
+
+def _per_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("document").agg(F.collect_set(F.struct("unit", "first", "last")).alias("runs"))
+
+
+def _later_runs(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The `document`, `unit`, `first` and `last` of runs that together cover every window with an earlier copy."""
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, document struct<high: long, low: long>, "
-        "fingerprint long, around array<struct<content: long, first: int, last: int>>"
+        "unit int, first int, last int, content long"
     )
-    inputs = [text_or_empty(), "doc_id", _document_key()]
-    positions = materialize(flat_map(docs, inputs, partial(_winnow, min_lines, min_words), schema))
-    shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    extended = lookup(positions, shared, "fingerprint", "left_semi").select("doc_id", "document", F.inline("around"))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "first")
-    windows = materialize(extended.select("content", place.alias("place"), "last"))
-    earliest = windows.groupBy("content").agg(F.min("place").alias("earliest"), F.count("*").alias("copies"))
-    repeats = lookup(windows, earliest.where("copies > 1"), "content", "inner")
-    return repeats.where("place > earliest").select("place.document", "place.first", "last")
-
-
-def _delete(texts: pa.Array, windows: pa.Array) -> list:
-    results, runs, counts = texts.to_pylist(), [], np.zeros(len(texts), np.int64)
-    for row, repeated in enumerate(windows.to_pylist()):
-        merged, lines = [], results[row].encode().split(b"\n") if repeated else []
-        for window in repeated or []:
-            if merged and not b"".join(lines[merged[-1]["last"] + 1 : window["first"]]).strip():
-                merged[-1]["last"] = max(merged[-1]["last"], window["last"])
-            else:
-                merged.append(window)
-        runs.append(merged)
-        if merged:
-            starts, ends = [0, *(run["last"] + 1 for run in merged)], [*(run["first"] for run in merged), None]
-            kept = [line for gap in map(slice, starts, ends) for line in lines[gap]]
-            results[row], counts[row] = b"\n".join(kept).decode(), len(lines) - len(kept)
-    return [results, runs, counts]
+    keyed = docs.select(text_or_empty().alias("text"), "doc_id", _document_key().alias("document"))
+    stretches = materialize(flat_map(keyed, keyed.columns, partial(_winnow, widths), f"{schema}, fingerprint long"))
+    stretches = materialize(_meeting(stretches))
+    originals = materialize(_earliest(stretches, "fingerprint", "content"))
+    # The earliest copy of a window lies in the earliest copy of its stretch, so the others need no second look.
+    unclear = materialize(_per_document(_meeting(originals).select("earliest.*")))
+    needed = lookup(keyed, broadcast_if_few(unclear.select("document")), "document", "left_semi")
+    opened = lookup(needed, unclear, "document", "inner")
+    windows = materialize(flat_map(opened, [*keyed.columns, "runs"], partial(_windows, widths), schema))
+    return union_all([_later(stretches, originals), _later(windows, _earliest(windows, "content"))])
+
+
+def _cut_words(runs: pa.Array, units: Sequence[Spans]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and last word of each longest run of words that the listed runs cover."""
+    words = units[WORDS]
+    edges = np.zeros(len(words.starts) + len(runs), np.int64)
+    # Adding the number of the text leaves a gap between texts, so that no run reaches into the next.
+    for unit, spans in enumerate(units):
+        text, first, last = _listed_runs(runs, unit, spans)
+        np.add.at(edges, np.searchsorted(words.starts, spans.starts[first]) + text, 1)
+        np.add.at(edges, np.searchsorted(words.starts, spans.ends[last]) + text, -1)
+    begins, ends = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False)).reshape(-1, 2).T
+    text = np.searchsorted(words.bounds + np.arange(len(words.bounds)), begins, "right") - 1
+    return text, begins - text, ends - text - 1
+
+
+def _without(text: bytes, cuts: Sequence[tuple[int, int]]) -> tuple[str, list[dict], int]:
+    """A text without some spans of its bytes, the lines that each touches, and how many lines go entirely."""
+    kept, runs, whole, done, line, counted = [], [], 0, 0, -1, 0
+    text, cuts = b"\n" + text + b"\n", [(start + 1, end + 1) for start, end in cuts]
+    for start, end in cuts:
+        first = line + text.count(b"\n", counted, start)
+        line, counted = first + text.count(b"\n", start, end), end
+        runs.append({"first": first, "last": line})
+        left, right = start, end
+        while text[left - 1 : left].isspace():
+            left -= 1
+        while text[right : right + 1].isspace():
+            right += 1
+        above, begins_line, indent = text[left:start].rpartition(b"\n")
+        trailing, ends_line, below = text[end:right].partition(b"\n")
+        whole += max(line - first - 1 + len(begins_line) + len(ends_line), 0)
+        # What is left of a line keeps that line's outer white space, and is not joined to another.
+        if first < line:
+            head, tail = text[start : text.index(b"\n", start)], text[text.rindex(b"\n", 0, end) + 1 : end]
+            trailing, indent = head.removeprefix(head.rstrip()), tail.removesuffix(tail.lstrip())
+        gap = (above if begins_line else trailing) + b"\n" + (below if ends_line else indent)
+        kept += [text[done:left], gap if ends_line or first < line else text[left:start]]
+        done = right
+    return b"".join([*kept, text[done:]])[1:-1].decode(), runs, whole
+
+
+def _delete(texts: pa.Array, runs: pa.Array) -> list:
+    results, removed = texts.to_pylist(), [[] for _ in range(len(texts))]
+    n_lines, n_words = np.zeros((2, len(texts)), np.int64)
+    rows = np.flatnonzero(runs.is_valid())
+    source = Texts(texts.take(rows))
+    units = _units(source)
+    text, first, last = _cut_words(runs.take(rows), units)
+    np.add.at(n_words, rows[text], last - first + 1)
+    cuts = np.column_stack([units[WORDS].starts[first], units[WORDS].ends[last]]) - source.bounds[text, None]
+    bounds = np.searchsorted(text, np.arange(len(rows) + 1))
+    for row, start, end in zip(rows, bounds[:-1], bounds[1:], strict=True):
+        results[row], removed[row], n_lines[row] = _without(results[row].encode(), cuts[start:end].tolist())
+    return [results, removed, n_lines, n_words]
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """`docs` with every later copy of a run of at least `min_lines` lines or `min_words` words cut from `text`.
 
-    `removed_runs` lists the `(first, last)` line numbers of what was cut, from 0, and `n_removed_lines`
-    counts those lines. Earlier means in a document with a smaller id, or higher up in the same one. Lines are
-    compared without their outer white space. Blank lines neither count nor break a run, and only go when
-    they lie between lines that do.
+    Earlier means in a document with a smaller id, or higher up in the same one. Lines are compared without their
+    outer white space. A run of words may begin and end inside a line and be spaced or wrapped in any way; the rest
+    of such a line stays. Blank lines neither count nor break a run, and only go when they lie between words that do.
+
+    `removed_runs` lists the `(first, last)` line numbers that each cut touches, from 0. `n_removed_lines` counts
+    the lines that go entirely, and `n_removed_words` all words that go.
 
     A text without such a run, null included, stays exactly as it is. Different texts under one id are ordered
     by a hash. Rows with the same id and text are one document: they get the same result and don't cut each other.
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("a run must have at least one line and one word")
-    later = materialize(_later_windows(docs, min_lines, min_words))
+    later = _per_document(materialize(_later_runs(docs, (min_lines, min_words))))
     key, cuts = unused_name(docs, "document"), unused_name(docs, "cuts")
-    per_document = later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("first", "last"))))
-    marked = lookup(docs.withColumn(key, _document_key()), per_document.toDF(key, cuts), key)
-    schema = "text string, removed_runs array<struct<first: int, last: int>>, n_removed_lines long"
+    marked = lookup(docs.withColumn(key, _document_key()), later.toDF(key, cuts), key)
+    counts = "n_removed_lines long, n_removed_words long"
+    schema = f"text string, removed_runs array<struct<first: int, last: int>>, {counts}"
     return with_results(marked, [F.col("text").cast("string"), cuts], _delete, schema).drop(key, cuts)

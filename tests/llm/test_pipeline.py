@@ -12,6 +12,7 @@ from ordermart.operators.frames import literal_rows
 from ordermart.scratch import materialize
 from tests.llm.corpora import Writer, documents
 from tests.llm.test_personal_data import PLAIN, plain_spans
+from tests.llm.test_repeated_lines import without_later_runs
 
 
 def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
@@ -21,16 +22,19 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     junk = {number: writer.text().replace(" ", "$$$ ") for number in range(200, 260)}
     texts |= junk | {300: passage, 301: f"{texts[0]}", 302: f"Its own line.\n{passage}"}
     texts |= {303: one_line, 304: writer.edited(one_line, 2), 305: f"{writer.text()} {writer.edited(item, 3)}"}
+    # A near copy that never has 50 words in a row in common with its original.
+    texts[306] = " ".join("changed" if at in (40, 80, 120, 160) else word for at, word in enumerate(one_line.split()))
+    shortened = {302: "Its own line.", 304: without_later_runs([one_line, texts[304]], 3, 50)[1]}
     labels = [(number, int(number not in junk), 0) for number in range(0, 260, 2)]
     documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
     literal_rows(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     literal_rows(spark, [(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
     docs = queries.read_table(spark, str(tmp_path), "documents")
-    for (name, stage), gone in zip(corpus_pipeline.STAGES[:-1], [junk, [301], [304], [305]], strict=True):
+    for (name, stage), gone in zip(corpus_pipeline.STAGES[:-1], [junk, [301], [306], [305]], strict=True):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         texts = {number: text for number, text in texts.items() if number not in gone}
-        texts |= {302: "Its own line."} if name == "line_dedup" else {}
+        texts |= shortened if name == "line_dedup" else {}
         assert sorted(docs.collect()) == documents(spark, texts.items()).collect()
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {piece.doc_id for piece in pieces} == set(texts)

@@ -1,5 +1,6 @@
-"""Winnowing deletes exactly the lines that trying every run would."""
+"""Winnowing deletes exactly the lines and words that trying every run would."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, Writer, documents
 
 
 def without_later_runs(texts: list, min_lines: int, min_words: int) -> list:
-    seen, results = set(), []
+    seen, passages, results = set(), set(), []
     for text in texts:
         lines = (text or "").encode().split(b"\n")
         filled, cut = [number for number, line in enumerate(lines) if line.split()], set()
@@ -20,7 +21,20 @@ def without_later_runs(texts: list, min_lines: int, min_words: int) -> list:
                 if run in seen and (len(run) >= min_lines or len(b" ".join(run).split()) >= min_words):
                     cut.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
-        cut.update(blank for pair in pairwise(filled) if cut.issuperset(pair) for blank in range(*pair))
+        words = [(number, word) for number in filled for word in re.findall(rb"\S+\s*", lines[number])]
+        gone = {at for at, (number, _) in enumerate(words) if number in cut}
+        for at in range(len(words) - min_words + 1):
+            passage = tuple(word.strip() for _, word in words[at : at + min_words])
+            if passage in passages:
+                gone.update(range(at, at + min_words))
+            passages.add(passage)
+        for number in {words[at][0] for at in gone}:
+            rest = b"".join(word for at, (line, word) in enumerate(words) if line == number and at not in gone)
+            lines[number] = lines[number].replace(lines[number].strip(), rest.strip())
+            if not rest:
+                cut.add(number)
+        for before, after in filter(gone.issuperset, pairwise(range(len(words)))):
+            cut.update(range(words[before][0] + 1, words[after][0]))
         results.append(text and b"\n".join(line for number, line in enumerate(lines) if number not in cut).decode())
     return results
 
@@ -35,6 +49,34 @@ def test_equals_brute_force_where_every_line_is_common(spark, min_lines, min_wor
     assert [row.text for row in sorted(cleaned)] == without_later_runs(texts, min_lines, min_words)
 
 
+def test_a_passage_goes_wherever_it_begins_and_ends(spark):
+    words = [f"wörd{number}" for number in range(59)]
+    flat, short = " ".join(words), " ".join(words[:49])
+    wrapped = "\n".join(map(" ".join, (words[:17], words[17:42], words[42:])))
+    texts = [f"a {wrapped} b", f"c {wrapped} d", f" e {flat} f", f"g {short} h", f"{' '.join(words[9:])} i"]
+    cleaned = sorted(remove_repeated_runs(documents(spark, enumerate(texts))).collect())
+    assert [(row.text, *map(tuple, row.removed_runs), row.n_removed_lines, row.n_removed_words) for row in cleaned] == [
+        (texts[0], 0, 0),
+        ("c\nd", (0, 2), 1, 59),
+        (" e f", (0, 0), 0, 59),
+        (texts[3], 0, 0),
+        ("i", (0, 0), 0, 50),
+    ]
+
+
+@pytest.mark.parametrize("min_words", [1, 7, 50])
+def test_equals_brute_force_where_excerpts_overlap_and_are_wrapped_anew(spark, min_words):
+    writer = Writer()
+    source, gaps, texts = writer.words(1_500), [" "] * 30 + ["\n", "\t ", " \r\n", "\n \n  "], []
+    for _ in range(60):
+        starts = writer.random.choices(range(len(source)), k=3)
+        words = [word for at in starts for word in [*source[at : at + writer.random.randint(5, 120)], f"own{at}"]]
+        texts.append("".join(writer.random.choice(gaps) + word for word in words[:-1]))
+    texts += texts[:5]
+    cleaned = remove_repeated_runs(documents(spark, enumerate(texts)), min_words=min_words).collect()
+    assert [row.text for row in sorted(cleaned)] == without_later_runs(texts, 3, min_words)
+
+
 def test_the_least_id_keeps_a_passage_and_repeated_rows_agree(spark):
     passage = "one\ntwo\n\nthree\nfour"
     rows = [(None, f"{passage}\nnameless"), (7, f"own\n{passage}\nend"), (2, passage), (2, passage), (9, passage)]
