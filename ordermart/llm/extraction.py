@@ -2,31 +2,40 @@
 
 The pages of a host are written one after another as tokens, tags and words alike. A suffix array over them
 shows the long runs that many distinct pages have. Blocks covered by such runs are boilerplate, and the main
-text is the run of unique blocks around the headline and the bulk of the text.
+text is the run of unique blocks around the headline and the bulk of the text. A large host has several arrays,
+and the runs that any of them proposes are counted over all its pages.
 """
 
 import json
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.batches import encode, flat_map, text_or_empty
+from ordermart.llm.batches import SLICE_BYTES, Kernel, flat_map, text_or_empty, with_results
 from ordermart.llm.layout import COMMON, EVERYWHERE, UNIQUE, main_text
 from ordermart.llm.markup import Block, read_blocks
-from ordermart.llm.suffix_array import sharing_pages
-from ordermart.llm.texts import Texts, bounds_of, sums_between
+from ordermart.llm.suffix_array import most_around, pages_with_run, sharing_pages
+from ordermart.llm.texts import Texts, as_lists, bounds_of, expand, hash_windows, mix, sums_between
 from ordermart.operators.frames import broadcast_if_few, lookup
 from ordermart.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 MAX_COVERED_SHARE = 0.7
+# Groups see one byte of each token's hash, which keeps their shuffle small. A clash only adds a proposal.
+SKETCH = np.uint8
+# A listed run takes 32 bytes.
+MAX_BROADCAST_RUNS = 1_000_000
+# Up to this many common runs of a host go to each of its pages. Beyond that, a page gets just those that it has.
+MAX_HOST_LIST = 1_000
 
 
 class Repeats(NamedTuple):
@@ -41,81 +50,214 @@ class Repeats(NamedTuple):
     min_article_share: float = 0.75
 
 
+def _digest(value: object) -> int:
+    return xxhash.xxh3_64_intdigest(json.dumps(value)) - (1 << 63)
+
+
+def _identity(blocks: Sequence[Block]) -> tuple[int | None, int]:
+    """A hash of the page's headline, if it has one, and of what identifies it on a host with only one headline."""
+    headline = [block.text for block in blocks if block.tag == "h1"]
+    # A headline that never changes is the site's name, unless it stands in an article.
+    telling = any(block.tag == "h1" and block.article for block in blocks)
+    return _digest(headline) if headline else None, _digest(headline if telling else [block.text for block in blocks])
+
+
 def _copy_classes(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """A number for each page that its copies share: pages with one headline or one text are not distinct."""
-    headlines = [tuple(block.text for block in blocks if block.tag == "h1") for blocks in pages]
-    # A headline that never changes is the site's name, unless it stands in an article.
-    varies, seen, classes = len(set(headlines) - {()}) > 1, {}, []
-    for headline, blocks in zip(headlines, pages, strict=True):
-        telling = any(block.tag == "h1" and (varies or block.article) for block in blocks)
-        classes.append(seen.setdefault(headline if telling else tuple(block.text for block in blocks), len(seen)))
-    return np.array(classes, np.int64)
+    identities = list(map(_identity, pages))
+    varies = len({headline for headline, _ in identities} - {None}) > 1
+    keys = [headline if varies and headline is not None else fallback for headline, fallback in identities]
+    return np.unique(keys, return_inverse=True)[1]
 
 
-def main_texts(pages: Sequence[Sequence[Block]], repeats: Repeats) -> list[str]:
-    """The main text of each of some pages of one host."""
+class _Tokens(NamedTuple):
+    """The tokens of some pages, how many the markup and the text of each block have, and where each page begins."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+    bounds: np.ndarray
+
+
+def _tokens(pages: Sequence[Sequence[Block]]) -> _Tokens:
     parts = [part for blocks in pages for block in blocks for part in (block.markup_before, block.text)]
-    words, sizes = Texts(pc.replace_substring_regex(pa.array(parts, pa.large_string()), "[0-9]+", "0")).words()
-    distinct, tokens = encode([words])
-    part_bounds, block_bounds = bounds_of(sizes), bounds_of(list(map(len, pages)))
-    page_ends, classes = part_bounds[2 * block_bounds[1:]], _copy_classes(pages)
-    stream = np.insert(tokens, page_ends, len(distinct) + np.arange(len(pages)))
-    owners = np.repeat(classes, np.diff(page_ends, prepend=0) + 1)
-    sharing = np.delete(sharing_pages(stream, owners, repeats.min_tokens), page_ends + np.arange(len(pages)))
+    words = Texts(pc.replace_substring_regex(pa.array(parts, pa.large_string()), "[0-9]+", "0")).runs()
+    return _Tokens(words.hashes(), words.per_text(), words.bounds[2 * bounds_of(list(map(len, pages)))])
+
+
+def _stream(hashes: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pages as the suffix array takes them: the tokens, whose each is, and the places of those that end a page."""
+    ends, page = bounds[1:], np.arange(len(classes))
+    tokens = np.insert(hashes.astype(np.int64), ends, int(hashes.max(initial=0)) + 1 + page)
+    return tokens, np.repeat(classes, np.diff(bounds) + 1), ends + page
+
+
+def _choose(
+    pages: Sequence[Sequence[Block]], tokens: _Tokens, sharing: np.ndarray, distinct: np.ndarray, repeats: Repeats
+) -> list[str]:
+    """The main texts, given for each token how many of its host's `distinct` pages are `sharing` a run around it."""
 
     def covered(share: float, least: int) -> np.ndarray:
-        boilerplate = sharing >= max(least, share * (classes.max() + 1))
-        return (sums_between(boilerplate, part_bounds) > MAX_COVERED_SHARE * sizes)[1::2]
+        boilerplate = sharing >= np.maximum(least, share * distinct)
+        return (sums_between(boilerplate, bounds_of(tokens.sizes)) > MAX_COVERED_SHARE * tokens.sizes)[1::2]
 
     common = covered(repeats.min_share, repeats.min_pages)
     everywhere = covered(repeats.min_article_share, repeats.min_pages + 1)
     spread = np.select([everywhere, common], [EVERYWHERE, COMMON], UNIQUE).tolist()
+    block_bounds = bounds_of(list(map(len, pages)))
     spans = map(slice, block_bounds[:-1], block_bounds[1:])
     return [main_text(blocks, spread[span]) for blocks, span in zip(pages, spans, strict=True)]
 
 
+def main_texts(pages: Sequence[Sequence[Block]], repeats: Repeats) -> list[str]:
+    """The main text of each page of a host that fits in memory."""
+    tokens, classes = _tokens(pages), _copy_classes(pages)
+    stream, owners, ends = _stream(np.unique(tokens.hashes, return_inverse=True)[1], tokens.bounds, classes)
+    sharing = np.delete(sharing_pages(stream, owners, repeats.min_tokens), ends)
+    return _choose(pages, tokens, sharing, classes.max() + 1, repeats)
+
+
 def _read(htmls: pa.Array, *others: pa.Array) -> list:
-    """Each distinct row with its number of copies and its blocks, compressed for the shuffle."""
+    """Each distinct row with its number of copies, its identity, and the size and compressed form of its blocks."""
     rows = list(zip(htmls.to_pylist(), *(column.to_pylist() for column in others), strict=True))
     copies, place = Counter(rows), {row: number for number, row in enumerate(rows)}
-    blocks = [zstandard.compress(json.dumps(read_blocks(row[0]), ensure_ascii=False).encode(), 1) for row in copies]
-    return [*(column.take([place[row] for row in copies]) for column in others), list(copies.values()), blocks]
+    pages = [read_blocks(row[0]) for row in copies]
+    plain = [json.dumps(blocks, ensure_ascii=False).encode() for blocks in pages]
+    carried = (column.take([place[row] for row in copies]) for column in others)
+    packed = [zstandard.compress(blocks, 1) for blocks in plain]
+    return [*carried, list(copies.values()), *zip(*map(_identity, pages), strict=True), list(map(len, plain)), packed]
+
+
+def _unpack(packed: pa.Array) -> list[list[Block]]:
+    return [list(map(Block._make, json.loads(zstandard.decompress(page)))) for page in packed.to_pylist()]
+
 
+def _by_plain_size(kernel: Kernel, packed: pa.Array, *others: pa.Array) -> list:
+    """Run `kernel` on a bounded amount of unpacked pages at a time, however well they were compressed."""
+    offsets = bounds_of(list(map(zstandard.frame_content_size, packed.to_pylist())))[:-1]
+    cuts = [*np.flatnonzero(np.diff(offsets // SLICE_BYTES, prepend=-1)).tolist(), len(packed)]
+    parts = (kernel(_unpack(packed[rows]), *(other[rows] for other in others)) for rows in map(slice, cuts, cuts[1:]))
+    return [pa.concat_arrays(arrays) for arrays in zip(*parts, strict=True)]
 
-def _extract(repeats: Repeats, rows: pa.Table) -> pa.Table:
-    pages = [list(map(Block._make, json.loads(zstandard.decompress(page)))) for page in rows["blocks"].to_pylist()]
-    texts = pa.array(main_texts(pages, repeats), pa.string())
-    return rows.select(["page_id", "url", "copies"]).append_column("text", texts)
+
+def _runs(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The page, the place within it, and the hash of every run of `length` tokens."""
+    page, place = expand(np.maximum(np.diff(bounds) - length + 1, 0))
+    return page, place, hash_windows(mix(hashes), length).view(np.int64)[bounds[page] + place]
+
+
+def _sketch(pages: Sequence[Sequence[Block]]) -> list:
+    hashes, _, bounds = _tokens(pages)
+    return [pa.array([part.tobytes() for part in np.split(hashes.astype(SKETCH), bounds[1:-1])], pa.binary())]
+
+
+def _propose(length: int, rows: pa.Table) -> pa.Table:
+    """The runs for which a group has its part of the pages needed. A common run has that in some group."""
+    sketches = [np.frombuffer(sketch, SKETCH) for sketch in rows["sketch"].to_pylist()]
+    hashes, bounds = np.concatenate(sketches), bounds_of(list(map(len, sketches)))
+    stream, owners, ends = _stream(hashes, bounds, np.unique(rows["class"].to_numpy(), return_inverse=True)[1])
+    page, place, runs = _runs(hashes, bounds, length)
+    counts = np.delete(pages_with_run(stream, owners, length), ends)[bounds[page] + place]
+    proposed = np.unique(runs[counts * rows["variants"][0].as_py() >= rows["needed"][0].as_py() * len(rows)])
+    return pa.table({"host": np.full(len(proposed), rows["host"][0].as_py(), np.int64), "proposal": proposed})
+
+
+def _list_runs(length: int, pages: Sequence[Sequence[Block]]) -> list:
+    """The runs of each page in order, hashed as proposals are and hashed in full."""
+    hashes, _, bounds = _tokens(pages)
+    run_bounds = bounds_of(np.maximum(np.diff(bounds) - length + 1, 0))
+    return [as_lists(_runs(tokens, bounds, length)[2], run_bounds) for tokens in (hashes.astype(SKETCH), hashes)]
+
+
+def _extract(repeats: Repeats, pages: Sequence[Sequence[Block]], distinct: pa.Array, shared: pa.Array) -> list:
+    tokens = _tokens(pages)
+    page, place, runs = _runs(tokens.hashes, tokens.bounds, repeats.min_tokens)
+    common, counts = shared.flatten().flatten()
+    salts = mix(np.arange(len(pages))).view(np.int64)
+    listed = common.to_numpy() + np.repeat(salts, pc.list_value_length(shared).fill_null(0).to_numpy())
+    starting = np.ones(len(tokens.hashes), np.int64)
+    starting[tokens.bounds[page] + place] = counts.take(pc.index_in(runs + salts[page], pa.array(listed))).fill_null(1)
+    sharing, distinct = most_around(starting, repeats.min_tokens), np.repeat(distinct, np.diff(tokens.bounds))
+    return [pa.array(_choose(pages, tokens, sharing, distinct, repeats), pa.string())]
 
 
 def _host() -> Column:
     return F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1)))
 
 
+def _variants(read: DataFrame) -> DataFrame:
+    """One row of each `variant`, that is, of the pages of a host that have the same blocks."""
+    copied = read.groupBy("variant").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    marked = lookup(read, broadcast_if_few(materialize(copied.drop("rows"))), "variant")
+    return marked.where("first IS NULL OR row = first").drop("first")
+
+
+def _hosts(variants: DataFrame, repeats: Repeats, group_pages: int, group_bytes: int) -> DataFrame:
+    """Each host's numbers of `variants`, `groups` and distinct `pages`, and how many of these a common run needs."""
+    hosts = variants.groupBy("host").agg(
+        F.count("*").alias("variants"),
+        F.ceil(F.greatest(F.count("*") / group_pages, F.sum("size") / group_bytes)).alias("groups"),
+        F.expr("nvl(min(headline) < max(headline), false) AS varies"),
+        F.expr("count(DISTINCT nvl(headline, fallback)) AS headlines"),
+        F.expr("count(DISTINCT fallback) AS fallbacks"),
+    )
+    pages, share = F.expr("IF(varies, headlines, fallbacks)"), min(repeats.min_share, repeats.min_article_share)
+    needed = F.greatest(F.lit(repeats.min_pages), F.ceil(pages * share))
+    return hosts.select("host", "variants", "groups", "varies", pages.alias("pages"), needed.alias("needed"))
+
+
+def _proposed_runs(variants: DataFrame, length: int) -> DataFrame:
+    """Every occurrence, in any `variant` of a `host`, of a `run` that one of the host's groups proposes."""
+    variants = variants.withColumn("class", F.expr("IF(varies, nvl(headline, fallback), fallback)"))
+    sketches = with_results(variants, ["blocks"], partial(_by_plain_size, _sketch), "sketch binary")
+    dealt = sketches.selectExpr("host", "pmod(variant, groups) AS group", "class", "variants", "needed", "sketch")
+    proposals = materialize(
+        dealt.groupBy("host", "group").applyInArrow(lambda rows: _propose(length, rows), "host long, proposal long")
+    )
+    schema = "proposal array<long>, run array<long>"
+    listed = with_results(variants, ["blocks"], partial(_by_plain_size, partial(_list_runs, length)), schema)
+    owner = ["host", "variant", "class", "needed"]
+    runs = listed.select(*owner, "run", F.posexplode("proposal").alias("place", "proposal"))
+    runs = runs.selectExpr(*owner, "proposal", "run[place] AS run")
+    found = lookup(runs, broadcast_if_few(materialize(proposals.distinct())), ["host", "proposal"], "left_semi")
+    return found.drop("proposal")
+
+
+def _with_common_runs(read: DataFrame, found: DataFrame) -> DataFrame:
+    """`read` with a list `shared` that holds each common `run` of the page and the number of pages `sharing` it."""
+    counts = found.groupBy("host", "run", "needed").agg(F.count_distinct("class").alias("sharing"))
+    common = materialize(counts.where("sharing >= needed").drop("needed"))
+    crowded = broadcast_if_few(materialize(common.groupBy("host").count().where(F.col("count") > MAX_HOST_LIST)))
+    by_host = lookup(common, crowded, "host", "left_anti").selectExpr("host AS owner", "run", "sharing")
+    by_variant = lookup(lookup(found, crowded, "host", "left_semi"), common, ["host", "run"], "inner")
+    listed = materialize(by_host.union(by_variant.select("variant", "run", "sharing")))
+    shared = listed.groupBy("owner").agg(F.collect_set(F.struct("run", "sharing")).alias("shared"))
+    owned = lookup(read, crowded, "host").withColumn("owner", F.expr("IF(count IS NULL, host, variant)"))
+    return lookup(owned, F.broadcast(shared) if listed.count() <= MAX_BROADCAST_RUNS else shared, "owner")
+
+
 def extract_main_text(
     pages: DataFrame, repeats: Repeats = Repeats(), group_pages: int = 64, group_bytes: int = 16 << 20
 ) -> DataFrame:
     """The `page_id`, `url` and main `text` of each row of `pages`, from its whole `html`; blocks are lines.
 
-    A host with more than `group_pages` pages or `group_bytes` of HTML is dealt at random into groups of about
-    that size. A template shows in each as it does in the whole host, and every page is in one.
+    Copies aside, a host is dealt at random into groups of about `group_pages` pages or `group_bytes` of blocks.
+    Their suffix arrays only propose runs, which are then counted over the whole host, so the sizes change no result.
 
     Null or empty HTML gives an empty text. Pages without a host in their `url`, or without one, count as one
     host. A page that is alone on its host is judged by its markup and layout only. Copies of a page don't make
     its text boilerplate, and each repeated row has its own result. Of equally large articles the first is taken.
     """
-    need = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length(text_or_empty("html"))) / group_bytes)
-    large = materialize(pages.groupBy(_host().alias("host")).agg(F.ceil(need).alias("groups")).where("groups > 1"))
-    html = text_or_empty("html").alias("html")
-    named = pages.select("page_id", F.col("url").cast("string"), html, _host().alias("host"))
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.nvl("groups", F.lit(1)))
-    identity = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"
-    read = flat_map(
-        lookup(named, broadcast_if_few(large), "host"),
-        ["html", "page_id", "url", F.xxhash64("host", group)],
-        _read,
-        f"{identity}, group long, copies int, blocks binary",
+    schema = (
+        f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host long, copies int, "
+        "headline long, fallback long, size long, blocks binary"
     )
-    schema = f"{identity}, copies int, text string"
-    extracted = read.groupBy("group").applyInArrow(lambda rows: _extract(repeats, rows), schema)
-    return extracted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    read = flat_map(pages, [text_or_empty("html"), "page_id", F.col("url").cast("string"), _host()], _read, schema)
+    numbered = {"variant": F.xxhash64("host", "blocks"), "row": F.monotonically_increasing_id()}
+    read = materialize(read.withColumns(numbered))
+    variants = _variants(read)
+    hosts = broadcast_if_few(materialize(_hosts(variants, repeats, group_pages, group_bytes)))
+    found = materialize(_proposed_runs(lookup(variants, hosts, "host", "inner"), repeats.min_tokens))
+    marked = _with_common_runs(lookup(read, hosts, "host", "inner"), found)
+    kernel = partial(_by_plain_size, partial(_extract, repeats))
+    extracted = with_results(marked, ["blocks", "pages", "shared"], kernel, "text string")
+    return extracted.select("page_id", "url", "text", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")

@@ -19,8 +19,8 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def sharing_pages(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most distinct pages that share a run of at least `min_length` tokens around it.
+def pages_with_run(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, how many distinct pages have the run of `min_length` tokens that starts there.
 
     `tokens` holds non-negative numbers, one page after another, and `pages` says whose each token is. Each page
     must end with a token of its own, so that no run reaches into the next.
@@ -37,7 +37,17 @@ def sharing_pages(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.
     cells = np.sort(interval * width + pages[order])
     starting_here = np.empty(len(order), np.int64)
     starting_here[order] = np.bincount(cells[np.diff(cells, prepend=-1) > 0] // width)[interval]
+    return starting_here
+
+
+def most_around(starting_here: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, the greatest count of the runs of `min_length` tokens that it lies in."""
     most = starting_here.copy()
     for step in range(1, min_length):
         np.maximum(most[step:], starting_here[:-step], out=most[step:])
     return most
+
+
+def sharing_pages(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, the most distinct pages that share a run of at least `min_length` tokens around it."""
+    return most_around(pages_with_run(tokens, pages, min_length), min_length)

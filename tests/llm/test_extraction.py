@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermart.llm.extraction import Repeats, extract_main_text, main_texts
+from ordermart.llm.extraction import MAX_HOST_LIST, Repeats, extract_main_text, main_texts
 from ordermart.llm.markup import read_blocks
 from ordermart.llm.suffix_array import sharing_pages, suffix_array
 from ordermart.operators.frames import literal_rows
@@ -76,6 +76,29 @@ def test_articles_come_back_whole_from_every_layout(spark):
     assert Counter(map(tuple, extracted.collect())) == Counter(expected)
 
 
+def test_a_notice_goes_although_most_of_the_host_is_copies_of_one_page(spark):
+    writer = Writer()
+    articles = [writer.text().split("\n") for _ in range(21)]
+    htmls = [page(SEMANTIC, lines, writer) for lines in articles]
+    rows = [(number, f"http://a.example/{number}", htmls[min(number, 20)]) for number in range(3_000)]
+    extracted = sorted(extract_main_text(literal_rows(spark, rows, PAGES)).collect())
+    assert [row.text for row in extracted] == ["\n".join(articles[min(number, 20)]) for number in range(3_000)]
+
+
+@pytest.mark.parametrize("sizes", [{"group_pages": 16}, {"group_bytes": 3_000}])
+def test_groups_give_the_texts_of_one_array_over_the_host(spark, sizes):
+    writer, rows, expected = Writer(), [], []
+    for host, template in enumerate([SEMANTIC, OPAQUE, FLAT, SEMANTIC]):
+        notice = writer.line(12 if host < 3 else 2 * MAX_HOST_LIST)
+        articles = [writer.text().split("\n") + [notice] * (number < 76 - host % 3) for number in range(100)]
+        articles += [[*articles[-1], writer.line()] for _ in range(30)]
+        htmls = [page(template, lines, writer) for lines in articles]
+        rows += [(len(rows) + number, f"http://host{host}.example", text) for number, text in enumerate(htmls)]
+        expected += main_texts(list(map(read_blocks, htmls)), Repeats())
+    extracted = extract_main_text(literal_rows(spark, rows, PAGES), **sizes).collect()
+    assert [row.text for row in sorted(extracted)] == expected
+
+
 @pytest.mark.parametrize("template", [SEMANTIC, OPAQUE])
 def test_an_article_survives_when_most_of_its_host_is_near_copies_of_it(template):
     writer = Writer()
