@@ -21,8 +21,8 @@ from ordermart.llm.texts import GOLDEN_RATIO, Spans, Texts, expand, mix
 from ordermart.operators.frames import broadcast_if_few, lookup, union_all, unused_name
 from ordermart.scratch import materialize
 
-# What the `first` and `last` of a run count within its text.
-LINES, WORDS = 0, 1
+# What the `first` and `last` of a run count within its text. Single lines are runs that only count if widespread.
+LINES, WORDS, SINGLE_LINES = 0, 1, 2
 INVERSE_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
 
 
@@ -31,13 +31,14 @@ def _document_key() -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), "doc_id", text_or_empty()).alias(half) for half in ("high", "low")))
 
 
-def _units(source: Texts) -> tuple[Spans, Spans]:
-    """The lines that have a word, without their outer white space, and the words."""
+def _units(source: Texts) -> tuple[Spans, Spans, Spans]:
+    """The spans of each unit. Lines are those that have a word, without their outer white space."""
     words = source.runs()
     _, word_bounds = source.lines(words)
     filled = np.flatnonzero(np.diff(word_bounds))
     starts, ends = words.starts[word_bounds[filled]], words.ends[word_bounds[filled + 1] - 1]
-    return Spans(source.data, starts, ends, np.searchsorted(starts, source.bounds)), words
+    lines = Spans(source.data, starts, ends, np.searchsorted(starts, source.bounds))
+    return lines, words, lines
 
 
 def _run_hasher(spans: Spans, unit: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -73,7 +74,7 @@ def _winnow(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.
     parts = []
     for unit, (spans, width) in enumerate(zip(_units(Texts(texts)), widths, strict=True)):
         hash_runs, owners = _run_hasher(spans, unit), spans.owners()
-        seed = 1 if unit == LINES else max(width // 3, 1)
+        seed = max(width // 3, 1) if unit == WORDS else 1
         starts = np.arange(len(owners) - seed + 1)
         seeds = hash_runs(starts, starts + seed - 1)
         least = _least_places(seeds, width - seed + 1)
@@ -121,7 +122,15 @@ def _per_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy("document").agg(F.collect_set(F.struct("unit", "first", "last")).alias("runs"))
 
 
-def _later_runs(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _without_rare_lines(originals: DataFrame, stretches: DataFrame, min_documents: float) -> DataFrame:
+    """`originals` without the single lines that stand in fewer than `min_documents` documents."""
+    lines = stretches.where(F.col("unit") == SINGLE_LINES).select("content", "document").distinct()
+    widespread = materialize(lines.groupBy("content").count().where(F.col("count") >= min_documents).select("content"))
+    longer = originals.where(F.col("earliest.unit") != SINGLE_LINES)
+    return union_all([longer, lookup(originals, broadcast_if_few(widespread), "content", "left_semi")])
+
+
+def _later_runs(docs: DataFrame, widths: Sequence[int], min_documents: float) -> DataFrame:
     """The `document`, `unit`, `first` and `last` of runs that together cover every window with an earlier copy."""
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, document struct<high: long, low: long>, "
@@ -136,7 +145,8 @@ def _later_runs(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     needed = lookup(keyed, broadcast_if_few(unclear.select("document")), "document", "left_semi")
     opened = lookup(needed, unclear, "document", "inner")
     windows = materialize(flat_map(opened, [*keyed.columns, "runs"], partial(_windows, widths), schema))
-    return union_all([_later(stretches, originals), _later(windows, _earliest(windows, "content"))])
+    counting = _without_rare_lines(originals, stretches, min_documents)
+    return union_all([_later(stretches, counting), _later(windows, _earliest(windows, "content"))])
 
 
 def _cut_words(runs: pa.Array, units: Sequence[Spans]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,9 +204,14 @@ def _delete(texts: pa.Array, runs: pa.Array) -> list:
     return [results, removed, n_lines, n_words]
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, min_documents: float = 10
+) -> DataFrame:
     """`docs` with every later copy of a run of at least `min_lines` lines or `min_words` words cut from `text`.
 
+    A line that stands in at least `min_documents` documents is boilerplate, and its later copies go however short
+    it is. `math.inf` turns that off.
+
     Earlier means in a document with a smaller id, or higher up in the same one. Lines are compared without their
     outer white space. A run of words may begin and end inside a line and be spaced or wrapped in any way; the rest
     of such a line stays. Blank lines neither count nor break a run, and only go when they lie between words that do.
@@ -209,7 +224,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("a run must have at least one line and one word")
-    later = _per_document(materialize(_later_runs(docs, (min_lines, min_words))))
+    later = _per_document(materialize(_later_runs(docs, (min_lines, min_words, 1), min_documents)))
     key, cuts = unused_name(docs, "document"), unused_name(docs, "cuts")
     marked = lookup(docs.withColumn(key, _document_key()), later.toDF(key, cuts), key)
     counts = "n_removed_lines long, n_removed_words long"

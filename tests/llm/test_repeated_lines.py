@@ -1,5 +1,6 @@
 """Winnowing deletes exactly the lines and words that trying every run would."""
 
+import math
 import re
 from collections import Counter
 from itertools import pairwise
@@ -10,8 +11,9 @@ from ordermart.llm.repeated_lines import remove_repeated_runs
 from tests.llm.corpora import ODD_TEXTS, Writer, documents
 
 
-def without_later_runs(texts: list, min_lines: int, min_words: int) -> list:
+def without_later_runs(texts: list, min_lines: int, min_words: int, min_documents: float = 10) -> list:
     seen, passages, results = set(), set(), []
+    spread = Counter(line for text in texts for line in set(map(bytes.strip, (text or "").encode().split(b"\n"))))
     for text in texts:
         lines = (text or "").encode().split(b"\n")
         filled, cut = [number for number, line in enumerate(lines) if line.split()], set()
@@ -20,6 +22,8 @@ def without_later_runs(texts: list, min_lines: int, min_words: int) -> list:
                 run = tuple(lines[number].strip() for number in filled[first : last + 1])
                 if run in seen and (len(run) >= min_lines or len(b" ".join(run).split()) >= min_words):
                     cut.update(range(filled[first], filled[last] + 1))
+                if run in seen and len(run) == 1 and spread[run[0]] >= min_documents:
+                    cut.add(filled[first])
                 seen.add(run)
         words = [(number, word) for number in filled for word in re.findall(rb"\S+\s*", lines[number])]
         gone = {at for at, (number, _) in enumerate(words) if number in cut}
@@ -39,14 +43,15 @@ def without_later_runs(texts: list, min_lines: int, min_words: int) -> list:
     return results
 
 
+@pytest.mark.parametrize("min_documents", [10, math.inf])
 @pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (1, 50), (5, 20)])
-def test_equals_brute_force_where_every_line_is_common(spark, min_lines, min_words):
+def test_equals_brute_force_where_every_line_is_common(spark, min_lines, min_words, min_documents):
     writer = Writer()
     pool = ["", "  ", "short", " short\r", *(writer.line(size) for size in (2, 3, 5, 8, 9, 19, 30, 49, 50, 70))]
     texts = ["\n".join(writer.random.choices(pool, k=writer.random.randint(1, 14))) for _ in range(150)] + ODD_TEXTS
     rows = list(enumerate(texts))[::-1]
-    cleaned = remove_repeated_runs(documents(spark, rows), min_lines, min_words).collect()
-    assert [row.text for row in sorted(cleaned)] == without_later_runs(texts, min_lines, min_words)
+    cleaned = remove_repeated_runs(documents(spark, rows), min_lines, min_words, min_documents).collect()
+    assert [row.text for row in sorted(cleaned)] == without_later_runs(texts, min_lines, min_words, min_documents)
 
 
 def test_a_passage_goes_wherever_it_begins_and_ends(spark):
@@ -77,6 +82,13 @@ def test_equals_brute_force_where_excerpts_overlap_and_are_wrapped_anew(spark, m
     assert [row.text for row in sorted(cleaned)] == without_later_runs(texts, 3, min_words)
 
 
+def test_a_short_line_goes_once_ten_distinct_documents_have_it(spark):
+    widespread = [(number, f"own {number}\nAll rights reserved.") for number in range(10)]
+    rare = [(number, f"Thanks.\nown {number}\nThanks.") for number in [*range(10, 19), 18]]
+    cleaned = sorted(remove_repeated_runs(documents(spark, widespread + rare)).select("doc_id", "text").collect())
+    assert cleaned == [widespread[0], *((number, f"own {number}") for number in range(1, 10)), *rare]
+
+
 def test_the_least_id_keeps_a_passage_and_repeated_rows_agree(spark):
     passage = "one\ntwo\n\nthree\nfour"
     rows = [(None, f"{passage}\nnameless"), (7, f"own\n{passage}\nend"), (2, passage), (2, passage), (9, passage)]
