@@ -7,7 +7,7 @@ fingerprint are their windows compared. Equal runs are grouped, not paired, so a
 copies, and overlapping windows join up into the whole repeated run.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.batches import flat_map, text_or_empty, with_results
-from ordermart.llm.texts import GOLDEN_RATIO, Spans, Texts, expand, mix
+from ordermart.llm.texts import GOLDEN_RATIO, Spans, Texts, bounds_of, expand, mix
 from ordermart.operators.frames import broadcast_if_few, lookup, union_all, unused_name
+from ordermart.operators.keys import KeySet
 from ordermart.scratch import materialize
 
 # What the `first` and `last` of a run count within its text. Single lines are runs that only count if widespread.
 LINES, WORDS, SINGLE_LINES = 0, 1, 2
+# A run is one number: a flag for a single window, then its unit, `first` and `last`. A text has under 2^30 words.
+PLACE_BITS = 30
+WINDOW_FLAG = 1 << 62
 INVERSE_RATIO = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
 
 
@@ -61,18 +65,21 @@ def _as_columns(parts: Sequence[tuple], doc_ids: pa.Array, keys: pa.Array) -> li
     return [pc.take(doc_ids, text), pc.take(keys, text), *columns]
 
 
+def _run(unit: int, first: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
+    return (unit << 2 * PLACE_BITS) | (np.int64(first) << PLACE_BITS) | last
+
+
 def _listed_runs(runs: pa.Array, unit: int, spans: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text of each run of one unit in some lists of runs, and its first and last place among `spans`."""
     text = np.repeat(np.arange(len(runs)), pc.list_value_length(runs).fill_null(0).to_numpy())
-    units, first, last = (field.to_numpy() for field in runs.flatten().flatten())
-    text, first, last = (values[units == unit] for values in (text, first, last))
+    units, places = np.divmod(runs.flatten().to_numpy() & ~WINDOW_FLAG, 1 << 2 * PLACE_BITS)
+    text, (first, last) = text[units == unit], np.divmod(places[units == unit], 1 << PLACE_BITS)
     return text, first + spans.bounds[text], last + spans.bounds[text]
 
 
-def _winnow(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.Array) -> list:
-    """One row per stretch: its document, where it lies, its hash and its fingerprint."""
-    parts = []
-    for unit, (spans, width) in enumerate(zip(_units(Texts(texts)), widths, strict=True)):
+def _stretches(widths: Sequence[int], texts: pa.Array) -> Iterator[tuple]:
+    """For each unit that has a width: its hasher, and its stretches' texts, runs, ends and fingerprints."""
+    for unit, (spans, width) in enumerate(zip(_units(Texts(texts)), widths, strict=False)):
         hash_runs, owners = _run_hasher(spans, unit), spans.owners()
         seed = max(width // 3, 1) if unit == WORDS else 1
         starts = np.arange(len(owners) - seed + 1)
@@ -82,71 +89,90 @@ def _winnow(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.
         first = inside[np.diff(least[inside], prepend=-1) != 0]
         last = inside[np.diff(least[inside], append=-1) != 0] + width - 1
         text, base = owners[first], spans.bounds[owners[first]]
-        hashes = hash_runs(first, last), seeds[least[first]]
-        parts.append((text, np.full(len(text), unit), first - base, last - base, *hashes))
-    return _as_columns(parts, doc_ids, keys)
+        yield hash_runs, text, _run(unit, first - base, last - base), first, last, seeds[least[first]]
 
 
-def _windows(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.Array, stretches: pa.Array) -> list:
-    """One row per window of the given stretches: its document, where it lies, and its hash."""
-    parts = []
-    for unit, (spans, width) in enumerate(zip(_units(Texts(texts)), widths, strict=True)):
-        text, first, last = _listed_runs(stretches, unit, spans)
-        stretch, step = expand(last - first + 2 - width)
-        text, first = text[stretch], first[stretch] + step
-        last, base = first + width - 1, spans.bounds[text]
-        parts.append((text, np.full(len(text), unit), first - base, last - base, _run_hasher(spans, unit)(first, last)))
-    return _as_columns(parts, doc_ids, keys)
+def _fingerprints(widths: Sequence[int], texts: pa.Array) -> list:
+    """One row per stretch: whether it is a single line, and its fingerprint."""
+    found = [fingerprints for *_, fingerprints in _stretches(widths, texts)]
+    return [np.repeat(np.arange(len(found)) == SINGLE_LINES, list(map(len, found))), np.concatenate(found)]
 
 
-def _place() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "unit", "first", "last")
+def _winnow(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.Array) -> list:
+    """One row per stretch: its document, where it lies, its hash and its fingerprint."""
+    parts = [
+        (text, runs, hash_runs(first, last), fingerprints)
+        for hash_runs, text, runs, first, last, fingerprints in _stretches(widths, texts)
+    ]
+    return _as_columns(parts, doc_ids, keys)
 
 
-def _meeting(runs: DataFrame) -> DataFrame:
-    """The runs whose fingerprint another one has too."""
-    shared = runs.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return lookup(runs, broadcast_if_few(materialize(shared)), "fingerprint", "left_semi")
+def _windows(widths: Sequence[int], texts: pa.Array, doc_ids: pa.Array, keys: pa.Array) -> list:
+    """One row per stretch: its document, where it and its first window lie, and the hashes of its windows."""
+    parts, hashes = [], []
+    for width, (hash_runs, text, runs, first, last, _) in zip(widths, _stretches(widths, texts), strict=True):
+        counts = last - first + 2 - width
+        stretch, step = expand(counts)
+        starts = first[stretch] + step
+        hashes.append(hash_runs(starts, starts + width - 1))
+        parts.append((text, runs, (runs - counts + 1) | WINDOW_FLAG, counts))
+    *columns, counts = _as_columns(parts, doc_ids, keys)
+    return [*columns, pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), np.concatenate(hashes))]
 
 
-def _earliest(runs: DataFrame, *keys: str) -> DataFrame:
-    return runs.groupBy(*keys).agg(F.min(_place()).alias("earliest"), F.count("*").alias("copies"))
+def _shared(runs: DataFrame, key: str) -> KeySet:
+    """The values of `key` that several runs have."""
+    return _key_set(runs.groupBy(key).count().where("count > 1").select(key))
 
 
-def _later(runs: DataFrame, earliest: DataFrame) -> DataFrame:
-    repeats = lookup(runs, earliest.where("copies > 1").select("content", "earliest"), "content", "inner")
-    return repeats.where(_place() > F.col("earliest")).select("document", "unit", "first", "last")
+def _key_set(keys: DataFrame) -> KeySet:
+    keys = materialize(keys)
+    return KeySet(keys, keys.count())
 
 
-def _per_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("document").agg(F.collect_set(F.struct("unit", "first", "last")).alias("runs"))
+def _earliest(runs: DataFrame, *keys: str) -> DataFrame:
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document", "run")
+    return runs.groupBy(*keys).agg(F.min(place).alias("earliest")).select(*keys, "earliest.*")
 
 
-def _without_rare_lines(originals: DataFrame, stretches: DataFrame, min_documents: float) -> DataFrame:
-    """`originals` without the single lines that stand in fewer than `min_documents` documents."""
-    lines = stretches.where(F.col("unit") == SINGLE_LINES).select("content", "document").distinct()
-    widespread = materialize(lines.groupBy("content").count().where(F.col("count") >= min_documents).select("content"))
-    longer = originals.where(F.col("earliest.unit") != SINGLE_LINES)
-    return union_all([longer, lookup(originals, broadcast_if_few(widespread), "content", "left_semi")])
+def _without_rare_lines(stretches: DataFrame, min_documents: float) -> DataFrame:
+    """`stretches` without the single lines that stand in fewer than `min_documents` documents."""
+    is_line = F.shiftright("run", 2 * PLACE_BITS) == SINGLE_LINES
+    lines = stretches.where(is_line)
+    spread = lines.select("content", "document").distinct().groupBy("content").count()
+    widespread = materialize(spread.where(F.col("count") >= min_documents).select("content"))
+    return union_all([stretches.where(~is_line), lookup(lines, broadcast_if_few(widespread), "content", "left_semi")])
 
 
 def _later_runs(docs: DataFrame, widths: Sequence[int], min_documents: float) -> DataFrame:
-    """The `document`, `unit`, `first` and `last` of runs that together cover every window with an earlier copy."""
-    schema = (
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, document struct<high: long, low: long>, "
-        "unit int, first int, last int, content long"
-    )
+    """Each `doc_id` and `document` with `runs` that together cover all its windows that have an earlier copy."""
     keyed = docs.select(text_or_empty().alias("text"), "doc_id", _document_key().alias("document"))
-    stretches = materialize(flat_map(keyed, keyed.columns, partial(_winnow, widths), f"{schema}, fingerprint long"))
-    stretches = materialize(_meeting(stretches))
-    originals = materialize(_earliest(stretches, "fingerprint", "content"))
+    place = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, document struct<high: long, low: long>, run long"
+
+    # Most stretches meet no other. Winnowing twice spares storing them, which takes half as much room as the texts.
+    found = flat_map(keyed, ["text"], partial(_fingerprints, widths), "is_line boolean, fingerprint long")
+    enough = F.col("count") >= F.when(F.col("is_line"), max(min_documents, 2)).otherwise(2)
+    meeting = _key_set(found.groupBy("is_line", "fingerprint").count().where(enough).select("fingerprint"))
+    stretches = flat_map(keyed, keyed.columns, partial(_winnow, widths), f"{place}, content long, fingerprint long")
+    stretches = _without_rare_lines(materialize(meeting.possible(stretches)), min_documents)
+    originals = materialize(_earliest(stretches, "fingerprint", "content").drop("content"))
+
     # The earliest copy of a window lies in the earliest copy of its stretch, so the others need no second look.
-    unclear = materialize(_per_document(_meeting(originals).select("earliest.*")))
-    needed = lookup(keyed, broadcast_if_few(unclear.select("document")), "document", "left_semi")
-    opened = lookup(needed, unclear, "document", "inner")
-    windows = materialize(flat_map(opened, [*keyed.columns, "runs"], partial(_windows, widths), schema))
-    counting = _without_rare_lines(originals, stretches, min_documents)
-    return union_all([_later(stretches, counting), _later(windows, _earliest(windows, "content"))])
+    unclear = _key_set(_shared(originals, "fingerprint").possible(originals).select("doc_id", "run"))
+    needed = KeySet(unclear.keys.select("doc_id"), unclear.size).possible(keyed)
+    open_stretches = partial(_windows, widths[:SINGLE_LINES])
+    opened = flat_map(needed, keyed.columns, open_stretches, f"{place}, window long, hashes array<long>")
+    windows = unclear.possible(opened).select("*", F.posexplode("hashes").alias("step", "content"))
+    window = (F.col("window") + F.col("step").cast("long") * int(_run(0, 1, 1))).alias("run")
+    windows = materialize(windows.select("doc_id", "document", window, "content"))
+    windows = _shared(windows, "content").possible(windows)
+
+    # A run that got this far without having a copy is the earliest of its kind, and so it stays.
+    copies = [runs.select("doc_id", "document", "run") for runs in (stretches, windows)]
+    kept = [runs.selectExpr("doc_id", "document", "run AS kept") for runs in (originals, _earliest(windows, "content"))]
+    later = F.array_except(F.collect_set("run"), F.collect_set("kept"))
+    per_document = union_all([*copies, *kept]).groupBy("doc_id", "document")
+    return per_document.agg(F.sort_array(later).alias("runs")).where("size(runs) > 0")
 
 
 def _cut_words(runs: pa.Array, units: Sequence[Spans]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,9 +250,12 @@ def remove_repeated_runs(
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("a run must have at least one line and one word")
-    later = _per_document(materialize(_later_runs(docs, (min_lines, min_words, 1), min_documents)))
+    later = materialize(_later_runs(docs, (min_lines, min_words, 1), min_documents))
     key, cuts = unused_name(docs, "document"), unused_name(docs, "cuts")
-    marked = lookup(docs.withColumn(key, _document_key()), later.toDF(key, cuts), key)
+    # Only the texts that may have something to cut are shuffled to meet their runs.
+    touched = KeySet(later.select("doc_id"), later.count())
+    joined = lookup(touched.possible(docs).withColumn(key, _document_key()), later.drop("doc_id").toDF(key, cuts), key)
+    marked = joined.drop(key).union(touched.ruled_out(docs).withColumn(cuts, F.lit(None)))
     counts = "n_removed_lines long, n_removed_words long"
     schema = f"text string, removed_runs array<struct<first: int, last: int>>, {counts}"
-    return with_results(marked, [F.col("text").cast("string"), cuts], _delete, schema).drop(key, cuts)
+    return with_results(marked, [F.col("text").cast("string"), cuts], _delete, schema).drop(cuts)

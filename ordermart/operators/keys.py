@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import sql_literal
 from ordermart.operators.changes import with_keys, without_keys
-from ordermart.operators.frames import union_all
+from ordermart.operators.frames import union_all, unused_name
 from ordermart.scratch import materialize
 
 # Up to this many keys are written into the scan, which then skips what it can of a table sorted by them.
@@ -43,15 +43,23 @@ class KeySet:
             return rows.where(F.lit(False))
         if self.size <= MAX_PUSHED_KEYS:
             rows = rows.where(self._listed)
-        possible = self._sift(rows, "left_semi") if self._is_worth_filtering else rows
+        possible = self.possible(rows) if self._is_worth_filtering else rows
         return with_keys(possible, self.keys, self.keys.columns)
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows without one of the keys. Those that the Bloom filter clears bypass the join."""
         if not self._is_worth_filtering:
             return without_keys(rows, self.keys, self.keys.columns)
-        doubtful = without_keys(self._sift(rows, "left_semi"), self.keys, self.keys.columns)
-        return self._sift(rows, "left_anti").unionByName(doubtful)
+        doubtful = without_keys(self.possible(rows), self.keys, self.keys.columns)
+        return self.ruled_out(rows).unionByName(doubtful)
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All rows of the keys, and all rows of a few other keys. No row is shuffled."""
+        return self._sift(rows, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that `possible` leaves out."""
+        return self._sift(rows, "left_anti")
 
     @cached_property
     def _listed(self) -> Column:
@@ -72,5 +80,6 @@ class KeySet:
         columns = ", ".join(self.keys.columns)
         word = F.expr(f"pmod(xxhash64({columns}), {min(self.size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
         bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({columns}), {shift}) & 63)" for shift in (0, 6, 12)))
-        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
+        place, held = unused_name(rows, "_word"), unused_name(rows, "_bits")
+        words = self.keys.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(held))
+        return rows.join(F.broadcast(words), (word == F.col(place)) & (F.col(held).bitwiseAND(bits) == bits), how)

@@ -9,6 +9,8 @@ import pytest
 
 from ordermart.llm.repeated_lines import remove_repeated_runs
 from tests.llm.corpora import ODD_TEXTS, Writer, documents
+from tests.metrics import measured
+from tests.sessions import setting
 
 
 def without_later_runs(texts: list, min_lines: int, min_words: int, min_documents: float = 10) -> list:
@@ -105,3 +107,13 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_a_passage(spark):
     rows = [(1, "a\nb\nc\nfirst"), (1, "a\nb\nc\nsecond"), (2, "again\n" * 30_000)]
     cleaned = remove_repeated_runs(documents(spark, rows)).collect()
     assert sorted(row.n_removed_lines for row in cleaned) == [0, 3, 29_999]
+
+
+def test_texts_with_nothing_to_cut_are_not_shuffled(spark):
+    draw = Writer().random
+    texts = [" ".join(draw.randbytes(8).hex() for _ in range(300)) for _ in range(400)]
+    docs = documents(spark, enumerate([*texts, texts[0]]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), measured(spark) as work:
+        cleaned = remove_repeated_runs(docs).collect()
+    assert [row.text for row in sorted(cleaned)] == [*texts, ""]
+    assert work["bytes_shuffled"] + work["bytes_written"] < sum(map(len, texts)) / 4

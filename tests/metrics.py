@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession):
-    """Yields a counter that afterwards holds the `rows_read` from files and the `rows_shuffled` within the block."""
+    """Yields a counter of the block's `rows_read` from files, `rows_shuffled`, `bytes_shuffled` and `bytes_written`."""
     context, figures = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield figures
@@ -19,3 +19,4 @@ def measured(spark: SparkSession):
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             figures.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+            figures.update(bytes_shuffled=stage.shuffleWriteBytes(), bytes_written=stage.outputBytes())
