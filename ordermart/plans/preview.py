@@ -1,12 +1,13 @@
 """What publishing a candidate build would change for readers, for review beforehand."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.changes import with_keys
+from ordermart.operators.changes import without_keys
 from ordermart.operators.frames import union_all
+from ordermart.operators.keys import KeySet
 from ordermart.quality.catalogue import MART_RULES
 from ordermart.quality.rules import Unique
 from ordermart.scratch import materialize
@@ -16,6 +17,9 @@ from ordermart.sources.store import StoredTable, TableStore
 MART_KEYS = {rule.model: rule.column for rule in MART_RULES if isinstance(rule, Unique)}
 SUMMARY = "mart_changes"
 SIDES = ("published", "candidate")
+COUNTS = tuple(f"{side}_rows" for side in SIDES)
+# Only a key that is on both sides, and more than once on either, has sets of values to compare.
+HAS_SETS = "least(published_rows, candidate_rows) > 0 AND greatest(published_rows, candidate_rows) > 1"
 # Means may differ by this much just because their terms were added in another order.
 TOLERANCE = 0.000001
 
@@ -24,47 +28,87 @@ def _on(side: str, column: str) -> str:
     return f"IF(side = '{side}', {column}, NULL)"
 
 
+def _counts() -> list[Column]:
+    return [F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in SIDES]
+
+
+def _keyed(rows: DataFrame, mart: str) -> DataFrame:
+    return rows.withColumns({"mart": F.lit(mart), "row_key": F.col(MART_KEYS[mart]).cast("string")})
+
+
+def _compared_columns(rows: DataFrame) -> list[tuple[str, str]]:
+    return rows.drop("mart", "row_key", "side").dtypes
+
+
 def _suspects(rows: DataFrame, key: str) -> DataFrame:
-    """The rows of the keys that aren't exactly the same on both sides. Only keys and checksums are shuffled."""
+    """The rows of the keys that aren't exactly the same on both sides, and of a few more. Only hashes are shuffled."""
     columns = rows.drop("side").columns
     checksum = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
     balance = F.sum(F.when(F.col("side") == "published", checksum).otherwise(-checksum))
-    return with_keys(rows, materialize(rows.groupBy(key).agg(balance.alias("balance")).where("balance != 0")), [key])
+    hashed = rows.withColumn("key_hash", F.hash(key))
+    uneven = materialize(hashed.groupBy("key_hash").agg(balance.alias("balance")).where("balance != 0").drop("balance"))
+    return KeySet(uneven, uneven.count()).possible(hashed).drop("key_hash")
+
 
+def _compare_rows(rows: DataFrame) -> DataFrame:
+    """Each key's row counts, and the columns that `changed` from one of its rows on a side to one on the other."""
 
-def _cells(rows: DataFrame, mart: str) -> DataFrame:
+    def if_changed(name: str, kind: str) -> Column:
+        differs = f"NOT (published.{name} <=> candidate.{name})"
+        if kind == "double":
+            differs += f" AND coalesce(abs(published.{name} - candidate.{name}) > {TOLERANCE}, TRUE)"
+        return F.when(F.expr(differs), name)
+
+    columns = _compared_columns(rows)
+    values = f"struct({', '.join(name for name, _ in columns)})"
+    sides = [F.first(F.expr(_on(side, values)), ignorenulls=True).alias(side) for side in SIDES]
+    changed = F.concat_ws(",", *[if_changed(*column) for column in columns]).alias("changed")
+    return rows.groupBy("mart", "row_key").agg(*_counts(), *sides).select("mart", "row_key", *COUNTS, changed)
+
+
+def _cells(rows: DataFrame) -> DataFrame:
     """One row per value: a `number` for a double, `text` for anything else."""
 
     def cell(place: int, name: str, kind: str) -> Column:
         text, number = ("NULL", name) if kind == "double" else (name, "NULL")
         return F.expr(f"struct({place} AS place, '{name}' AS name, string({text}) AS text, double({number}) AS number)")
 
-    cells = [cell(place, *column) for place, column in enumerate(rows.drop("side").dtypes)]
-    key = F.col(MART_KEYS[mart]).cast("string").alias("row_key")
-    return rows.select(F.lit(mart).alias("mart"), key, "side", F.inline(F.array(*cells)))
+    cells = [cell(place, *column) for place, column in enumerate(_compared_columns(rows))]
+    return rows.select("mart", "row_key", "side", F.inline(F.array(*cells)))
+
 
+def _compare_sets(cells: DataFrame) -> DataFrame:
+    """Each key's row counts, and the columns whose sets of values have `changed`.
 
-def _summary(cells: DataFrame) -> DataFrame:
-    """The keys with a difference. Marts with doubles have one row per key, so extremes stand for their values."""
-    counts = [f"{side}_rows" for side in SIDES]
+    Marts with doubles have one row per key, so extremes stand for their values.
+    """
     moved = " OR ".join(
         f"abs({extreme}({_on('published', 'number')}) - {extreme}({_on('candidate', 'number')})) > {TOLERANCE}"
         for extreme in ("min", "max")
     )
     values = cells.groupBy("mart", "row_key", "place", "name", "text", F.isnull("number")).agg(
-        *[F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in SIDES], F.expr(f"{moved} AS moved")
+        *_counts(), F.expr(f"{moved} AS moved")
     )
     columns = values.groupBy("mart", "row_key", "place", "name").agg(
-        *[F.sum(count).alias(count) for count in counts],
-        F.expr(f"bool_or(moved OR 0 IN ({', '.join(counts)})) AS changed"),
+        *[F.sum(count).alias(count) for count in COUNTS],
+        F.expr(f"bool_or(moved OR 0 IN ({', '.join(COUNTS)})) AS changed"),
     )
     changed = F.sort_array(F.collect_list(F.when(F.col("changed"), F.struct("place", "name"))))["name"]
-    keys = columns.groupBy("mart", "row_key").agg(*[F.max(n).alias(n) for n in counts], changed.alias("changed"))
+    counts = [F.max(count).alias(count) for count in COUNTS]
+    return columns.groupBy("mart", "row_key").agg(*counts, F.array_join(changed, ",").alias("changed"))
+
+
+def _compare(suspects: Collection[DataFrame]) -> DataFrame:
+    """Every key of these rows with its `operation`, which is null if nothing differs."""
+    paired = materialize(union_all(map(_compare_rows, suspects)))
+    keys, repeated = paired.where(f"NOT ({HAS_SETS})"), KeySet.of([paired.where(HAS_SETS)], "mart", "row_key")
+    if repeated.size:
+        cells = union_all(_cells(repeated.possible(rows)) for rows in suspects)
+        keys = keys.unionByName(materialize(_compare_sets(cells).where(HAS_SETS)))
     operation = """CASE WHEN published_rows = 0 THEN 'insert' WHEN candidate_rows = 0 THEN 'delete'
-                        WHEN published_rows != candidate_rows OR size(changed) > 0 THEN 'update' END"""
-    differing = keys.withColumn("operation", F.expr(operation)).where("operation IS NOT NULL")
-    names = "IF(operation = 'update', array_join(changed, ','), NULL) AS changed_columns"
-    return differing.selectExpr("mart", "row_key", "operation", *counts, names)
+                        WHEN published_rows != candidate_rows OR changed != '' THEN 'update' END"""
+    names = "IF(operation = 'update', changed, NULL) AS changed_columns"
+    return keys.withColumn("operation", F.expr(operation)).selectExpr("mart", "row_key", "operation", *COUNTS, names)
 
 
 def preview_changes(
@@ -78,13 +122,15 @@ def preview_changes(
         mart: union_all(marts[mart].withColumn("side", F.lit(s)) for s, marts in zip(SIDES, (published, candidate)))
         for mart in MART_KEYS
     }
-    suspects = concurrently(preview.spark, lambda mart: materialize(_suspects(both[mart], MART_KEYS[mart])), both)
-    summary = preview.stage(SUMMARY, _summary(union_all(_cells(rows, mart) for mart, rows in suspects.items())))
+    stored = concurrently(preview.spark, lambda mart: materialize(_suspects(both[mart], MART_KEYS[mart])), both)
+    suspects = {mart: _keyed(rows, mart) for mart, rows in stored.items()}
+    compared = _compare(suspects.values())
+    summary = preview.stage(SUMMARY, compared.where("operation IS NOT NULL"))
+    unchanged = KeySet.of([compared.where("operation IS NULL")], "mart", "row_key")
 
     def differing_rows(mart: str) -> StoredTable:
-        rows = suspects[mart].withColumn("row_key", F.col(MART_KEYS[mart]).cast("string"))
-        listed = summary.read(preview.spark).where(F.col("mart") == mart)
-        return preview.stage(mart, with_keys(rows, listed, ["row_key"]).drop("row_key"))
+        doubtful = without_keys(unchanged.possible(suspects[mart]), unchanged.keys, unchanged.keys.columns)
+        return preview.stage(mart, unchanged.ruled_out(suspects[mart]).unionByName(doubtful).drop("mart", "row_key"))
 
     preview.commit({SUMMARY: summary, **concurrently(preview.spark, differing_rows, suspects)})
     return preview[SUMMARY]
