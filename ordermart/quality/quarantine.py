@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ordermart.functions.orders import PURCHASED
 from ordermart.functions.text import cleaned
 from ordermart.models import staging
-from ordermart.operators.checks import breaks_bounds, flag_repeats, lacks_any
-from ordermart.operators.frames import lookup, union_all
+from ordermart.operators.checks import breaks_bounds, check_relationship, flag_repeats, lacks_any
+from ordermart.operators.frames import broadcast_if_few, lookup, union_all
 from ordermart.quality.source_checks import NEEDED_COLUMNS, ORPHAN_CHECKS, RANGE_CHECKS, row_key
+from ordermart.scratch import materialize
 from ordermart.session import concurrently
 from ordermart.sources.schemas import ORDER_STATUSES, SOURCES
 from ordermart.sources.store import StoredTable, TableStore
@@ -56,8 +57,10 @@ def judge_rows(rows: DataFrame, table: str, kept: Mapping[str, DataFrame]) -> Da
     flagged, is_orphan = _flag_repeated_keys(rows, table), F.lit(False)
     for child, column, parent in ORPHAN_CHECKS.values():
         if child == table:
-            flagged = lookup(flagged, kept[parent].select(column, F.lit(True).alias(f"in_{parent}")), column)
-            is_orphan |= F.isnull(f"in_{parent}")
+            # The missing ids are usually few, unlike the parents, so the whole rows need no shuffle to meet them.
+            missing = check_relationship(rows, column, kept[parent]).select(column, F.lit(True).alias(f"no_{parent}"))
+            flagged = lookup(flagged, broadcast_if_few(materialize(missing)), column)
+            is_orphan |= F.isnull(column) | F.isnotnull(f"no_{parent}")
     reason = (
         F.when(_lacks_value(table), "null_value")
         .when(_has_bad_value(table), "bad_value")
