@@ -11,6 +11,7 @@ from ordermart.functions.orders import ORDER_TIMES, PURCHASED, delay_days, deliv
 from ordermart.functions.text import cleaned
 from ordermart.operators.checks import check_unique
 from ordermart.operators.frames import broadcast_if_few
+from ordermart.operators.groups import summarize_groups
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
@@ -79,27 +80,31 @@ def int_order_items_enriched(
 
 def int_order_items_aggregated(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
     """Counts, product value and freight of each order's enriched items."""
-    return (
-        items_per_translation(items, products, translations)
-        .groupBy("order_id")
-        .agg(
+    return summarize_groups(
+        items_per_translation(items, products, translations),
+        "order_id",
+        lambda count_distinct: [
             F.count("*").alias("item_count"),
-            F.count_distinct("product_id").alias("distinct_product_count"),
-            F.count_distinct("seller_id").alias("distinct_seller_count"),
+            count_distinct("product_id").alias("distinct_product_count"),
+            count_distinct("seller_id").alias("distinct_seller_count"),
             total("price").alias("total_product_value"),
             total("freight_value").alias("total_freight_value"),
             total("total_item_value").alias("total_order_item_value"),
-        )
+        ],
     )
 
 
 def int_order_payments_aggregated(payments: DataFrame) -> DataFrame:
     """Records, methods, installments and total of each order's payments."""
-    return payments.groupBy("order_id").agg(
-        F.count("*").alias("payment_record_count"),
-        F.count_distinct("payment_type").alias("payment_type_count"),
-        F.max("payment_installments").alias("max_payment_installments"),
-        total("payment_value").alias("total_payment_value"),
+    return summarize_groups(
+        payments,
+        "order_id",
+        lambda count_distinct: [
+            F.count("*").alias("payment_record_count"),
+            count_distinct("payment_type").alias("payment_type_count"),
+            F.max("payment_installments").alias("max_payment_installments"),
+            total("payment_value").alias("total_payment_value"),
+        ],
     )
 
 
