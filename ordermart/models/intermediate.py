@@ -10,6 +10,7 @@ from ordermart.functions.money import or_zero, total
 from ordermart.functions.orders import ORDER_TIMES, PURCHASED, delay_days, delivery_days, is_late
 from ordermart.functions.text import cleaned
 from ordermart.operators.checks import check_unique
+from ordermart.operators.dimensions import with_description
 from ordermart.operators.frames import broadcast_if_few
 from ordermart.operators.groups import summarize_groups
 
@@ -69,12 +70,13 @@ def items_per_translation(items: DataFrame, products: DataFrame, translations: D
 
 
 def int_order_items_enriched(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame
+    items: DataFrame, customer_orders: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """Every item with its order, customer, enriched product and seller in one wide row."""
     # The wide order columns are joined last so that they aren't carried through the other shuffles.
-    described = items.join(products, "product_id", "left").join(sellers, "seller_id", "left")
-    enriched = described.join(with_customer(orders, customers), "order_id", "left")
+    described = with_description(items, products, "product_id", [CATEGORY, ENGLISH_CATEGORY])
+    described = with_description(described, sellers, "seller_id", ["seller_city", "seller_state"])
+    enriched = described.join(customer_orders, "order_id", "left")
     return with_item_value(enriched).select(*ENRICHED_ITEM_COLUMNS)
 
 
@@ -121,11 +123,9 @@ def int_order_reviews_aggregated(reviews: DataFrame) -> DataFrame:
 
 
 def with_delivery(orders: DataFrame) -> DataFrame:
-    """Staged orders with their purchase date and delivery measures."""
+    """Staged orders, with or without their customers, with their purchase date and delivery measures."""
     return orders.select(
-        "order_id",
-        "customer_id",
-        "order_status",
+        *[column for column in orders.columns if column not in ORDER_TIMES],
         PURCHASED,
         F.to_date(PURCHASED).alias("order_purchase_date"),
         *ORDER_TIMES[1:],
@@ -154,13 +154,9 @@ def with_reviews(orders: DataFrame, review_totals: DataFrame) -> DataFrame:
 
 
 def int_orders_enriched(
-    orders: DataFrame,
-    customers: DataFrame,
-    item_totals: DataFrame,
-    payment_totals: DataFrame,
-    review_totals: DataFrame,
+    customer_orders: DataFrame, item_totals: DataFrame, payment_totals: DataFrame, review_totals: DataFrame
 ) -> DataFrame:
     """Every order with its customer, delivery measures and item, payment and review totals."""
     # The three joins on order_id follow one another, so they share a single shuffle of the orders.
-    enriched = with_customer(with_delivery(orders), customers)
+    enriched = with_delivery(customer_orders)
     return with_reviews(with_totals(with_totals(enriched, item_totals), payment_totals), review_totals)

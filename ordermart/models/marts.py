@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import mean, total, total_or_zero
 from ordermart.functions.orders import is_delivered
-from ordermart.models.intermediate import (
-    CATEGORY,
-    ENGLISH_CATEGORY,
-    ENRICHED_ITEM_COLUMNS,
-    items_per_translation,
-    with_customer,
-)
+from ordermart.models.intermediate import CATEGORY, ENGLISH_CATEGORY, ENRICHED_ITEM_COLUMNS, items_per_translation
 from ordermart.sources import schemas
 
 # Descriptions live in the dimensions and are left out of the facts.
@@ -50,7 +44,7 @@ def fct_orders(enriched_orders: DataFrame) -> DataFrame:
 
 
 def fct_order_items(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, translations: DataFrame
+    items: DataFrame, customer_orders: DataFrame, products: DataFrame, translations: DataFrame
 ) -> DataFrame:
     """The enriched items without their descriptions.
 
@@ -59,7 +53,7 @@ def fct_order_items(
     """
     sold = items_per_translation(items, products, translations)
     columns = [column for column in ENRICHED_ITEM_COLUMNS if column not in DESCRIPTIONS]
-    return sold.join(with_customer(orders, customers), "order_id", "left").select(columns)
+    return sold.join(customer_orders, "order_id", "left").select(columns)
 
 
 def _summarize(rows: DataFrame, key: str, measures: Mapping[str, Column], only: Sequence[str]) -> DataFrame:

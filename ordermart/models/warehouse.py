@@ -1,5 +1,6 @@
 """Which model reads what, and a lookup that gives any of them by name."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from ordermart.sources.exports import Exports
 
 @dataclass(frozen=True)
 class Model:
-    """A function of the tables or models named in `inputs`.
+    """A function of the tables, models or shared joins named in `inputs`.
 
     `stands_on` names the model whose rows it holds, when it computes them by a shorter way.
     """
@@ -28,6 +29,11 @@ class Model:
 _TRANSLATED_PRODUCTS = ("stg_products", "stg_product_category_translation")
 _ORDER_TOTALS = ("int_order_items_aggregated", "int_order_payments_aggregated", "int_order_reviews_aggregated")
 
+# Joins that several models start from. They are no models themselves, so they have no view and no rules.
+SHARED_JOINS = {
+    "orders_with_customers": Model("intermediate", intermediate.with_customer, ("stg_orders", "stg_customers")),
+}
+
 MODELS = {
     model.build.__name__: model
     for model in (
@@ -44,7 +50,7 @@ MODELS = {
         Model(
             "intermediate",
             intermediate.int_order_items_enriched,
-            ("stg_order_items", "stg_orders", "stg_customers", "int_products_enriched", "stg_sellers"),
+            ("stg_order_items", "orders_with_customers", "int_products_enriched", "stg_sellers"),
         ),
         Model(
             "intermediate",
@@ -54,7 +60,7 @@ MODELS = {
         ),
         Model("intermediate", intermediate.int_order_payments_aggregated, ("stg_order_payments",)),
         Model("intermediate", intermediate.int_order_reviews_aggregated, ("stg_order_reviews",)),
-        Model("intermediate", intermediate.int_orders_enriched, ("stg_orders", "stg_customers", *_ORDER_TOTALS)),
+        Model("intermediate", intermediate.int_orders_enriched, ("orders_with_customers", *_ORDER_TOTALS)),
         Model("marts", marts.dim_customers, ("stg_customers",)),
         Model("marts", marts.dim_products, ("int_products_enriched",)),
         Model("marts", marts.dim_sellers, ("stg_sellers",)),
@@ -62,7 +68,7 @@ MODELS = {
         Model(
             "marts",
             marts.fct_order_items,
-            ("stg_order_items", "stg_orders", "stg_customers", *_TRANSLATED_PRODUCTS),
+            ("stg_order_items", "orders_with_customers", *_TRANSLATED_PRODUCTS),
             stands_on="int_order_items_enriched",
         ),
         Model("marts", marts.mart_daily_sales, ("fct_orders",)),
@@ -70,6 +76,7 @@ MODELS = {
         Model("marts", marts.mart_product_category_performance, ("fct_order_items", "dim_products")),
     )
 }
+_STEPS = MODELS | SHARED_JOINS
 
 MARTS = tuple(name for name, model in MODELS.items() if model.layer == "marts")
 VIEWS = tuple(name for name in MODELS if name not in MARTS)
@@ -88,18 +95,28 @@ CONTROL_COLUMNS = {
 
 def upstream_of(name: str) -> set[str]:
     """Every model that `name` depends on, directly or not."""
-    model = MODELS[name]
-    parents = {parent for parent in (*model.inputs, model.stands_on) if parent in MODELS}
-    return parents.union(*map(upstream_of, parents))
+    model = _STEPS[name]
+    parents = {parent for parent in (*model.inputs, model.stands_on) if parent in _STEPS}
+    return parents.union(*map(upstream_of, parents)) - set(SHARED_JOINS)
 
 
 class Warehouse(Mapping[str, DataFrame]):
-    """The models over the `raw` tables. Those in `stored` are read from there; the others stay lazy."""
+    """The models over the `raw` tables. Those in `stored` are read from there; the others stay lazy.
 
-    def __init__(self, raw: Mapping[str, DataFrame], stored: Mapping[str, DataFrame] | None = None):
+    `keep_join` is called once for each shared join that is needed, with its name and rows, and may store them.
+    """
+
+    def __init__(
+        self,
+        raw: Mapping[str, DataFrame],
+        stored: Mapping[str, DataFrame] | None = None,
+        keep_join: Callable[[str, DataFrame], DataFrame] | None = None,
+    ):
         self.raw = raw
         self.stored = {} if stored is None else stored
         self._views: dict[str, DataFrame] = {}
+        self._keep_join = keep_join
+        self._joining = threading.Lock()
 
     @classmethod
     def from_exports(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -127,8 +144,17 @@ class Warehouse(Mapping[str, DataFrame]):
     def build(self, name: str) -> DataFrame:
         """The model computed from its inputs, even if an earlier result is stored."""
         self.open_sources([name])
-        model = MODELS[name]
-        return model.build(*[self[source] if source in MODELS else self.raw[source] for source in model.inputs])
+        model = _STEPS[name]
+        return model.build(*map(self._input, model.inputs))
+
+    def _input(self, name: str) -> DataFrame:
+        if name not in SHARED_JOINS:
+            return self[name] if name in MODELS else self.raw[name]
+        with self._joining:
+            if name not in self._views:
+                rows = self.build(name)
+                self._views[name] = self._keep_join(name, rows) if self._keep_join else rows
+        return self._views[name]
 
     def open_sources(self, names: Iterable[str]) -> None:
         """Open all exports that these models are computed from at once, rather than as each is reached."""
@@ -136,8 +162,8 @@ class Warehouse(Mapping[str, DataFrame]):
             self.raw.open({table for name in names for table in self._sources_of(name)})
 
     def _sources_of(self, name: str) -> Iterator[str]:
-        for source in MODELS[name].inputs:
-            if source not in MODELS:
+        for source in _STEPS[name].inputs:
+            if source not in _STEPS:
                 yield source
             elif source not in self.stored:
                 yield from self._sources_of(source)

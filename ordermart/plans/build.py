@@ -91,8 +91,10 @@ def write_marts(
         raise ValueError(f"no such models: {', '.join(sorted(unknown))}")
     run_id = run_id or uuid.uuid4().hex
     raw, source = _pinned(raw, store, run_id)
-    models = Warehouse(raw, store)
     left = [mart for mart in MARTS if mart in selection and mart not in finished_marts(store, run_id)]
+    # Both facts and their tests start from the same join. It is staged once, and never committed.
+    both_facts = {"fct_orders", "fct_order_items"} <= set(left)
+    models = Warehouse(raw, store, lambda name, rows: store.stage(name, rows).read(store.spark) if both_facts else rows)
     attempt = 1 + max((record["attempt"] for record in _records(store, run_id).values()), default=0)
 
     def status(state: str, *marts: str, **more: list[str]) -> dict[str, dict]:
