@@ -10,11 +10,12 @@ from ordermart.operators.frames import literal_rows, union_all
 from ordermart.quality.catalogue import ALL_RULES, STAGING_RULES
 from ordermart.quality.quarantine import Quarantine
 from ordermart.quality.reconciliation import reconcile_payments
-from ordermart.quality.rules import AcceptedValues, NoRows, run_checks
+from ordermart.quality.rules import AcceptedValues, NoRows, NotNull, Unique, run_checks
 from ordermart.quality.source_checks import validate_source
 from ordermart.sources.exports import Exports
 from ordermart.sources.schemas import SOURCES
 from tests.comparison import assert_same_rows
+from tests.metrics import measured
 from tests.shops import order, row, tidy_shop, write_exports
 
 
@@ -98,3 +99,11 @@ def test_quarantine_loses_nothing_and_keeps_only_sound_rows(spark, messy_dir, tm
     assert all(stored.kept[name].dtypes == raw[name].dtypes for name in raw)
     assert_same_rows(as_text(stored.kept).union(as_text(stored.held)), as_text(raw))
     assert {check.failed_rows for check in validate_source(stored.kept).collect()} == {0}
+
+
+def test_a_model_grouped_by_its_key_is_not_shuffled_again_for_its_rules(spark):
+    totals = spark.range(5_000).selectExpr("string(nullif(id, 7)) AS key").groupBy("key").count()
+    with measured(spark) as work:
+        report = run_checks({"totals": totals}, [NotNull("totals", "key"), Unique("totals", "key")])
+        assert_same_rows(report, [("totals", "key", "not_null", 1), ("totals", "key", "unique", 0)])
+    assert work["rows_shuffled"] < 6_000
