@@ -27,6 +27,9 @@ from ordermart.sources.schemas import ddl
 REWRITE_SHARE = 0.25
 REWRITE_BATCHES = 32
 
+# Ids make up most of a table. They repeat little, so only a codec with entropy coding shrinks them.
+COMPRESSION = "zstd"
+
 # Parquet skips the pages whose key range has no wanted key, so a lookup in a sorted table reads this many rows.
 SORTED_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
 
@@ -258,7 +261,7 @@ class TableStore(Mapping[str, DataFrame]):
         folder, writer = f"{self.root}/{name}/{uuid.uuid4().hex}", rows.write
         if order:
             writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**SORTED_PAGES)
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).parquet(folder, compression=COMPRESSION)
         return folder
 
     def _version_file(self, version: int) -> str:

@@ -79,3 +79,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.work_folder(spark)
+
+
+def test_ids_that_never_repeat_are_stored_compactly(spark, tmp_path):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id")
+    assert_same_rows(TableStore(spark, str(tmp_path)).write("ids", ids), ids)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000 * 24
