@@ -1,6 +1,7 @@
 """Which model reads what, and a lookup that gives any of them by name."""
 
 import threading
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -76,7 +77,7 @@ MODELS = {
         Model("marts", marts.mart_product_category_performance, ("fct_order_items", "dim_products")),
     )
 }
-_STEPS = MODELS | SHARED_JOINS
+_STEPS = ChainMap(MODELS, SHARED_JOINS)
 
 MARTS = tuple(name for name, model in MODELS.items() if model.layer == "marts")
 VIEWS = tuple(name for name in MODELS if name not in MARTS)
